@@ -1,0 +1,210 @@
+"""The audio queries on the sample corpus, against literal versions of their definitions."""
+
+import math
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from tests import brute_force
+from tests.compare import assert_same_rows, by_key, rows_of
+from timbrel.queries import audio, models, streams
+from timbrel.sources.schemas import TAG_FIELDS
+
+
+@pytest.fixture(scope="module")
+def files(sql):
+    listed = sql("FROM audio_files WHERE regexp_matches(file_name, '[.](mp3|wav)$')")
+    return {row["file_name"]: row for row in listed}
+
+
+@pytest.fixture(scope="module")
+def signals(files):
+    decoded = {name: brute_force.read_wav(row["file_bytes"]) for name, row in files.items()}
+    return {name: signal for name, signal in decoded.items() if signal}
+
+
+@pytest.fixture(scope="module")
+def features(signals):
+    return {name: brute_force.frame_features(*signal[:2]) for name, signal in signals.items()}
+
+
+@pytest.fixture(scope="module")
+def k(features):
+    return brute_force.corpus_components(np.vstack([f["mfcc"] for f in features.values()]))[2]
+
+
+@pytest.fixture(scope="module")
+def documents(features, k):
+    return {name: brute_force.document(f, k) for name, f in features.items() if len(f["zcr"]) >= k}
+
+
+@pytest.fixture(scope="module")
+def tags(spark, data_dir):
+    return by_key(audio.extract_tags(spark, data_dir), "file_name")
+
+
+def test_signals_are_summarised(spark, data_dir, signals):
+    expected = [
+        {
+            "file_name": name,
+            "sample_rate": rate,
+            "channels": channels,
+            "n_samples": len(samples),
+            "min_sample": samples.min(),
+            "max_sample": samples.max(),
+            "rms": math.sqrt(np.mean(samples**2)),
+        }
+        for name, (samples, rate, channels) in signals.items()
+    ]
+    assert_same_rows(audio.decode_signals(spark, data_dir), expected, "file_name")
+
+
+def test_every_tag_is_found_in_its_own_file(files, tags):
+    assert tags.keys() == files.keys()
+    frames = dict(zip(TAG_FIELDS, (b"TIT2", b"TPE1", b"TALB", b"TCON", b"TLEN")))
+    for name, row in tags.items():
+        content = files[name]["file_bytes"]
+        for field, frame in frames.items():
+            assert (row[field] is not None) == (row["has_tags"] and frame in content)
+            if row[field]:
+                encodings = ("latin-1", "utf-8", "utf-16-le", "utf-16-be")
+                assert any(row[field].encode(each, "replace") in content for each in encodings)
+
+
+@pytest.mark.parametrize(
+    "query, feature",
+    [
+        (audio.mfcc_frames, "mfcc"),
+        (audio.spectral_centroid_frames, "centroid"),
+        (audio.zero_crossing_frames, "zcr"),
+    ],
+)
+def test_frame_features(spark, data_dir, features, query, feature):
+    expected = [
+        {"file_name": name, "frame_idx": i, feature: value}
+        for name, found in features.items()
+        for i, value in enumerate(found[feature])
+    ]
+    assert_same_rows(query(spark, data_dir), expected, "file_name", "frame_idx", tolerance=1e-6)
+
+
+def test_ingest_gives_each_long_file_its_own_document(spark, data_dir, documents, tags, k):
+    expected = [document | tags[name] | {"k": k} for name, document in documents.items()]
+    result = audio.ingest_audio_corpus(spark, data_dir)
+    assert_same_rows(result, expected, "file_name", tolerance=1e-5)
+
+
+def test_failures_are_the_files_without_a_document(spark, data_dir, files, signals, documents):
+    failures = by_key(audio.split_failures(spark, data_dir), "file_name")
+    assert failures.keys() == files.keys() - documents.keys()
+    for name, row in failures.items():
+        assert (row["reason"] == "too_short") == (name in signals)
+        assert row["size_bytes"] == files[name]["size_bytes"]
+
+
+def test_resumed_ingest_equals_a_single_run(spark, data_dir, files, features, documents, k):
+    expected = [
+        {
+            "file_name": name,
+            "decoded_in": 1 if files[name]["modified_at"].month == 1 else 2,
+            "n_frames": len(features[name]["zcr"]),
+            "k": k,
+            "mfcc": document["mfcc"],
+        }
+        for name, document in documents.items()
+    ]
+    assert_same_rows(audio.resume_ingest(spark, data_dir), expected, "file_name", tolerance=1e-5)
+
+
+def test_incremental_extraction_follows_its_plan(spark, data_dir, sql, features):
+    cache = {row["file_name"]: row["mfcc"] for row in sql("FROM mfcc_cache")}
+    expected = []
+    for name, row in by_key(audio.plan_extraction(spark, data_dir), "file_name").items():
+        reused = row["action"] == "reuse"
+        frames = np.transpose(cache[name]) if reused else features.get(name, {}).get("mfcc", [])
+        expected += [
+            {"file_name": name, "frame_idx": i, "from_cache": reused, "mfcc": frame}
+            for i, frame in enumerate(frames)
+        ]
+    result = audio.extract_incremental(spark, data_dir)
+    assert_same_rows(result, expected, "file_name", "frame_idx", tolerance=1e-4)
+
+
+def test_compression_keeps_tags_and_playing_time(spark, data_dir, files, signals, tags):
+    manifest = by_key(audio.compress_corpus(spark, data_dir), "file_name")
+    assert manifest.keys() == files.keys()
+    for name, row in manifest.items():
+        assert row["ok"] == (name in signals) == (row["error"] is None)
+        assert row["bytes_in"] == files[name]["size_bytes"]
+        if row["ok"]:
+            samples, rate, _ = signals[name]
+            assert row["bytes_out"] > row["samples_out"] == math.ceil(len(samples) * 8000 / rate)
+            assert all(row[field] == tags[name][field] for field in TAG_FIELDS)
+        else:
+            assert all(row[field] is None for field in ("bytes_out", "samples_out", *TAG_FIELDS))
+
+
+def test_folder_report_adds_up(spark, data_dir, files, signals, tags):
+    folders = {}
+    for name, row in files.items():
+        samples, rate, _ = signals.get(name, ([], 1, 0))
+        folders.setdefault(name.split("/")[0] if "/" in name else "", Counter()).update(
+            n_files=1,
+            total_bytes=row["size_bytes"],
+            n_tagged=int(tags[name]["has_tags"]),
+            n_decodable=int(name in signals),
+            play_seconds=len(samples) / rate,
+            bytes_at_64kbps=math.ceil(len(samples) * 8000 / rate),
+        )
+    expected = [{"folder": folder, **totals} for folder, totals in folders.items()]
+    assert_same_rows(audio.corpus_folder_report(spark, data_dir), expected, "folder")
+
+
+def test_stream_stores_every_frame_once(spark, data_dir, features, tags):
+    expected = [
+        {"file_name": name, "n_frames": len(found["zcr"])}
+        | {f"mean_{feature}": values.mean(axis=0) for feature, values in found.items()}
+        | {field: tags[name][field] for field in ("title", "artist")}
+        for name, found in features.items()
+    ]
+    result = streams.stream_audio_frames(spark, data_dir)
+    assert_same_rows(result, expected, "file_name", tolerance=1e-6)
+
+
+def test_drift_covers_every_document(spark, data_dir, signals, documents, k):
+    report = by_key(audio.compression_feature_drift(spark, data_dir), "file_name")
+    assert report.keys() == documents.keys()
+    truth = brute_force.AllPairs(_scaled_vectors(documents))
+    for name, row in report.items():
+        samples, rate, _ = signals[name]
+        n_frames = 1 + math.ceil(len(samples) * 8000 / rate) // 512
+        assert row["keeps_document"] == (n_frames >= k) == (row["drift"] is not None)
+        exact = truth.nearest(truth.items[name], [name])
+        assert row["neighbours_before"] == [other for other, _ in exact]
+        if row["keeps_document"]:
+            assert row["frames_after"] == n_frames and 0 <= row["drift"] <= 2
+            assert row["n_common"] == len({*row["neighbours_before"]} & {*row["neighbours_after"]})
+
+
+def test_suggestions_from_audio_are_near_in_the_model_input(spark, data_dir, documents, tags):
+    rows = rows_of(models.audio_to_recommendations(spark, data_dir))
+    assert all(row["title"] == tags[row["file_name"]]["title"] for row in rows)
+    lists = brute_force.as_lists(rows, "query_file", "file_name")
+    assert lists.keys() == documents.keys()
+    truth, near = brute_force.AllPairs(_scaled_vectors(documents)), []
+    for name, entries in lists.items():
+        distances = truth.distances(truth.items[name], [name])
+        assert len(dict(entries)) == 5
+        near += [distances[truth.place[other]] <= np.sort(distances)[9] for other, _ in entries]
+    assert np.mean(near) >= 0.7 or len(documents) < 100
+
+
+def _scaled_vectors(documents: dict) -> dict:
+    vectors = np.array(
+        [
+            [*d["mfcc"].ravel()[:20], d["spectral_centroid"][0][0], d["zero_crossing_rate"][0][0]]
+            for d in documents.values()
+        ]
+    )
+    return dict(zip(documents, vectors / vectors.std(axis=0, ddof=1)))

@@ -1,0 +1,95 @@
+"""The principal component queries on the sample frames, against a plain SVD."""
+
+from collections import defaultdict
+
+import numpy as np
+import pytest
+
+from tests import brute_force
+from tests.compare import assert_same_rows, by_key
+from timbrel.queries import frames, frames_sql, models, models_sql, streams
+from timbrel.queries.shared_sql import finite_list
+
+
+@pytest.fixture(scope="module")
+def usable(sql):
+    return sql(
+        f"""SELECT DISTINCT * FROM track_frames
+        WHERE {finite_list("mfcc", 20)} AND isfinite(centroid) AND isfinite(zcr)
+        ORDER BY track_id, frame_idx"""
+    )
+
+
+@pytest.fixture(scope="module")
+def components(usable):
+    return brute_force.corpus_components(np.array([row["mfcc"] for row in usable]))
+
+
+@pytest.fixture(scope="module")
+def tracks(usable):
+    grouped = defaultdict(list)
+    for row in usable:
+        grouped[row["track_id"]].append(row)
+    return {
+        track: {name: np.array([row[name] for row in rows]) for name in ("mfcc", "centroid", "zcr")}
+        for track, rows in grouped.items()
+    }
+
+
+def documents(tracks: dict, k: int) -> dict:
+    return {track: brute_force.document(f, k) for track, f in tracks.items() if len(f["zcr"]) >= k}
+
+
+def test_variance_profile_in_batch_and_as_a_stream(spark, data_dir, usable, components):
+    ratios, _, k = components
+    shares = [{"component": i, "cumulative": c} for i, c in enumerate(np.cumsum(ratios), 1)]
+    batch = [row | {"ratio": ratio} for row, ratio in zip(shares, ratios)]
+    assert_same_rows(frames.explained_variance(spark, data_dir), batch, "component")
+    stream = [row | {"kept": row["component"] <= k, "n_frames": len(usable)} for row in shares]
+    assert_same_rows(streams.stream_variance_profile(spark, data_dir), stream, "component")
+
+
+def test_chosen_width(spark, data_dir, usable, components, tracks):
+    ratios, _, k = components
+    expected = {"k": k, "kept_variance": ratios[:k].sum()}
+    counts = {"n_frames": len(usable), "n_tracks": len(tracks)}
+    assert_same_rows(frames.choose_components(spark, data_dir), [expected | counts], "k")
+
+
+def test_frames_are_projected_on_the_corpus_axes(spark, data_dir, usable, components):
+    _, axes, k = components
+    scores = brute_force.standardise(np.array([row["mfcc"] for row in usable])) @ axes[:, :k]
+    expected = [
+        {"track_id": row["track_id"], "frame_idx": row["frame_idx"], "scores": values}
+        for row, values in zip(usable, scores)
+    ]
+    result = frames.reduce_corpus_frames(spark, data_dir)
+    assert_same_rows(result, expected, "track_id", "frame_idx", tolerance=1e-7)
+
+
+def test_tracks_are_reduced_by_their_own_components(spark, data_dir, components, tracks):
+    k = components[2]
+    expected = [
+        {"track_id": track, "k": k, "n_frames": len(tracks[track]["zcr"]), "mfcc": found["mfcc"]}
+        for track, found in documents(tracks, k).items()
+    ]
+    assert_same_rows(frames.reduce_track_mfcc(spark, data_dir), expected, "track_id", tolerance=1e-6)
+
+
+def test_rebuilt_documents_carry_their_latest_tags(spark, data_dir, sql, components, tracks):
+    tags = by_key(sql(f"SELECT * EXCLUDE n_frames FROM ({frames_sql.TAGGED_TRACKS})"), "track_id")
+    expected = [tags[track] | found for track, found in documents(tracks, components[2]).items()]
+    result = frames.build_feature_documents(spark, data_dir)
+    assert_same_rows(result, expected, "track_id", tolerance=1e-6)
+
+
+def test_new_tracks_get_near_stored_tracks(spark, data_dir, sql, tracks):
+    [model] = sql("FROM saved_models ORDER BY model_id DESC LIMIT 1")
+    queries = {}
+    for track, found in documents(tracks, 12).items():
+        series = found["spectral_centroid"][0][0], found["zero_crossing_rate"][0][0]
+        vector = np.array([*found["mfcc"].ravel()[:20], *series])
+        queries[track] = brute_force.network_output(model, vector / model["input_scale"])
+    stored = {row["track_id"]: row["embedding"] for row in sql(models_sql.NEWEST_EMBEDDINGS)}
+    lists = brute_force.as_lists(models.recommend_for_new_tracks(spark, data_dir))
+    assert brute_force.AllPairs(stored).recall(lists, queries) >= 0.9

@@ -1,0 +1,74 @@
+"""The training queries on the sample documents."""
+
+from collections import Counter, defaultdict
+from itertools import combinations, pairwise
+
+import numpy as np
+import pytest
+
+from tests import brute_force
+from tests.compare import by_key, rows_of
+from timbrel.queries import models, models_sql, store_sql
+
+
+@pytest.fixture(scope="module")
+def scaled(sql):
+    return {row["track_id"]: row["scaled"] for row in sql(store_sql.SCALED_VECTORS)}
+
+
+def test_batches_are_full_and_drawn_anew(spark, data_dir, scaled):
+    rows = by_key(models.training_batches(spark, data_dir), "epoch", "track_id")
+    assert rows.keys() == {(epoch, track) for epoch in range(1, 11) for track in scaled}
+    batches, shard_sizes, pairs = defaultdict(list), Counter(), defaultdict(set)
+    for (epoch, track), row in sorted(rows.items()):
+        batches[epoch, row["shard"], row["batch_id"]].append(track)
+        shard_sizes[epoch, row["shard"]] += 1
+    for (epoch, shard, batch_id), members in batches.items():
+        assert len(members) == min(10, shard_sizes[epoch, shard] - 10 * batch_id)
+        pairs[epoch].update(combinations(members, 2))
+    for earlier, later in pairwise(pairs.values()):
+        assert len(earlier & later) < len(earlier) / 4
+
+
+def test_returned_weights_reproduce_the_input(spark, data_dir, scaled):
+    rows = by_key(models.train_autoencoder(spark, data_dir), "tensor", "out_idx", "in_idx")
+    shapes = {"w1": (128, 22), "b1": (128, 1), "w2": (22, 128), "b2": (22, 1)}
+    tensors = {name: np.full(shape, np.nan) for name, shape in shapes.items()}
+    for (name, out_idx, in_idx), row in rows.items():
+        tensors[name][out_idx, in_idx] = row["weight"]
+    inputs = np.array(list(scaled.values()))
+    loss = np.mean((brute_force.network_output(tensors, inputs) - inputs) ** 2)
+    assert loss < (0.1 if len(inputs) >= 4000 else 0.3 if len(inputs) >= 400 else np.inf)
+
+
+def test_tuning_picks_the_lowest_of_nine_losses(spark, data_dir, scaled):
+    rows = sorted(rows_of(models.tune_autoencoder(spark, data_dir)), key=lambda r: r["config_id"])
+    grid = [(rate, size) for rate in (0.001, 0.01, 0.1) for size in (10, 20, 50)]
+    assert [(row["learning_rate"], row["batch_size"]) for row in rows] == grid
+    assert {row["n_tracks"] for row in rows} == {len(scaled)}
+    best = min(rows, key=lambda row: np.inf if row["loss"] is None else row["loss"])
+    assert [row for row in rows if row["chosen"]] == [best]
+    assert best["loss"] < 0.1 or len(scaled) < 400
+
+
+def test_further_training_starts_at_the_saved_loss_and_halves_it(spark, data_dir, sql, scaled):
+    curve = by_key(models.resume_training(spark, data_dir), "epoch")
+    newest = max(sql(models_sql.LOSS_PER_MODEL), key=lambda row: row["model_id"])
+    assert sorted(curve) == list(range(11))
+    assert curve[0]["loss"] == pytest.approx(newest["mse"], rel=1e-9)
+    assert {(r["n_tracks"], r["start_loss"]) for r in curve.values()} == {(len(scaled), curve[0]["loss"])}
+    assert curve[10]["loss"] <= curve[0]["loss"] / 2 or len(scaled) < 400
+
+
+def test_suggestions_after_training_are_near_in_the_model_input(spark, data_dir, sql, scaled):
+    rows = rows_of(models.train_and_recommend(spark, data_dir))
+    titles = {r["track_id"]: r["title"] for r in sql("SELECT track_id, metadata.title FROM feature_docs")}
+    assert all(row["title"] == titles[row["track_id"]] for row in rows)
+    lists, truth, near = brute_force.as_lists(rows), brute_force.AllPairs(scaled), []
+    assert lists.keys() == scaled.keys()
+    for track, entries in lists.items():
+        distances = truth.distances(scaled[track], [track])
+        tenth = np.partition(distances, 9)[9]
+        assert len(dict(entries)) == 5
+        near += [distances[truth.place[other]] <= tenth for other, _ in entries]
+    assert np.mean(near) >= 0.8 or len(scaled) < 100

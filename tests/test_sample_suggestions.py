@@ -1,0 +1,192 @@
+"""The queries that may search approximately, on the sample tables, against all pairs."""
+
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+
+from tests.brute_force import AllPairs, as_lists, unit
+from tests.compare import by_key, rows_of
+from timbrel.operators import search
+from timbrel.queries import listening, listening_sql, similarity, streams, streams_sql
+from timbrel.queries.shared_sql import TRACKS
+
+
+@pytest.fixture(autouse=True)
+def large_catalog(monkeypatch):
+    """Sends all but the requests through the buckets, as a real catalog's size would."""
+    monkeypatch.setattr(search, "MAX_BROADCAST_QUERIES", 160)
+
+
+@pytest.fixture(scope="module")
+def truth(sql):
+    return AllPairs({row["track_id"]: row["v"] for row in sql(f"WITH {TRACKS} FROM tracks")})
+
+
+@pytest.fixture(scope="module")
+def exact(truth):
+    return {track: truth.nearest(vector, [track]) for track, vector in truth.items.items()}
+
+
+@pytest.fixture(scope="module")
+def tags(sql):
+    return by_key(sql("SELECT track_id, metadata.* FROM feature_docs"), "track_id")
+
+
+@pytest.fixture(scope="module")
+def tastes(sql):
+    return {row["user_id"]: row["taste"] for row in sql(listening_sql.LISTENER_TASTES)}
+
+
+@pytest.fixture(scope="module")
+def candidates(spark, data_dir, truth):
+    entries = by_key(similarity.build_index(spark, data_dir), "tree_id", "track_id")
+    assert entries.keys() == {(tree, track) for tree in range(20) for track in truth.items}
+    members = defaultdict(set)
+    for (tree, track), row in entries.items():
+        members[tree, row["bucket"]].add(track)
+
+    def of(track):
+        buckets = (members[tree, entries[tree, track]["bucket"]] for tree in range(20))
+        return set().union(*buckets) - {track}
+
+    return of
+
+
+def requested(sql, truth) -> dict:
+    ids = {row["track_id"] for row in sql("FROM similar_requests")}
+    return {track: vector for track, vector in truth.items.items() if track in ids}
+
+
+def mean_directions(truth, groups: dict) -> tuple[dict, Counter]:
+    members = defaultdict(list)
+    for track in groups.keys() & truth.items.keys():
+        members[groups[track]].append(truth.items[track])
+    means = {group: unit(vectors).mean(axis=0) for group, vectors in members.items()}
+    return means, {group: len(vectors) for group, vectors in members.items()}
+
+
+def test_approximate_table(spark, data_dir, truth):
+    assert truth.recall(as_lists(similarity.similar_tracks_approx(spark, data_dir))) >= 0.9
+
+
+def test_index_keeps_neighbours_together_in_small_buckets(truth, exact, candidates):
+    near, sizes = [], []
+    for track, vector in truth.items.items():
+        others = candidates(track)
+        distances = truth.distances(vector)[[truth.place[other] for other in others]]
+        near.append(min(5, np.sum(distances <= exact[track][-1][1])))
+        sizes.append(len(others))
+    assert np.mean(near) >= 4.5
+    assert np.mean(sizes) <= len(sizes) / 4 or len(sizes) < 4000
+
+
+def test_recall_report_describes_that_index(spark, data_dir, sql, truth, exact, candidates):
+    report = by_key(similarity.index_recall(spark, data_dir), "query_id")
+    assert report.keys() == requested(sql, truth).keys()
+    for track, row in report.items():
+        found = truth.nearest(truth.items[track], truth.items.keys() - candidates(track))
+        limit = exact[track][-1][1]
+        assert row == {
+            "query_id": track,
+            "exact_ids": list(dict(exact[track])),
+            "limit_distance": limit,
+            "n_others": len(truth.items) - 1,
+            "found_ids": list(dict(found)),
+            "hits": sum(distance <= limit for _, distance in found),
+            "examined": len(candidates(track)),
+        }
+
+
+def test_lookups_through_a_saved_index(spark, data_dir, sql, truth):
+    lists = as_lists(similarity.recommend_with_saved_index(spark, data_dir))
+    assert truth.recall(lists, requested(sql, truth)) >= 0.9
+
+
+def test_refresh_serves_old_and_new_tracks(spark, data_dir, sql, truth):
+    rows = rows_of(similarity.refresh_neighbours(spark, data_dir))
+    ages = sql(f"WITH {TRACKS} SELECT *, embedded_at >= '2025-02-15 00:00:00+00' AS new FROM tracks")
+    for is_new in (False, True):
+        queries = {row["track_id"]: row["v"] for row in ages if row["new"] == is_new}
+        lists = as_lists([row for row in rows if row["is_new"] == is_new])
+        assert truth.recall(lists, queries) >= 0.9
+
+
+def test_similar_artists(spark, data_dir, truth, tags):
+    unnamed = (None, "", "Unknown Artist")
+    artists = {track: row["artist"] for track, row in tags.items() if row["artist"] not in unnamed}
+    vectors, sizes = mean_directions(truth, artists)
+    rows = rows_of(similarity.similar_artists(spark, data_dir))
+    assert all(row["n_tracks"] == sizes[row["artist"]] for row in rows)
+    assert AllPairs(vectors).recall(as_lists(rows, "artist", "similar_artist")) >= 0.9
+
+
+def test_suggested_albums(spark, data_dir, truth, tags, tastes):
+    albums = {t: (r["artist"] or "Unknown Artist", r["album"]) for t, r in tags.items() if r["album"]}
+    lists = as_lists(listening.suggested_albums(spark, data_dir), "user_id", ("artist", "album"))
+    assert AllPairs(mean_directions(truth, albums)[0]).recall(lists, tastes) >= 0.9
+
+
+def test_genre_agreement_is_close_to_that_of_exact_lists(spark, data_dir, exact, tags):
+    genres = {track: row["genre"] for track, row in tags.items() if row["genre"]}
+    shares = defaultdict(list)
+    for track in genres.keys() & exact.keys():
+        alike = [genres.get(other) == genres[track] for other, _ in exact[track]]
+        shares[genres[track]].append(np.mean(alike))
+    report = by_key(similarity.neighbour_genre_agreement(spark, data_dir), "genre")
+    assert {g: row["n_tracks"] for g, row in report.items()} == {g: len(s) for g, s in shares.items()}
+    errors = [abs(row["agreement"] - np.mean(shares[genre])) for genre, row in report.items()]
+    assert np.average(errors, weights=[row["n_tracks"] for row in report.values()]) <= 0.05
+
+
+def test_reach_is_close_to_that_of_exact_lists(spark, data_dir, sql, exact):
+    report = by_key(listening.suggestion_reach(spark, data_dir), "track_id")
+    played = sql("SELECT track_id, count(DISTINCT event_id) AS n FROM plays GROUP BY track_id")
+    plays = Counter({row["track_id"]: row["n"] for row in played})
+    listed = Counter(other for entries in exact.values() for other, _ in entries)
+    assert {t: row["n_plays"] for t, row in report.items()} == {t: plays[t] for t in exact}
+    assert sum(row["n_lists"] for row in report.values()) == listed.total()
+    assert sum(abs(r["n_lists"] - listed[t]) for t, r in report.items()) <= 0.2 * listed.total()
+
+
+def test_follow_through_counts_hits_of_the_returned_lists(spark, data_dir, sql, truth, exact):
+    successors = defaultdict(Counter)
+    for row in sql(listening_sql.TRANSITION_DISTANCES):
+        successors[row["from_id"]][row["to_id"]] = row["n_transitions"]
+    report = by_key(listening.suggestion_follow_through(spark, data_dir), "track_id")
+    assert report.keys() == successors.keys() & exact.keys()
+    near = []
+    for track, row in report.items():
+        assert row["n_next"] == successors[track].total()
+        assert row["n_hits"] == sum(successors[track][other] for other in row["suggested_ids"])
+        distances = truth.distances(truth.items[track], [track])
+        near += [distances[truth.place[o]] <= exact[track][-1][1] for o in row["suggested_ids"]]
+    assert len(near) == 5 * len(report) and np.mean(near) >= 0.9
+
+
+def test_personal_suggestions_avoid_the_history(spark, data_dir, sql, truth, tastes):
+    heard = defaultdict(list)
+    for row in sql(streams_sql.LATEST_PLAYS):
+        heard[row["user_id"]].append(row["track_id"])
+    lists = as_lists(streams.recommend_from_history(spark, data_dir), "user_id")
+    assert truth.recall(lists, tastes, heard) >= 0.9
+
+
+@pytest.mark.parametrize(
+    "query, plays",
+    [
+        (streams.recommend_on_play, "FROM plays"),
+        (streams.serve_play_recommendations, streams_sql.CLEAN_PLAYS),
+    ],
+    ids=["plays", "messages"],
+)
+def test_each_play_gets_the_one_list_of_its_track(spark, data_dir, sql, truth, tags, query, plays):
+    rows = rows_of(query(spark, data_dir))
+    played = {r["event_id"]: r["track_id"] for r in sql(plays) if r["track_id"] in truth.items}
+    assert {row["event_id"]: row["played_id"] for row in rows} == played
+    lists = {}
+    for event, entries in as_lists(rows, "event_id").items():
+        assert lists.setdefault(played[event], entries) == entries
+    assert truth.recall(lists, {track: truth.items[track] for track in lists}) >= 0.9
+    for row in rows:
+        assert "genre" not in row or row["genre"] == tags.get(row["track_id"], {}).get("genre")

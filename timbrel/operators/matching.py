@@ -126,7 +126,8 @@ def match_buckets(
             return layout.empty_table()
         return closest(tile_queries, tile_items, k).select(layout.names).cast(layout)
 
-    tiles = asked.groupBy(*key).cogroup(offered.groupBy(*key))
+    # Both sides may stem from one table; toDF gives one of them columns of its own.
+    tiles = asked.groupBy(*key).cogroup(offered.toDF(*offered.columns).groupBy(*key))
     return best_hits(tiles.applyInArrow(search, schema), k)
 
 

@@ -103,7 +103,8 @@ def extract_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     cache, target = read_table(spark, data_dir, "mfcc_cache"), fresh_folder(spark, "cache")
     refreshed = extraction.refresh_cache(_corpus(spark, data_dir), cache, target)
     stacked = frames.stack_frames(refreshed, keep=["file_name", "from_cache"])
-    return stacked.select("file_name", "frame_idx", "from_cache", "mfcc")
+    mfcc = F.col("mfcc").cast("array<double>")
+    return stacked.select("file_name", "frame_idx", "from_cache", mfcc)
 
 
 def stack_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ from timbrel.operators.ordering import first_per_key
 
 MAX_CHANGE_FOLDERS = 64
 _VERSION = "_version"
+# Text formats would otherwise cut timestamps to milliseconds.
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,7 @@ class VersionedTable:
         self, rows: DataFrame, number: int, kept: list[str], key: list[str], facts: dict
     ) -> None:
         folder = f"v{number:06d}-{uuid.uuid4().hex}"
-        rows.write.save(f"{self.path}/{folder}", self.file_format)
+        rows.write.save(f"{self.path}/{folder}", self.file_format, timestampFormat=_MICROSECONDS)
         schema = rows.schema.jsonValue()
         version = Version(number, [*kept, folder], schema, self.file_format, key, facts)
 
