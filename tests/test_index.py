@@ -6,6 +6,7 @@ import pytest
 
 from tests.brute_force import AllPairs, as_lists
 from tests.builders import clustered, points
+from timbrel.operators import search
 from timbrel.operators.search import ranked
 from timbrel.plans.indexing import TrackIndex
 from timbrel.sources.versioned import VersionedTable
@@ -51,8 +52,9 @@ def test_saved_trees_place_new_vectors(spark, target):
     assert AllPairs(first(350)).recall(found, unseen) >= 0.9
 
 
-@pytest.mark.parametrize("n_old", [0, 3, 300])
-def test_adding_updates_old_lists_and_can_be_repeated(spark, target, n_old):
+@pytest.mark.parametrize("n_old, broadcast", [(0, 100), (3, 100), (300, 100), (300, 99)])
+def test_adding_updates_old_lists_and_can_be_repeated(spark, target, monkeypatch, n_old, broadcast):
+    monkeypatch.setattr(search, "MAX_BROADCAST_VECTORS", broadcast)
     index = TrackIndex(spark, target)
     index.load_or_build(points(spark, first(n_old)))
     index.write_neighbours()

@@ -15,7 +15,7 @@ from timbrel.queries.shared_sql import TRACKS
 @pytest.fixture(autouse=True)
 def large_catalog(monkeypatch):
     """Sends all but the requests through the buckets, as a real catalog's size would."""
-    monkeypatch.setattr(search, "MAX_BROADCAST_QUERIES", 160)
+    monkeypatch.setattr(search, "MAX_BROADCAST_VECTORS", 160)
 
 
 @pytest.fixture(scope="module")

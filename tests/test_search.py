@@ -23,7 +23,7 @@ def awkward_catalog(count: int = 900) -> dict:
 @pytest.fixture(params=["broadcast", "buckets"])
 def strategy(request, monkeypatch, many_partitions):
     if request.param == "buckets":
-        monkeypatch.setattr(search, "MAX_BROADCAST_QUERIES", 0)
+        monkeypatch.setattr(search, "MAX_BROADCAST_VECTORS", 0)
         monkeypatch.setattr(search, "EXACT_BUCKET_SIZE", 16)
         monkeypatch.setattr(forest, "MAX_CELLS", 4)
         monkeypatch.setattr(matching, "TILE_ROWS", 24)

@@ -6,6 +6,7 @@ estimated population requires. Buckets thus keep their size however large the ca
 grows, while the tree itself stays small enough to send to every task.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -62,7 +63,7 @@ class Tree(NamedTuple):
 
 def fit_trees(
     sample: np.ndarray, population: int, bucket_size: int, n_trees: int, seed: int
-) -> list[Tree]:
+) -> Iterator[Tree]:
     """Trees with about ``bucket_size`` distinct vectors per bucket, from sampled unit vectors."""
     sample = sample[:MAX_SAMPLE]
     distinct = np.unique(sample, axis=0)
@@ -71,7 +72,6 @@ def fit_trees(
     n_cells = int(np.clip(len(distinct) * buckets_per_point, 1, min(MAX_CELLS, len(starts))))
     width = sample.shape[1]
 
-    trees = []
     for tree_id in range(n_trees):
         random = np.random.default_rng([seed, tree_id])
         cells = _nearest_centre(distinct, random.choice(starts, n_cells, replace=False))
@@ -79,11 +79,10 @@ def fit_trees(
         centres = _distinct_centres(np.array(means))
         cells = _nearest_centre(distinct, centres)
         used, sizes = np.unique(cells, return_counts=True)
-        pivots = np.array([np.median(distinct[cells == cell], axis=0) for cell in used])
+        pivots = np.array([_median(distinct[cells == cell]) for cell in used])
         planes = np.linalg.qr(random.normal(size=(width, min(width, _CELL_SHIFT))))[0].T
         depths = np.clip(np.log2(sizes * buckets_per_point), 0, len(planes)).astype(np.int64)
-        trees.append(Tree(tree_id, centres[used], pivots, depths, planes))
-    return trees
+        yield Tree(tree_id, centres[used], pivots, depths, planes)
 
 
 def place_in_all(trees: list[Tree], points: np.ndarray) -> np.ndarray:
@@ -91,6 +90,10 @@ def place_in_all(trees: list[Tree], points: np.ndarray) -> np.ndarray:
     return np.column_stack([tree.place(points) for tree in trees])
 
 
+def _median(points: np.ndarray) -> np.ndarray:
+    return np.sort(points, axis=0)[len(points) // 2]
+
+
 def _distinct_centres(points: np.ndarray) -> np.ndarray:
     return np.unique(points.round(_CENTRE_DECIMALS), axis=0)
 

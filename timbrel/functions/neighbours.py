@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from timbrel.functions.arrow import to_matrix
 from timbrel.functions.vectors import DISTANCE_DECIMALS
 
-_PAIRS_PER_STEP = 1 << 18
+_PAIRS_PER_STEP = 1 << 17
 
 
 def directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -38,7 +38,7 @@ def closest(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
         item_rows.append(picks[found])
     query_rows, item_rows = np.concatenate(query_rows), np.concatenate(item_rows)
 
-    # A matrix product rounds by position, so a pair is measured again to agree everywhere.
+    # The last bits of a matrix product depend on position, so each chosen pair is measured again.
     distances = _distance(np.einsum("ij,ij->i", targets[query_rows], points[item_rows]))
     hits = items.take(item_rows).add_column(0, "distance", pa.array(distances))
     return hits.add_column(0, "query_id", queries["id"].take(query_rows))

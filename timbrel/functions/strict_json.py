@@ -36,11 +36,6 @@ def as_string(value: Column | str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def as_integer(value: Column | str) -> Column:
-    """A variant's number if it is a JSON integer within 64 bits, otherwise null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
-
-
 def is_object(value: Column | str) -> Column:
     """Whether a variant is a JSON object."""
     return F.schema_of_variant(value).startswith("OBJECT")

@@ -21,7 +21,8 @@ def is_finite(value: Column | str) -> Column:
 def all_finite(values: Column | str) -> Column:
     """Whether an array has values and all of them are finite; never null."""
     # NaN sorts above infinity, and array_contains gives null for an array that holds a null.
-    finite = (F.array_max(values) < _INFINITY) & ~F.array_contains(values, -_INFINITY)
+    lowest = F.lit(-_INFINITY).cast("float")
+    finite = (F.array_max(values) < _INFINITY) & ~F.array_contains(values, lowest)
     return F.coalesce(finite, F.lit(False))
 
 

@@ -23,7 +23,7 @@ def list_catalog(documents: DataFrame) -> DataFrame:
 
 def lookup_tracks(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents whose ``track_id`` occurs in ``wanted``, each once."""
-    return documents.join(wanted.select("track_id"), "track_id", "semi")
+    return documents.join(wanted.select("track_id").distinct(), "track_id", "semi")
 
 
 def track_positions(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""The two joins under every nearest-neighbour search: a broadcast scan and a bucket join.
+"""The joins under every nearest-neighbour search: two broadcast scans and a bucket join.
 
-Neither emits pairs. Queries and items meet in blocks of bounded size, each block is one
+None emits pairs. Queries and items meet in blocks of bounded size, each block is one
 matrix product, and only its ``k`` best rows per query leave the task.
 
 Both sides have a unique ``id`` and a finite ``vector`` of one common width. Queries may have
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
@@ -76,19 +76,17 @@ def scan_items(
     queries: pa.Table, id_type: DataType, items: DataFrame, k: int, with_vectors: bool = False
 ) -> DataFrame:
     """Exact neighbours of a bounded table of queries, which is broadcast to one scan of items."""
-    spark = items.sparkSession
-    schema = _hit_schema(id_type, items, with_vectors)
-    layout = arrow_schema(schema)
-    if queries.num_rows == 0:
-        return best_hits(spark.createDataFrame(layout.empty_table(), schema), k)
-    shared = spark.sparkContext.broadcast(queries)
+    schema = _hit_schema(id_type, items.schema, with_vectors)
+    scanned = items.select("id", "vector")
+    return best_hits(_scan(scanned, queries, lambda block, few: closest(few, block, k), schema), k)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits = closest(shared.value, pa.Table.from_batches([batch]), k)
-            yield from hits.select(layout.names).cast(layout).to_batches()
 
-    return best_hits(items.select("id", "vector").mapInArrow(search, schema), k)
+def scan_queries(
+    queries: DataFrame, items: pa.Table, item_schema: StructType, k: int, with_vectors: bool = False
+) -> DataFrame:
+    """Exact neighbours in a bounded table of items, which is broadcast to one scan of queries."""
+    schema = _hit_schema(queries.schema["id"].dataType, item_schema, with_vectors)
+    return best_hits(_scan(queries, items, lambda block, few: closest(block, few, k), schema), k)
 
 
 def match_buckets(
@@ -96,20 +94,19 @@ def match_buckets(
 ) -> DataFrame:
     """Each query's nearest among the items that share one of its ``buckets``.
 
-    Of items with equal vectors only the lowest ids can win, so the others are left behind
-    before the shuffle. A bucket that is still crowded on either side is cut into tiles, and
-    every query meets every item of its bucket in exactly one of them.
+    A bucket that is crowded on either side is cut into tiles, and every query meets every
+    item of its bucket in exactly one of them.
     """
-    needed = k + max_excluded
-    offered = items.rows.select("id", "vector", "buckets")
-    lowest = offered.select("id", "vector").orderBy("id").limit(needed)
-    offered = first_per_key(offered, [F.xxhash64("vector"), "vector"], ["id"], needed).unionByName(
-        lowest.withColumn("buckets", F.array(F.lit(NO_DIRECTION_BUCKET).cast("bigint")))
-    )
     asked = queries.rows.select(*(c for c in queries.rows.columns if c in _QUERY_COLUMNS))
     asked, offered = (
-        side.withColumn("bucket", F.explode("buckets")).drop("buckets") for side in (asked, offered)
+        side.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        for side in (asked, _contenders(items, k + max_excluded))
     )
+    if queries.sample.num_rows == queries.count < items.count:
+        # So few queries are all in their sample, and no other bucket needs to be shuffled.
+        visited = pa.table({"bucket": np.unique(flat_values(queries.sample["buckets"]))})
+        wanted = F.broadcast(offered.sparkSession.createDataFrame(visited))
+        offered = offered.join(wanted, "bucket", "semi")
 
     key = ["bucket"]
     grid = _tile_grid(queries, items)
@@ -118,7 +115,7 @@ def match_buckets(
         offered = _tiled(offered, grid, own="item", other="query")
         key += ["query_tile", "item_tile"]
 
-    schema = _hit_schema(asked.schema["id"].dataType, items.rows, with_vectors)
+    schema = _hit_schema(asked.schema["id"].dataType, offered.schema, with_vectors)
     layout = arrow_schema(schema)
 
     def search(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
@@ -133,21 +130,47 @@ def match_buckets(
 
 def best_hits(hits: DataFrame, k: int) -> DataFrame:
     """Merge rows of ``query_id``, ``distance`` and ``id``, repeats allowed, into lists of ``k``."""
-    place = F.dense_rank().over(Window.partitionBy("query_id").orderBy("distance", "id"))
-    neighbour = F.struct("distance", "id", *(["vector"] if "vector" in hits.columns else []))
-    return (
-        hits.withColumn("_place", place)
-        .where(F.col("_place") <= k)
-        .groupBy("query_id")
-        .agg(F.sort_array(F.collect_set(neighbour)).alias("neighbours"))
-    )
+    place = "dense_rank() OVER (PARTITION BY query_id ORDER BY distance, id) AS place"
+    fields = "distance, id, vector" if "vector" in hits.columns else "distance, id"
+    neighbours = F.expr(f"sort_array(collect_set(struct({fields}))) AS neighbours")
+    return hits.selectExpr("*", place).where(f"place <= {k:d}").groupBy("query_id").agg(neighbours)
+
+
+def _scan(
+    rows: DataFrame, few: pa.Table, hits_of: Callable[..., pa.Table], schema: StructType
+) -> DataFrame:
+    spark, layout = rows.sparkSession, arrow_schema(schema)
+    if few.num_rows == 0:
+        return spark.createDataFrame(layout.empty_table(), schema)
+    shared = spark.sparkContext.broadcast(few)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits = hits_of(pa.table(batch), shared.value)
+            yield from hits.select(layout.names).cast(layout).to_batches()
+
+    return rows.mapInArrow(search, schema)
+
+
+def _contenders(items: Points, needed: int) -> DataFrame:
+    """The items that can be among the first ``needed`` of any query, with their buckets.
+
+    Of equal vectors these are only the lowest ids, so a large group of copies shrinks to a
+    handful before it is multiplied by the trees.
+    """
+    rows = items.rows.select("id", "vector", "buckets")
+    special = F.array(F.lit(NO_DIRECTION_BUCKET).cast("bigint"))
+    lowest = rows.drop("buckets").orderBy("id").limit(needed).withColumn("buckets", special)
+    if items.count > TILE_ROWS:
+        rows = first_per_key(rows, [F.xxhash64("vector"), "vector"], ["id"], needed)
+    return rows.unionByName(lowest)
 
 
-def _hit_schema(id_type: DataType, items: DataFrame, with_vectors: bool) -> StructType:
+def _hit_schema(id_type: DataType, items: StructType, with_vectors: bool) -> StructType:
     carried = ("id", "vector") if with_vectors else ("id",)
     return StructType(
         [StructField("query_id", id_type), StructField("distance", DoubleType())]
-        + [StructField(name, items.schema[name].dataType) for name in carried]
+        + [StructField(name, items[name].dataType) for name in carried]
     )
 
 

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timbrel.functions.columns import computed_once
 from timbrel.functions.vectors import is_vector, rescale
 from timbrel.sources.schemas import FEATURE_COLUMNS, MFCC_WIDTH, VECTOR_WIDTH
 
@@ -49,11 +50,12 @@ def widen_features(documents: DataFrame, key: str = "track_id") -> DataFrame:
     return flatten_features(documents).selectExpr(key, *values).toDF(key, *_WIDE_NAMES)
 
 
-def first_fault() -> Column:
-    """``bad_column`` and ``reason`` for a document that cannot give a vector, otherwise null."""
+def with_faults(documents: DataFrame) -> DataFrame:
+    """Add ``fault``: the first ``bad_column`` and its ``reason``, or null for a usable document."""
+    needed = F.struct(*(_needed_values(column).alias(column) for column in FEATURE_COLUMNS))
     faults = []
     for column, count in _NEEDED.items():
-        values = _needed_values(column)
+        values = F.col(f"needed.{column}")
         reason = (
             F.when(values.isNull(), "null_list")
             .when(F.array_size(values) < count, "too_few")
@@ -61,25 +63,20 @@ def first_fault() -> Column:
         )
         fault = F.struct(F.lit(column).alias("bad_column"), reason.alias("reason"))
         faults.append(F.when(~is_vector(values, count), fault))
-    return F.coalesce(*faults)
+    checked = documents.withColumn("needed", computed_once(needed))
+    return checked.withColumn("fault", F.coalesce(*faults)).drop("needed")
 
 
-def model_vector() -> Column:
-    """The values in the network's order, whether or not they are usable."""
-    return F.concat(*map(_needed_values, FEATURE_COLUMNS))
-
-
-def has_usable_vector() -> Column:
-    """Whether all 22 values exist and are finite."""
-    return is_vector(model_vector(), VECTOR_WIDTH)
+def with_vectors(documents: DataFrame) -> DataFrame:
+    """Add ``vector``, and ``usable``: whether all its 22 values exist and are finite."""
+    vector = computed_once(F.concat(*map(_needed_values, FEATURE_COLUMNS)))
+    usable = is_vector("vector", VECTOR_WIDTH)
+    return documents.withColumn("vector", vector).withColumn("usable", usable)
 
 
 def assemble_vectors(documents: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` (``track_id`` by default) and ``vector``, for usable documents."""
-    # Filtering inside a generator builds each vector once. A plain filter would be pushed
-    # below the projection, and flatten the document again for each of its conditions.
-    usable = F.filter(F.array(model_vector()), lambda vector: is_vector(vector, VECTOR_WIDTH))
-    return documents.select(*(keep or ["track_id"]), F.explode(usable).alias("vector"))
+    return with_vectors(documents).where("usable").select(*(keep or ["track_id"]), "vector")
 
 
 def _needed_values(column: str) -> Column:

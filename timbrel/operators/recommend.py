@@ -31,7 +31,7 @@ def as_points(embeddings: DataFrame, key: str = "track_id") -> DataFrame:
 
 def requested(tracks: DataFrame, requests: DataFrame, key: str = "track_id") -> DataFrame:
     """One query for each track that ``requests`` name, however often."""
-    ids = requests.select(F.col(key).alias("id"))
+    ids = requests.select(F.col(key).alias("id")).distinct()
     return excluding_self(tracks.join(ids, "id", "semi"))
 
 

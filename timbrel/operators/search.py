@@ -6,6 +6,7 @@ longest ``excluded`` list. Both sides are read more than once, so checkpoint a c
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,20 @@ from timbrel.functions.arrow import to_lists, to_ragged_lists
 from timbrel.functions.forest import Tree, fit_trees, place_in_all
 from timbrel.functions.neighbours import directions
 from timbrel.functions.vectors import DISTANCE_DECIMALS
-from timbrel.operators.matching import NO_DIRECTION_BUCKET, Points, match_buckets, scan_items
+from timbrel.operators.matching import (
+    NO_DIRECTION_BUCKET,
+    Points,
+    match_buckets,
+    scan_items,
+    scan_queries,
+)
 from timbrel.session import checkpoint, collect_within
 
 NEIGHBOURS = 5
 TREES = 20
 SEED = 42
-# Up to this many queries, one exact scan costs less than putting the items into buckets.
-MAX_BROADCAST_QUERIES = 8192
+# Against this many vectors, one exact scan of the other side costs less than bucketing it.
+MAX_BROADCAST_VECTORS = 8192
 BUCKET_SIZE = 512
 EXACT_BUCKET_SIZE = 2048
 TARGET_RECALL = 0.97
@@ -39,11 +46,24 @@ def nearest(
     max_excluded: int = 1,
     seed: int = SEED,
 ) -> DataFrame:
-    """The cheaper search: exact for a batch that can be broadcast, otherwise approximate."""
-    lists = _scan_if_few(items, queries, k)
+    """The cheaper search: exact if either side can be broadcast, otherwise approximate."""
+    lists = nearest_by_broadcast(items, queries, k)
     return nearest_approx(items, queries, k, max_excluded, seed) if lists is None else lists
 
 
+def nearest_by_broadcast(
+    items: DataFrame, queries: DataFrame | None, k: int, with_vectors: bool = False
+) -> DataFrame | None:
+    """The exact answer from one scan, or None if both sides are too large to broadcast."""
+    asked = excluding_self(items) if queries is None else queries
+    if (few := collect_within(asked, MAX_BROADCAST_VECTORS)) is not None:
+        return scan_items(few, asked.schema["id"].dataType, items, k, with_vectors)
+    if queries is None:
+        return None
+    few = collect_within(items.select("id", "vector"), MAX_BROADCAST_VECTORS)
+    return None if few is None else scan_queries(queries, few, items.schema, k, with_vectors)
+
+
 def nearest_exact(
     items: DataFrame,
     queries: DataFrame | None = None,
@@ -53,16 +73,13 @@ def nearest_exact(
 ) -> DataFrame:
     """The true ``k`` nearest items of each query, with ties going to the lowest id.
 
-    Too many queries to broadcast first search their own bucket. Its ``k``-th distance
-    bounds the answer, so they then visit only the buckets that come within that distance.
+    If both sides are large, each query first searches its own bucket. The ``k``-th distance
+    there bounds the answer, so it then visits only the buckets that come that close.
     """
-    lists = _scan_if_few(items, queries, k, with_vectors)
+    lists = nearest_by_broadcast(items, queries, k, with_vectors)
     if lists is not None:
         return lists
     asked, offered = _sides(items, queries, SEED)
-    if offered.count == 0:
-        return _no_lists(asked, offered, k, with_vectors)
-
     # Where nothing can be ruled out, larger buckets keep the copies of each query in check.
     bucket_size = max(EXACT_BUCKET_SIZE, math.isqrt(offered.count))
     [tree] = fit_trees(directions(offered.sample["vector"]), offered.count, bucket_size, 1, SEED)
@@ -94,8 +111,7 @@ def nearest_approx(
     asked, offered = _sides(items, queries, seed)
     if asked.count == 0 or offered.count == 0:
         return _no_lists(asked, offered, k)
-    trees, recall = calibrate_trees(asked, offered, k, TREES, BUCKET_SIZE, seed)
-    trees = trees[: np.searchsorted(recall, TARGET_RECALL) + 1]
+    trees, _ = calibrate_trees(asked, offered, k, TREES, BUCKET_SIZE, seed)
     return search_trees(trees, asked, place_items(offered, trees), k, max_excluded)
 
 
@@ -110,17 +126,16 @@ def search_trees(
     if full.count() == queries.count:
         return full
     short = queries.rows.join(full.select(F.col("query_id").alias("id")), "id", "anti")
-    plain_items = items.rows.select("id", "vector")
-    return full.unionByName(nearest_exact(plain_items, short, k, max_excluded))
+    return full.unionByName(nearest_exact(items.rows, short.drop("buckets"), k, max_excluded))
 
 
 def calibrate_trees(
     queries: Points, items: Points, k: int, n_trees: int, bucket_size: int, seed: int
-) -> tuple[list[Tree], np.ndarray]:
+) -> tuple[list[Tree], Iterator[Tree]]:
     """Fit trees, doubling ``bucket_size`` until they reach ``TARGET_RECALL`` on this data.
 
     Recall is measured on a few sampled queries against their exact answer over all items.
-    The second result holds the recall of the first tree, of the first two, and so on.
+    The results are the trees that suffice, and the rest, which are fitted on demand.
     """
     probes = queries.distinct_sample()
     probes = probes.filter(directions(probes["vector"]).any(axis=1)).slice(0, _PROBES)
@@ -129,15 +144,19 @@ def calibrate_trees(
     truth = lists.select("query_id", F.inline("neighbours")).toArrow()
 
     sample = directions(items.sample["vector"])
+    # With no true pair to look for, one that every tree keeps together ends the search.
+    asked = wanted = sample[:1]
+    if truth.num_rows:
+        asked = directions(probes["vector"].take(truth["query_id"]))
+        wanted = directions(truth["vector"])
     while True:
-        trees = fit_trees(sample, items.count, bucket_size, n_trees, seed)
-        if truth.num_rows == 0:
-            return trees, np.ones(n_trees)
-        asked = place_in_all(trees, directions(probes["vector"].take(truth["query_id"])))
-        together = asked == place_in_all(trees, directions(truth["vector"]))
-        recall = np.logical_or.accumulate(together, axis=1).mean(axis=0)
-        if recall[-1] >= TARGET_RECALL:
-            return trees, recall
+        trees, found = [], np.zeros(len(asked), bool)
+        remaining = fit_trees(sample, items.count, bucket_size, n_trees, seed)
+        for tree in remaining:
+            trees.append(tree)
+            found |= tree.place(asked) == tree.place(wanted)
+            if found.mean() >= TARGET_RECALL:
+                return trees, remaining
         bucket_size *= 2
 
 
@@ -170,19 +189,8 @@ def excluding_self(points: DataFrame) -> DataFrame:
 def ranked(lists: DataFrame, item: str = "track_id") -> DataFrame:
     """One row per list entry: the other columns, ``rank`` from 1, the item and its distance."""
     others = [column for column in lists.columns if column != "neighbours"]
-    return lists.select(*others, F.posexplode("neighbours")).select(
-        *others, (F.col("pos") + 1).alias("rank"), F.col("col.id").alias(item), "col.distance"
-    )
-
-
-def _scan_if_few(
-    items: DataFrame, queries: DataFrame | None, k: int, with_vectors: bool = False
-) -> DataFrame | None:
-    queries = excluding_self(items) if queries is None else queries
-    batch = collect_within(queries, MAX_BROADCAST_QUERIES)
-    if batch is None:
-        return None
-    return scan_items(batch, queries.schema["id"].dataType, items, k, with_vectors)
+    entries = lists.selectExpr(*others, "posexplode(neighbours)")
+    return entries.selectExpr(*others, "pos + 1 AS rank", f"col.id AS {item}", "col.distance")
 
 
 def _sides(items: DataFrame, queries: DataFrame | None, seed: int) -> tuple[Points, Points]:
@@ -192,9 +200,9 @@ def _sides(items: DataFrame, queries: DataFrame | None, seed: int) -> tuple[Poin
     return Points.of(queries, seed), Points.of(items.select("id", "vector"), seed)
 
 
-def _no_lists(queries: Points, items: Points, k: int, with_vectors: bool = False) -> DataFrame:
+def _no_lists(queries: Points, items: Points, k: int) -> DataFrame:
     id_type = queries.rows.schema["id"].dataType
-    return scan_items(queries.sample.slice(0, 0), id_type, items.rows, k, with_vectors)
+    return scan_items(queries.sample.slice(0, 0), id_type, items.rows, k)
 
 
 def _bucket_lists(n_rows: int, rows: np.ndarray, buckets: np.ndarray) -> pa.Array:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from timbrel.functions.vectors import is_vector
 from timbrel.operators.documents import latest_tags
-from timbrel.operators.model_input import has_usable_vector
+from timbrel.operators.model_input import with_vectors
 from timbrel.operators.ordering import first_per_key, number_rows
 from timbrel.sources.exports import creation_time
 from timbrel.sources.schemas import FEATURE_COLUMNS, TAG_FIELDS, VECTOR_WIDTH
@@ -38,8 +38,8 @@ def merge_documents(stored: DataFrame, exported: DataFrame) -> DataFrame:
     dated = F.coalesce(creation_time("oid"), F.timestamp_seconds(F.lit(0))).alias("inserted_at")
     winners = first_per_key(exported, ["file_name"], [F.desc("oid"), F.desc("line_id")])
 
-    new_names = exported.select("file_name").distinct().join(stored, "file_name", "anti")
-    numbered = number_rows(new_names, "place", ["file_name"])
+    offered, known = (rows.select("file_name").distinct() for rows in (exported, stored))
+    numbered = number_rows(offered.join(known, "file_name", "anti"), "place", ["file_name"])
     first_id = _free_id_range(stored, numbered.count())
     new_ids = numbered.select("file_name", (F.col("place") + first_id).alias("new_id"))
 
@@ -87,11 +87,11 @@ def width_report(documents: DataFrame) -> DataFrame:
     micros = F.unix_micros("inserted_at")
     day = ((micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))) / _MICROS_PER_DAY).cast("int")
     width = F.coalesce(F.array_size(F.get("mfcc", 0)), F.lit(0))
-    per_file = documents.groupBy(
+    per_file = with_vectors(documents).groupBy(
         "file_name", F.date_from_unix_date(day).alias("insert_date"), width.alias("k")
     ).agg(
         F.count("*").alias("n_docs"),
-        F.count_if(has_usable_vector()).alias("n_usable"),
+        F.count_if("usable").alias("n_usable"),
         F.count_if(F.col("metadata").isNull()).alias("n_untagged"),
         F.min(F.struct("inserted_at", "track_id")).alias("earliest"),
     )
@@ -107,7 +107,7 @@ def width_report(documents: DataFrame) -> DataFrame:
 
 def reconcile_embeddings(documents: DataFrame, embeddings: DataFrame) -> DataFrame:
     """The ``status`` of every track id: orphan, bad_document, missing, broken or ok."""
-    stored = documents.select("track_id", "file_name", has_usable_vector().alias("usable"))
+    stored = with_vectors(documents).select("track_id", "file_name", "usable")
     embedded = embeddings.select("track_id", is_vector("embedding", VECTOR_WIDTH).alias("intact"))
     status = (
         F.when(F.col("usable").isNull(), "orphan")

@@ -8,7 +8,6 @@ trees are written first, so a half-written index is never seen.
 import math
 import uuid
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +19,11 @@ from timbrel.operators.search import (
     BUCKET_SIZE,
     NEIGHBOURS,
     SEED,
-    TARGET_RECALL,
     TREES,
     calibrate_trees,
     excluding_self,
     nearest_approx,
+    nearest_by_broadcast,
     place_items,
     place_queries,
     search_trees,
@@ -63,17 +62,18 @@ class TrackIndex:
             return "loaded"
 
         points = Points.of(excluding_self(tracks), seed, identity["n_tracks"])
-        trees, recall = [], np.ones(1)
+        trees = needed = []
         entries = points.rows.withColumn("buckets", F.array().cast("array<bigint>"))
         if points.count:
             size = min(max(math.isqrt(points.count), _MIN_BUCKET_SIZE), BUCKET_SIZE)
-            trees, recall = calibrate_trees(points, points, NEIGHBOURS, n_trees, size, seed)
+            needed, spare = calibrate_trees(points, points, NEIGHBOURS, n_trees, size, seed)
+            trees = [*needed, *spare]
             entries = place_items(points, trees).rows
         self.table.replace(
             entries.select(*_ENTRY),
             trees=self._save_trees(trees),
             fitted_on=points.count,
-            recall=recall.tolist(),
+            trees_needed=len(needed),
             **identity,
         )
         return "built"
@@ -123,17 +123,17 @@ class TrackIndex:
 
     def write_neighbours(self, k: int = NEIGHBOURS) -> DataFrame:
         """Write every indexed track's list, through as many trees as the target recall needs."""
-        needed = int(np.searchsorted(self.table.facts()["recall"], TARGET_RECALL)) + 1
-        trees, points = self.trees()[:needed], self.points()
+        trees, points = self.trees()[: self.table.facts()["trees_needed"]], self.points()
         lists = search_trees(trees, points, place_items(points, trees), k)
         return self.neighbours.replace(lists, k=k)
 
     def add(self, tracks: DataFrame) -> int:
         """Index the ``tracks`` that are new, update ``neighbours``, and return their number.
 
-        New tracks search the whole index. Old ones are compared with the new tracks only, and
-        just the lists that change are written. The index is committed last, so a call that
-        was stopped can simply be repeated.
+        New tracks search all tracks. Old ones are compared with the new tracks only, and just
+        the lists that change are written. A small addition is broadcast, so that the catalog
+        is not shuffled for it. The index is committed last, so a call that was stopped can
+        simply be repeated.
         """
         facts, k = self.table.facts(), self.neighbours.facts().get("k", NEIGHBOURS)
         known = self.table.read()
@@ -142,18 +142,23 @@ class TrackIndex:
         grown = {name: facts[name] + value for name, value in added.items()}
         if not added["n_tracks"]:
             return 0
+        together = known.select("id", "vector").unionByName(new.select("id", "vector"))
         if facts["n_tracks"] <= k or grown["n_tracks"] > MAX_GROWTH * facts["fitted_on"]:
-            together = known.select("id", "vector").unionByName(new.select("id", "vector"))
             self.neighbours.replace(nearest_approx(together, k=k, seed=facts["seed"]), k=k)
             self.load_or_build(together, facts["n_trees"], facts["seed"])
             return added["n_tracks"]
 
-        trees, old = self.trees(), self.points()
+        trees = self.trees()
         arrivals = place_items(Points.of(new, facts["seed"], added["n_tracks"]), trees)
-        everything = Points.of(old.rows.unionByName(arrivals.rows), facts["seed"], grown["n_tracks"])
-        offers = match_buckets(place_queries(old, trees), arrivals, k, max_excluded=1)
-        improved = _improved_lists(self.neighbours.read(), offers, k)
-        changes = improved.unionByName(search_trees(trees, arrivals, everything, k))
+        new_lists = nearest_by_broadcast(together, new, k)
+        offers = nearest_by_broadcast(new, known.select("id", "vector"), k)
+        if new_lists is None or offers is None:
+            old = self.points()
+            everything = Points.of(old.rows.unionByName(arrivals.rows), facts["seed"])
+            new_lists = search_trees(trees, arrivals, everything, k)
+            needed = trees[: facts["trees_needed"]]
+            offers = match_buckets(place_queries(old, needed), arrivals, k, max_excluded=1)
+        changes = new_lists.unionByName(_improved_lists(self.neighbours.read(), offers, k))
         self.neighbours.upsert(changes, ["query_id"], k=k)
         self.table.append(arrivals.rows.select(*_ENTRY), **(facts | grown))
         return added["n_tracks"]

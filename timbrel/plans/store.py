@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timbrel.operators.catalog import MEDIA_PREFIX, artist_pages, list_catalog, player_entries
-from timbrel.operators.model_input import first_fault, has_usable_vector
+from timbrel.operators.model_input import with_faults
 from timbrel.operators.store import latest_per_file, merge_documents, retag_documents
 from timbrel.session import checkpoint
 from timbrel.sources.exports import parse_export
@@ -52,7 +52,7 @@ def retag_store(documents: DataFrame, reads: DataFrame, target: str) -> DataFram
 
 def quarantine_documents(documents: DataFrame, target: str) -> DataFrame:
     """Write the documents that cannot give a model input, whole, as ``quarantined_documents``."""
-    faulty = documents.where(~has_usable_vector()).withColumn("fault", first_fault())
+    faulty = with_faults(documents).where(F.col("fault").isNotNull())
     table = VersionedTable(documents.sparkSession, target, "quarantined_documents")
     return table.replace(faulty.select(*documents.columns, "fault.*"))
 

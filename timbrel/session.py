@@ -1,6 +1,5 @@
 """Session set-up, and the ways in which jobs hold on to intermediate results."""
 
-import math
 import tempfile
 import uuid
 
@@ -56,9 +55,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def collect_within(rows: DataFrame, limit: int) -> pa.Table | None:
-    """All of ``rows`` if there are at most ``limit``, otherwise None."""
-    head = rows.limit(limit + 1).toArrow()
-    return head if head.num_rows <= limit else None
+    """All of ``rows``, which hold no timestamps, if there are at most ``limit``; otherwise None."""
+    # take() stops after the first few partitions of a large table; toArrow() would start all.
+    head = rows.take(limit + 1)
+    if len(head) > limit:
+        return None
+    return pa.Table.from_struct_array(pa.array(head, pa.struct(arrow_schema(rows.schema))))
 
 
 def pin(rows: DataFrame, limit: int = 10_000) -> DataFrame:
@@ -86,4 +88,4 @@ def local_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan over all cores if it has too few splits; a large scan is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < math.ceil(cores / 2) else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timbrel.functions.columns import computed_once
 from timbrel.functions.strict_json import (
     MISMATCH,
     as_string,
@@ -32,8 +33,7 @@ def parse_export(lines: DataFrame) -> DataFrame:
         .when(file_name.isNull() | (file_name == ""), "no_file_name")
         .when(~nested, "missing_features")
     )
-    # Filters do not cross a generator, so each line is parsed once whatever follows.
-    return lines.select("*", F.explode(F.array(parsed)).alias("doc")).select(
+    return lines.select("*", computed_once(parsed).alias("doc")).select(
         *lines.columns,
         oid.alias("oid"),
         file_name.alias("file_name"),

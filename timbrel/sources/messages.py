@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timbrel.functions.strict_json import as_integer, is_one_object, parse_object
+from timbrel.functions.columns import computed_once
+from timbrel.functions.strict_json import is_one_object, parse_object
 
-PAYLOAD_SCHEMA = "event_id variant, ts string, user_id variant, track_id variant"
+# A field that holds anything but a JSON integer within 64 bits is parsed as null.
+PAYLOAD_SCHEMA = "event_id bigint, ts string, user_id bigint, track_id bigint"
 # An ISO 8601 instant: date, time with seconds and optional fraction, then Z or an offset.
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d([.,]\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _PARTITION_BITS = 16
@@ -30,14 +32,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the play in each ``payload``, or the ``reason`` that the message is invalid."""
     parsed = F.when(is_one_object("payload"), parse_object("payload", PAYLOAD_SCHEMA))
     instant = F.translate("play.ts", ",", ".").try_cast("timestamp")
-    # Filters do not cross a generator, so each payload is parsed once whatever follows.
-    plays = messages.select("*", F.explode(F.array(parsed)).alias("play")).withColumns(
-        {
-            "event_id": as_integer("play.event_id"),
-            "ts": F.when(F.col("play.ts").rlike(_INSTANT), instant),
-            "user_id": as_integer("play.user_id"),
-            "track_id": as_integer("play.track_id"),
-        }
+    ts = F.when(F.col("play.ts").rlike(_INSTANT), instant).alias("ts")
+    plays = messages.withColumn("play", computed_once(parsed)).select(
+        "*", "play.event_id", ts, "play.user_id", "play.track_id"
     )
     reason = F.when(F.col("play").isNull(), "not_json_object")
     for required in ("event_id", "track_id", "ts"):

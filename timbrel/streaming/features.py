@@ -11,8 +11,8 @@ from timbrel.functions.moments import Moments
 from timbrel.functions.signals import FRAME_FEATURES, Decoder
 from timbrel.operators.audio import analyse_files, names_and_content
 from timbrel.operators.embedding import Model
-from timbrel.operators.frames import usable_coefficients
-from timbrel.operators.model_input import assemble_vectors, first_fault
+from timbrel.operators.frames import FRAME_KEY, is_usable_frame
+from timbrel.operators.model_input import assemble_vectors, with_faults
 from timbrel.operators.variance import (
     PROFILE_SCHEMA,
     NoVarianceError,
@@ -28,6 +28,7 @@ from timbrel.streaming.runtime import (
     append_to,
     best_so_far,
     cached,
+    drop_repeats,
     holds_batch,
     start,
     upsert_to,
@@ -90,7 +91,8 @@ def track_variance(frames: DataFrame, target: str, interval: str | None = None)
         packed = None if total is None else total.pack().tolist()
         table.replace(profile.coalesce(1), moments=packed, batch_id=batch_id)
 
-    return [start(usable_coefficients(frames), table, write, interval)]
+    usable = frames.where(is_usable_frame()).select(*FRAME_KEY, "mfcc")
+    return [start(drop_repeats(usable, *FRAME_KEY), table, write, interval)]
 
 
 def embed_arrivals(
@@ -105,9 +107,9 @@ def embed_arrivals(
     vectors = assemble_vectors(parsed.where(F.col("reason").isNull()), "file_name", "oid", "line_id")
     newest = best_so_far(vectors, "file_name", F.max, "oid", "line_id", "vector")
 
-    fault = first_fault()
-    reason = F.coalesce("reason", F.concat(fault["bad_column"], F.lit(": "), fault["reason"]))
-    rejected = parsed.select(*lines.columns, reason.alias("reason")).dropna(subset="reason")
+    reason = F.coalesce("reason", F.concat("fault.bad_column", F.lit(": "), "fault.reason"))
+    judged = with_faults(parsed).select(*lines.columns, reason.alias("reason"))
+    rejected = judged.where(F.col("reason").isNotNull())
     embeddings = VersionedTable(spark, target, "file_embeddings")
     return [
         upsert_to(model.embed(newest), embeddings, ["file_name"], interval),

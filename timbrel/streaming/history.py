@@ -3,7 +3,7 @@
 State holds plays, not vectors, so new embeddings do not invalidate a checkpoint.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from timbrel.functions.arrow import to_ragged_lists
 from timbrel.operators.listening import HISTORY_LENGTH, complete_plays, suggest_from_histories
 from timbrel.operators.search import NEIGHBOURS
 from timbrel.session import fresh_folder
 from timbrel.sources.versioned import VersionedTable
 from timbrel.streaming.runtime import start, upsert_to
 
-# A listener's plays travel as one flat list of (microseconds, event id, track id) triples.
-_PACKED = "user_id bigint, packed array<bigint>"
+# Listeners whose ids differ only in these last bits share a state row of bounded size, which
+# spreads the cost of a Python call. Changing this invalidates checkpoints.
+_BLOCK_BITS = 5
+# Plays travel as flat lists of (listener, microseconds, event, track).
+_FIELDS = 4
 
 
 def changed_histories(plays: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
@@ -35,28 +37,33 @@ def changed_histories(plays: DataFrame, length: int = HISTORY_LENGTH) -> DataFra
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _latest(np.column_stack([column.to_numpy() for column in batch.columns]), length)
-            users, counts = np.unique(rows[:, 0], return_counts=True)
-            packed = to_ragged_lists(rows[:, 1:].ravel(), 3 * counts)
-            yield pa.record_batch({"user_id": users, "packed": packed})
+            blocks, starts = np.unique(rows[:, 0] >> _BLOCK_BITS, return_index=True)
+            packed = [part.tobytes() for part in np.split(rows, starts[1:])]
+            yield pa.record_batch({"block": blocks, "packed": packed})
 
     def update(
-        key: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
+        _: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        before = kept = list(state.get[0]) if state.exists else []
+        before = kept = _unpack(state.get if state.exists else [])
         for arrived in arrivals:
-            values = kept + np.concatenate(arrived["packed"].to_numpy()).tolist()
-            triples = sorted(set(zip(values[::3], values[1::3], values[2::3])), reverse=True)
-            kept = [value for triple in triples[:length] for value in triple]
-        if kept != before:
-            state.update((kept,))
-            yield pd.DataFrame({"user_id": key, "packed": [kept]})
+            kept = _latest(np.vstack([kept, _unpack(arrived["packed"])]), length)
+        changed = np.unique(kept[~np.isin(kept[:, 2], before[:, 2]), 0])
+        if len(changed):
+            state.update((kept.tobytes(),))
+            histories = [kept[kept[:, 0] == user][::-1].ravel() for user in changed]
+            yield pd.DataFrame({"user_id": changed, "flat": histories})
 
     rows = complete_plays(plays).select("user_id", F.unix_micros("ts"), "event_id", "track_id")
-    changes = rows.mapInArrow(trim, _PACKED).groupBy("user_id").applyInPandasWithState(
-        update, _PACKED, "packed array<bigint>", "update", GroupStateTimeout.NoTimeout
+    blocks = rows.mapInArrow(trim, "block bigint, packed binary").groupBy("block")
+    changes = blocks.applyInPandasWithState(
+        update,
+        outputStructType="user_id bigint, flat array<bigint>",
+        stateStructType="packed binary",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    unpacked = """transform(sequence(0, size(packed) - 3, 3), i -> named_struct(
-        'event_id', packed[i + 1], 'ts', timestamp_micros(packed[i]), 'track_id', packed[i + 2]))"""
+    unpacked = f"""transform(sequence(0, size(flat) - 1, {_FIELDS}), i -> named_struct(
+        'event_id', flat[i + 2], 'ts', timestamp_micros(flat[i + 1]), 'track_id', flat[i + 3]))"""
     return changes.select("user_id", F.expr(unpacked).alias("plays"))
 
 
@@ -90,6 +97,10 @@ def keep_personal_suggestions(
     return [start(changed_histories(plays, length), table, write, interval)]
 
 
+def _unpack(parts: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), np.int64).reshape(-1, _FIELDS)
+
+
 def _latest(rows: np.ndarray, length: int) -> np.ndarray:
     """Of rows that begin with a listener, each one's ``length`` greatest distinct ones, sorted."""
     rows = rows[np.lexsort(rows.T[::-1])]

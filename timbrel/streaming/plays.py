@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from timbrel.sources.messages import parse_messages
 from timbrel.sources.versioned import VersionedTable
-from timbrel.streaming.runtime import append_to, best_so_far, each_play_once, upsert_to
+from timbrel.streaming.runtime import append_to, best_so_far, drop_repeats, upsert_to
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -41,7 +41,7 @@ def count_plays(plays: DataFrame, target: str, interval: str | None = None) -> l
     """Keep ``play_counts``: how often, first and last each listener played each track."""
     key = ["user_id", "track_id"]
     known = plays.select("event_id", "ts", *key).dropna(subset=key)
-    counts = each_play_once(known).groupBy(*key).agg(
+    counts = drop_repeats(known, "event_id").groupBy(*key).agg(
         F.count("*").alias("n_plays"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     table = VersionedTable(plays.sparkSession, target, "play_counts")
@@ -63,7 +63,7 @@ def monitor_delivery(
         "n_anonymous": F.col("user_id").isNull(),
     }
     deliveries = plays.select(hour.alias("hour_start"), F.lit(True).alias("n_rows"))
-    distinct = each_play_once(plays).select(
+    distinct = drop_repeats(plays, "event_id").select(
         hour.alias("hour_start"), *(holds.alias(name) for name, holds in conditions.items())
     )
     report = (

@@ -7,6 +7,8 @@ comes. State therefore lives in RocksDB, off the heap, unless the session choose
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,9 +106,20 @@ def best_so_far(
     return best.where(F.col("seen") == F.current_timestamp()).drop("seen")
 
 
-def each_play_once(plays: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, however far apart they arrive."""
-    return plays.dropDuplicates(["event_id"])
+def drop_repeats(stream: DataFrame, *key: str) -> DataFrame:
+    """Pass on the first row of each ``key``, however far apart its copies arrive.
+
+    Spark's streaming deduplication has no partial step, so each task first drops the copies
+    that it can see. Otherwise one task would receive every copy of a much repeated row.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", [np.arange(batch.num_rows)])
+            firsts = keys.group_by(list(key), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
 
 
 @contextmanager

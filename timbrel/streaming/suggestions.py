@@ -10,7 +10,7 @@ from timbrel.operators.recommend import describe
 from timbrel.operators.search import ranked
 from timbrel.sources.versioned import VersionedTable
 from timbrel.streaming.plays import quarantine_messages, valid_plays
-from timbrel.streaming.runtime import cached, each_play_once, start
+from timbrel.streaming.runtime import cached, drop_repeats, start
 
 
 def suggest_on_play(
@@ -26,7 +26,7 @@ def suggest_on_play(
             table.append(ranked(answered), batch_id=batch_id)
 
     played = plays.select("event_id", F.col("track_id").alias("played_id")).dropna()
-    return [start(each_play_once(played), table, write, interval)]
+    return [start(drop_repeats(played, "event_id"), table, write, interval)]
 
 
 def serve_messages(
