@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the sample tables named by ``TEST_DATA_DIR``."""
+"""One Spark session for all tests, and the tables on which whole queries run."""
 
 import os
 from pathlib import Path
@@ -6,13 +6,14 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from tests import odd_tables
 from timbrel.session import build_session
 from timbrel.sources.schemas import SCHEMAS
 
 
 def pytest_addoption(parser):
     parser.addoption(
-        "--tables", default="sf0.01", help="folder of sample tables, relative to TEST_DATA_DIR"
+        "--tables", help="run all whole queries on this folder of TEST_DATA_DIR, or on 'built'"
     )
 
 
@@ -33,13 +34,24 @@ def spark():
 
 
 @pytest.fixture(scope="session")
+def built_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("tables")
+    odd_tables.write_all(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
 def data_dir(request) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
+    """The tables of :mod:`tests.odd_tables`, unless the run or the module names sample tables."""
+    name = request.config.getoption("--tables") or getattr(request.module, "TABLES", "built")
+    if name == "built":
+        return request.getfixturevalue("built_tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def sql(data_dir):
-    """Runs DuckDB SQL over the sample tables and gives the rows as dictionaries."""
+    """Runs DuckDB SQL over those tables and gives the rows as dictionaries."""
     connection = duckdb.connect()
     for name in SCHEMAS:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)

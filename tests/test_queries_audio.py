@@ -1,4 +1,4 @@
-"""The audio queries on the sample corpus, against literal versions of their definitions."""
+"""The audio queries against literal versions of their definitions."""
 
 import math
 from collections import Counter

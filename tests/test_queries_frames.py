@@ -1,4 +1,4 @@
-"""The principal component queries on the sample frames, against a plain SVD."""
+"""The principal component queries against a plain SVD."""
 
 from collections import defaultdict
 

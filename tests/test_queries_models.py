@@ -1,4 +1,4 @@
-"""The training queries on the sample documents."""
+"""The training queries, judged by what their models achieve."""
 
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise

@@ -1,4 +1,4 @@
-"""The queries that may search approximately, on the sample tables, against all pairs."""
+"""The queries that may search approximately, against all pairs."""
 
 from collections import Counter, defaultdict
 

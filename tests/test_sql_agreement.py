@@ -22,6 +22,7 @@ from timbrel.queries import (
     streams_sql,
 )
 
+TABLES = "sf0.01"
 CASES = [
     (audio.scan_audio, audio_sql.AUDIO_LISTING, "file_name"),
     (audio.select_shards, audio_sql.FILES_IN_NUMBERED_FOLDERS, "file_name"),

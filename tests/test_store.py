@@ -11,6 +11,9 @@ from timbrel.operators import catalog
 from timbrel.operators.model_input import Scaling, assemble_vectors
 from timbrel.operators.store import width_report
 from timbrel.plans import store
+from timbrel.plans.training import saved_scaling, scale_vectors
+from timbrel.queries import store_sql
+from timbrel.queries.store import upsert_feature_store
 from timbrel.sources.exports import parse_export
 from timbrel.sources.versioned import VersionedTable
 
@@ -94,6 +97,37 @@ def test_snapshot_keeps_odd_values_in_any_format(spark, target, file_format):
     assert_same_rows(store.read_documents(spark, target), latest, "file_name")
 
 
+def test_documents_pass_through_any_connector(spark, target):
+    documents = table(spark, "feature_docs", [document(1, metadata={"title": "A"}), document(2)])
+    store.export_documents(store.snapshot_store(documents, target), "orc", path=f"{target}/sink")
+    assert_same_rows(store.load_documents(spark, "orc", path=f"{target}/sink"), documents, "track_id")
+
+
+def test_merge_query_follows_the_newest_line_of_each_file(spark, data_dir, sql):
+    expected = {}
+    for row in sql(store_sql.LATEST_DOCUMENTS):
+        expected[row["file_name"]] = row | {"action": "kept", "stored_id": row["track_id"], "oid": None}
+    for row in sql(f"FROM ({store_sql.IMPORTED_DOCUMENTS}) ORDER BY oid, line_id"):
+        stored_id = expected.get(row["file_name"], {}).get("stored_id")
+        action = "inserted" if stored_id is None else "updated"
+        expected[row["file_name"]] = row | {"action": action, "stored_id": stored_id}
+
+    merged = upsert_feature_store(spark, data_dir)
+    columns = merged.drop("track_id").columns
+    wanted = [{name: row[name] for name in columns} for row in expected.values()]
+    assert_same_rows(merged.select(columns), wanted, "file_name")
+    used = {row["track_id"] for row in sql("FROM feature_docs")}
+    for track_id, row in by_key(merged, "track_id").items():
+        assert track_id not in used if row["stored_id"] is None else track_id == row["stored_id"]
+
+
+def test_saved_scaling_serves_later_documents(spark, target):
+    vectors = assemble_vectors(table(spark, "feature_docs", [document(i) for i in range(9)]))
+    scaled = scale_vectors(vectors, target).where("track_id = 0")
+    later = vectors.where("track_id = 0").withColumn("scaled", saved_scaling(spark, target).apply())
+    assert_same_rows(later.drop("vector"), scaled, "track_id")
+
+
 def test_retagging_twice_changes_nothing_more(spark, target):
     stored = [document(1, metadata={"title": "Wrong", "album": "Gone"}), document(2), document(3)]
     reads = [{"track_id": t, "read_at": at(0), "titles": v} for t, v in {1: ["Right"], 2: [], 8: []}.items()]

@@ -28,16 +28,20 @@ def join_hot_keys_apart(
     how: str = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Inner or left join of ``facts`` with a ``lookup`` that has one row per key.
+    """Inner or left join of a micro-batch with a large ``lookup`` that has one row per key.
 
-    For micro-batches of stateful streams, where Spark does not split skewed joins itself.
-    The most frequent keys are joined in place against their broadcast lookup rows, at most
-    ``MAX_HOT_KEYS``. All other keys go through an ordinary join.
+    Spark does not adapt the plans of stateful streams, so the batch is measured here. If it
+    has few keys, they are broadcast to thin out the lookup. Its hot keys, ``MAX_HOT_KEYS`` at
+    most, are joined in place against their broadcast rows; all others are shuffled.
     """
-    frequent = facts.groupBy(key).count().where(F.col("count") > hot_key_rows)
-    hot_keys = [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    counts = facts.groupBy(key).count()
+    hot = F.collect_list(F.when(F.col("count") > hot_key_rows, F.struct("count", key)))
+    hottest = F.slice(F.sort_array(hot, asc=False)[key], 1, MAX_HOT_KEYS)
+    n_keys, hot_keys = counts.agg(F.count("*"), hottest).first()
+    if n_keys <= MAX_BROADCAST_KEYS:
+        lookup = lookup.join(F.broadcast(counts.select(key)), key, "semi")
     if not hot_keys:
         return facts.join(lookup, key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin([hot for hot in hot_keys if hot is not None])
+    is_hot = F.col(key).isNull() | F.col(key).isin([each for each in hot_keys if each is not None])
     in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
     return in_place.unionByName(facts.where(~is_hot).join(lookup, key, how))

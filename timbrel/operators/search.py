@@ -5,7 +5,6 @@ item asks for its nearest other items. ``max_excluded`` must be at least the len
 longest ``excluded`` list. Both sides are read more than once, so checkpoint a costly one.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -81,7 +80,7 @@ def nearest_exact(
         return lists
     asked, offered = _sides(items, queries, SEED)
     # Where nothing can be ruled out, larger buckets keep the copies of each query in check.
-    bucket_size = max(EXACT_BUCKET_SIZE, math.isqrt(offered.count))
+    bucket_size = EXACT_BUCKET_SIZE * min(offered.count // 50_000 + 1, 4)
     [tree] = fit_trees(directions(offered.sample["vector"]), offered.count, bucket_size, 1, SEED)
     offered = place_items(offered, [tree])
     bounds = match_buckets(place_queries(asked, [tree]), offered, k, max_excluded).select(

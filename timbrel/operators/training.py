@@ -26,6 +26,9 @@ from timbrel.session import checkpoint
 EPOCHS = 10
 SEED = 42
 SHARD_ROWS = 8192
+# Beyond this many shards they grow, up to a limit, so that their states stay a small shuffle.
+_ENOUGH_SHARDS = 4096
+_MAX_SHARD_GROWTH = 16
 MIX_FAN_IN = 32
 _STATES = "setting int, shard int, n_rows bigint, loss double, state array<double>"
 
@@ -71,12 +74,10 @@ class Shards:
         if n_vectors == 0:
             raise ValueError("There is no usable document to train on.")
         n_shards = _shard_count(n_vectors, shard_rows)
-        cores = vectors.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(n_shards, max(cores, n_shards // MIX_FAN_IN))
         members = F.sort_array(F.collect_list(F.struct(key, "vector", "draws")))
         packed = (
             _deal(vectors.select(key, "vector"), key, n_shards, epochs, seed)
-            .repartitionById(n_tasks, "shard")
+            .repartitionById(n_shards, "shard")
             .groupBy("shard")
             .agg(members.alias("members"))
             .select("shard", "members.vector", "members.draws")
@@ -124,7 +125,8 @@ class Shards:
 
 
 def _shard_count(n_vectors: int, shard_rows: int) -> int:
-    return max(math.ceil(n_vectors / shard_rows), 1)
+    size = np.clip(n_vectors / _ENOUGH_SHARDS, shard_rows, _MAX_SHARD_GROWTH * shard_rows)
+    return max(math.ceil(n_vectors / size), 1)
 
 
 def _deal(vectors: DataFrame, key: str, n_shards: int, epochs: int, seed: int) -> DataFrame:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from timbrel.functions.arrow import to_matrix
 from timbrel.functions.forest import Tree
+from timbrel.functions.vectors import is_vector
 from timbrel.operators.evaluation import index_recall, overall_recall
 from timbrel.operators.matching import Points, match_buckets
+from timbrel.operators.recommend import usable_tracks
 from timbrel.operators.search import (
     BUCKET_SIZE,
     NEIGHBOURS,
@@ -29,6 +31,7 @@ from timbrel.operators.search import (
     search_trees,
 )
 from timbrel.session import checkpoint, local_rows
+from timbrel.sources.schemas import VECTOR_WIDTH
 from timbrel.sources.versioned import VersionedTable
 
 # Trees no longer fit a catalog that has grown by more than this factor.
@@ -174,6 +177,20 @@ class TrackIndex:
         return name
 
 
+def index_embeddings(
+    embeddings: DataFrame, target: str, n_trees: int = TREES, seed: int = SEED
+) -> TrackIndex:
+    """Load or build the index of ``embeddings``, and set ``unusable_embeddings`` aside."""
+    index = TrackIndex(embeddings.sparkSession, target)
+    if index.load_or_build(usable_tracks(embeddings), n_trees, seed) == "built":
+        full_width = F.array_size("embedding") == VECTOR_WIDTH
+        reason = F.when(full_width, "not_finite").otherwise("wrong_width")
+        unusable = embeddings.where(~is_vector("embedding", VECTOR_WIDTH))
+        table = VersionedTable(embeddings.sparkSession, target, "unusable_embeddings")
+        table.replace(unusable.withColumn("reason", reason))
+    return index
+
+
 def _fingerprint(tracks: DataFrame) -> dict[str, int]:
     """The count and a sum of row hashes: both ignore order, and both add up over additions."""
     row_hash = F.xxhash64("id", "vector").cast("decimal(20, 0)")

@@ -26,7 +26,7 @@ def train_and_recommend(
     """
     spark = documents.sparkSession
     quarantine_documents(documents, target)
-    vectors = assemble_vectors(documents, key)
+    vectors = checkpoint(assemble_vectors(documents, key))
     model = train(vectors, target, seed=seed, key=key).model
 
     index = TrackIndex(spark, target)

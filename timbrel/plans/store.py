@@ -5,11 +5,12 @@ Each commits a new version of its tables, so a stop leaves the earlier one reada
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from timbrel.operators.catalog import MEDIA_PREFIX, artist_pages, list_catalog, player_entries
 from timbrel.operators.model_input import with_faults
 from timbrel.operators.store import latest_per_file, merge_documents, retag_documents
-from timbrel.session import checkpoint
+from timbrel.session import checkpoint, spread
 from timbrel.sources.exports import parse_export
 from timbrel.sources.schemas import SCHEMAS
 from timbrel.sources.versioned import VersionedTable
@@ -20,6 +21,18 @@ def read_documents(spark: SparkSession, target: str) -> DataFrame:
     return VersionedTable(spark, target, "documents").read(SCHEMAS["feature_docs"])
 
 
+def load_documents(spark: SparkSession, source_format: str, **options: str) -> DataFrame:
+    """Documents from any Spark source, such as a database connector, with the declared schema."""
+    return spark.read.load(format=source_format, schema=SCHEMAS["feature_docs"], **options)
+
+
+def export_documents(documents: DataFrame, sink_format: str, **options: str) -> None:
+    """Append documents to any Spark sink, such as a database connector."""
+    documents.to(StructType.fromDDL(SCHEMAS["feature_docs"])).write.save(
+        format=sink_format, mode="append", **options
+    )
+
+
 def snapshot_store(documents: DataFrame, target: str, file_format: str = "parquet") -> DataFrame:
     """Write ``documents`` with only the latest one of each file, and read them back."""
     table = VersionedTable(documents.sparkSession, target, "documents", file_format)
@@ -31,7 +44,8 @@ def import_export(lines: DataFrame, target: str) -> DataFrame:
     """Write an export's valid lines as ``imported`` and the rest as ``quarantined_lines``."""
     spark = lines.sparkSession
     invalid = F.col("reason").isNotNull()
-    parsed = checkpoint(parse_export(lines).withColumn("doc_json", F.when(invalid, F.col("doc_json"))))
+    text_if_invalid = F.when(invalid, F.col("doc_json"))
+    parsed = checkpoint(parse_export(spread(lines)).withColumn("doc_json", text_if_invalid))
     quarantined = parsed.where(invalid).select("line_id", "doc_json", "reason")
     VersionedTable(spark, target, "quarantined_lines").replace(quarantined)
     imported = parsed.where(~invalid).drop("doc_json", "reason")

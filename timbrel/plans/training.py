@@ -6,7 +6,7 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timbrel.functions.network import Setting, fresh_state, random_weights, weights_of
@@ -42,6 +42,12 @@ def scale_vectors(vectors: DataFrame, target: str) -> DataFrame:
     return vectors.withColumn("scaled", scaling.apply()).drop("vector")
 
 
+def saved_scaling(spark: SparkSession, target: str) -> Scaling:
+    """The scaling that :func:`scale_vectors` saved, to be applied to later documents."""
+    row = VersionedTable(spark, target, "scaling").read().first()
+    return Scaling(np.array(row.deviations), row.n_vectors)
+
+
 def train(
     vectors: DataFrame,
     target: str,
@@ -55,12 +61,11 @@ def train(
     """Train a fresh network per setting, add one to ``models`` and report all in ``losses``.
 
     The one with the lowest loss over all vectors is kept, unless ``keep`` names another by
-    its place in ``grid``, counted from 1.
+    its place in ``grid``, counted from 1. ``vectors`` are read twice.
     """
     if keep is not None and not 1 <= keep <= len(grid):
         raise ValueError(f"keep must lie between 1 and {len(grid)}, not {keep}.")
-    spark, vectors = vectors.sparkSession, checkpoint(vectors)
-    scaling = Scaling.fit(vectors)
+    spark, scaling = vectors.sparkSession, Scaling.fit(vectors)
     # Training amplifies the last bits of a deviation, which depend on the order of its sum.
     input_scale = scaling.deviations.astype(np.float32).astype(np.float64)
     shards = Shards.of(vectors, scaling.n_vectors, input_scale, epochs, seed, key, shard_rows)

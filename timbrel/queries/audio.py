@@ -7,17 +7,14 @@ from timbrel.functions.tags import has_tags, tag_columns
 from timbrel.operators import audio, frames
 from timbrel.plans import compression, extraction, ingest
 from timbrel.session import fresh_folder
-from timbrel.sources.corpus import audio_files, folder_number, top_folder
+from timbrel.sources.corpus import audio_files, audio_listing, folder_number
 from timbrel.sources.schemas import FEATURE_COLUMNS
 from timbrel.sources.tables import read_table
 
 
 def scan_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audio files at any depth, with folder, suffix, size and time; no content is read."""
-    suffix = F.substring_index("file_name", ".", -1).alias("suffix")
-    return _corpus(spark, data_dir).select(
-        "file_name", top_folder().alias("folder"), suffix, "size_bytes", "modified_at"
-    )
+    return audio_listing(read_table(spark, data_dir, "audio_files"))
 
 
 def select_shards(spark: SparkSession, data_dir: str, folders: int = 155) -> DataFrame:

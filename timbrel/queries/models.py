@@ -8,7 +8,7 @@ from timbrel.operators import training as batching
 from timbrel.operators.model_input import assemble_vectors
 from timbrel.operators.recommend import as_points, recommend, requested
 from timbrel.plans import recommender, training
-from timbrel.session import fresh_folder
+from timbrel.session import checkpoint, fresh_folder
 from timbrel.sources.tables import read_table
 
 
@@ -19,13 +19,14 @@ def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a network that was trained on all tracks to reproduce its input."""
-    target = fresh_folder(spark, "model")
-    return training.train(_vectors(spark, data_dir), target, [Setting()]).model.parameters(spark)
+    vectors, target = checkpoint(_vectors(spark, data_dir)), fresh_folder(spark, "model")
+    return training.train(vectors, target, [Setting()]).model.parameters(spark)
 
 
 def tune_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The losses of nine networks over a grid of learning rates and batch sizes, and the best."""
-    return training.train(_vectors(spark, data_dir), fresh_folder(spark, "model")).report
+    vectors, target = checkpoint(_vectors(spark, data_dir)), fresh_folder(spark, "model")
+    return training.train(vectors, target).report
 
 
 def resume_training(spark: SparkSession, data_dir: str, stop_after: int = 5) -> DataFrame:

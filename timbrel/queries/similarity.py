@@ -14,7 +14,7 @@ from timbrel.operators.search import (
     nearest_exact,
     ranked,
 )
-from timbrel.plans.indexing import TrackIndex, save_neighbours
+from timbrel.plans.indexing import TrackIndex, index_embeddings, save_neighbours
 from timbrel.session import fresh_folder
 from timbrel.sources.tables import read_table
 
@@ -73,7 +73,8 @@ def neighbour_genre_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's bucket in each of the 20 trees, as read back from the saved index."""
-    entries = _new_index(_tracks(spark, data_dir)).entries()
+    embeddings = read_table(spark, data_dir, "track_embeddings")
+    entries = index_embeddings(embeddings, fresh_folder(spark, "index")).entries()
     return entries.select("tree_id", F.col("id").alias("track_id"), "bucket")
 
 

@@ -24,6 +24,7 @@ AUDIO_SUFFIXES = ("mp3", "wav")
 CONTENT_COLUMNS = ("file_bytes", "root")
 FILE_IDENTITY = ("file_name", "modified_at", "size_bytes")
 BYTES_PER_TASK = 256 << 20
+FOLDERS_PER_TASK = 256
 _ENTRIES = f"{FILE_LISTING}, is_folder boolean"
 
 
@@ -44,6 +45,13 @@ def audio_files(
     return audio if folders is None else audio.where(folder_number() < folders)
 
 
+def audio_listing(files: DataFrame) -> DataFrame:
+    """Name, top folder, suffix, size and time of the audio files; no content is read."""
+    suffix = F.substring_index("file_name", ".", -1).alias("suffix")
+    columns = "file_name", top_folder().alias("folder"), suffix, "size_bytes", "modified_at"
+    return audio_files(files).select(*columns)
+
+
 def top_folder() -> Column:
     """The text before the first slash of ``file_name``; null for a file in the root."""
     return F.when(F.col("file_name").contains("/"), F.substring_index("file_name", "/", 1))
@@ -77,7 +85,7 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     pending = local_rows(spark, [{"file_name": ""}], "file_name string")
     levels, n_pending, total_bytes = [], 1, 0
     while n_pending:
-        tasks = min(n_pending, cores)
+        tasks = max(min(n_pending, cores), n_pending // FOLDERS_PER_TASK)
         level = checkpoint(pending.repartition(tasks).mapInArrow(list_folders, _ENTRIES))
         n_pending, n_bytes = level.agg(F.count_if("is_folder"), F.sum("size_bytes")).first()
         total_bytes += n_bytes or 0

@@ -72,17 +72,19 @@ class VersionedTable:
 
     def read(self, schema: str | None = None) -> DataFrame:
         """The current rows, with the schema they were written with unless one is given."""
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"No version of {self.path} has been committed.")
-        reader = self.spark.read.schema(schema or StructType.fromJson(version.schema))
-        folders = [f"{self.path}/{folder}" for folder in version.folders]
-        if not version.key or len(folders) == 1:
-            return reader.load(folders, version.file_format).drop(_VERSION)
-        changes = reader.load(folders[1:], version.file_format)
-        untouched = reader.load(folders[0], version.file_format).join(changes, version.key, "anti")
+        version = self._committed()
+        if not version.key or len(version.folders) == 1:
+            return self._load(version, version.folders, schema).drop(_VERSION)
+        changes = self._load(version, version.folders[1:])
+        untouched = self._load(version, version.folders[:1]).join(changes, version.key, "anti")
         latest = first_per_key(changes, version.key, [F.desc(_VERSION)])
-        return latest.unionByName(untouched).drop(_VERSION)
+        rows = latest.unionByName(untouched).drop(_VERSION)
+        return rows.to(StructType.fromDDL(schema)) if schema else rows
+
+    def last_written(self) -> DataFrame:
+        """Only the rows of the newest commit."""
+        version = self._committed()
+        return self._load(version, version.folders[-1:]).drop(_VERSION)
 
     def replace(self, rows: DataFrame, **facts) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -105,6 +107,17 @@ class VersionedTable:
             rows, kept = rows.unionByName(self.read().join(rows, list(key), "anti")), []
         self._commit(rows.withColumn(_VERSION, F.lit(number)), number, kept, list(key), facts)
 
+    def _committed(self) -> Version:
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"No version of {self.path} has been committed.")
+        return version
+
+    def _load(self, version: Version, folders: list[str], schema: str | None = None) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        declared = schema or StructType.fromJson(version.schema)
+        return self.spark.read.load(paths, version.file_format, declared)
+
     def _successor(self) -> tuple[int, list[str]]:
         version = self.current()
         return (version.number + 1, version.folders) if version else (1, [])

@@ -103,7 +103,7 @@ def embed_arrivals(
     Other lines go to ``quarantined_lines`` and never displace a good document.
     """
     spark = lines.sparkSession
-    parsed = parse_export(lines)
+    parsed = parse_export(lines.repartition("line_id"))
     vectors = assemble_vectors(parsed.where(F.col("reason").isNull()), "file_name", "oid", "line_id")
     newest = best_so_far(vectors, "file_name", F.max, "oid", "line_id", "vector")
 

@@ -15,7 +15,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from timbrel.operators.listening import HISTORY_LENGTH, complete_plays, suggest_from_histories
 from timbrel.operators.search import NEIGHBOURS
-from timbrel.session import fresh_folder
 from timbrel.sources.versioned import VersionedTable
 from timbrel.streaming.runtime import start, upsert_to
 
@@ -83,15 +82,13 @@ def keep_personal_suggestions(
     length: int = HISTORY_LENGTH,
     interval: str | None = None,
 ) -> list[StreamingQuery]:
-    """Keep ``personal_suggestions``; only listeners whose history changed are searched again."""
-    spark = plays.sparkSession
-    table = VersionedTable(spark, target, "personal_suggestions")
+    """Keep ``histories`` and ``personal_suggestions``, searching only for those who changed."""
+    histories = VersionedTable(plays.sparkSession, target, "histories")
+    table = VersionedTable(plays.sparkSession, target, "personal_suggestions")
 
     def write(changes: DataFrame, batch_id: int) -> None:
-        staged = fresh_folder(spark, "histories")
-        changes.write.parquet(staged)
-        histories = spark.read.schema(changes.schema).parquet(staged)
-        lists = suggest_from_histories(histories, tracks, k, length)
+        histories.upsert(changes, ["user_id"])
+        lists = suggest_from_histories(histories.last_written(), tracks, k, length)
         table.upsert(lists, ["user_id"], batch_id=batch_id)
 
     return [start(changed_histories(plays, length), table, write, interval)]

@@ -17,13 +17,13 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 def valid_plays(messages: DataFrame) -> DataFrame:
     """Each event's play, emitted again only if a valid message with a lower id turns up."""
-    valid = parse_messages(messages).where(F.col("reason").isNull())
+    valid = _parsed(messages).where(F.col("reason").isNull())
     return best_so_far(valid, "event_id", F.min, "message_id", "ts", "user_id", "track_id")
 
 
 def quarantine_messages(messages: DataFrame, target: str, interval: str | None) -> StreamingQuery:
     """Append invalid messages, with the reason, to ``quarantined_messages``."""
-    invalid = parse_messages(messages).where(F.col("reason").isNotNull())
+    invalid = _parsed(messages).where(F.col("reason").isNotNull())
     table = VersionedTable(messages.sparkSession, target, "quarantined_messages")
     return append_to(invalid.select(*messages.columns, "reason"), table, interval)
 
@@ -73,3 +73,8 @@ def monitor_delivery(
     )
     table = VersionedTable(plays.sparkSession, target, "delivery_report")
     return [upsert_to(report, table, ["hour_start"], interval)]
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Parsing costs far more than a shuffle, so uneven source partitions are evened out first."""
+    return parse_messages(messages.repartition("message_id"))
