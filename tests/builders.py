@@ -68,8 +68,8 @@ def noise(seed: int, n_frames: int = 30) -> np.ndarray:
 
 def audio_rows(files: dict[str, bytes], modified: float = 0) -> list[dict]:
     return [
-        {"file_name": name, "modified_at": at(modified), "size_bytes": len(data), "file_bytes": data}
-        for name, data in files.items()
+        {"file_name": name, "modified_at": at(modified), "size_bytes": len(raw), "file_bytes": raw}
+        for name, raw in files.items()
     ]
 
 
@@ -80,7 +80,7 @@ def corpus(spark: SparkSession, files: dict[str, bytes]) -> DataFrame:
 def frame_rows(track_id: int, numbers, seed: int = 0) -> list[dict]:
     values = np.random.default_rng([seed, track_id]).normal(size=(len(numbers), 22))
     return [
-        {"track_id": track_id, "frame_idx": i, "mfcc": v[:20].tolist(), "centroid": v[20], "zcr": v[21]}
+        {"track_id": track_id, "frame_idx": i, "mfcc": [*v[:20]], "centroid": v[20], "zcr": v[21]}
         for i, v in zip(numbers, values)
     ]
 

@@ -56,7 +56,7 @@ def _audio_files(random) -> list[dict]:
         "000/one sample.wav": wav([0.5]),
         "000/cut.wav": whole[:500],
         "000/cut tag.wav": whole[:-4],
-        "000/float.wav": builders.riff(builders.layout(encoding=3), builders.chunk(b"data", b"1234")),
+        "000/float.wav": builders.riff(builders.layout(bits=32, encoding=3)),
         "000/stream.mp3": titled("Stream") + b"\xff\xfb\x90\xc0",
         "broken/empty.wav": b"",
     }
@@ -84,7 +84,8 @@ def _frames() -> list[dict]:
 def _reads() -> list[dict]:
     values = [["First", "Second"], [], None, [""], [None]]
     rows = [
-        {"track_id": max(n % 30 - 9, 0), "read_at": at(n), "titles": values[n % 5], "artists": [f"A{n}"]}
+        {"track_id": max(n % 30 - 9, 0), "read_at": at(n)}
+        | {"titles": values[n % 5], "artists": [f"A{n}"]}
         for n in range(70)
     ]
     return rows + rows[::4]
@@ -107,15 +108,18 @@ def _documents() -> list[dict]:
             "zero_crossing_rate": [[vector[21]]],
             "metadata": metadata if track % 16 else None,
         }
-        rows.append(document(track, f"{track}.mp3" if track % 3 else "rerun.mp3", track % 4 * DAY, **features))
-    faults = [{"mfcc": None}, {"mfcc": [[1]]}, {"spectral_centroid": [None]}, {"mfcc": [[np.nan] * 20]}]
+        name = f"{track}.mp3" if track % 3 else "rerun.mp3"
+        rows.append(document(track, name, track % 4 * DAY, **features))
+    faults = [{"mfcc": None}, {"mfcc": [[1]]}, {"spectral_centroid": [None]}]
+    faults.append({"mfcc": [[np.nan] * 20]})
     return rows + [document(BIG + number, **fault) for number, fault in enumerate(faults)]
 
 
 def _export() -> list[dict]:
     lines = ["", "paused", '{"file_name": "cut']
     for number, row in enumerate(_documents()[-40:-1]):
-        fields = row | {"_id": {"$oid": f"{number % 9:024x}"}, "metadata": row["metadata"] or "None"}
+        oid = f"{number % 9:024x}"
+        fields = row | {"_id": {"$oid": oid}, "metadata": row["metadata"] or "None"}
         lines.append(json.dumps(fields, default=str).replace("0.mp3", "0 new.mp3"))
     return [{"line_id": number, "doc_json": line} for number, line in enumerate(lines + lines[:9])]
 
@@ -150,7 +154,8 @@ def _plays(random) -> list[dict]:
     for event in range(1500):
         user, track = np.maximum(random.integers([-25, -230], [50, 460]), [0, 2]).tolist()
         row = play(event, user, track, 60 * event - int(random.integers(-1, 4)) * 1800)
-        rows.append(row | {1: {"user_id": None}, 2: {"ts": None}, 3: {"track_id": None}}.get(event % 40, {}))
+        gaps = {1: {"user_id": None}, 2: {"ts": None}, 3: {"track_id": None}}
+        rows.append(row | gaps.get(event % 40, {}))
     only_zero_vectors, only_unknown_tracks = play(1500, 98, 3, 0), play(1501, 99, -5, 0)
     return [*rows, *rows[::9], *rows[:1] * 700, only_zero_vectors, only_unknown_tracks]
 
@@ -159,4 +164,4 @@ def _messages(plays: list[dict]) -> list[dict]:
     resent = [row | {"track_id": 5} for row in plays[:30]]
     payloads = [json.dumps(row, default=lambda ts: ts.isoformat()) for row in plays[:200] + resent]
     payloads += [None, "", "ping", payloads[0][:-1], payloads[0].replace("2025-01", "2025-13")]
-    return [{"message_id": n, "received_at": at(n), "payload": text} for n, text in enumerate(payloads)]
+    return [{"message_id": n, "received_at": at(n), "payload": p} for n, p in enumerate(payloads)]

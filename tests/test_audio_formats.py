@@ -1,4 +1,4 @@
-"""WAVE and ID3 handling and the frame features, on files that are made up and damaged on purpose."""
+"""WAVE, ID3 and the frame features, on files that are made up and damaged on purpose."""
 
 import math
 import zlib
@@ -54,7 +54,8 @@ def test_decoder_takes_other_formats_only():
         return np.array([[1.0, 0.0]] * int(content)), 44100
 
     assert decode(b"3", decoder).samples.tolist() == [0.5] * 3
-    for content, reason in {b"0": "no_samples", b"x": "decoder_failed", riff(layout()): "trunc"}.items():
+    reasons = {b"0": "no_samples", b"x": "decoder_failed", riff(layout()): "truncated"}
+    for content, reason in reasons.items():
         with pytest.raises(UnreadableAudio, match=reason):
             decode(content, decoder)
 

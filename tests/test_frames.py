@@ -35,7 +35,9 @@ FAULTS = [
 def delivered(spark, many_partitions):
     good = [row for rows in TRACKS.values() for row in rows]
     broken = [
-        row | fault for track in (2, 5) for row, fault in zip(frame_rows(track, range(50, 99)), FAULTS)
+        row | fault
+        for track in (2, 5)
+        for row, fault in zip(frame_rows(track, range(50, 99)), FAULTS)
     ]
     return table(spark, "track_frames", good[::-1] + broken + good[::3] + good[:1] * 200)
 
@@ -101,7 +103,8 @@ def test_exactly_the_wanted_share_is_enough():
 
 def test_merged_moments_keep_a_tiny_variance_beside_a_large_mean():
     values = 1e6 + np.random.default_rng(0).normal(size=(90, 20)) * 1e-4
-    merged = Moments.merge(np.array([Moments.of(part).pack() for part in np.split(values, [1, 50])]))
+    parts = [Moments.of(part).pack() for part in np.split(values, [1, 50])]
+    merged = Moments.merge(np.array(parts))
     np.testing.assert_allclose(merged.deviation(), values.std(axis=0), rtol=1e-6)
 
 

@@ -61,7 +61,8 @@ def test_each_file_keeps_its_own_tags_and_failures_get_reasons(spark, tree, targ
     }
     scores = column(documents, "mfcc")
     assert scores["000/first.wav"] == scores["001/.copy.wav"]
-    assert VersionedTable(spark, target, "documents").facts()["k"] == len(scores["000/first.wav"][0])
+    k = VersionedTable(spark, target, "documents").facts()["k"]
+    assert np.shape(scores["000/first.wav"]) == (20, k)
     assert column(VersionedTable(spark, target, "rejected").read(), "reason") == REJECTED
 
 
@@ -71,7 +72,9 @@ def test_dry_run_lists_every_file_once(spark, target):
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_rerun_decodes_only_new_changed_and_failed_files(spark, target, monkeypatch, broadcast_keys):
+def test_rerun_decodes_only_new_changed_and_failed_files(
+    spark, target, monkeypatch, broadcast_keys
+):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
     kept = {"kept.wav": wav(noise(1)), "other.mp3": b"7"}
     before = kept | {"changed.wav": wav(noise(2)), "deleted.wav": wav(noise(3))}
@@ -101,7 +104,7 @@ def test_a_long_file_spans_segments_without_a_seam(spark, target, monkeypatch):
     assert_same_rows(result, [expected | {"title": "Long"}], "title", tolerance=1e-7)
 
 
-@pytest.mark.parametrize("files", [{}, {"junk.wav": b"junk"}, {"silent.wav": wav(np.zeros(20_000))}])
+@pytest.mark.parametrize("files", [{}, {"a.wav": b"junk"}, {"silent.wav": wav(np.zeros(20_000))}])
 def test_a_corpus_without_variance_is_a_clear_error(spark, target, files):
     with pytest.raises(NoVarianceError):
         ingest_audio(spark, corpus(spark, files), target)
@@ -136,7 +139,8 @@ def test_cache_entries_are_reused_only_if_current_and_whole(spark, target):
     refreshed = refresh_cache(files, cache, target)
     assert column(refreshed, "from_cache") == {name: name == "reuse" for name in present}
     assert column(refreshed, "mfcc")["reuse"] == whole
-    assert column(VersionedTable(spark, target, "failed_files").read(), "reason") == {"new": "not_wav"}
+    failed = VersionedTable(spark, target, "failed_files").read()
+    assert column(failed, "reason") == {"new": "not_wav"}
     assert all(column(refresh_cache(files, refreshed, target), "from_cache").values())
 
 

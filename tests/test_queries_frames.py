@@ -73,7 +73,8 @@ def test_tracks_are_reduced_by_their_own_components(spark, data_dir, components,
         {"track_id": track, "k": k, "n_frames": len(tracks[track]["zcr"]), "mfcc": found["mfcc"]}
         for track, found in documents(tracks, k).items()
     ]
-    assert_same_rows(frames.reduce_track_mfcc(spark, data_dir), expected, "track_id", tolerance=1e-6)
+    result = frames.reduce_track_mfcc(spark, data_dir)
+    assert_same_rows(result, expected, "track_id", tolerance=1e-6)
 
 
 def test_rebuilt_documents_carry_their_latest_tags(spark, data_dir, sql, components, tracks):

@@ -56,13 +56,15 @@ def test_further_training_starts_at_the_saved_loss_and_halves_it(spark, data_dir
     newest = max(sql(models_sql.LOSS_PER_MODEL), key=lambda row: row["model_id"])
     assert sorted(curve) == list(range(11))
     assert curve[0]["loss"] == pytest.approx(newest["mse"], rel=1e-9)
-    assert {(r["n_tracks"], r["start_loss"]) for r in curve.values()} == {(len(scaled), curve[0]["loss"])}
+    assert {row["n_tracks"] for row in curve.values()} == {len(scaled)}
+    assert {row["start_loss"] for row in curve.values()} == {curve[0]["loss"]}
     assert curve[10]["loss"] <= curve[0]["loss"] / 2 or len(scaled) < 400
 
 
 def test_suggestions_after_training_are_near_in_the_model_input(spark, data_dir, sql, scaled):
     rows = rows_of(models.train_and_recommend(spark, data_dir))
-    titles = {r["track_id"]: r["title"] for r in sql("SELECT track_id, metadata.title FROM feature_docs")}
+    tagged = sql("SELECT track_id, metadata.title FROM feature_docs")
+    titles = {row["track_id"]: row["title"] for row in tagged}
     assert all(row["title"] == titles[row["track_id"]] for row in rows)
     lists, truth, near = brute_force.as_lists(rows), brute_force.AllPairs(scaled), []
     assert lists.keys() == scaled.keys()

@@ -105,7 +105,8 @@ def test_lookups_through_a_saved_index(spark, data_dir, sql, truth):
 
 def test_refresh_serves_old_and_new_tracks(spark, data_dir, sql, truth):
     rows = rows_of(similarity.refresh_neighbours(spark, data_dir))
-    ages = sql(f"WITH {TRACKS} SELECT *, embedded_at >= '2025-02-15 00:00:00+00' AS new FROM tracks")
+    is_recent = "embedded_at >= '2025-02-15 00:00:00+00'"
+    ages = sql(f"WITH {TRACKS} SELECT *, {is_recent} AS new FROM tracks")
     for is_new in (False, True):
         queries = {row["track_id"]: row["v"] for row in ages if row["new"] == is_new}
         lists = as_lists([row for row in rows if row["is_new"] == is_new])
@@ -122,7 +123,11 @@ def test_similar_artists(spark, data_dir, truth, tags):
 
 
 def test_suggested_albums(spark, data_dir, truth, tags, tastes):
-    albums = {t: (r["artist"] or "Unknown Artist", r["album"]) for t, r in tags.items() if r["album"]}
+    albums = {
+        track: (row["artist"] or "Unknown Artist", row["album"])
+        for track, row in tags.items()
+        if row["album"]
+    }
     lists = as_lists(listening.suggested_albums(spark, data_dir), "user_id", ("artist", "album"))
     assert AllPairs(mean_directions(truth, albums)[0]).recall(lists, tastes) >= 0.9
 
@@ -134,7 +139,8 @@ def test_genre_agreement_is_close_to_that_of_exact_lists(spark, data_dir, exact,
         alike = [genres.get(other) == genres[track] for other, _ in exact[track]]
         shares[genres[track]].append(np.mean(alike))
     report = by_key(similarity.neighbour_genre_agreement(spark, data_dir), "genre")
-    assert {g: row["n_tracks"] for g, row in report.items()} == {g: len(s) for g, s in shares.items()}
+    sizes = {genre: len(found) for genre, found in shares.items()}
+    assert {genre: row["n_tracks"] for genre, row in report.items()} == sizes
     errors = [abs(row["agreement"] - np.mean(shares[genre])) for genre, row in report.items()]
     assert np.average(errors, weights=[row["n_tracks"] for row in report.values()]) <= 0.05
 

@@ -46,13 +46,15 @@ def test_exact_search_skips_excluded_copies(spark, strategy):
     queries = queries.withColumn("excluded", F.lit(heard).cast("array<bigint>"))
     found = nearest_exact(points(spark, vectors), queries, max_excluded=len(heard))
     truth = AllPairs(vectors)
-    assert as_lists(ranked(found)) == {q.id: truth.nearest(q.vector, heard) for q in queries.collect()}
+    expected = {query.id: truth.nearest(query.vector, heard) for query in queries.collect()}
+    assert as_lists(ranked(found)) == expected
 
 
 @pytest.mark.parametrize("method", [nearest_exact, nearest_approx])
 @pytest.mark.parametrize("count", [0, 1, 4])
 def test_few_items_give_short_lists(spark, strategy, method, count):
-    vectors = dict(list({"b": [1.0, 0], "é": [-1.0, 0], "a": [0.0, 0], "🎵": [0, 2.0]}.items())[:count])
+    named = [("b", [1.0, 0]), ("é", [-1.0, 0]), ("a", [0.0, 0]), ("🎵", [0, 2.0])]
+    vectors = dict(named[:count])
     found = as_lists(ranked(method(points(spark, vectors, "string"))))
     assert found == (exact_lists(vectors) if vectors else {})
 

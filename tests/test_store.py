@@ -24,7 +24,8 @@ def line(oid="0" * 24, **changes) -> str:
 
 
 def export(spark, lines):
-    return table(spark, "feature_dump", [{"line_id": i, "doc_json": t} for i, t in enumerate(lines)])
+    rows = [{"line_id": number, "doc_json": text} for number, text in enumerate(lines)]
+    return table(spark, "feature_dump", rows)
 
 
 def test_export_lines_are_judged_strictly(spark):
@@ -71,13 +72,14 @@ def test_only_an_object_is_metadata_and_only_strings_are_tags(spark):
 @pytest.mark.parametrize("highest", [9, 2**63 - 1])
 def test_merge_keeps_ids_and_can_be_repeated(spark, target, highest):
     tagged = {"metadata": {"title": "Old"}}
-    stored = [document(highest, "a.mp3", 0), document(2, "a.mp3", 1, **tagged), document(3, "b.mp3")]
+    stored = [document(highest, "a.mp3"), document(2, "a.mp3", 1, **tagged), document(3, "b.mp3")]
     lines = [line("2" * 24, mfcc=[[2]]), line("1" * 24), "junk"]
-    lines += [line(file_name=name, mfcc=[[n]]) for n, name in enumerate(["c.mp3", "c.mp3", "d.mp3"])]
+    lines += [line(file_name=f"{name}.mp3", mfcc=[[n]]) for n, name in enumerate("ccd")]
     merged = store.merge_export(table(spark, "feature_docs", stored), export(spark, lines), target)
 
     rows = by_key(merged, "file_name")
-    assert [rows[f"{n}.mp3"]["action"] for n in "abcd"] == ["updated", "kept", "inserted", "inserted"]
+    actions = [rows[f"{name}.mp3"]["action"] for name in "abcd"]
+    assert actions == ["updated", "kept", "inserted", "inserted"]
     assert [rows["a.mp3"][name] for name in ("track_id", "mfcc", "metadata")] == [2, [[2]], None]
     assert rows["c.mp3"]["mfcc"] == [[1]]
     assert len({rows["c.mp3"]["track_id"], rows["d.mp3"]["track_id"], highest, 2, 3}) == 5
@@ -100,13 +102,15 @@ def test_snapshot_keeps_odd_values_in_any_format(spark, target, file_format):
 def test_documents_pass_through_any_connector(spark, target):
     documents = table(spark, "feature_docs", [document(1, metadata={"title": "A"}), document(2)])
     store.export_documents(store.snapshot_store(documents, target), "orc", path=f"{target}/sink")
-    assert_same_rows(store.load_documents(spark, "orc", path=f"{target}/sink"), documents, "track_id")
+    loaded = store.load_documents(spark, "orc", path=f"{target}/sink")
+    assert_same_rows(loaded, documents, "track_id")
 
 
 def test_merge_query_follows_the_newest_line_of_each_file(spark, data_dir, sql):
     expected = {}
     for row in sql(store_sql.LATEST_DOCUMENTS):
-        expected[row["file_name"]] = row | {"action": "kept", "stored_id": row["track_id"], "oid": None}
+        outcome = {"action": "kept", "stored_id": row["track_id"], "oid": None}
+        expected[row["file_name"]] = row | outcome
     for row in sql(f"FROM ({store_sql.IMPORTED_DOCUMENTS}) ORDER BY oid, line_id"):
         stored_id = expected.get(row["file_name"], {}).get("stored_id")
         action = "inserted" if stored_id is None else "updated"
@@ -130,7 +134,8 @@ def test_saved_scaling_serves_later_documents(spark, target):
 
 def test_retagging_twice_changes_nothing_more(spark, target):
     stored = [document(1, metadata={"title": "Wrong", "album": "Gone"}), document(2), document(3)]
-    reads = [{"track_id": t, "read_at": at(0), "titles": v} for t, v in {1: ["Right"], 2: [], 8: []}.items()]
+    titles = {1: ["Right"], 2: [], 8: []}
+    reads = [{"track_id": track, "read_at": at(0), "titles": titles[track]} for track in titles]
     documents, reads = table(spark, "feature_docs", stored), table(spark, "track_tags", reads)
     once = store.retag_store(documents, reads, target)
     assert [row.action for row in sorted(once.collect())] == ["updated", "unchanged", "not_read"]
@@ -169,13 +174,14 @@ def test_reruns_are_found_across_days(spark):
     day = 86_400
     rows = [document(1, "a", day), document(2, "a", day - 1), document(3, "a", day, mfcc=[])]
     report = sorted(width_report(table(spark, "feature_docs", rows)).collect())
-    assert [(r.insert_date.day, r.k, r.n_reruns) for r in report] == [(1, 3, 0), (2, 0, 1), (2, 3, 1)]
+    found = [(row.insert_date.day, row.k, row.n_reruns) for row in report]
+    assert found == [(1, 3, 0), (2, 0, 1), (2, 3, 1)]
 
 
 def test_a_large_artist_is_numbered_across_ranges(spark, many_partitions):
     artists = ["Big"] * 6 + [None, "", "Unknown Artist", " ", "big", "Zoë"]
     rows = [
-        document(i, "￿🎵aB"[i % 4] + str(i % 37), metadata={"artist": artists[i % 12]})
+        document(i, "\uffff🎵aB"[i % 4] + str(i % 37), metadata={"artist": artists[i % 12]})
         for i in range(600)
     ]
     documents = table(spark, "feature_docs", rows)
@@ -197,7 +203,8 @@ def test_a_large_artist_is_numbered_across_ranges(spark, many_partitions):
 def test_listing_keeps_text_and_reads_only_plain_durations(spark, target):
     durations = {"001999": 1, "9" * 15: 10**12 - 1, "9" * 16: None, "1000\n": None, "١٢٣٤": None}
     durations |= dict.fromkeys(["", "-1", "3:25", "1234.5", " 1000"])
-    title = '﻿ "quoted"\r\n \x00🎵 '
-    rows = [document(i, metadata={"title": title, "length": text}) for i, text in enumerate(durations)]
+    title = '\N{BYTE ORDER MARK} "quoted"\r\n\N{LINE SEPARATOR}\x00🎵 '
+    rows = [document(i, metadata={"title": title, "length": d}) for i, d in enumerate(durations)]
     listing = sorted(store.publish_listing(table(spark, "feature_docs", rows), target).collect())
-    assert [(row.title, row.duration) for row in listing] == [(title, d) for d in durations.values()]
+    assert [row.duration for row in listing] == list(durations.values())
+    assert {row.title for row in listing} == {title}

@@ -1,6 +1,7 @@
 """Streams over made-up input that arrives out of order, with a crash after every delivery."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -87,7 +88,8 @@ def test_payloads_are_judged_strictly(spark):
     parsed = by_key(parse_messages(messages), "payload")
     assert {text: row["reason"] for text, row in parsed.items()} == verdicts
     valid = [parsed[text] for text, reason in verdicts.items() if reason is None]
-    assert [(row["ts"], row["user_id"]) for row in valid] == [(at(0), u) for u in (None, 2, None, 2)]
+    assert [row["user_id"] for row in valid] == [None, 2, None, 2]
+    assert {row["ts"] for row in valid} == {at(0)}
 
 
 def test_topic_records_become_messages(spark):
@@ -113,16 +115,16 @@ def test_the_lowest_valid_message_wins_whenever_it_comes(deliver, target, stored
 
 def test_a_corrected_play_loses_its_answer(spark, deliver, target):
     lists = nearest(points(spark, VECTORS))
-    documents = table(spark, "feature_docs", [document(i, metadata={"title": str(i)}) for i in VECTORS])
-    deliver("play_messages", MESSAGES, lambda s: suggestions.serve_messages(s, lists, documents, target))
+    tags = table(spark, "feature_docs", [document(i, metadata={"title": str(i)}) for i in VECTORS])
+    deliver("play_messages", MESSAGES, lambda s: suggestions.serve_messages(s, lists, tags, target))
     served, truth = suggestions.served_suggestions(spark, target), brute_force.AllPairs(VECTORS)
-    expected = {event: truth.nearest(VECTORS[track], [track]) for event, track in {2: 4, 3: 3}.items()}
+    expected = {2: truth.nearest(VECTORS[4], [4]), 3: truth.nearest(VECTORS[3], [3])}
     assert brute_force.as_lists(served, "event_id") == expected
     assert all(row.title == str(row.track_id) for row in served.collect())
 
 
 PLAYS = [
-    [play(1, 1, 5, 50), play(2, 1, 5, 60), play(2, 1, 5, 60), play(3, 2, 6, 9), play(4, None, 5, 0)],
+    [play(1, 1, 5, 50), *[play(2, 1, 5, 60)] * 2, play(3, 2, 6, 9), play(4, None, 5, 0)],
     [play(1, 1, 5, 50), play(5, 1, 7, 60), play(6, 1, 5, None), play(7, 1, None, 500)],
     [play(70, 1, 8, 55), play(71, 2, 98, 20), play(72, 2, 98, 21), play(73, 2, 99, 22)],
 ]
@@ -137,7 +139,8 @@ def test_plays_are_counted_once(deliver, target, stored):
 
 def test_delivery_report_counts_rows_and_plays(deliver, target, stored):
     deliver("plays", PLAYS, lambda stream: plays.monitor_delivery(stream, target))
-    report = {hour: list(row.values())[1:] for hour, row in by_key(stored("delivery_report"), "hour_start").items()}
+    hours = by_key(stored("delivery_report"), "hour_start")
+    report = {hour: list(row.values())[1:] for hour, row in hours.items()}
     assert report == {at(0): [9, 7, 0, 1, 2, 1], at(3600): [4, 4, 4, 0, 0, 0]}
 
 
@@ -156,7 +159,8 @@ def test_a_late_play_takes_its_place_in_the_history(deliver, target, stored):
 
 def test_outdated_personal_suggestions_do_not_remain(spark, deliver, target, stored):
     tracks = points(spark, VECTORS)
-    deliver("plays", PLAYS, lambda s: history.keep_personal_suggestions(s, tracks, target, length=3))
+    job = partial(history.keep_personal_suggestions, tracks=tracks, target=target, length=3)
+    deliver("plays", PLAYS, job)
     taste = brute_force.unit([VECTORS[track] for track in (7, 5, 8)]).mean(axis=0)
     expected = {1: brute_force.AllPairs(VECTORS).nearest(taste, [7, 5, 8])}
     assert brute_force.as_lists(ranked(stored("personal_suggestions")), "user_id") == expected
@@ -188,6 +192,6 @@ def test_a_newer_bad_document_does_not_displace_a_good_one(deliver, target, stor
 
     deliveries = [[line(1, "b")], [line(2, "c"), line(3, "d", mfcc=[[1]])], [line(4, "a")]]
     model = Model(1, np.ones(22), random_weights(22, 1))
-    deliver("feature_dump", deliveries, lambda stream: features.embed_arrivals(stream, model, target))
+    deliver("feature_dump", deliveries, lambda lines: features.embed_arrivals(lines, model, target))
     assert [row.oid for row in stored("file_embeddings").collect()] == ["c"]
     assert [row.reason for row in stored("quarantined_lines").collect()] == ["mfcc: too_few"]

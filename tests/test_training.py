@@ -40,7 +40,8 @@ def test_an_epoch_is_adam_on_numerical_gradients():
     first, second = np.zeros((2, len(weights)))
     for step, batch in enumerate(np.split(inputs, [3, 6]), 1):
         nudges = 1e-6 * np.eye(len(weights))
-        slope = np.array([loss(weights + n, batch) - loss(weights - n, batch) for n in nudges]) / 2e-6
+        rises = [loss(weights + nudge, batch) - loss(weights - nudge, batch) for nudge in nudges]
+        slope = np.array(rises) / 2e-6
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         scale = np.sqrt(second / (1 - 0.999**step)) + 1e-8
         weights = weights - 0.01 * first / (1 - 0.9**step) / scale

@@ -71,7 +71,8 @@ def decode_files(
             "rms": np.sqrt(signal.samples @ signal.samples / len(signal.samples)),
         }
 
-    return _map_files(files, describe, columns + (", samples array<double>" if with_samples else ""))
+    samples = ", samples array<double>" if with_samples else ""
+    return _map_files(files, describe, columns + samples)
 
 
 def analyse_files(
@@ -155,7 +156,7 @@ def pcm_sample_rate(kbps: int) -> int:
 
 
 def folder_report(files: DataFrame, kbps: int = 64) -> DataFrame:
-    """Per top folder: files, bytes, tagged and readable files, playing time and size at ``kbps``."""
+    """Per top folder: files, bytes, tagged and readable files, playing time, size at ``kbps``."""
     samples_out = f"(n_samples * {pcm_sample_rate(kbps)} + sample_rate - 1) div sample_rate"
     seconds = F.col("n_samples") / F.col("sample_rate")
     return (
@@ -231,4 +232,5 @@ def _to_column(values: list, kind: pa.DataType) -> pa.Array:
         return pa.array(values, kind)
     heights, widths = zip(*(matrix.shape for matrix in matrices))
     rows = to_ragged_lists(np.concatenate(matrices, axis=None), np.repeat(widths, heights))
-    return to_ragged_lists(rows, [0 if value is None else len(value) for value in values]).cast(kind)
+    lengths = [0 if value is None else len(value) for value in values]
+    return to_ragged_lists(rows, lengths).cast(kind)

@@ -83,7 +83,8 @@ def compare_models(
     for model in models:
         older = older.union(lists_under(model, "old_ids").withColumn("id", F.lit(model.model_id)))
     common = F.size(F.array_intersect("old_ids", "new_ids")).alias("n_common")
-    return older.join(newest, "query_id").select("model_id", "query_id", "old_ids", "new_ids", common)
+    side_by_side = older.join(newest, "query_id")
+    return side_by_side.select("model_id", "query_id", "old_ids", "new_ids", common)
 
 
 def index_recall(entries: Points, requests: DataFrame, k: int = NEIGHBOURS) -> DataFrame:

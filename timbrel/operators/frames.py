@@ -119,4 +119,5 @@ def stack_frames(matrices: DataFrame, keep: Sequence[str] = ("file_name",)) -> D
 def _with_track_aggregates(segments: DataFrame, summaries: DataFrame, total: Column) -> DataFrame:
     """Give each segment the aggregate ``total`` over the summaries of its whole track."""
     tracks = summaries.groupBy("track_id").agg(total, F.collect_list("segment").alias("segment"))
-    return segments.join(tracks.withColumn("segment", F.explode("segment")), ["track_id", "segment"])
+    per_segment = tracks.withColumn("segment", F.explode("segment"))
+    return segments.join(per_segment, ["track_id", "segment"])

@@ -95,13 +95,16 @@ def merged_moments(segments: DataFrame) -> Moments | None:
 def standardize_corpus(frames: DataFrame) -> DataFrame:
     """Replace ``mfcc`` by its ``z``-scores over all the given frames."""
     moments = frame_moments(frames)
-    scores = F.col("mfcc") if moments is None else rescale("mfcc", moments.deviation(), moments.mean)
+    if moments is None:
+        return frames.withColumnRenamed("mfcc", "z")
+    scores = rescale("mfcc", moments.deviation(), moments.mean)
     return frames.withColumn("z", scores).drop("mfcc")
 
 
 def _merge_all(rows: DataFrame, summarise: Callable[[np.ndarray], Moments]) -> Moments | None:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    per_task = _merge_partitions(rows, summarise).repartition(min(cores // 32 + 1, _MAX_MERGE_TASKS))
+    n_mergers = min(cores // 32 + 1, _MAX_MERGE_TASKS)
+    per_task = _merge_partitions(rows, summarise).repartition(n_mergers)
     packed = [row.moments for row in _merge_partitions(per_task, Moments.merge).collect()]
     return Moments.merge(np.array(packed)) if packed else None
 

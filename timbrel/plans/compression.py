@@ -100,6 +100,6 @@ def feature_drift(
 
 def _with_neighbours(vectors: DataFrame, label: str) -> DataFrame:
     points = vectors.select(F.col("file_name").alias("id"), "vector", "n_frames")
-    lists = nearest(points).select(F.col("query_id").alias("id"), F.col("neighbours.id").alias("ids"))
+    lists = nearest(points).select("query_id", "neighbours.id").toDF("id", "ids")
     named = ("file_name", label, f"frames_{label}", f"neighbours_{label}")
     return points.join(lists, "id", "left").toDF(*named)

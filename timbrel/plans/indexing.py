@@ -118,7 +118,7 @@ class TrackIndex:
         return search_trees(self.trees(), asked, self.points(), k, max_excluded)
 
     def measure_recall(self, requests: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-        """Write ``recall`` per requested track, and the total with its cost as ``overall_recall``."""
+        """Write ``recall`` per requested track, and its total and cost as ``overall_recall``."""
         table = VersionedTable(self.spark, self.target, "recall")
         per_query = table.replace(index_recall(self.points(), requests, k))
         VersionedTable(self.spark, self.target, "overall_recall").replace(overall_recall(per_query))
@@ -201,4 +201,5 @@ def _fingerprint(tracks: DataFrame) -> dict[str, int]:
 def _improved_lists(lists: DataFrame, offers: DataFrame, k: int) -> DataFrame:
     merged = F.slice(F.sort_array(F.array_union("neighbours", "offered")), 1, k)
     joined = lists.join(offers.toDF("query_id", "offered"), "query_id")
-    return joined.where(merged != F.col("neighbours")).select("query_id", merged.alias("neighbours"))
+    changed = joined.where(merged != F.col("neighbours"))
+    return changed.select("query_id", merged.alias("neighbours"))

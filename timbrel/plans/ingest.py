@@ -62,7 +62,8 @@ def save_frames(files: DataFrame, target: str, decoder: Decoder | None = None) -
         saved = table.read().where(F.col("segment") == 0).select(*identity)
         missing = checkpoint(listing.join(saved, identity, "anti").select("file_name"))
         files = filter_by_keys(files, missing)
-    table.append(analyse_files(files, decoder=decoder).withColumn("decoded_in", F.lit(run)), run=run)
+    decoded = analyse_files(files, decoder=decoder).withColumn("decoded_in", F.lit(run))
+    table.append(decoded, run=run)
     current = table.read().where(F.col("reason").isNull() | (F.col("decoded_in") == run))
     if run == 1:
         return current

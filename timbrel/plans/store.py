@@ -77,7 +77,9 @@ def publish_listing(documents: DataFrame, target: str) -> DataFrame:
     return table.replace(list_catalog(documents))
 
 
-def publish_catalog(documents: DataFrame, target: str, media_prefix: str = MEDIA_PREFIX) -> DataFrame:
+def publish_catalog(
+    documents: DataFrame, target: str, media_prefix: str = MEDIA_PREFIX
+) -> DataFrame:
     """Write the player's ``catalog`` as JSON, one object per page of an artist's tracks."""
     table = VersionedTable(documents.sparkSession, target, "catalog", "json")
     pages = artist_pages(player_entries(documents, media_prefix))

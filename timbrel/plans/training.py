@@ -81,7 +81,8 @@ def train(
     for config_id, (setting, loss) in enumerate(zip(grid, losses), 1):
         log.info("%s ends with a loss of %.6f", setting, loss)
         outcome = {"loss": loss if np.isfinite(loss) else None, "chosen": config_id == chosen}
-        rows.append({"config_id": config_id, "n_tracks": scaling.n_vectors} | setting._asdict() | outcome)
+        trial = {"config_id": config_id, "n_tracks": scaling.n_vectors} | setting._asdict()
+        rows.append(trial | outcome)
     report = local_rows(spark, rows, _TUNING_REPORT).coalesce(1)
 
     models = VersionedTable(spark, target, "models")
@@ -121,7 +122,7 @@ def continue_training(
     for epoch in range(len(losses) + 1, last + 1):
         [loss], states = shards.run_pass(states, [setting], range(epoch, epoch + 1))
         losses.append(float(loss))
-        row = local_rows(spark, [{"epoch": epoch, "state": states[0]}], "epoch int, state array<double>")
+        row = local_rows(spark, [{"state": states[0]}], "state array<double>")
         progress.replace(row, job=job, losses=losses)
     if len(losses) < epochs:
         return None

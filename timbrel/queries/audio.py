@@ -84,7 +84,8 @@ def resume_ingest(
 ) -> DataFrame:
     """The documents of an ingest that stopped after the older files' frames and was run again."""
     files, target = _corpus(spark, data_dir), fresh_folder(spark, "store")
-    ingest.save_frames(files.where(F.col("modified_at") < F.to_timestamp(F.lit(stopped_at))), target)
+    older = files.where(F.col("modified_at") < F.to_timestamp(F.lit(stopped_at)))
+    ingest.save_frames(older, target)
     documents = ingest.ingest_audio(spark, files, target)
     return documents.select("file_name", "decoded_in", "n_frames", "k", "mfcc")
 

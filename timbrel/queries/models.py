@@ -60,7 +60,9 @@ def compare_model_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_models(_vectors(spark, data_dir), _saved(spark, data_dir), requests)
 
 
-def recommend_for_new_tracks(spark: SparkSession, data_dir: str, score_width: int = 12) -> DataFrame:
+def recommend_for_new_tracks(
+    spark: SparkSession, data_dir: str, score_width: int = 12
+) -> DataFrame:
     """Five similar stored tracks for each track that only has frames so far."""
     frames, model = read_table(spark, data_dir, "track_frames"), _newest(spark, data_dir)
     documents = _documents(spark, data_dir)

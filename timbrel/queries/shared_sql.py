@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that several statements use. Upper-case ones are common table expressions."""
+"""Pieces of DuckDB SQL that several statements use, mostly common table expressions."""
 
 from timbrel.sources.schemas import TAG_FIELDS
 
@@ -20,7 +20,7 @@ def five_nearest(queries: str, tracks: str = "tracks", condition: str = "true")
     """Each query's five nearest other tracks, found by comparing it with all of them."""
     return f"""
     SELECT query_id,
-           CAST(row_number() OVER (PARTITION BY query_id ORDER BY distance, track_id) AS INT) AS rank,
+           row_number() OVER (PARTITION BY query_id ORDER BY distance, track_id)::INT AS rank,
            track_id, distance
     FROM (SELECT q.track_id AS query_id, t.track_id, {distance("q.v", "t.v")} AS distance
           FROM {queries} q JOIN {tracks} t ON q.track_id <> t.track_id AND {condition})

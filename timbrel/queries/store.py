@@ -22,8 +22,9 @@ def import_feature_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after merging the export, with what happened to each file."""
     lines, target = read_table(spark, data_dir, "feature_dump"), fresh_folder(spark, "store")
+    tags = tag_columns("title", "artist")
     return store.merge_export(_documents(spark, data_dir), lines, target).select(
-        "file_name", "action", "stored_id", "track_id", "oid", "mfcc", *tag_columns("title", "artist")
+        "file_name", "action", "stored_id", "track_id", "oid", "mfcc", *tags
     )
 
 

@@ -4,7 +4,8 @@ from timbrel.queries.shared_sql import EXPORTED, LATEST_READS, STORED_VECTORS, f
 
 _LATEST = """latest AS (
     SELECT *, count(*) OVER (PARTITION BY file_name) AS copies FROM feature_docs
-    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY inserted_at DESC, track_id DESC) = 1)"""
+    QUALIFY row_number()
+        OVER (PARTITION BY file_name ORDER BY inserted_at DESC, track_id DESC) = 1)"""
 _FEATURES = "mfcc, spectral_centroid, zero_crossing_rate"
 
 
@@ -16,7 +17,8 @@ def _fault(column: str, needed: int) -> str:
     return f"""
     CASE WHEN {column} IS NULL THEN ['{column}', 'null_list']
          WHEN len({column}) < {needed} THEN ['{column}', 'too_few']
-         WHEN NOT {finite_list(f"{column}[1:{needed}]", needed)} THEN ['{column}', 'not_finite'] END"""
+         WHEN NOT {finite_list(f"{column}[1:{needed}]", needed)}
+             THEN ['{column}', 'not_finite'] END"""
 
 
 _FLAT = f"""flat AS (

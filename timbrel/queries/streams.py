@@ -40,7 +40,8 @@ def play_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_play_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's last 20 plays, with ``recency`` counting from 1."""
     target = _run(history.keep_histories, stream_table(spark, data_dir, "plays"))
-    rows = VersionedTable(spark, target, "histories").read().select("user_id", F.posexplode("plays"))
+    histories = VersionedTable(spark, target, "histories").read()
+    rows = histories.select("user_id", F.posexplode("plays"))
     return rows.select("user_id", (F.col("pos") + 1).alias("recency"), "col.*")
 
 

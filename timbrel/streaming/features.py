@@ -71,7 +71,9 @@ def analysed_files(spark: SparkSession, target: str) -> DataFrame:
     return summary.join(VersionedTable(spark, target, "file_tags").read(), "file_name")
 
 
-def track_variance(frames: DataFrame, target: str, interval: str | None = None) -> list[StreamingQuery]:
+def track_variance(
+    frames: DataFrame, target: str, interval: str | None = None
+) -> list[StreamingQuery]:
     """Keep ``variance_profile`` current; it is empty while nothing varies.
 
     The running moments are committed together with the profile, so the two always agree
@@ -104,7 +106,8 @@ def embed_arrivals(
     """
     spark = lines.sparkSession
     parsed = parse_export(lines.repartition("line_id"))
-    vectors = assemble_vectors(parsed.where(F.col("reason").isNull()), "file_name", "oid", "line_id")
+    valid = parsed.where(F.col("reason").isNull())
+    vectors = assemble_vectors(valid, "file_name", "oid", "line_id")
     newest = best_so_far(vectors, "file_name", F.max, "oid", "line_id", "vector")
 
     reason = F.coalesce("reason", F.concat("fault.bad_column", F.lit(": "), "fault.reason"))

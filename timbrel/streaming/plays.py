@@ -28,7 +28,9 @@ def quarantine_messages(messages: DataFrame, target: str, interval: str | None)
     return append_to(invalid.select(*messages.columns, "reason"), table, interval)
 
 
-def clean_plays(messages: DataFrame, target: str, interval: str | None = None) -> list[StreamingQuery]:
+def clean_plays(
+    messages: DataFrame, target: str, interval: str | None = None
+) -> list[StreamingQuery]:
     """Keep the table ``plays``, with one row per event, from raw activity messages."""
     table = VersionedTable(messages.sparkSession, target, "plays")
     return [
@@ -51,7 +53,7 @@ def count_plays(plays: DataFrame, target: str, interval: str | None = None) -> l
 def monitor_delivery(
     plays: DataFrame, target: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep ``delivery_report``: per UTC hour of arrival, its rows and what is wrong with its plays."""
+    """Keep ``delivery_report``: per UTC hour of arrival, its rows and the faults of its plays."""
     received = F.unix_micros("received_at")
     delay = received - F.unix_micros("ts")
     hour = F.timestamp_micros(received - F.pmod(received, F.lit(_MICROS_PER_HOUR)))

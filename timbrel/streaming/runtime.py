@@ -54,7 +54,11 @@ def start(
 
 def append_to(stream: DataFrame, table: VersionedTable, interval: str | None) -> StreamingQuery:
     """Append every row of ``stream`` to ``table`` exactly once."""
-    return start(stream, table, lambda rows, batch_id: table.append(rows, batch_id=batch_id), interval)
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        table.append(rows, batch_id=batch_id)
+
+    return start(stream, table, write, interval)
 
 
 def upsert_to(
@@ -101,7 +105,8 @@ def best_so_far(
     aggregation is partial, so a key that is resent without end costs one row per task.
     """
     # current_timestamp() is fixed for a micro-batch, also in a replay, and so identifies it.
-    stamped = stream.select(key, F.struct(*columns, F.current_timestamp().alias("seen")).alias("row"))
+    row = F.struct(*columns, F.current_timestamp().alias("seen"))
+    stamped = stream.select(key, row.alias("row"))
     best = stamped.groupBy(key).agg(pick(F.col("row")).alias("row")).select(key, "row.*")
     return best.where(F.col("seen") == F.current_timestamp()).drop("seen")
 

@@ -54,7 +54,7 @@ def serve_messages(
             answered = join_hot_keys_apart(batch, by_track, "played_id", "left")
             table.upsert(answered, ["event_id"], batch_id=batch_id)
 
-    plays = valid_plays(messages).select("event_id", "user_id", F.col("track_id").alias("played_id"))
+    plays = valid_plays(messages).selectExpr("event_id", "user_id", "track_id AS played_id")
     return [start(plays, table, write, interval), quarantine_messages(messages, target, interval)]
 
 
