@@ -18,7 +18,7 @@ from timbrel.functions.id3 import read_frames, read_metadata, write_v1, write_v2
 from timbrel.functions.moments import Moments
 from timbrel.functions.signals import FRAME_FEATURES, Decoder, FrameAnalyser, decode, resample
 from timbrel.functions.wav import UnreadableAudio, read_chunks, read_pcm, write_8bit_mono
-from timbrel.operators.frames import SEGMENT_FRAMES
+from timbrel.operators.frames import SEGMENT_FRAMES, unpack_segments
 from timbrel.session import arrow_schema, spread
 from timbrel.sources.corpus import CONTENT_COLUMNS, contents, top_folder
 from timbrel.sources.schemas import METADATA
@@ -110,7 +110,7 @@ def frame_features(
 ) -> DataFrame:
     """One row per readable file and frame, with the chosen features."""
     segments = analyse_files(names_and_content(files), features, decoder)
-    return segments.select("file_name", F.inline(F.arrays_zip("frame_idx", *features)))
+    return unpack_segments(segments, ["file_name"], features)
 
 
 def coefficient_matrices(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:

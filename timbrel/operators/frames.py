@@ -3,7 +3,8 @@
 A track may be arbitrarily long, so no operator gathers a track's frames. They are packed
 into *segments* instead: one row per track and run of ``SEGMENT_FRAMES`` frame numbers, with
 one array per feature. Segments are summarised where they lie, only the summaries meet per
-track, and the result goes back by ``(track, segment)``, a key that cannot be skewed.
+track, and the result goes back by ``(track, segment)``, a key that cannot be skewed. Frame
+numbers have 32 bits, so even the number of summaries per track is bounded.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timbrel.functions.arrow import split_matrices, to_lists
+from timbrel.functions.arrow import split_matrices, to_lists, to_ragged_lists
 from timbrel.functions.moments import Moments
 from timbrel.functions.signals import FRAME_FEATURES
 from timbrel.functions.vectors import is_finite, is_vector
@@ -32,7 +33,7 @@ def is_usable_frame() -> Column:
 
 def usable_coefficients(frames: DataFrame) -> DataFrame:
     """The ``mfcc`` of each usable frame, once however often the frame was delivered."""
-    return frames.where(is_usable_frame()).select(*FRAME_KEY, "mfcc").dropDuplicates([*FRAME_KEY])
+    return unpack_segments(pack_segments(frames, ["mfcc"]), ["track_id"], ["mfcc"])
 
 
 def pack_segments(frames: DataFrame, features: Sequence[str] = FRAME_FEATURES) -> DataFrame:
@@ -47,6 +48,11 @@ def pack_segments(frames: DataFrame, features: Sequence[str] = FRAME_FEATURES) -
     )
 
 
+def unpack_segments(segments: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """One row per frame: its segment's columns ``keep``, its ``frame_idx`` and its ``features``."""
+    return segments.select(*keep, F.inline(F.arrays_zip("frame_idx", *features)))
+
+
 def segment_moments(mfcc: Column | str) -> Column:
     """The packed moments of a segment's coefficients."""
 
@@ -65,15 +71,17 @@ def standardize_per_track(frames: DataFrame) -> DataFrame:
         merged = map(Moments.merge, split_matrices(tracks))
         return to_lists(np.array([(track.mean, track.inverse_deviation()) for track in merged]))
 
+    @F.arrow_udf("array<array<double>>")
+    def z_scores(segments: pa.Array, fits: pa.Array) -> pa.Array:
+        pairs = zip(split_matrices(segments), split_matrices(fits))
+        scores = np.concatenate([(mfcc - mean) * factor + 0.0 for mfcc, (mean, factor) in pairs])
+        return to_ragged_lists(to_lists(scores), segments.value_lengths())
+
     segments = pack_segments(frames, ["mfcc"])
     summaries = segments.withColumn("moments", segment_moments("mfcc"))
     fit = mean_and_factor(F.collect_list("moments")).alias("fit")
-    terms = ", ".join(f"(mfcc[{i}] - fit[0][{i}]) * fit[1][{i}] + 0D" for i in range(MFCC_WIDTH))
-    return (
-        _with_track_aggregates(segments, summaries, fit)
-        .select("track_id", "fit", F.inline(F.arrays_zip("frame_idx", "mfcc")))
-        .select(*FRAME_KEY, F.expr(f"array({terms})").alias("z"))
-    )
+    fitted = _with_track_aggregates(segments, summaries, fit)
+    return unpack_segments(fitted.withColumn("z", z_scores("mfcc", "fit")), ["track_id"], ["z"])
 
 
 def minmax_per_track(frames: DataFrame, features: Sequence[str] = ("centroid", "zcr")) -> DataFrame:
@@ -81,21 +89,15 @@ def minmax_per_track(frames: DataFrame, features: Sequence[str] = ("centroid", "
     segments = pack_segments(frames, features)
     lows = [F.min(F.array_min(name)).alias(f"{name}_low") for name in features]
     highs = [F.max(F.array_max(name)).alias(f"{name}_high") for name in features]
-    scaled = [
-        between(F.col(name), F.col(f"limits.{name}_low"), F.col(f"limits.{name}_high"))
-        for name in features
-    ]
-    return (
-        _with_track_aggregates(segments, segments, F.struct(*lows, *highs).alias("limits"))
-        .select("track_id", "limits", F.inline(F.arrays_zip("frame_idx", *features)))
-        .select(*FRAME_KEY, *scaled)
-        .toDF(*FRAME_KEY, *(f"{name}_scaled" for name in features))
-    )
+    fitted = _with_track_aggregates(segments, segments, F.struct(*lows, *highs).alias("limits"))
 
+    def scaled(name: str) -> Column:
+        low, high = F.col(f"limits.{name}_low"), F.col(f"limits.{name}_high")
+        share = F.try_divide(F.col(name) - low, high - low)
+        return F.coalesce(share, F.lit(0.0)).alias(f"{name}_scaled")
 
-def between(value: Column, low: Column, high: Column) -> Column:
-    """Where ``value`` lies from ``low`` (0) to ``high`` (1); 0 if the two are equal."""
-    return F.coalesce(F.try_divide(value - low, high - low), F.lit(0.0))
+    unpacked = unpack_segments(fitted, ["track_id", "limits"], features)
+    return unpacked.select(*FRAME_KEY, *map(scaled, features))
 
 
 def is_whole_matrix(mfcc: Column | str = "mfcc") -> Column:

@@ -36,7 +36,7 @@ from timbrel.sources.versioned import VersionedTable
 
 # Trees no longer fit a catalog that has grown by more than this factor.
 MAX_GROWTH = 2
-_MIN_BUCKET_SIZE = 32
+_MIN_BUCKET_SIZE = 24
 _ENTRY = ("id", "vector", "buckets")
 _MATRICES = ("centres", "pivots", "planes")
 _TREES = "tree_id int, depths array<bigint>, " + ", ".join(
@@ -68,7 +68,7 @@ class TrackIndex:
         trees = needed = []
         entries = points.rows.withColumn("buckets", F.array().cast("array<bigint>"))
         if points.count:
-            size = min(max(math.isqrt(points.count), _MIN_BUCKET_SIZE), BUCKET_SIZE)
+            size = _first_bucket_size(points)
             needed, spare = calibrate_trees(points, points, NEIGHBOURS, n_trees, size, seed)
             trees = [*needed, *spare]
             entries = place_items(points, trees).rows
@@ -191,6 +191,13 @@ def index_embeddings(
     return index
 
 
+def _first_bucket_size(tracks: Points) -> int:
+    """Small catalogs start finer, as do those with copies, which swell any bucket they join."""
+    distinct_share = tracks.distinct_sample().num_rows / tracks.sample.num_rows
+    size = int(math.sqrt(tracks.count) * distinct_share**2)
+    return min(max(size, _MIN_BUCKET_SIZE), BUCKET_SIZE)
+
+
 def _fingerprint(tracks: DataFrame) -> dict[str, int]:
     """The count and a sum of row hashes: both ignore order, and both add up over additions."""
     row_hash = F.xxhash64("id", "vector").cast("decimal(20, 0)")

@@ -11,7 +11,7 @@ from timbrel.functions.moments import Moments
 from timbrel.functions.signals import FRAME_FEATURES, Decoder
 from timbrel.operators.audio import analyse_files, names_and_content
 from timbrel.operators.embedding import Model
-from timbrel.operators.frames import FRAME_KEY, is_usable_frame
+from timbrel.operators.frames import FRAME_KEY, is_usable_frame, unpack_segments
 from timbrel.operators.model_input import assemble_vectors, with_faults
 from timbrel.operators.variance import (
     PROFILE_SCHEMA,
@@ -46,11 +46,10 @@ def analyse_arrivals(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(analyse_files(batch, [*FRAME_FEATURES, "metadata"], decoder)) as segments:
-            unpacked = F.inline(F.arrays_zip("frame_idx", *FRAME_FEATURES))
             outputs = [
                 (tags, segments.where(F.col("segment") == 0).select("file_name", "metadata")),
                 (failures, segments.select("file_name", "reason").dropna()),
-                (frames, segments.select("file_name", unpacked)),
+                (frames, unpack_segments(segments, ["file_name"], FRAME_FEATURES)),
             ]
             for table, rows in outputs:
                 if not holds_batch(table, batch_id):
