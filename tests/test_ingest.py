@@ -4,12 +4,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import at, audio_rows, corpus, noise, table, titled, tone, wav
 from tests.compare import assert_same_rows, by_key
 from timbrel.functions.id3 import read_metadata
 from timbrel.operators import audio, joins
+from timbrel.operators.documents import track_ids
 from timbrel.operators.variance import NoVarianceError
 from timbrel.plans.compression import compress_corpus, compressed_files
 from timbrel.plans.extraction import plan_extraction, refresh_cache
@@ -110,6 +112,12 @@ def test_a_corpus_without_variance_is_a_clear_error(spark, target, files):
         ingest_audio(spark, corpus(spark, files), target)
 
 
+def test_names_with_one_hash_get_different_ids(spark):
+    files = corpus(spark, dict.fromkeys(["a.wav", "b.wav", "long.wav"], b""))
+    ids = column(files.withColumn("id", track_ids(files, name_hash=F.length)), "id")
+    assert (ids["a.wav"], ids["long.wav"]) == (5, 8) and len(set(ids.values())) == 3
+
+
 def test_signals_are_offered_whole(spark):
     signals = audio.decode_files(corpus(spark, {"a.wav": wav([0.5, -0.25]), "b.wav": b""}))
     assert column(signals, "samples") == {"a.wav": [0.5, -0.25], "b.wav": None}

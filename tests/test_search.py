@@ -79,12 +79,15 @@ def test_approximate_search_calibrates_itself_and_ignores_row_order(spark, monke
     assert as_lists(ranked(nearest_approx(shuffled))) == found
 
 
-def test_buckets_stay_small_when_a_third_are_near_copies():
-    vectors = np.array(list(clustered(60_000).values()))
-    vectors[::3] = (vectors[0] * np.random.default_rng(0).uniform(1, 9, (20_000, 1))).astype("f4")
-    directions = unit(vectors)
-    for tree in forest.fit_trees(directions[:4000], len(vectors), 256, n_trees=3, seed=1):
-        assert np.unique(tree.place(directions), return_counts=True)[1].max() < 2000
+def test_buckets_stay_small_when_a_third_are_near_copies(spark):
+    vectors, random = clustered(6000), np.random.default_rng(0)
+    vectors |= {i: (vectors[0] * random.uniform(1, 9)).astype("f4") for i in range(0, 6000, 3)}
+    catalog = matching.Points.of(search.excluding_self(points(spark, vectors)), seed=1)
+    trees, _ = search.calibrate_trees(catalog, catalog, 5, n_trees=20, bucket_size=64, seed=1)
+    buckets = forest.place_in_all(trees, unit(list(vectors.values())))
+    assert np.unique(buckets, return_counts=True)[1].max() < 500
+    found = search.search_trees(trees, catalog, search.place_items(catalog, trees), 5)
+    assert AllPairs(vectors).recall(as_lists(ranked(found))) >= 0.95
 
 
 @pytest.mark.parametrize("count", [1, 4, 40])

@@ -35,6 +35,17 @@ class Tree(NamedTuple):
         sides = ((points - self.pivots[cells]) @ planes.T > 0) @ (1 << np.arange(len(planes)))
         return self._bucket(cells, sides & ((1 << self.depths[cells]) - 1))
 
+    def keeps_together(
+        self, points: np.ndarray, others: np.ndarray, has_twin: np.ndarray
+    ) -> np.ndarray:
+        """Whether each pair shares a bucket.
+
+        Where the other point has a twin, sharing its cell is enough. Near copies fill all the
+        buckets of a cell, and to insist on one of them would force them into a single bucket.
+        """
+        differing = self.place(points) ^ self.place(others)
+        return np.where(has_twin, differing >> _CELL_SHIFT, differing) == 0
+
     def reach(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every bucket that comes within its radius of a point, as ``(point index, bucket)``."""
         squares = (self.centres**2).sum(axis=1) - 2 * points @ self.centres.T

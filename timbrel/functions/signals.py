@@ -13,6 +13,7 @@ from timbrel.functions.wav import UnreadableAudio, read_pcm
 
 FRAME_FEATURES = ("mfcc", "centroid", "zcr")
 _FRAMES_PER_BLOCK = 64
+_FILTER_BANDS = 8
 _TINY = 1e-10
 _RESAMPLING_BLOCK = 1 << 18
 _MAX_RESAMPLED = 1 << 28
@@ -93,17 +94,19 @@ class FrameAnalyser:
         if "mfcc" not in features and "centroid" not in features:
             return found
 
-        window, frequencies, filters, cosines = self._tables_for(signal.sample_rate)
-        padded = np.pad(signal.samples, self.frame_length // 2)
+        window, frequencies, bands, cosines = self._tables_for(signal.sample_rate)
+        silence = np.zeros(self.frame_length // 2)
+        padded = np.concatenate([silence, signal.samples, silence])
         frames = sliding_window_view(padded, self.frame_length)[:: self.hop_length]
         centroids, energies = [], []
         for start in range(0, len(frames), _FRAMES_PER_BLOCK):
             magnitudes = np.abs(np.fft.rfft(frames[start : start + _FRAMES_PER_BLOCK] * window))
             if "centroid" in features:
                 total = magnitudes.sum(axis=1)
-                centroids.append((magnitudes * frequencies).sum(axis=1) / np.where(total, total, 1))
+                centroids.append(magnitudes @ frequencies / np.where(total, total, 1))
             if "mfcc" in features:
-                energies.append(np.square(magnitudes) @ filters)
+                power = np.square(magnitudes, out=magnitudes)
+                energies.append(np.hstack([power[:, bins] @ band for bins, band in bands]))
         if centroids:
             found["centroid"] = np.concatenate(centroids)
         if energies:
@@ -119,7 +122,7 @@ class FrameAnalyser:
         before, through = np.searchsorted(crossings, [starts, starts + self.frame_length - 1])
         return (through - before) / self.frame_length
 
-    def _tables_for(self, sample_rate: int) -> tuple[np.ndarray, ...]:
+    def _tables_for(self, sample_rate: int) -> tuple:
         """Periodic Hann window, bin frequencies, mel filters and orthonormal DCT-II."""
         if sample_rate not in self._tables:
             if len(self._tables) >= 32:
@@ -130,7 +133,7 @@ class FrameAnalyser:
             self._tables[sample_rate] = (
                 np.hanning(self.frame_length + 1)[:-1],
                 frequencies,
-                _mel_filters(frequencies, self.n_mels),
+                _in_bands(_mel_filters(frequencies, self.n_mels)),
                 cosines / np.linalg.norm(cosines, axis=0),
             )
         return self._tables[sample_rate]
@@ -147,3 +150,13 @@ def _mel_filters(frequencies: np.ndarray, count: int) -> np.ndarray:
         for low, peak, high in sliding_window_view(edges, 3)
     ]
     return np.column_stack(triangles)
+
+
+def _in_bands(filters: np.ndarray) -> list[tuple[slice, np.ndarray]]:
+    """Groups of adjacent filters with the bins that they cover, which skips most of the zeros."""
+    bands = []
+    for band in np.array_split(filters, _FILTER_BANDS, axis=1):
+        covered = band.any(axis=1)
+        bins = slice(covered.argmax(), len(covered) - covered[::-1].argmax())
+        bands.append((bins, np.ascontiguousarray(band[bins])))
+    return bands

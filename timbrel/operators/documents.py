@@ -1,6 +1,6 @@
 """From segments of frames, and reads of tags, to one feature document per track."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from timbrel.sources.schemas import MFCC_WIDTH, TAG_FIELDS
 
 # The document column that holds each per-frame series.
 _SERIES = {"centroid": "spectral_centroid", "zcr": "zero_crossing_rate"}
+_MAX_ID_CLASHES = 1000
 
 
 def summarise_segments(frames: DataFrame, with_series: bool = True) -> DataFrame:
@@ -62,6 +63,21 @@ def build_documents(segments: DataFrame, key: Sequence[str], k: int) -> DataFram
     )
 
 
+def track_ids(files: DataFrame, name_hash: Callable[..., Column] = F.xxhash64) -> Column:
+    """An id for each ``file_name`` in ``files``, which stays the same from run to run.
+
+    It is a hash of the name. Among billions of names a few pairs do share 64 bits, so those
+    are looked for, and the greater name of each pair is hashed differently.
+    """
+    name = F.col("file_name")
+    plain = name_hash(name)
+    names = files.groupBy(plain).agg(F.min(name).alias("low"), F.max(name).alias("high"))
+    moved = [row.high for row in names.where("low < high").take(_MAX_ID_CLASHES + 1)]
+    if len(moved) > _MAX_ID_CLASHES:
+        raise ValueError("Too many file names share a hash for that to be chance.")
+    return F.when(name.isin(moved), F.xxhash64(F.lit(1), name)).otherwise(plain)
+
+
 def latest_tags(reads: DataFrame) -> DataFrame:
     """Each track's ``metadata``: the first value of every tag in its most recent read."""
     metadata = F.struct(*(F.get(f"{field}s", 0).alias(field) for field in TAG_FIELDS))

@@ -35,6 +35,7 @@ BUCKET_SIZE = 512
 EXACT_BUCKET_SIZE = 2048
 TARGET_RECALL = 0.97
 _PROBES = 256
+_EXACT_BUCKETS = 32
 _MAX_DISTANCE = 2.0
 
 
@@ -79,8 +80,8 @@ def nearest_exact(
     if lists is not None:
         return lists
     asked, offered = _sides(items, queries, SEED)
-    # Where nothing can be ruled out, larger buckets keep the copies of each query in check.
-    bucket_size = EXACT_BUCKET_SIZE * min(offered.count // 50_000 + 1, 4)
+    # A query that can rule out no bucket is copied to all, so large inputs get larger buckets.
+    bucket_size = np.clip(offered.count // _EXACT_BUCKETS, EXACT_BUCKET_SIZE, 4 * EXACT_BUCKET_SIZE)
     [tree] = fit_trees(directions(offered.sample["vector"]), offered.count, bucket_size, 1, SEED)
     offered = place_items(offered, [tree])
     bounds = match_buckets(place_queries(asked, [tree]), offered, k, max_excluded).select(
@@ -136,25 +137,15 @@ def calibrate_trees(
     Recall is measured on a few sampled queries against their exact answer over all items.
     The results are the trees that suffice, and the rest, which are fitted on demand.
     """
-    probes = queries.distinct_sample()
-    probes = probes.filter(directions(probes["vector"]).any(axis=1)).slice(0, _PROBES)
-    probes = probes.drop_columns("id").append_column("id", pa.array(np.arange(probes.num_rows)))
-    lists = scan_items(probes, LongType(), items.rows, k, with_vectors=True)
-    truth = lists.select("query_id", F.inline("neighbours")).toArrow()
-
     sample = directions(items.sample["vector"])
-    # With no true pair to look for, one that every tree keeps together ends the search.
-    asked = wanted = sample[:1]
-    if truth.num_rows:
-        asked = directions(probes["vector"].take(truth["query_id"]))
-        wanted = directions(truth["vector"])
+    pairs = _true_pairs(queries, items, k)
     while True:
-        trees, found = [], np.zeros(len(asked), bool)
+        trees, found = [], False
         remaining = fit_trees(sample, items.count, bucket_size, n_trees, seed)
         for tree in remaining:
             trees.append(tree)
-            found |= tree.place(asked) == tree.place(wanted)
-            if found.mean() >= TARGET_RECALL:
+            found |= pairs is None or tree.keeps_together(*pairs)
+            if np.mean(found) >= TARGET_RECALL:
                 return trees, remaining
         bucket_size *= 2
 
@@ -192,6 +183,23 @@ def ranked(lists: DataFrame, item: str = "track_id") -> DataFrame:
     return entries.selectExpr(*others, "pos + 1 AS rank", f"col.id AS {item}", "col.distance")
 
 
+def _true_pairs(queries: Points, items: Points, k: int) -> tuple[np.ndarray, ...] | None:
+    """Sampled queries, their exact neighbours, and which of those have an equally near twin."""
+    probes = queries.distinct_sample()
+    probes = probes.filter(directions(probes["vector"]).any(axis=1)).slice(0, _PROBES)
+    probes = probes.drop_columns("id").append_column("id", pa.array(np.arange(probes.num_rows)))
+    lists = scan_items(probes, LongType(), items.rows, k + 1, with_vectors=True)
+    entries = lists.select(
+        "query_id", F.get("neighbours", k).alias("next"), F.inline(F.slice("neighbours", 1, k))
+    )
+    has_twin = "distance <=> next.distance AND vector != next.vector AS has_twin"
+    pairs = entries.selectExpr("query_id", "vector", has_twin).toArrow()
+    if pairs.num_rows == 0:
+        return None
+    asked = directions(probes["vector"].take(pairs["query_id"]))
+    return asked, directions(pairs["vector"]), pairs["has_twin"].to_numpy()
+
+
 def _sides(items: DataFrame, queries: DataFrame | None, seed: int) -> tuple[Points, Points]:
     if queries is None:
         both = Points.of(excluding_self(items), seed)

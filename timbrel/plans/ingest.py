@@ -23,6 +23,7 @@ from timbrel.operators.documents import (
     build_documents,
     frame_counts,
     summarise_segments,
+    track_ids,
 )
 from timbrel.operators.frames import is_usable_frame
 from timbrel.operators.joins import filter_by_keys
@@ -81,12 +82,8 @@ def write_documents(segments: DataFrame, target: str, k: int | None = None) -> D
     k = k or choose_width(decoded)
     rejected.replace(_verdicts(segments, k).where(F.col("reason").isNotNull()).drop("n_frames"))
 
-    track_id = F.xxhash64("file_name").alias("track_id")
-    clashes = decoded.where(F.col("segment") == 0).groupBy(track_id).count().where("count > 1")
-    if not clashes.isEmpty():
-        raise ValueError(f"Two file names share the track id {clashes.first().track_id}.")
     documents = build_documents(decoded, ["file_name", "decoded_in"], k).select(
-        track_id,
+        track_ids(decoded).alias("track_id"),
         "file_name",
         F.current_timestamp().alias("inserted_at"),
         *FEATURE_COLUMNS,

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timbrel.sources.schemas import SCHEMAS
 
+BYTES_PER_BATCH = 256 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name``, kept as the Parquet file or folder ``<data_dir>/<name>.parquet``."""
@@ -15,8 +17,11 @@ def stream_files(
 ) -> DataFrame:
     """Rows of the table ``name`` as their files arrive at ``path``.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a micro-batch.
+    ``options`` go to Spark's file source. Unless they set another limit, a backlog is taken
+    in micro-batches of ``BYTES_PER_BATCH``, so that a stop loses little work.
     """
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(BYTES_PER_BATCH))
     return spark.readStream.load(path, format=file_format, schema=SCHEMAS[name], **options)
 
 
