@@ -9,7 +9,8 @@ import pytest
 from tests import brute_force
 from tests.builders import chunk, id3, id3_frame, layout, noise, riff, syncsafe, tone, wav
 from timbrel.functions.id3 import read_frames, read_metadata, write_v1, write_v23
-from timbrel.functions.signals import FrameAnalyser, Signal, decode, resample
+from timbrel.functions.reencoding import resample
+from timbrel.functions.signals import FrameAnalyser, Signal, decode
 from timbrel.functions.wav import UnreadableAudio
 
 DATA = chunk(b"data", bytes(8))

@@ -108,6 +108,13 @@ def test_merged_moments_keep_a_tiny_variance_beside_a_large_mean():
     np.testing.assert_allclose(merged.deviation(), values.std(axis=0), rtol=1e-6)
 
 
+def test_an_overflowing_coefficient_counts_as_constant():
+    values = series(2)["mfcc"]
+    with np.errstate(all="ignore"):
+        huge, flat = (Moments.of(values * [size, *[1] * 19]) for size in (1e200, 0))
+    np.testing.assert_allclose(huge.coefficient_scores(5), flat.coefficient_scores(5))
+
+
 def test_only_the_latest_read_counts(spark):
     old = {"track_id": 1, "read_at": at(0), "titles": ["Old"], "albums": ["Old"]}
     new = {"track_id": 1, "read_at": at(1), "titles": ["", "b"], "artists": [], "genres": [None]}

@@ -8,6 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows, by_key, rows_of
+from timbrel.functions.reencoding import Reencoder
 from timbrel.queries import audio, models, streams
 from timbrel.sources.schemas import TAG_FIELDS
 
@@ -172,19 +173,32 @@ def test_stream_stores_every_frame_once(spark, data_dir, features, tags):
     assert_same_rows(result, expected, "file_name", tolerance=1e-6)
 
 
-def test_drift_covers_every_document(spark, data_dir, signals, documents, k):
-    report = by_key(audio.compression_feature_drift(spark, data_dir), "file_name")
-    assert report.keys() == documents.keys()
-    truth = brute_force.AllPairs(_scaled_vectors(documents))
-    for name, row in report.items():
-        samples, rate, _ = signals[name]
-        n_frames = 1 + math.ceil(len(samples) * 8000 / rate) // 512
-        assert row["keeps_document"] == (n_frames >= k) == (row["drift"] is not None)
-        exact = truth.nearest(truth.items[name], [name])
-        assert row["neighbours_before"] == [other for other, _ in exact]
-        if row["keeps_document"]:
-            assert row["frames_after"] == n_frames and 0 <= row["drift"] <= 2
-            assert row["n_common"] == len({*row["neighbours_before"]} & {*row["neighbours_after"]})
+def test_drift_is_that_of_the_compressed_files(spark, data_dir, files, features, documents, k):
+    smaller = {name: Reencoder().reencode(files[name]["file_bytes"])[0] for name in features}
+    signals = {name: brute_force.read_wav(content) for name, content in smaller.items()}
+    later = {name: brute_force.frame_features(*signal[:2]) for name, signal in signals.items()}
+    kept = {name: brute_force.document(f, k) for name, f in later.items() if len(f["zcr"]) >= k}
+    before, after = (brute_force.AllPairs(_scaled_vectors(d, documents)) for d in (documents, kept))
+
+    expected = []
+    for name in documents:
+        old, new = features[name], later[name]
+        row = dict.fromkeys(["drift", "neighbours_after", "n_common"]) | {
+            "file_name": name,
+            "frames_before": len(old["zcr"]),
+            "frames_after": len(new["zcr"]),
+            "mfcc_shift": np.linalg.norm(old["mfcc"].mean(axis=0) - new["mfcc"].mean(axis=0)),
+            "centroid_shift": new["centroid"].mean() - old["centroid"].mean(),
+            "keeps_document": name in kept,
+            "neighbours_before": list(dict(before.nearest(before.items[name], [name]))),
+        }
+        if name in kept:
+            row["drift"] = after.distances(before.items[name])[after.place[name]]
+            row["neighbours_after"] = list(dict(after.nearest(after.items[name], [name])))
+            row["n_common"] = len({*row["neighbours_before"]} & {*row["neighbours_after"]})
+        expected.append(row)
+    report = audio.compression_feature_drift(spark, data_dir)
+    assert_same_rows(report, expected, "file_name", tolerance=2e-6)
 
 
 def test_suggestions_from_audio_are_near_in_the_model_input(spark, data_dir, documents, tags):
@@ -192,7 +206,7 @@ def test_suggestions_from_audio_are_near_in_the_model_input(spark, data_dir, doc
     assert all(row["title"] == tags[row["file_name"]]["title"] for row in rows)
     lists = brute_force.as_lists(rows, "query_file", "file_name")
     assert lists.keys() == documents.keys()
-    truth, near = brute_force.AllPairs(_scaled_vectors(documents)), []
+    truth, near = brute_force.AllPairs(_scaled_vectors(documents, documents)), []
     for name, entries in lists.items():
         distances = truth.distances(truth.items[name], [name])
         assert len(dict(entries)) == 5
@@ -200,11 +214,9 @@ def test_suggestions_from_audio_are_near_in_the_model_input(spark, data_dir, doc
     assert np.mean(near) >= 0.7 or len(documents) < 100
 
 
-def _scaled_vectors(documents: dict) -> dict:
-    vectors = np.array(
-        [
-            [*d["mfcc"].ravel()[:20], d["spectral_centroid"][0][0], d["zero_crossing_rate"][0][0]]
-            for d in documents.values()
-        ]
-    )
-    return dict(zip(documents, vectors / vectors.std(axis=0, ddof=1)))
+def _scaled_vectors(documents: dict, fitted_on: dict) -> dict:
+    def vector(d: dict) -> list[float]:
+        return [*d["mfcc"].flat[:20], d["spectral_centroid"][0][0], d["zero_crossing_rate"][0][0]]
+
+    deviations = np.std([vector(each) for each in fitted_on.values()], axis=0, ddof=1)
+    return {name: vector(document) / deviations for name, document in documents.items()}

@@ -59,6 +59,12 @@ def test_few_items_give_short_lists(spark, strategy, method, count):
     assert found == (exact_lists(vectors) if vectors else {})
 
 
+def test_an_overflowing_vector_does_not_disturb_the_others(spark):
+    vectors = clustered(9)
+    found = as_lists(ranked(nearest_exact(points(spark, vectors | {9: [np.inf, 1e300] * 11}))))
+    assert {name: found[name] for name in vectors} == exact_lists(vectors)
+
+
 def test_only_equal_widths_are_compared(spark):
     narrow, wide = clustered(9, 3), {i + 10: v for i, v in clustered(9, 70).items()}
     unusable = {30: [], 31: [1.0, None, 2.0], 32: [np.nan] * 3, 33: [1.0]}

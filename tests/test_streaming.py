@@ -25,6 +25,7 @@ from tests.compare import by_key
 from timbrel.functions.network import random_weights
 from timbrel.operators.embedding import Model
 from timbrel.operators.search import nearest, ranked
+from timbrel.sources.corpus import stream_folder
 from timbrel.sources.messages import from_topic_records, parse_messages
 from timbrel.sources.tables import stream_files
 from timbrel.sources.versioned import VersionedTable
@@ -185,6 +186,15 @@ def test_arriving_files_are_stored_once(spark, deliver, target, stored):
     assert [tuple(row) for row in stored("failed_files").collect()] == [("b.wav", "not_wav")]
 
 
+def test_files_can_arrive_in_a_folder_tree(spark, tmp_path, target, stored):
+    inbox, names = tmp_path / "in box é", {"a 100%.wav", "000/ü.wav"}
+    (inbox / "000").mkdir(parents=True)
+    for name in names:
+        (inbox / name).write_bytes(wav(noise(1, 2)))
+        wait_for(features.analyse_arrivals(stream_folder(spark, str(inbox)), target))
+    assert by_key(stored("file_tags"), "file_name").keys() == names
+
+
 def test_a_newer_bad_document_does_not_displace_a_good_one(deliver, target, stored):
     def line(line_id: int, oid: str, **changes) -> dict:
         fields = document(line_id, "a.mp3", **changes) | {"_id": {"$oid": oid}}

@@ -9,9 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from timbrel.functions.ffmpeg import decode_with_ffmpeg, encode_with_ffmpeg
+from timbrel.functions.reencoding import BITRATE_KBPS
 from timbrel.operators.recommend import answer_requests, usable_tracks
 from timbrel.operators.search import NEIGHBOURS, SEED
-from timbrel.plans.compression import BITRATE_KBPS, compress_corpus
+from timbrel.plans.compression import compress_corpus
 from timbrel.plans.ingest import ingest_audio
 from timbrel.plans.recommender import train_and_recommend
 from timbrel.plans.store import publish_catalog, publish_listing, read_documents

@@ -54,9 +54,9 @@ class Moments(NamedTuple):
         return np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0)
 
     def standardised_scatter(self) -> np.ndarray:
-        """The cross-products that the frames have once standardised."""
+        """The cross-products that the frames have once standardised; 0 where they overflowed."""
         factors = self.inverse_deviation()
-        return self.scatter * np.outer(factors, factors)
+        return np.where(np.isfinite(self.scatter), self.scatter, 0) * np.outer(factors, factors)
 
     def coefficient_scores(self, k: int) -> np.ndarray:
         """One track's principal component scores, with the coefficients as the samples.

@@ -11,10 +11,11 @@ _PAIRS_PER_STEP = 1 << 17
 
 
 def directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A vector column as rows of length 1; zero vectors stay zero."""
+    """A vector column as rows of length 1; one whose length is 0 or overflows becomes zero."""
     matrix = to_matrix(vectors)
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
-    return matrix / np.where(lengths, lengths, 1)
+    measurable = (lengths > 0) & (lengths < np.inf)
+    return np.divide(matrix, lengths, out=np.zeros_like(matrix), where=measurable)
 
 
 def closest(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:

@@ -1,9 +1,8 @@
-"""Decoding, framing and resampling of one file's signal."""
+"""Decoding one file's signal, and the features of its frames."""
 
 import math
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
-from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +14,6 @@ FRAME_FEATURES = ("mfcc", "centroid", "zcr")
 _FRAMES_PER_BLOCK = 64
 _FILTER_BANDS = 8
 _TINY = 1e-10
-_RESAMPLING_BLOCK = 1 << 18
-_MAX_RESAMPLED = 1 << 28
 
 Decoder = Callable[[bytes], tuple[np.ndarray, int]]
 """Turns a file into samples in [-1, 1], with one column per channel if several, and their rate."""
@@ -51,28 +48,6 @@ def decode(content: bytes, decoder: Decoder | None = None) -> Signal:
     return Signal(samples.mean(axis=1), sample_rate, samples.shape[1])
 
 
-def resample(signal: Signal, sample_rate: int) -> np.ndarray:
-    """The signal at another rate, keeping all that lies below both Nyquist frequencies."""
-    length = -(-len(signal.samples) * sample_rate // signal.sample_rate)
-    if length > _MAX_RESAMPLED:
-        raise UnreadableAudio("too_long")
-    ratio = Fraction(sample_rate, signal.sample_rate).limit_denominator(_RESAMPLING_BLOCK)
-    up, down = max(ratio, Fraction(1, _RESAMPLING_BLOCK)).as_integer_ratio()
-
-    # Lengths count whole periods of the two rates, which keeps the pitch exact. A margin on
-    # both sides takes each block's ringing, and four leading bits make a fast FFT length.
-    periods, margin = len(signal.samples) // down + 1, 256 // min(up, down) + 1
-    size = min(periods, _RESAMPLING_BLOCK // max(up, down) + 1) + 2 * margin
-    size += -size % (1 << max(size.bit_length() - 4, 0))
-    padded = np.pad(signal.samples, (margin * down, 0))
-    blocks = []
-    for start in range(0, periods, size - 2 * margin):
-        spectrum = np.fft.rfft(padded[start * down : (start + size) * down], size * down)
-        blocks.append(np.fft.irfft(spectrum, size * up)[margin * up : -margin * up])
-    result = np.concatenate(blocks)[:length] * (up / down)
-    return np.pad(result, (0, length - len(result)))
-
-
 @dataclass(frozen=True)
 class FrameAnalyser:
     """Features of centred, overlapping frames (Davis and Mermelstein 1980; Slaney 1998)."""

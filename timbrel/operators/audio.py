@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timbrel.functions.arrow import to_ragged_lists
-from timbrel.functions.id3 import read_frames, read_metadata, write_v1, write_v23
+from timbrel.functions.id3 import read_metadata
 from timbrel.functions.moments import Moments
-from timbrel.functions.signals import FRAME_FEATURES, Decoder, FrameAnalyser, decode, resample
-from timbrel.functions.wav import UnreadableAudio, read_chunks, read_pcm, write_8bit_mono
+from timbrel.functions.reencoding import BITRATE_KBPS, Reencoder
+from timbrel.functions.signals import FRAME_FEATURES, Decoder, FrameAnalyser, decode
+from timbrel.functions.wav import UnreadableAudio, read_pcm
 from timbrel.operators.frames import SEGMENT_FRAMES, unpack_segments
 from timbrel.session import arrow_schema, spread
 from timbrel.sources.corpus import CONTENT_COLUMNS, contents, top_folder
 from timbrel.sources.schemas import METADATA
 
-Encoder = Callable[[bytes, int], bytes]
-"""Turns a file and a bitrate in kbps into a bare MP3 stream without tags."""
-
 _INPUT_BYTES_PER_BATCH = 16 << 20
 _SEGMENT_COLUMNS = {
     "mfcc": "array<array<double>>",
@@ -80,16 +78,19 @@ def analyse_files(
     columns: Sequence[str] = tuple(_SEGMENT_COLUMNS),
     decoder: Decoder | None = None,
     analyser: FrameAnalyser | None = None,
+    reencoder: Reencoder | None = None,
 ) -> DataFrame:
     """The frames of each file, packed into segments (see :mod:`timbrel.operators.frames`).
 
     ``columns`` picks what is computed: the per-frame ``mfcc``, ``centroid`` and ``zcr``, the
     ``moments`` of each segment's MFCCs, and the file's ``metadata``, which is on segment 0.
+    With a ``reencoder``, each file is analysed as it would be after compression.
     """
     analyser = analyser or FrameAnalyser()
     features = {"mfcc" if column == "moments" else column for column in columns}
 
     def segments(content: bytes) -> Iterator[dict]:
+        content = reencoder.reencode(content)[0] if reencoder else content
         series = analyser.analyse(decode(content, decoder), features)
         n_frames = len(next(iter(series.values())))
         series["frame_idx"] = np.arange(n_frames, dtype=np.int32)
@@ -124,40 +125,21 @@ def coefficient_matrices(files: DataFrame, decoder: Decoder | None = None) -> Da
     return _map_files(spread(files), matrix, "mfcc array<array<float>>")
 
 
-def reencode_files(files: DataFrame, kbps: int = 64, encoder: Encoder | None = None) -> DataFrame:
-    """Each file at ``kbps`` with its tags, as ``file_bytes``; ``metadata`` is read back from it.
-
-    PCM WAVE becomes mono 8-bit PCM at the sample rate that gives this bitrate. Other formats
-    go through ``encoder`` and are tagged in both ID3v2.3 and ID3v1.
-    """
-    sample_rate = pcm_sample_rate(kbps)
+def reencode_files(files: DataFrame, reencoder: Reencoder) -> DataFrame:
+    """Each file re-encoded, as ``file_bytes``; its ``metadata`` is read back from the result."""
 
     def reencode(content: bytes) -> Iterator[dict]:
-        frames = read_frames(content)
-        tag = b"" if frames is None else write_v23(frames)
-        if encoder is not None and content and read_chunks(content) is None:
-            trailer = b"" if frames is None else write_v1(frames)
-            row = {"file_bytes": tag + _run_encoder(encoder, content, kbps) + trailer}
-        else:
-            samples = resample(decode(content), sample_rate)
-            encoded = write_8bit_mono(samples, sample_rate, tag)
-            row = {"file_bytes": encoded, "samples_out": len(samples)}
-        yield row | {"metadata": read_metadata(row["file_bytes"])}
+        encoded, n_samples = reencoder.reencode(content)
+        yield {"file_bytes": encoded, "samples_out": n_samples, "metadata": read_metadata(encoded)}
 
     columns = f"file_bytes binary, samples_out bigint, metadata {METADATA}"
     return _map_files(spread(files), reencode, columns)
 
 
-def pcm_sample_rate(kbps: int) -> int:
-    """The sample rate at which mono 8-bit PCM has this bitrate."""
-    if kbps <= 0:
-        raise ValueError(f"The bitrate must be positive, not {kbps}.")
-    return kbps * 1000 // 8
-
-
-def folder_report(files: DataFrame, kbps: int = 64) -> DataFrame:
+def folder_report(files: DataFrame, kbps: int = BITRATE_KBPS) -> DataFrame:
     """Per top folder: files, bytes, tagged and readable files, playing time, size at ``kbps``."""
-    samples_out = f"(n_samples * {pcm_sample_rate(kbps)} + sample_rate - 1) div sample_rate"
+    new_rate = Reencoder(kbps).pcm_sample_rate
+    samples_out = f"(n_samples * {new_rate} + sample_rate - 1) div sample_rate"
     seconds = F.col("n_samples") / F.col("sample_rate")
     return (
         inspect_files(names_and_content(files, "size_bytes"))
@@ -179,16 +161,6 @@ def names_and_content(files: DataFrame, *columns: str) -> DataFrame:
     return files.select("file_name", *columns, *content)
 
 
-def _run_encoder(encoder: Encoder, content: bytes, kbps: int) -> bytes:
-    try:
-        stream = bytes(encoder(content, kbps))
-    except Exception as error:
-        raise UnreadableAudio(f"encoder_failed: {error}") from error
-    if not stream:
-        raise UnreadableAudio("encoder_failed: no output")
-    return stream
-
-
 def _map_files(
     files: DataFrame, rows_of: Callable[[bytes], Iterable[dict]], columns: str
 ) -> DataFrame:

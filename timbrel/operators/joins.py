@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 1_000_000
-HOT_KEY_ROWS = 1_000_000
+HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 4096
 
 

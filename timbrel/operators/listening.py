@@ -33,8 +33,9 @@ def recent_plays(plays: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
 
 def taste_vectors(history: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per listener (``id``): the ``count`` of plays with an embedding, and their mean direction."""
-    played = history.select("user_id", F.col("track_id").alias("id")).join(tracks, "id")
-    return mean_directions(played, F.col("user_id"))
+    # Counting first leaves a hit track with one row per listener, however often they replay it.
+    played = history.groupBy("user_id", F.col("track_id").alias("id")).count()
+    return mean_directions(played.join(tracks, "id"), "user_id")
 
 
 def suggest_from_histories(

@@ -109,14 +109,14 @@ def autoplay_queues(tracks: DataFrame, starts: DataFrame, length: int = QUEUE_LE
     )
 
 
-def mean_directions(points: DataFrame, group: Column, width: int = VECTOR_WIDTH) -> DataFrame:
-    """Per ``group`` (as ``id``): the ``count`` of its vectors and the mean of their directions."""
-    inverse_length = F.coalesce(F.try_divide(F.lit(1.0), norm("vector", width)), F.lit(0.0))
-    means = ", ".join(f"sum(vector[{i}] * factor) / count(*)" for i in range(width))
+def mean_directions(points: DataFrame, group: str, width: int = VECTOR_WIDTH) -> DataFrame:
+    """Per ``group`` (as ``id``): the mean direction of its vectors, each taken ``count`` times."""
+    factor = F.coalesce(F.try_divide("count", norm("vector", width)), F.lit(0.0))
+    means = ", ".join(f"sum(vector[{i}] * factor) / sum(count)" for i in range(width))
     return (
-        points.select(group.alias("id"), "vector", inverse_length.alias("factor"))
+        points.select(F.col(group).alias("id"), "vector", "count", factor.alias("factor"))
         .groupBy("id")
-        .agg(F.count("*").alias("count"), F.expr(f"array({means})").alias("vector"))
+        .agg(F.sum("count").alias("count"), F.expr(f"array({means})").alias("vector"))
     )
 
 
@@ -146,4 +146,4 @@ def suggest_albums(
 
 def _group_directions(tracks: DataFrame, documents: DataFrame, group: Column) -> DataFrame:
     members = documents.select(F.col("track_id").alias("id"), group.alias("member_of"))
-    return mean_directions(tracks.join(members, "id"), F.col("member_of"))
+    return mean_directions(tracks.join(members, "id").withColumn("count", F.lit(1)), "member_of")

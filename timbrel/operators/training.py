@@ -29,7 +29,7 @@ SHARD_ROWS = 8192
 # Beyond this many shards they grow, up to a limit, so that their states stay a small shuffle.
 _ENOUGH_SHARDS = 4096
 _MAX_SHARD_GROWTH = 16
-MIX_FAN_IN = 32
+MIX_FAN_IN = 8
 _STATES = "setting int, shard int, n_rows bigint, loss double, state array<double>"
 
 

@@ -1,23 +1,22 @@
 """Shrinking the corpus to a lower bitrate, and what that does to its features."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timbrel.functions.reencoding import BITRATE_KBPS, Encoder, Reencoder
 from timbrel.functions.signals import Decoder
 from timbrel.functions.tags import tag_columns
 from timbrel.functions.vectors import angular_distance, dot, norm
-from timbrel.operators.audio import Encoder, analyse_files, names_and_content, reencode_files
+from timbrel.operators.audio import analyse_files, names_and_content, reencode_files
 from timbrel.operators.documents import build_documents
 from timbrel.operators.model_input import Scaling, assemble_vectors
 from timbrel.operators.search import nearest
 from timbrel.plans.ingest import choose_width
 from timbrel.session import checkpoint
 from timbrel.sources.corpus import FILE_IDENTITY, audio_files, open_corpus, write_folder
-from timbrel.sources.schemas import VECTOR_WIDTH
+from timbrel.sources.schemas import MFCC_WIDTH, VECTOR_WIDTH
 from timbrel.sources.versioned import VersionedTable
 
-BITRATE_KBPS = 64
-
 
 def compress_corpus(
     spark: SparkSession,
@@ -34,7 +33,7 @@ def compress_corpus(
     """
     files = audio_files(open_corpus(spark, source)).withColumnRenamed("size_bytes", "bytes_in")
     size = F.length("file_bytes").cast("bigint")
-    encoded = reencode_files(files, kbps, encoder).withColumn("size_bytes", size)
+    encoded = reencode_files(files, Reencoder(kbps, encoder)).withColumn("size_bytes", size)
     written = VersionedTable(spark, target, "audio").replace(encoded, kbps=kbps)
     if tree is not None:
         write_folder(compressed_files(spark, target), tree)
@@ -64,42 +63,63 @@ def feature_drift(
 ) -> DataFrame:
     """What compression would do to each file that has a document; no audio is stored.
 
-    Both versions are reduced and scaled with the ``k`` and the deviations of the originals.
-    ``drift`` is the angular distance between a file's two model inputs, and ``n_common``
-    counts the neighbours that it keeps. A lower sample rate gives fewer frames, so a short
-    file can lose its document; its ``_after`` columns are then null.
+    ``mfcc_shift`` is the distance between its mean coefficients before and after, and
+    ``centroid_shift`` the change of its mean centroid in Hz. Both versions are then reduced and
+    scaled with the ``k`` and the deviations of the originals: ``drift`` is the angular distance
+    between the two model inputs, and ``n_common`` counts the neighbours that the file keeps.
+    These are null for a file that is left with too few frames for a document.
     """
 
-    def segments_of(version: DataFrame, compressed: bool) -> DataFrame:
-        found = analyse_files(names_and_content(version), ["moments", "centroid", "zcr"], decoder)
+    def analysed(reencoder: Reencoder | None) -> DataFrame:
+        columns = ["moments", "centroid", "zcr"]
+        found = analyse_files(names_and_content(files), columns, decoder, reencoder=reencoder)
         decoded = found.where(F.col("reason").isNull()).drop("frame_idx")
-        return decoded.withColumn("compressed", F.lit(compressed))
-
-    smaller = reencode_files(files, kbps, encoder).where(F.col("reason").isNull())
-    segments = checkpoint(segments_of(files, False).unionByName(segments_of(smaller, True)))
-    k = choose_width(segments.where(~F.col("compressed")))
-    key = ["file_name", "compressed"]
-    vectors = checkpoint(assemble_vectors(build_documents(segments, key, k), *key, "n_frames"))
-    scaled = vectors.withColumn("vector", Scaling.fit(vectors.where(~F.col("compressed"))).apply())
-
-    before = _with_neighbours(scaled.where(~F.col("compressed")), "before")
-    after = _with_neighbours(scaled.where(F.col("compressed")), "after")
-    lengths = norm("before", VECTOR_WIDTH) * norm("after", VECTOR_WIDTH)
-    drift = angular_distance(F.try_divide(dot("before", "after", VECTOR_WIDTH), lengths))
-    return before.join(after, "file_name", "left").select(
-        "file_name",
-        F.col("after").isNotNull().alias("keeps_document"),
-        "frames_before",
-        "frames_after",
-        F.when(F.col("after").isNotNull(), drift).alias("drift"),
-        "neighbours_before",
-        "neighbours_after",
-        F.array_size(F.array_intersect("neighbours_before", "neighbours_after")).alias("n_common"),
+        return decoded.withColumn("version", F.lit("after" if reencoder else "before"))
+
+    segments = checkpoint(analysed(None).unionByName(analysed(Reencoder(kbps, encoder))))
+    is_original, key = F.col("version") == "before", ["file_name", "version"]
+    documents = build_documents(segments, key, choose_width(segments.where(is_original)))
+    vectors = assemble_vectors(documents, *key)
+    both = checkpoint(_frame_means(segments, key).join(vectors, key, "left"))
+
+    scaling = Scaling.fit(both.where(is_original))
+    scaled = both.withColumn("vector", F.when(F.col("vector").isNotNull(), scaling.apply()))
+    before = _with_neighbours(scaled, "before").where(F.col("before.vector").isNotNull())
+    return before.join(_with_neighbours(scaled, "after"), "file_name", "left").select(
+        "file_name", *_differences()
+    )
+
+
+def _frame_means(segments: DataFrame, key: list[str]) -> DataFrame:
+    means = (f"sum(moments[0] * moments[{i + 1}]) / sum(moments[0])" for i in range(MFCC_WIDTH))
+    return segments.groupBy(*key).agg(
+        F.sum(F.size("centroid")).alias("n_frames"),
+        F.expr(f"array({', '.join(means)})").alias("mfcc"),
+        F.expr("sum(reduce(centroid, 0D, (a, b) -> a + b)) / sum(moments[0])").alias("centroid"),
     )
 
 
-def _with_neighbours(vectors: DataFrame, label: str) -> DataFrame:
-    points = vectors.select(F.col("file_name").alias("id"), "vector", "n_frames")
-    lists = nearest(points).select("query_id", "neighbours.id").toDF("id", "ids")
-    named = ("file_name", label, f"frames_{label}", f"neighbours_{label}")
-    return points.join(lists, "id", "left").toDF(*named)
+def _with_neighbours(both: DataFrame, version: str) -> DataFrame:
+    """One version's files, with all that is known of each in a record named after the version."""
+    files = both.where(F.col("version") == version)
+    points = files.select(F.col("file_name").alias("id"), "vector").dropna()
+    lists = nearest(points).select("query_id", "neighbours.id").toDF("file_name", "neighbours")
+    return files.join(lists, "file_name", "left").select("file_name", F.struct("*").alias(version))
+
+
+def _differences() -> list[Column]:
+    squares = "zip_with(before.mfcc, after.mfcc, (a, b) -> (a - b) * (a - b))"
+    lengths = norm("before.vector", VECTOR_WIDTH) * norm("after.vector", VECTOR_WIDTH)
+    cosine = F.try_divide(dot("before.vector", "after.vector", VECTOR_WIDTH), lengths)
+    keeps_document = F.col("after.vector").isNotNull()
+    return [
+        F.col("before.n_frames").alias("frames_before"),
+        F.col("after.n_frames").alias("frames_after"),
+        F.expr(f"sqrt(reduce({squares}, 0D, (a, b) -> a + b))").alias("mfcc_shift"),
+        (F.col("after.centroid") - F.col("before.centroid")).alias("centroid_shift"),
+        keeps_document.alias("keeps_document"),
+        F.when(keeps_document, angular_distance(cosine)).alias("drift"),
+        F.col("before.neighbours").alias("neighbours_before"),
+        F.col("after.neighbours").alias("neighbours_after"),
+        F.array_size(F.array_intersect("before.neighbours", "after.neighbours")).alias("n_common"),
+    ]

@@ -65,7 +65,7 @@ class TrackIndex:
             return "loaded"
 
         points = Points.of(excluding_self(tracks), seed, identity["n_tracks"])
-        trees = needed = []
+        trees, needed = [], []
         entries = points.rows.withColumn("buckets", F.array().cast("array<bigint>"))
         if points.count:
             size = _first_bucket_size(points)
@@ -138,8 +138,8 @@ class TrackIndex:
         is not shuffled for it. The index is committed last, so a call that was stopped can
         simply be repeated.
         """
+        known, lists = self.table.read(), self.neighbours.read()
         facts, k = self.table.facts(), self.neighbours.facts().get("k", NEIGHBOURS)
-        known = self.table.read()
         new = checkpoint(excluding_self(tracks.join(known, "id", "anti")))
         added = _fingerprint(new)
         grown = {name: facts[name] + value for name, value in added.items()}
@@ -156,16 +156,22 @@ class TrackIndex:
         new_lists = nearest_by_broadcast(together, new, k)
         offers = nearest_by_broadcast(new, known.select("id", "vector"), k)
         if new_lists is None or offers is None:
-            old = self.points()
-            everything = Points.of(old.rows.unionByName(arrivals.rows), facts["seed"])
-            new_lists = search_trees(trees, arrivals, everything, k)
-            needed = trees[: facts["trees_needed"]]
-            offers = match_buckets(place_queries(old, needed), arrivals, k, max_excluded=1)
-        changes = new_lists.unionByName(_improved_lists(self.neighbours.read(), offers, k))
+            new_lists, offers = self._search_both_ways(trees, arrivals, k)
+        changes = new_lists.unionByName(_improved_lists(lists, offers, k))
         self.neighbours.upsert(changes, ["query_id"], k=k)
         self.table.append(arrivals.rows.select(*_ENTRY), **(facts | grown))
         return added["n_tracks"]
 
+    def _search_both_ways(
+        self, trees: list[Tree], arrivals: Points, k: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The lists of ``arrivals`` among all tracks, and those of the old tracks among them."""
+        facts, old = self.table.facts(), self.points()
+        rows, count = old.rows.unionByName(arrivals.rows), old.count + arrivals.count
+        new_lists = search_trees(trees, arrivals, Points.of(rows, facts["seed"], count), k)
+        asking = place_queries(old, trees[: facts["trees_needed"]])
+        return new_lists, match_buckets(asking, arrivals, k, max_excluded=1)
+
     def _save_trees(self, trees: list[Tree]) -> str:
         name = f"trees/{uuid.uuid4().hex}"
         rows = [

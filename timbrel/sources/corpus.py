@@ -3,11 +3,12 @@
 Either way it is a DataFrame of ``file_name``, ``modified_at`` and ``size_bytes``, with the
 content in ``file_bytes`` or, for a tree, with the ``root`` below which a task can open the
 file. A tree is therefore filtered and joined as a mere listing, and only the files that
-remain are ever read. Spark's ``binaryFile`` source is no help here, as it leaves out empty
-files and names that begin with a dot or an underscore.
+remain are ever read. Spark's ``binaryFile`` source would leave out empty files and names
+that begin with a dot or an underscore.
 """
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from pathlib import PurePosixPath
@@ -26,6 +27,8 @@ FILE_IDENTITY = ("file_name", "modified_at", "size_bytes")
 BYTES_PER_TASK = 256 << 20
 FOLDERS_PER_TASK = 256
 _ENTRIES = f"{FILE_LISTING}, is_folder boolean"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_AUTHORITY = r"\A\w+:(//[^/]*)?"
 
 
 def open_corpus(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -68,7 +71,7 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     Each level of the tree is listed in parallel. The result is partitioned so that a task
     has about ``BYTES_PER_TASK`` to read, whichever folders the files lie in.
     """
-    root = root if ":/" in root else os.path.abspath(root)
+    root = _absolute(root)
     schema = arrow_schema(_ENTRIES)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,9 +98,27 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     return files.repartition(max(cores, total_bytes // BYTES_PER_TASK), "file_name")
 
 
+def stream_folder(spark: SparkSession, root: str, **options: str) -> DataFrame:
+    """The files that arrive below ``root``, as a streaming table of files.
+
+    This does rest on ``binaryFile``. So a file may be uploaded under a name that begins with
+    a dot, and counts from the moment that it is renamed.
+    """
+    arrivals = spark.readStream.load(
+        root, "binaryFile", _BINARY_FILES, recursiveFileLookup="true", **options
+    )
+    prefix = re.sub(_AUTHORITY, "", _absolute(root)).rstrip("/") + "/"
+    return arrivals.select(
+        F.substr(F.regexp_replace("path", _AUTHORITY, ""), F.lit(len(prefix) + 1)),
+        "modificationTime",
+        "length",
+        "content",
+    ).toDF(*FILE_IDENTITY, "file_bytes")
+
+
 def write_folder(files: DataFrame, root: str) -> None:
     """Write each row's ``file_bytes`` under its name below ``root``, which must be new."""
-    root = root if ":/" in root else os.path.abspath(root)
+    root = _absolute(root)
     if open_tree(root).get_file_info(fs.FileSelector("", allow_not_found=True)):
         raise FileExistsError(f"{root} is not empty.")
 
@@ -135,3 +156,7 @@ def contents(batch: pa.RecordBatch) -> Iterator[bytes | None]:
         except (FileNotFoundError, PermissionError):
             content = None
         yield content
+
+
+def _absolute(root: str) -> str:
+    return root if re.match(_AUTHORITY, root) else os.path.abspath(root)

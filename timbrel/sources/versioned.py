@@ -104,7 +104,8 @@ class VersionedTable:
         """
         number, kept = self._successor()
         if len(kept) > MAX_CHANGE_FOLDERS:
-            rows, kept = rows.unionByName(self.read().join(rows, list(key), "anti")), []
+            self.replace(self.read(), **self.facts())
+            number, kept = self._successor()
         self._commit(rows.withColumn(_VERSION, F.lit(number)), number, kept, list(key), facts)
 
     def _committed(self) -> Version:
