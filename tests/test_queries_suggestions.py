@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.brute_force import AllPairs, as_lists, unit
-from tests.compare import by_key, rows_of
+from tests.compare import assert_same_rows, by_key, rows_of
 from timbrel.operators import search
 from timbrel.queries import listening, listening_sql, similarity, streams, streams_sql
 from timbrel.queries.shared_sql import TRACKS
@@ -46,8 +46,8 @@ def candidates(spark, data_dir, truth):
     for (tree, track), row in entries.items():
         members[tree, row["bucket"]].add(track)
 
-    def of(track):
-        buckets = (members[tree, entries[tree, track]["bucket"]] for tree in range(20))
+    def of(track, n_trees=20):
+        buckets = (members[tree, entries[tree, track]["bucket"]] for tree in range(n_trees))
         return set().union(*buckets) - {track}
 
     return of
@@ -98,6 +98,16 @@ def test_recall_report_describes_that_index(spark, data_dir, sql, truth, exact,
         }
 
 
+def test_tradeoff_describes_each_first_part_of_it(spark, data_dir, sql, truth, exact, candidates):
+    asked, expected = requested(sql, truth), []
+    for n_trees in range(1, 21):
+        met = {track: candidates(track, n_trees) for track in asked}
+        recall = np.mean([other in met[track] for track in asked for other, _ in exact[track]])
+        examined = np.mean([len(others) for others in met.values()])
+        expected.append({"n_trees": n_trees, "recall": recall, "mean_examined": examined})
+    assert_same_rows(similarity.index_tree_tradeoff(spark, data_dir), expected, "n_trees")
+
+
 def test_lookups_through_a_saved_index(spark, data_dir, sql, truth):
     lists = as_lists(similarity.recommend_with_saved_index(spark, data_dir))
     assert truth.recall(lists, requested(sql, truth)) >= 0.9
@@ -170,6 +180,25 @@ def test_follow_through_counts_hits_of_the_returned_lists(spark, data_dir, sql,
     assert len(near) == 5 * len(report) and np.mean(near) >= 0.9
 
 
+def test_held_out_plays_are_judged_by_the_plays_before_them(spark, data_dir, sql, truth):
+    logs = sql(
+        f"""WITH {listening_sql.COMPLETE_PLAYS}
+        SELECT user_id, list(track_id ORDER BY ts DESC, event_id DESC)[1:21] AS latest
+        FROM complete_plays GROUP BY user_id"""
+    )
+    report, near = by_key(listening.history_holdout_hits(spark, data_dir), "user_id"), []
+    for log in logs:
+        last, *history = log["latest"]
+        if known := [truth.items[track] for track in history if track in truth.items]:
+            row = report.pop(log["user_id"])
+            ranks = {track: rank for rank, track in enumerate(row["suggested_ids"], 1)}
+            assert (row["held_out_id"], row["is_replay"]) == (last, last in history)
+            assert row["hit_rank"] == ranks.get(last) and len(ranks.keys() - history) == 5
+            distances = truth.distances(unit(known).mean(axis=0), history)
+            near += [distances[truth.place[track]] <= np.sort(distances)[4] for track in ranks]
+    assert not report and np.mean(near) >= 0.9
+
+
 def test_personal_suggestions_avoid_the_history(spark, data_dir, sql, truth, tastes):
     heard = defaultdict(list)
     for row in sql(streams_sql.LATEST_PLAYS):

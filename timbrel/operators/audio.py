@@ -1,6 +1,6 @@
 """Operators that open audio files.
 
-Each is one pass over the files in which they are scanned. Decoding and analysis happen in
+Each is a single pass, in the tasks that scan the files. Decoding and analysis happen in
 the same Python stage, so samples are neither shuffled nor handed to the JVM. A file that
 fails gets a row with a ``reason`` and never stops the run.
 """

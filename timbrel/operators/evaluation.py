@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from timbrel.operators.catalog import lookup_tracks
 from timbrel.operators.embedding import Model, model_batches
+from timbrel.operators.listening import HISTORY_LENGTH, recent_plays, suggest_from_histories
 from timbrel.operators.matching import Points, match_buckets
 from timbrel.operators.recommend import as_points
-from timbrel.operators.search import NEIGHBOURS, SEED, excluding_self, nearest_exact
+from timbrel.operators.search import NEIGHBOURS, SEED, excluding_self, nearest_exact, ranked
 from timbrel.session import checkpoint, local_rows, pin
 
 _OLDER_LISTS = "query_id bigint, old_ids array<bigint>, model_id bigint"
@@ -65,6 +66,31 @@ def reach(tracks: DataFrame, lists: DataFrame, plays: DataFrame) -> DataFrame:
     return joined.fillna(0, ["n_plays", "n_lists"])
 
 
+def holdout_hits(
+    plays: DataFrame, tracks: DataFrame, k: int = NEIGHBOURS, length: int = HISTORY_LENGTH
+) -> DataFrame:
+    """Per listener: would the plays before their last one have led to suggesting it?
+
+    ``hit_rank`` is its place among the suggestions, or null. ``is_replay`` marks a last play
+    that was already in the history, and so could not have been suggested.
+    """
+    is_last = F.col("recency") == 1
+    split = recent_plays(plays, length + 1).groupBy("user_id").agg(
+        F.max(F.when(is_last, F.col("track_id"))).alias("held_out_id"),
+        F.collect_list(F.when(~is_last, F.struct("track_id"))).alias("plays"),
+    )
+    histories = checkpoint(split)
+    lists = suggest_from_histories(histories, tracks, k, length).dropna()
+    place = F.array_position("neighbours.id", F.col("held_out_id")).cast("int")
+    return histories.join(lists, "user_id").select(
+        "user_id",
+        "held_out_id",
+        F.array_contains("plays.track_id", F.col("held_out_id")).alias("is_replay"),
+        F.col("neighbours.id").alias("suggested_ids"),
+        F.nullifzero(place).alias("hit_rank"),
+    )
+
+
 def compare_models(
     vectors: DataFrame, saved: DataFrame, requests: DataFrame, k: int = NEIGHBOURS
 ) -> DataFrame:
@@ -92,15 +118,16 @@ def index_recall(entries: Points, requests: DataFrame, k: int = NEIGHBOURS) -> D
 
     ``entries`` are the tracks of an index, with their ``buckets``.
     """
-    wanted = entries.rows.join(requests.select(F.col("track_id").alias("id")), "id", "semi")
-    queries = Points.of(pin(wanted.withColumn("excluded", F.array("id"))), SEED)
-    exact = nearest_exact(entries.rows.drop("buckets"), queries.rows.drop("buckets"), k)
+    queries = Points.of(_requested_entries(entries.rows, requests), SEED)
+    exact = nearest_exact(entries.rows, queries.rows.drop("buckets"), k)
     found = match_buckets(queries, entries, k, max_excluded=1) if queries.count else exact
 
     limit = F.try_element_at("exact.distance", F.lit(-1))
     hits = F.array_size(F.filter("found.distance", lambda distance: distance <= limit))
     return (
-        _candidate_counts(queries.rows, entries.rows)
+        _candidates(queries.rows, entries.rows)
+        .groupBy("query_id")
+        .agg((F.sum("size") - 1).alias("examined"))
         .join(exact.toDF("query_id", "exact"), "query_id", "left")
         .join(found.toDF("query_id", "found"), "query_id", "left")
         .select(
@@ -124,13 +151,43 @@ def overall_recall(per_query: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_counts(queries: DataFrame, entries: DataFrame) -> DataFrame:
-    """Count the other tracks in each query's buckets; those placed alike count as one row."""
-    asked = queries.select(F.col("id").alias("query_id"), F.explode("buckets").alias("bucket"))
+def tree_tradeoff(
+    entries: DataFrame, requests: DataFrame, n_trees: int, k: int = NEIGHBOURS
+) -> DataFrame:
+    """Per number of trees used: the recall of the requests, and the tracks that each examines."""
+    queries = _requested_entries(entries, requests)
+    exact = pin(ranked(nearest_exact(entries, queries.drop("buckets"), k), "id"))
+    own_buckets = queries.selectExpr("id AS query_id", "buckets AS own")
+    pairs = exact.join(entries, "id").join(own_buckets, "query_id")
+    shared = F.zip_with("own", "buckets", lambda left, right: left == right)
+    true_pairs = pairs.select((F.array_position(shared, True) - 1).alias("found_in"))
+    met = _candidates(queries, entries).select("met_in", "size")
+
+    n_queries = queries.count()
+    outcomes = [
+        f"""named_struct('n_trees', {n},
+        'recall', try_divide(count_if(found_in BETWEEN 0 AND {n - 1}), count(found_in)),
+        'mean_examined', try_divide(sum(size) FILTER (WHERE met_in < {n}), {n_queries}) - 1)"""
+        for n in range(1, n_trees + 1)
+    ]
+    both = true_pairs.unionByName(met, allowMissingColumns=True)
+    return both.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").select(F.inline("outcomes"))
+
+
+def _requested_entries(entries: DataFrame, requests: DataFrame) -> DataFrame:
+    wanted = entries.join(requests.select(F.col("track_id").alias("id")).distinct(), "id", "semi")
+    return pin(wanted.withColumn("excluded", F.array("id")))
+
+
+def _candidates(queries: DataFrame, entries: DataFrame) -> DataFrame:
+    """The tracks in each query's buckets, itself included, and the tree they are first ``met_in``.
+
+    Tracks that are placed alike in all trees, as copies are, make one row with their ``size``.
+    """
+    asked = queries.selectExpr("id AS query_id", "posexplode(buckets) AS (tree_id, bucket)")
     alike = entries.groupBy("buckets").agg(F.min("id").alias("first"), F.count("*").alias("size"))
     met = asked.join(alike.select("first", "size", F.explode("buckets").alias("bucket")), "bucket")
-    once = met.select("query_id", "first", "size").distinct()
-    return once.groupBy("query_id").agg((F.sum("size") - 1).alias("examined"))
+    return met.groupBy("query_id", "first", "size").agg(F.min("tree_id").alias("met_in"))
 
 
 def _listed_ids(points: DataFrame, lists: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ def suggestion_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.reach(tracks, nearest(tracks), _plays(spark, data_dir))
 
 
+def history_holdout_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listener, whether the 20 plays before their last one would have suggested it."""
+    return evaluation.holdout_hits(_plays(spark, data_dir), _tracks(spark, data_dir))
+
+
 def _tastes(spark: SparkSession, data_dir: str) -> DataFrame:
     history = listening.recent_plays(_plays(spark, data_dir))
     return listening.taste_vectors(history, _tracks(spark, data_dir))

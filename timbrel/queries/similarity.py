@@ -123,6 +123,12 @@ def index_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.measure_recall(_requests(spark, data_dir))
 
 
+def index_tree_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall and cost of the requests through 1 to 20 trees, to choose how many are worth it."""
+    entries = _new_index(_tracks(spark, data_dir)).table.read()
+    return evaluation.tree_tradeoff(entries, _requests(spark, data_dir), TREES)
+
+
 def _new_index(tracks: DataFrame) -> TrackIndex:
     index = TrackIndex(tracks.sparkSession, fresh_folder(tracks.sparkSession, "index"))
     index.load_or_build(tracks)

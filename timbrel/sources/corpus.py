@@ -104,10 +104,11 @@ def stream_folder(spark: SparkSession, root: str, **options: str) -> DataFrame:
     This does rest on ``binaryFile``. So a file may be uploaded under a name that begins with
     a dot, and counts from the moment that it is renamed.
     """
+    root = _absolute(root)
     arrivals = spark.readStream.load(
         root, "binaryFile", _BINARY_FILES, recursiveFileLookup="true", **options
     )
-    prefix = re.sub(_AUTHORITY, "", _absolute(root)).rstrip("/") + "/"
+    prefix = re.sub(_AUTHORITY, "", root).rstrip("/") + "/"
     return arrivals.select(
         F.substr(F.regexp_replace("path", _AUTHORITY, ""), F.lit(len(prefix) + 1)),
         "modificationTime",
