@@ -1,7 +1,7 @@
 """Decoding one file's signal, and the features of its frames."""
 
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -70,25 +70,34 @@ class FrameAnalyser:
             return found
 
         window, frequencies, bands, cosines = self._tables_for(signal.sample_rate)
-        silence = np.zeros(self.frame_length // 2)
-        padded = np.concatenate([silence, signal.samples, silence])
-        frames = sliding_window_view(padded, self.frame_length)[:: self.hop_length]
-        centroids, energies = [], []
-        for start in range(0, len(frames), _FRAMES_PER_BLOCK):
-            magnitudes = np.abs(np.fft.rfft(frames[start : start + _FRAMES_PER_BLOCK] * window))
+        centroids, levels = [], []
+        for frames in self._frame_blocks(signal.samples):
+            magnitudes = np.abs(np.fft.rfft(frames * window))
             if "centroid" in features:
                 total = magnitudes.sum(axis=1)
                 centroids.append(magnitudes @ frequencies / np.where(total, total, 1))
             if "mfcc" in features:
                 power = np.square(magnitudes, out=magnitudes)
-                energies.append(np.hstack([power[:, bins] @ band for bins, band in bands]))
+                energies = np.hstack([power[:, bins] @ band for bins, band in bands])
+                levels.append(10 * np.log10(np.maximum(energies, _TINY)))
         if centroids:
             found["centroid"] = np.concatenate(centroids)
-        if energies:
-            decibels = 10 * np.log10(np.maximum(np.concatenate(energies), _TINY))
-            found["mfcc"] = np.maximum(decibels, decibels.max() - self.top_db) @ cosines
+        if levels:
+            floor = max(block.max() for block in levels) - self.top_db
+            found["mfcc"] = np.vstack([np.maximum(block, floor) @ cosines for block in levels])
         return found
 
+    def _frame_blocks(self, samples: np.ndarray) -> Iterator[np.ndarray]:
+        """All frames, a few at a time so that they stay in cache, with zeros beyond both ends."""
+        n_frames = len(samples) // self.hop_length + 1
+        for first in range(0, n_frames, _FRAMES_PER_BLOCK):
+            count = min(_FRAMES_PER_BLOCK, n_frames - first)
+            stretch = np.zeros((count - 1) * self.hop_length + self.frame_length)
+            start = first * self.hop_length - self.frame_length // 2
+            inside = samples[max(start, 0) : start + len(stretch)]
+            stretch[max(-start, 0) :][: len(inside)] = inside
+            yield sliding_window_view(stretch, self.frame_length)[:: self.hop_length]
+
     def _crossing_rates(self, samples: np.ndarray) -> np.ndarray:
         """Padding repeats the edge samples and adds no crossing, so none is needed here."""
         negative = samples < -_TINY

@@ -37,8 +37,12 @@ class Pcm(NamedTuple):
             values = widened.view("<i4") >> 8
         else:
             values = np.frombuffer(self.data, f"<i{width}", count)
-        total = values.reshape(-1, self.channels) @ np.ones(self.channels)
-        return total / (self.channels << (8 * width - 1))
+        first, *others = values.reshape(-1, self.channels).T
+        total = first.astype(np.float64)
+        for channel in others:
+            total += channel
+        total /= self.channels << (8 * width - 1)
+        return total
 
 
 def read_chunks(content: bytes) -> dict[bytes, tuple[memoryview, bool]] | None:
