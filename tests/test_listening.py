@@ -7,8 +7,7 @@ import numpy as np
 import pytest
 
 from tests.builders import play, points, table
-from timbrel.operators import listening
-from timbrel.operators.joins import join_hot_keys_apart
+from timbrel.operators import joins, listening
 
 
 @pytest.mark.parametrize("n_plays", [0, 1, 12, 900])
@@ -37,8 +36,10 @@ def test_taste_counts_the_latest_plays_before_looking_for_embeddings(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_hot_keys_join_like_any_other(spark, how):
+@pytest.mark.parametrize("batch_keys", [0, 1000])
+def test_hot_keys_join_like_any_other(spark, monkeypatch, how, batch_keys):
+    monkeypatch.setattr(joins, "MAX_BATCH_KEYS", batch_keys)
     facts = spark.range(300).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     lookup = spark.range(100).selectExpr("id AS key", "-id AS value")
-    apart = join_hot_keys_apart(facts, lookup, "key", how, hot_key_rows=10)
+    apart = joins.join_hot_keys_apart(facts, lookup, "key", how, hot_key_rows=10)
     assert Counter(apart.collect()) == Counter(facts.join(lookup, "key", how).collect())

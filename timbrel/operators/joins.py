@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timbrel.session import collect_within
+
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BATCH_KEYS = 100_000
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 4096
 
@@ -35,11 +38,11 @@ def join_hot_keys_apart(
     most, are joined in place against their broadcast rows; all others are shuffled.
     """
     counts = facts.groupBy(key).count()
-    hot = F.collect_list(F.when(F.col("count") > hot_key_rows, F.struct("count", key)))
-    hottest = F.slice(F.sort_array(hot, asc=False)[key], 1, MAX_HOT_KEYS)
-    n_keys, hot_keys = counts.agg(F.count("*"), hottest).first()
-    if n_keys <= MAX_BROADCAST_KEYS:
-        lookup = lookup.join(F.broadcast(counts.select(key)), key, "semi")
+    if (few := collect_within(counts, MAX_BATCH_KEYS)) is not None:
+        counts = facts.sparkSession.createDataFrame(few, counts.schema)
+        lookup = lookup.join(F.broadcast(counts), key, "semi")
+    frequent = counts.where(F.col("count") > hot_key_rows).orderBy(F.desc("count"))
+    hot_keys = [row[key] for row in frequent.take(MAX_HOT_KEYS)]
     if not hot_keys:
         return facts.join(lookup, key, how)
     is_hot = F.col(key).isNull() | F.col(key).isin([each for each in hot_keys if each is not None])

@@ -12,13 +12,14 @@ result does not depend on how the input is ordered or partitioned.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timbrel.functions.arrow import split_matrices, to_lists, to_matrix
+from timbrel.functions.arrow import to_lists, to_matrix
 from timbrel.functions.network import Setting, train_epoch, weights_of
 from timbrel.operators.embedding import Model
 from timbrel.session import checkpoint
@@ -89,7 +90,7 @@ class Shards:
         # A lone shard has nothing to be averaged with, so its epochs need no barrier between them.
         spans = [epochs] if self.n_shards == 1 else [range(e, e + 1) for e in epochs]
         for span in spans:
-            states = self.run_pass(states, settings, span)[1]
+            states = self.run_pass(states, settings, span, measure=False)[1]
         return states
 
     def losses(self, states: np.ndarray) -> np.ndarray:
@@ -97,32 +98,39 @@ class Shards:
         return self.run_pass(states, [Setting()] * len(states), range(0))[0]
 
     def run_pass(
-        self, states: np.ndarray, settings: Sequence[Setting], epochs: range
+        self, states: np.ndarray, settings: Sequence[Setting], epochs: range, measure: bool = True
     ) -> tuple[np.ndarray, np.ndarray]:
         """One Spark job: the losses of ``states``, and the averaged states after ``epochs``."""
         input_scale = self.input_scale
 
+        def advance(setting: int, vectors: np.ndarray, draws: np.ndarray) -> tuple:
+            state = states[setting]
+            model = Model(0, input_scale, weights_of(state))
+            loss = model.squared_error(vectors).mean() if measure else np.nan
+            for epoch in epochs:
+                shuffled = vectors[np.argsort(draws[:, epoch - 1], kind="stable")]
+                state = train_epoch(state, model.inputs(shuffled), settings[setting])
+            return loss, state
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                numbers = zip(batch["setting"].to_pylist(), batch["shard"].to_pylist())
-                shards = zip(split_matrices(batch["vector"]), split_matrices(batch["draws"]))
-                for (setting, shard), (vectors, draws) in zip(numbers, shards):
-                    state = states[setting]
+            for row in chain.from_iterable(batch.to_struct_array() for batch in batches):
+                vectors, draws = to_matrix(row["vector"].values), to_matrix(row["draws"].values)
+                for setting in row["settings"].as_py():
                     with np.errstate(all="ignore"):
-                        model = Model(0, input_scale, weights_of(state))
-                        loss, inputs = model.squared_error(vectors).mean(), model.inputs(vectors)
-                        for epoch in epochs:
-                            order = np.argsort(draws[:, epoch - 1], kind="stable")
-                            state = train_epoch(state, inputs[order], settings[setting])
-                    yield _state_row(setting, shard, len(vectors), loss, state)
-
-        work = self.rows.withColumn("setting", F.explode(F.lit(list(range(len(states))))))
-        cores = work.sparkSession.sparkContext.defaultParallelism
-        if epochs and len(states) > 1 and self.n_shards < cores:
-            work = work.repartition(cores)
-        mixed = _mix_states(work.mapInArrow(run, _STATES), self.n_shards)
+                        loss, state = advance(setting, vectors, draws)
+                    yield _state_row(setting, row["shard"].as_py(), len(vectors), loss, state)
+
+        mixed = _mix_states(self._share_out(len(states)).mapInArrow(run, _STATES), self.n_shards)
         return mixed["loss"].to_numpy(), to_matrix(mixed["state"])
 
+    def _share_out(self, n_settings: int) -> DataFrame:
+        """Each shard with the ``settings`` to run on it; cores that would idle take some over."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        ways = min(max(cores // self.n_shards, 1), n_settings)
+        shares = [share.tolist() for share in np.array_split(range(n_settings), ways)]
+        work = self.rows.withColumn("settings", F.explode(F.lit(shares)))
+        return work.repartition(ways * self.n_shards) if ways > 1 else work
+
 
 def _shard_count(n_vectors: int, shard_rows: int) -> int:
     size = np.clip(n_vectors / _ENOUGH_SHARDS, shard_rows, _MAX_SHARD_GROWTH * shard_rows)
