@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, noise, table, titled, wav
+from tests.builders import at, document, noise, play, table, titled, wav
 from timbrel.cli import main
 from timbrel.functions.ffmpeg import decode_with_ffmpeg, encode_with_ffmpeg
 from timbrel.plans.store import read_documents
+from timbrel.sources.versioned import VersionedTable
 from timbrel.streaming.suggestions import served_suggestions
 
 
@@ -41,6 +42,23 @@ def test_from_audio_to_served_suggestions(spark, tmp_path, capsys):
     assert served_suggestions(spark, site).orderBy("rank").first().title == "Song 0"
 
 
+def test_from_an_export_to_personal_suggestions(spark, tmp_path):
+    export, store, model, log, site = (
+        str(tmp_path / name) for name in ("export.json", "store", "model", "log", "site")
+    )
+    documents = [document(n) | {"_id": {"$oid": f"{n:024x}"}} for n in range(8)]
+    lines = [json.dumps(each, default=str) for each in documents]
+    Path(export).write_text("\n".join([*lines, "made-up junk"]))
+    table(spark, "plays", [play(1, 7, 0, 0), play(2, 7, 1, 5)]).write.parquet(log)
+
+    main(["merge", export, store])
+    main(["train", store, model, "--keep", "9"])
+    main(["follow", log, model, site])
+    assert VersionedTable(spark, model, "losses").read().where("chosen").first().config_id == 9
+    [row] = VersionedTable(spark, site, "personal_suggestions").read().collect()
+    assert len({neighbour.id for neighbour in row.neighbours} & set(range(2, 8))) == 5
+
+
 def test_queries_run_by_name(spark, data_dir, capsys):
     main(["query", "scan_audio", data_dir])
     assert "|suffix|" in capsys.readouterr().out

@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from timbrel.functions.ffmpeg import decode_with_ffmpeg, encode_with_ffmpeg
 from timbrel.functions.reencoding import BITRATE_KBPS
 from timbrel.operators.recommend import answer_requests, usable_tracks
-from timbrel.operators.search import NEIGHBOURS, SEED
+from timbrel.operators.search import NEIGHBOURS, SEED, ranked
 from timbrel.plans.compression import compress_corpus
 from timbrel.plans.ingest import ingest_audio
 from timbrel.plans.recommender import train_and_recommend
-from timbrel.plans.store import publish_catalog, publish_listing, read_documents
+from timbrel.plans.store import merge_export, publish_catalog, publish_listing, read_documents
 from timbrel.queries import audio, catalog, frames, listening, models, similarity, store, streams
 from timbrel.session import build_session, local_rows
+from timbrel.sources.exports import read_export
 from timbrel.sources.messages import stream_topic
 from timbrel.sources.schemas import SCHEMAS
 from timbrel.sources.tables import stream_files
 from timbrel.sources.versioned import VersionedTable
+from timbrel.streaming.history import keep_personal_suggestions
+from timbrel.streaming.plays import count_plays, monitor_delivery
 from timbrel.streaming.runtime import wait_for
 from timbrel.streaming.suggestions import serve_messages, served_suggestions
 
@@ -58,9 +61,19 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     return documents.groupBy("k").count()
 
 
+def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge a JSON export of documents into a store, or start a store from it."""
+    stored = local_rows(spark, [], SCHEMAS["feature_docs"])
+    if VersionedTable(spark, options.store, "documents").current():
+        stored = read_documents(spark, options.store)
+    merged = merge_export(stored, read_export(spark, options.export), options.store)
+    return merged.groupBy("action").count()
+
+
 def _train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Tune the network on a store, then embed, index and suggest for every track."""
-    train_and_recommend(read_documents(spark, options.store), options.target, options.seed)
+    documents = read_documents(spark, options.store)
+    train_and_recommend(documents, options.target, options.seed, keep=options.keep)
     return VersionedTable(spark, options.target, "losses").read()
 
 
@@ -92,6 +105,18 @@ def _serve(spark: SparkSession, options: Namespace) -> DataFrame:
     return served_suggestions(spark, options.target)
 
 
+def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep histories, play counts, the delivery report and personal suggestions from plays."""
+    plays = stream_files(spark, options.plays, "plays")
+    tracks = usable_tracks(VersionedTable(spark, options.model, "embeddings").read())
+    wait_for(
+        keep_personal_suggestions(plays, tracks, options.target, interval=options.interval)
+        + count_plays(plays, options.target, options.interval)
+        + monitor_delivery(plays, options.target, options.interval)
+    )
+    return ranked(VersionedTable(spark, options.target, "personal_suggestions").read())
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
     result = QUERIES[options.name](spark, options.data_dir)
@@ -114,6 +139,8 @@ def _parser() -> argparse.ArgumentParser:
         "store": "target folder of an ingest",
         "model": "target folder of a training run",
         "messages": "folder of Parquet message files, or a topic with --kafka",
+        "plays": "folder of Parquet files of plays",
+        "export": "file or folder with one JSON document per line",
         "target": "folder below which this command writes its tables",
     }
 
@@ -133,7 +160,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--folders", type=int, help="only the first numbered folders")
     ingest.add_argument("-k", type=int, help="fix the width of the scores")
 
-    command(_train, "store", "target").add_argument("--seed", type=int, default=SEED)
+    command(_merge, "export", "store")
+
+    train = command(_train, "store", "target")
+    train.add_argument("--seed", type=int, default=SEED)
+    train.add_argument("--keep", type=int, help="use this setting, 1 to 9, instead of the best")
 
     similar = command(_similar, "store", "model")
     similar.add_argument("--track-id", type=int)
@@ -144,7 +175,8 @@ def _parser() -> argparse.ArgumentParser:
 
     serve = command(_serve, "messages", "store", "model", "target")
     serve.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the topic")
-    serve.add_argument("--interval", help="keep running, with batches of e.g. '10 seconds'")
+    for stream in (serve, command(_follow, "plays", "model", "target")):
+        stream.add_argument("--interval", help="keep running, with batches of e.g. '10 seconds'")
 
     query = command(_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")

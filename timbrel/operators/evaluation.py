@@ -75,7 +75,8 @@ def holdout_hits(
     that was already in the history, and so could not have been suggested.
     """
     is_last = F.col("recency") == 1
-    split = recent_plays(plays, length + 1).groupBy("user_id").agg(
+    latest = recent_plays(plays, length + 1)
+    split = latest.groupBy("user_id").agg(
         F.max(F.when(is_last, F.col("track_id"))).alias("held_out_id"),
         F.collect_list(F.when(~is_last, F.struct("track_id"))).alias("plays"),
     )
@@ -107,7 +108,8 @@ def compare_models(
     newest = lists_under(next(models), "new_ids")
     older = local_rows(vectors.sparkSession, [], _OLDER_LISTS)
     for model in models:
-        older = older.union(lists_under(model, "old_ids").withColumn("id", F.lit(model.model_id)))
+        lists = lists_under(model, "old_ids").withColumn("model_id", F.lit(model.model_id))
+        older = older.unionByName(lists)
     common = F.size(F.array_intersect("old_ids", "new_ids")).alias("n_common")
     side_by_side = older.join(newest, "query_id")
     return side_by_side.select("model_id", "query_id", "old_ids", "new_ids", common)

@@ -78,9 +78,9 @@ def exact_lists_by_width(vectors: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Exact neighbour lists for all finite vectors, each among those of its own width."""
     usable = vectors.where(all_finite("vector"))
     width = F.array_size("vector")
-    widths = [row[0] for row in usable.select(width).distinct().collect()]
-    parts = [usable.where(width == each) for each in widths] or [usable]
-    return reduce(DataFrame.unionByName, (nearest_exact(part, k=k) for part in parts))
+    widths = [row[0] for row in usable.select(width).distinct().collect()] or [VECTOR_WIDTH]
+    lists = (nearest_exact(usable.where(width == each), k=k, width=each) for each in widths)
+    return reduce(DataFrame.unionByName, lists)
 
 
 def autoplay_queues(tracks: DataFrame, starts: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:

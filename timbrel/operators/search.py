@@ -25,12 +25,14 @@ from timbrel.operators.matching import (
     scan_queries,
 )
 from timbrel.session import checkpoint, collect_within
+from timbrel.sources.schemas import VECTOR_WIDTH
 
 NEIGHBOURS = 5
 TREES = 20
 SEED = 42
 # Against this many vectors, one exact scan of the other side costs less than bucketing it.
 MAX_BROADCAST_VECTORS = 8192
+MAX_BROADCAST_VALUES = 1 << 20
 BUCKET_SIZE = 512
 EXACT_BUCKET_SIZE = 2048
 TARGET_RECALL = 0.97
@@ -52,15 +54,20 @@ def nearest(
 
 
 def nearest_by_broadcast(
-    items: DataFrame, queries: DataFrame | None, k: int, with_vectors: bool = False
+    items: DataFrame,
+    queries: DataFrame | None,
+    k: int,
+    with_vectors: bool = False,
+    width: int = VECTOR_WIDTH,
 ) -> DataFrame | None:
     """The exact answer from one scan, or None if both sides are too large to broadcast."""
+    limit = min(MAX_BROADCAST_VECTORS, MAX_BROADCAST_VALUES // width)
     asked = excluding_self(items) if queries is None else queries
-    if (few := collect_within(asked, MAX_BROADCAST_VECTORS)) is not None:
+    if (few := collect_within(asked, limit)) is not None:
         return scan_items(few, asked.schema["id"].dataType, items, k, with_vectors)
     if queries is None:
         return None
-    few = collect_within(items.select("id", "vector"), MAX_BROADCAST_VECTORS)
+    few = collect_within(items.select("id", "vector"), limit)
     return None if few is None else scan_queries(queries, few, items.schema, k, with_vectors)
 
 
@@ -70,13 +77,15 @@ def nearest_exact(
     k: int = NEIGHBOURS,
     max_excluded: int = 1,
     with_vectors: bool = False,
+    width: int = VECTOR_WIDTH,
 ) -> DataFrame:
     """The true ``k`` nearest items of each query, with ties going to the lowest id.
 
     If both sides are large, each query first searches its own bucket. The ``k``-th distance
-    there bounds the answer, so it then visits only the buckets that come that close.
+    there bounds the answer, so it then visits only the buckets that come that close. Give
+    the ``width`` of wide vectors, so that fewer of them count as a small side.
     """
-    lists = nearest_by_broadcast(items, queries, k, with_vectors)
+    lists = nearest_by_broadcast(items, queries, k, with_vectors, width)
     if lists is not None:
         return lists
     asked, offered = _sides(items, queries, SEED)

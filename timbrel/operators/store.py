@@ -87,9 +87,9 @@ def width_report(documents: DataFrame) -> DataFrame:
     micros = F.unix_micros("inserted_at")
     day = ((micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))) / _MICROS_PER_DAY).cast("int")
     width = F.coalesce(F.array_size(F.get("mfcc", 0)), F.lit(0))
-    per_file = with_vectors(documents).groupBy(
-        "file_name", F.date_from_unix_date(day).alias("insert_date"), width.alias("k")
-    ).agg(
+    key = "file_name", F.date_from_unix_date(day).alias("insert_date"), width.alias("k")
+    groups = with_vectors(documents).groupBy(*key)
+    per_file = groups.agg(
         F.count("*").alias("n_docs"),
         F.count_if("usable").alias("n_usable"),
         F.count_if(F.col("metadata").isNull()).alias("n_untagged"),

@@ -17,17 +17,23 @@ from timbrel.sources.versioned import VersionedTable
 
 
 def train_and_recommend(
-    documents: DataFrame, target: str, seed: int = SEED, k: int = NEIGHBOURS, key: str = "track_id"
+    documents: DataFrame,
+    target: str,
+    seed: int = SEED,
+    k: int = NEIGHBOURS,
+    key: str = "track_id",
+    keep: int | None = None,
 ) -> DataFrame:
     """Tune a network on ``documents``, embed and index them, and write ``suggestions`` for all.
 
     The tables ``quarantined_documents``, ``losses``, ``models``, ``embeddings``, ``index`` and
-    ``neighbours`` stay below ``target`` for later jobs. ``key`` identifies a track throughout.
+    ``neighbours`` stay below ``target`` for later jobs. ``key`` identifies a track throughout,
+    and ``keep`` names a setting of the grid to use in place of the best.
     """
     spark = documents.sparkSession
     quarantine_documents(documents, target)
     vectors = checkpoint(assemble_vectors(documents, key))
-    model = train(vectors, target, seed=seed, key=key).model
+    model = train(vectors, target, keep=keep, seed=seed, key=key).model
 
     index = TrackIndex(spark, target)
     index.load_or_build(as_points(write_embeddings(vectors, model, target), key), seed=seed)

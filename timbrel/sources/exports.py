@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timbrel.functions.columns import computed_once
@@ -20,6 +20,11 @@ from timbrel.sources.schemas import FEATURE_COLUMNS, FEATURES, TAG_FIELDS
 EXPORT_SCHEMA = f"_id struct<`$oid`: variant>, file_name variant, {FEATURES}, metadata variant"
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at ``path``. Ids, which only break ties, hash the text."""
+    return spark.read.text(path).select(F.xxhash64("value"), "value").toDF("line_id", "doc_json")
+
+
 def parse_export(lines: DataFrame) -> DataFrame:
     """Add the typed document to each ``doc_json`` line, or the ``reason`` that it is invalid."""
     parsed = F.when(is_one_object("doc_json"), parse_object("doc_json", EXPORT_SCHEMA))

@@ -61,7 +61,8 @@ def analyse_arrivals(
 def analysed_files(spark: SparkSession, target: str) -> DataFrame:
     """Per file that :func:`analyse_arrivals` has stored: its frames' means and its tags."""
     means = ", ".join(f"avg(mfcc[{i}])" for i in range(MFCC_WIDTH))
-    summary = VersionedTable(spark, target, "file_frames").read().groupBy("file_name").agg(
+    frames = VersionedTable(spark, target, "file_frames").read()
+    summary = frames.groupBy("file_name").agg(
         F.count("*").alias("n_frames"),
         F.expr(f"array({means})").alias("mean_mfcc"),
         F.avg("centroid").alias("mean_centroid"),

@@ -42,8 +42,8 @@ def clean_plays(
 def count_plays(plays: DataFrame, target: str, interval: str | None = None) -> list[StreamingQuery]:
     """Keep ``play_counts``: how often, first and last each listener played each track."""
     key = ["user_id", "track_id"]
-    known = plays.select("event_id", "ts", *key).dropna(subset=key)
-    counts = drop_repeats(known, "event_id").groupBy(*key).agg(
+    once = drop_repeats(plays.select("event_id", "ts", *key).dropna(subset=key), "event_id")
+    counts = once.groupBy(*key).agg(
         F.count("*").alias("n_plays"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     table = VersionedTable(plays.sparkSession, target, "play_counts")
