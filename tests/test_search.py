@@ -39,6 +39,25 @@ def test_exact_search_breaks_ties_by_id(spark, strategy):
     assert as_lists(ranked(nearest_exact(points(spark, vectors)))) == exact_lists(vectors)
 
 
+def test_many_queries_meet_few_items_exactly(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(search, "MAX_BROADCAST_VECTORS", 60)
+    items, queries = awkward_catalog(60), awkward_catalog(200)
+    found = as_lists(ranked(search.nearest(points(spark, items), points(spark, queries))))
+    assert found == {name: AllPairs(items).nearest(vector) for name, vector in queries.items()}
+
+
+@pytest.mark.parametrize("width", [2, 22])
+def test_a_radius_reaches_every_bucket_it_must_and_skips_most(width):
+    directions = unit(list(clustered(3000, width).values()))
+    [tree] = forest.fit_trees(directions[:500], 200_000, bucket_size=64, n_trees=1, seed=0)
+    distances = np.sqrt(np.maximum(2 - 2 * directions[:300] @ directions.T, 0))
+    radii, buckets = np.sort(distances)[:, 5] + 1e-6, tree.place(directions)
+    reached = set(zip(*tree.reach(directions[:300], radii)))
+    queries, near = np.nonzero(distances <= radii[:, None])
+    assert set(zip(queries, buckets[near])) <= reached
+    assert len(reached) < 300 * len(set(buckets)) / 10
+
+
 def test_exact_search_skips_excluded_copies(spark, strategy):
     vectors = awkward_catalog(300)
     heard = list(range(1, 60, 3))

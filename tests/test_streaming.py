@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.builders import (
@@ -30,7 +31,7 @@ from timbrel.sources.messages import from_topic_records, parse_messages
 from timbrel.sources.tables import stream_files
 from timbrel.sources.versioned import VersionedTable
 from timbrel.streaming import features, history, plays, suggestions
-from timbrel.streaming.runtime import wait_for
+from timbrel.streaming.runtime import append_to, start, wait_for
 
 VECTORS = clustered(30)
 
@@ -138,6 +139,34 @@ def test_plays_are_counted_once(deliver, target, stored):
     assert (counts[1, 5]["first_ts"], counts[1, 5]["last_ts"]) == (at(50), at(60))
 
 
+def test_a_running_stream_publishes_each_delivery(spark, tmp_path, target, stored):
+    inbox, settings = str(tmp_path / "inbox"), spark.conf.getAll
+    table(spark, "plays", []).write.parquet(inbox)
+    [query] = plays.count_plays(stream_files(spark, inbox, "plays"), target, "50 milliseconds")
+    try:
+        assert spark.conf.getAll == settings
+        for rows, total in zip(PLAYS, (3, 5, 9)):
+            table(spark, "plays", rows).coalesce(1).write.mode("append").parquet(inbox)
+            # The first call may be answered by a listing from just before the write.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert sum(row.n_plays for row in stored("play_counts").collect()) == total
+        assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    finally:
+        query.stop()
+
+
+def test_one_failing_stream_stops_its_siblings(spark, target):
+    def fail(batch, batch_id):
+        raise OSError("made-up failure")
+
+    ticks = spark.readStream.load(format="rate")
+    healthy = append_to(ticks, VersionedTable(spark, target, "healthy"), "1 hour")
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        wait_for([healthy, start(ticks, VersionedTable(spark, target, "broken"), fail, "1 hour")])
+    assert not healthy.isActive
+
+
 def test_delivery_report_counts_rows_and_plays(deliver, target, stored):
     deliver("plays", PLAYS, lambda stream: plays.monitor_delivery(stream, target))
     hours = by_key(stored("delivery_report"), "hour_start")

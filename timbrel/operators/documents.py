@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from timbrel.functions.arrow import flat_values, split_matrices, to_lists, to_ragged_lists
 from timbrel.functions.moments import Moments
 from timbrel.operators.frames import pack_segments, segment_moments
+from timbrel.operators.model_input import assemble_vectors
 from timbrel.operators.ordering import first_per_key
 from timbrel.sources.schemas import MFCC_WIDTH, TAG_FIELDS
 
@@ -63,6 +64,18 @@ def build_documents(segments: DataFrame, key: Sequence[str], k: int) -> DataFram
     )
 
 
+def build_vectors(segments: DataFrame, key: Sequence[str], k: int) -> DataFrame:
+    """The model input of each track's document, without gathering the track's series.
+
+    The input takes a series' first scaled value, and the scale needs only the extremes. So
+    three values stand in exactly for each segment, however long the track.
+    """
+    outlines = {
+        name: F.array(F.get(name, 0), F.array_min(name), F.array_max(name)) for name in _SERIES
+    }
+    return assemble_vectors(build_documents(segments.withColumns(outlines), key, k), *key)
+
+
 def track_ids(files: DataFrame, name_hash: Callable[..., Column] = F.xxhash64) -> Column:
     """An id for each ``file_name`` in ``files``, which stays the same from run to run.
 

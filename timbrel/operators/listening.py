@@ -86,7 +86,10 @@ def transitions(plays: DataFrame) -> DataFrame:
 
 
 def with_distances(pairs: DataFrame, tracks: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
-    """Add the ``distance`` from ``from_id`` to ``to_id``; null unless both are embedded."""
+    """Add the ``distance`` from ``from_id`` to ``to_id``; null unless both are embedded.
+
+    Pairs are already counted, and adaptive execution splits what skew a hit track leaves.
+    """
     measured = tracks.withColumn("length", norm("vector", width))
     joined = pairs
     for side in ("from", "to"):

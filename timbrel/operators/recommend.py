@@ -41,7 +41,10 @@ def describe(
     fields: Sequence[str] = DISPLAY_FIELDS,
     key: str = "track_id",
 ) -> DataFrame:
-    """Add each suggested track's tags; one without a document keeps its row, with nulls."""
+    """Add each suggested track's tags; one without a document keeps its row, with nulls.
+
+    A track that crowds many lists skews this join, which adaptive execution then splits.
+    """
     tags = documents.select(key, *tag_columns(*fields))
     return suggestions.join(tags, key, "left").select(*suggestions.columns, *fields)
 
@@ -78,6 +81,7 @@ def exact_lists_by_width(vectors: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Exact neighbour lists for all finite vectors, each among those of its own width."""
     usable = vectors.where(all_finite("vector"))
     width = F.array_size("vector")
+    # A table holds one width per descriptor, so this list stays short.
     widths = [row[0] for row in usable.select(width).distinct().collect()] or [VECTOR_WIDTH]
     lists = (nearest_exact(usable.where(width == each), k=k, width=each) for each in widths)
     return reduce(DataFrame.unionByName, lists)

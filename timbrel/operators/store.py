@@ -122,6 +122,7 @@ def reconcile_embeddings(documents: DataFrame, embeddings: DataFrame) -> DataFra
 
 def _free_id_range(documents: DataFrame, size: int) -> int:
     """The first of ``size`` consecutive unused ids: above the highest, unless that overflows."""
+    # At most 4,096 blocks cover all 64-bit ids.
     blocks = documents.groupBy(F.shiftright("track_id", _ID_BLOCK_BITS))
     used = blocks.agg(F.min("track_id").alias("low"), F.max("track_id").alias("high")).collect()
     ceiling = 2**63

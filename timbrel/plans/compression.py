@@ -8,8 +8,8 @@ from timbrel.functions.signals import Decoder
 from timbrel.functions.tags import tag_columns
 from timbrel.functions.vectors import angular_distance, dot, norm
 from timbrel.operators.audio import analyse_files, names_and_content, reencode_files
-from timbrel.operators.documents import build_documents
-from timbrel.operators.model_input import Scaling, assemble_vectors
+from timbrel.operators.documents import build_vectors
+from timbrel.operators.model_input import Scaling
 from timbrel.operators.search import nearest
 from timbrel.plans.ingest import choose_width
 from timbrel.session import checkpoint
@@ -78,8 +78,7 @@ def feature_drift(
 
     segments = checkpoint(analysed(None).unionByName(analysed(Reencoder(kbps, encoder))))
     is_original, key = F.col("version") == "before", ["file_name", "version"]
-    documents = build_documents(segments, key, choose_width(segments.where(is_original)))
-    vectors = assemble_vectors(documents, *key)
+    vectors = build_vectors(segments, key, choose_width(segments.where(is_original)))
     both = checkpoint(_frame_means(segments, key).join(vectors, key, "left"))
 
     scaling = Scaling.fit(both.where(is_original))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from timbrel.functions.signals import Decoder
-from timbrel.operators.documents import build_documents, summarise_segments
+from timbrel.operators.documents import build_vectors, summarise_segments
 from timbrel.operators.embedding import Model
 from timbrel.operators.model_input import assemble_vectors
 from timbrel.operators.recommend import as_points, describe
@@ -60,7 +60,7 @@ def recommend_for_new_tracks(
 
     ``score_width`` must be that of the stored documents, or the vectors are not comparable.
     """
-    fresh = build_documents(summarise_segments(frames), ["track_id"], score_width)
-    queries = checkpoint(excluding_self(as_points(model.embed(assemble_vectors(fresh)))))
+    fresh = build_vectors(summarise_segments(frames), ["track_id"], score_width)
+    queries = checkpoint(excluding_self(as_points(model.embed(fresh))))
     stored = checkpoint(as_points(model.embed(assemble_vectors(documents))))
     return describe(ranked(nearest(stored, queries, k)), documents)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from timbrel.session import arrow_schema, checkpoint, local_rows
 from timbrel.sources.schemas import FILE_LISTING
+from timbrel.sources.tables import with_batch_limit
 
 AUDIO_SUFFIXES = ("mp3", "wav")
 CONTENT_COLUMNS = ("file_bytes", "root")
@@ -106,7 +107,7 @@ def stream_folder(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """
     root = _absolute(root)
     arrivals = spark.readStream.load(
-        root, "binaryFile", _BINARY_FILES, recursiveFileLookup="true", **options
+        root, "binaryFile", _BINARY_FILES, recursiveFileLookup="true", **with_batch_limit(options)
     )
     prefix = re.sub(_AUTHORITY, "", root).rstrip("/") + "/"
     return arrivals.select(

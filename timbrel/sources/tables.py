@@ -15,17 +15,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_files(
     spark: SparkSession, path: str, name: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Rows of the table ``name`` as their files arrive at ``path``.
-
-    ``options`` go to Spark's file source. Unless they set another limit, a backlog is taken
-    in micro-batches of ``BYTES_PER_BATCH``, so that a stop loses little work.
-    """
-    if "maxFilesPerTrigger" not in options:
-        options.setdefault("maxBytesPerTrigger", str(BYTES_PER_BATCH))
-    return spark.readStream.load(path, format=file_format, schema=SCHEMAS[name], **options)
+    """Rows of the table ``name`` as their files arrive; ``options`` go to Spark's file source."""
+    return spark.readStream.load(path, file_format, SCHEMAS[name], **with_batch_limit(options))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table of :func:`read_table` as a stream."""
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name)
+
+
+def with_batch_limit(options: dict[str, str]) -> dict[str, str]:
+    """Unless ``options`` set a limit, take a backlog in parts, so that a stop loses little work."""
+    if "maxFilesPerTrigger" in options:
+        return options
+    return {"maxBytesPerTrigger": str(BYTES_PER_BATCH)} | options
