@@ -10,10 +10,11 @@ only once a small numbered manifest names it::
 Nothing is ever deleted. A table takes one writer at a time.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from timbrel.operators.ordering import first_per_key
 
-MAX_CHANGE_FOLDERS = 64
+MAX_FOLDERS = 64
 _VERSION = "_version"
 # Text formats would otherwise cut timestamps to milliseconds.
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -29,13 +30,14 @@ _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state of a table."""
+    """One committed state of a table: ``folders``, and all those of version ``earlier`` if any."""
 
-    number: int
-    folders: list[str]
-    schema: dict
-    file_format: str
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    earlier: int = 0
     key: list[str] = field(default_factory=list)
+    schema: dict = field(default_factory=dict)
+    file_format: str = "parquet"
     facts: dict = field(default_factory=dict)
 
 
@@ -57,13 +59,7 @@ class VersionedTable:
     def current(self) -> Version | None:
         """The newest committed version, or None if there is none."""
         number = self._newest_number()
-        if number == 0:
-            return None
-        stream = self._files.open(self._manifest(number))
-        try:
-            return Version(**json.loads(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return self._version(number) if number else None
 
     def facts(self) -> dict:
         """The facts of the newest version; empty if there is none."""
@@ -74,7 +70,7 @@ class VersionedTable:
         """The current rows, with the schema they were written with unless one is given."""
         version = self._committed()
         if not version.key or len(version.folders) == 1:
-            return self._load(version, version.folders, schema).drop(_VERSION)
+            return self._load(version, self._all_folders(version), schema).drop(_VERSION)
         changes = self._load(version, version.folders[1:])
         untouched = self._load(version, version.folders[:1]).join(changes, version.key, "anti")
         latest = first_per_key(changes, version.key, [F.desc(_VERSION)])
@@ -88,13 +84,16 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, **facts) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        self._commit(rows, self._newest_number() + 1, [], [], facts)
+        self._commit(rows, Version(self._newest_number()), facts)
         return self.read()
 
     def append(self, rows: DataFrame, **facts) -> None:
         """Add ``rows`` to the table."""
-        number, kept = self._successor()
-        self._commit(rows, number, kept, [], facts)
+        base = self.current() or Version()
+        if len(base.folders) >= MAX_FOLDERS:
+            # Pointing back keeps the manifests of an endless stream small.
+            base = Version(base.number, earlier=base.number)
+        self._commit(rows, base, facts)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **facts) -> None:
         """Insert ``rows``, one per ``key``, in place of stored rows with the same key.
@@ -102,11 +101,12 @@ class VersionedTable:
         Only the changes are written. They are folded into the table now and then, which
         bounds the work that readers have with them.
         """
-        number, kept = self._successor()
-        if len(kept) > MAX_CHANGE_FOLDERS:
-            self.replace(self.read(), **self.facts())
-            number, kept = self._successor()
-        self._commit(rows.withColumn(_VERSION, F.lit(number)), number, kept, list(key), facts)
+        base = self.current() or Version()
+        if len(base.folders) >= MAX_FOLDERS or base.earlier:
+            self.replace(self.read(), **base.facts)
+            base = self._committed()
+        numbered = rows.withColumn(_VERSION, F.lit(base.number + 1))
+        self._commit(numbered, dataclasses.replace(base, key=list(key)), facts)
 
     def _committed(self) -> Version:
         version = self.current()
@@ -119,9 +119,19 @@ class VersionedTable:
         declared = schema or StructType.fromJson(version.schema)
         return self.spark.read.load(paths, version.file_format, declared)
 
-    def _successor(self) -> tuple[int, list[str]]:
-        version = self.current()
-        return (version.number + 1, version.folders) if version else (1, [])
+    def _all_folders(self, version: Version) -> list[str]:
+        folders = list(version.folders)
+        while version.earlier:
+            version = self._version(version.earlier)
+            folders += version.folders
+        return folders
+
+    def _version(self, number: int) -> Version:
+        stream = self._files.open(self._manifest(number))
+        try:
+            return Version(**json.loads(stream.readAllBytes()))
+        finally:
+            stream.close()
 
     def _manifest(self, number: int):
         return self._hadoop_path(f"{self.path}/_versions/{number:06d}.json")
@@ -139,18 +149,24 @@ class VersionedTable:
                 absent = middle
         return present
 
-    def _commit(
-        self, rows: DataFrame, number: int, kept: list[str], key: list[str], facts: dict
-    ) -> None:
+    def _commit(self, rows: DataFrame, base: Version, facts: dict) -> None:
+        """Write ``rows``, then the version after ``base``, which has its folders and theirs."""
+        number = base.number + 1
         folder = f"v{number:06d}-{uuid.uuid4().hex}"
         rows.write.save(f"{self.path}/{folder}", self.file_format, timestampFormat=_MICROSECONDS)
-        schema = rows.schema.jsonValue()
-        version = Version(number, [*kept, folder], schema, self.file_format, key, facts)
+        version = dataclasses.replace(
+            base,
+            number=number,
+            folders=[*base.folders, folder],
+            schema=rows.schema.jsonValue(),
+            file_format=self.file_format,
+            facts=facts,
+        )
 
         pending = self._hadoop_path(f"{self.path}/_versions/{folder}.pending")
         stream = self._files.create(pending, False)
         try:
-            stream.write(json.dumps(asdict(version)).encode())
+            stream.write(json.dumps(dataclasses.asdict(version)).encode())
         finally:
             stream.close()
         manifest = self._manifest(number)
