@@ -103,7 +103,9 @@ def _with_neighbours(both: DataFrame, version: str) -> DataFrame:
     files = both.where(F.col("version") == version)
     points = files.select(F.col("file_name").alias("id"), "vector").dropna()
     lists = nearest(points).select("query_id", "neighbours.id").toDF("file_name", "neighbours")
-    return files.join(lists, "file_name", "left").select("file_name", F.struct("*").alias(version))
+    empty_if_alone = F.when(F.col("vector").isNotNull(), F.coalesce("neighbours", F.array()))
+    known = files.join(lists, "file_name", "left").withColumn("neighbours", empty_if_alone)
+    return known.select("file_name", F.struct("*").alias(version))
 
 
 def _differences() -> list[Column]:
