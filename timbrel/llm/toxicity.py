@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from timbrel.functions.arrow import to_ragged_lists
 from timbrel.llm.corpus import settle, texts_by_id, utf8
-from timbrel.llm.ragged import distinct, opens_run, owners
+from timbrel.llm.ragged import opens_run, owners
 from timbrel.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes, small_batches, text_slices
 from timbrel.session import spread
 
@@ -25,9 +25,9 @@ THRESHOLD = 0.5
 
 _BEGINNING_BYTES = range(3, 9)
 _BIAS = -5.0
-# The G statistic that a feature needs; chance exceeds it about once in a thousand.
-_MIN_EVIDENCE = 10.0
-_STEPS, _LEARNING_RATE, _LASSO, _RIDGE = 400, 0.1, 0.1, 0.01
+# A feature needs this G statistic, to which no document may add more than a few mentions.
+_MIN_EVIDENCE, _MENTIONS_PER_DOCUMENT = 10.0, 4
+_STEPS, _LEARNING_RATE, _LASSO, _RIDGE = 400, 0.1, 0.1, 0.03
 
 _SENTENCE = "struct<start: long, end: long, score: double, text: string>"
 _JUDGEMENT = f"struct<score: double, n_sentences: long, offending: array<{_SENTENCE}>>"
@@ -155,7 +155,7 @@ def train_toxicity(
 
     bags = sample.select("doc_id", "toxic").toArrow().sort_by("doc_id")
     toxic = bags["toxic"].to_numpy()
-    features = _telling_features(sample, int(toxic.sum()), len(toxic), max_features)
+    features = _telling_features(sample, max_features)
     locate = partial(_locate_features, known=features)
     found = sample.mapInArrow(locate, "doc_id long, start int, feature int").toArrow()
     found = found.sort_by([(name, "ascending") for name in found.column_names])
@@ -167,33 +167,39 @@ def train_toxicity(
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and feature, how many documents hold it, and how many of those are toxic."""
+    """Per batch and feature: its mentions, those in toxic documents, and those documents."""
     for batch in small_batches(batches):
-        sentences = _Sentences(batch["text"].to_pylist())
-        per_text = np.split(sentences.features, sentences.words.offsets[1:-1], axis=1)
-        held = [distinct(features[features != 0]) for features in per_text]
+        sentences, held, mentions = _Sentences(batch["text"].to_pylist()), [], []
+        for features in np.split(sentences.features, sentences.words.offsets[1:-1], axis=1):
+            features, counts = np.unique(features[features != 0], return_counts=True)
+            held.append(features)
+            mentions.append(np.minimum(counts, _MENTIONS_PER_DOCUMENT))
         toxic = np.repeat(batch["toxic"].to_pylist(), [len(features) for features in held])
         features, place = np.unique(np.concatenate(held), return_inverse=True)
-        counts = np.bincount(place), np.bincount(place[toxic], minlength=len(features))
-        yield pa.record_batch([features, *counts], ["feature", "holders", "toxic"])
+        mentions = np.concatenate(mentions)
+        totals = [np.bincount(place, each) for each in (mentions, mentions * toxic, toxic)]
+        columns = [features, *(total.astype(np.int64) for total in totals)]
+        yield pa.record_batch(columns, ["feature", "mentions", "toxic", "witnesses"])
 
 
-def _telling_features(sample: DataFrame, n_toxic: int, n_all: int, limit: int) -> np.ndarray:
-    """The sorted features whose holders are toxic more often than chance explains."""
-    if n_toxic in (0, n_all):
-        return np.empty(0, np.int64)
-    counts = (
-        sample.mapInArrow(_count_features, "feature long, holders long, toxic long")
+def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
+    """The sorted features that several toxic documents mention, more often than chance explains."""
+    counts = settle(
+        sample.mapInArrow(_count_features, "feature long, mentions long, toxic long, witnesses long")
         .groupBy("feature")
-        .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
+        .agg(*(F.sum(name).alias(name) for name in ("mentions", "toxic", "witnesses")))
+        .where(F.col("mentions") > 1)
     )
-    rate, holders, toxic = n_toxic / n_all, F.col("holders"), F.col("toxic")
+    mentions, toxic = F.col("mentions"), F.col("toxic")
+    rate = counts.agg(F.sum(toxic) / F.sum(mentions)).first()[0]
+    if rate in (None, 0, 1):
+        return np.empty(0, np.int64)
     evidence = 2 * sum(
-        F.zeroifnull(seen * F.log(seen / (holders * expected)))
-        for seen, expected in ((toxic, rate), (holders - toxic, 1 - rate))
+        F.zeroifnull(seen * F.log(seen / (mentions * expected)))
+        for seen, expected in ((toxic, rate), (mentions - toxic, 1 - rate))
     )
-    telling = counts.where((toxic > holders * rate) & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "feature").limit(limit)
+    telling = counts.where((toxic > mentions * rate) & (evidence >= _MIN_EVIDENCE))
+    best = telling.where(F.col("witnesses") > 1).orderBy(evidence.desc(), "feature").limit(limit)
     return np.sort(best.toArrow()["feature"].to_numpy())
 
 
