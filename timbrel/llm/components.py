@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timbrel.llm.corpus import settle
+from timbrel.llm.corpus import aggregate_apart, settle
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root")).toDF(name, "lowest")
+    return aggregate_apart(edges, ["node"], F.min("root")).toDF(name, "lowest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

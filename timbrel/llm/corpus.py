@@ -45,6 +45,16 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def aggregate_apart(rows: DataFrame, key: list[str], *totals: Column) -> DataFrame:
+    """``groupBy(key).agg(totals)`` that shares no shuffle with a join before or after it.
+
+    Adaptive execution splits the hot key of a join only if the join has its shuffles to itself.
+    Grouping by a struct of the key keeps Spark from saving one of them.
+    """
+    grouped = rows.groupBy(F.struct(*key).alias("whole_key")).agg(*totals)
+    return grouped.select("whole_key.*", *grouped.columns[1:])
+
+
 def with_lanes(
     rows: DataFrame, key: list[str], member: str, weight: Column, lane_weight: int
 ) -> DataFrame:
@@ -53,7 +63,7 @@ def with_lanes(
     The weights are summed before they are shuffled, and adaptive execution splits the join on a
     hot key, so no task sees a whole group. A row's lane follows from its ``member`` column.
     """
-    sizes = rows.groupBy(*key).agg(F.ceil(F.sum(weight) / lane_weight).alias("lanes"))
+    sizes = aggregate_apart(rows, key, F.ceil(F.sum(weight) / lane_weight).alias("lanes"))
     return rows.join(sizes, key).withColumn("lane", F.pmod(F.xxhash64(member), "lanes"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from timbrel.functions.arrow import flat_values, to_ragged_lists
 from timbrel.llm.components import connected_components
-from timbrel.llm.corpus import settle, texts_by_id, with_lanes
+from timbrel.llm.corpus import aggregate_apart, settle, texts_by_id, with_lanes
 from timbrel.llm.overlap import SizeAwareIndex
 from timbrel.llm.ragged import distinct, offsets_of, ranges, sums
 from timbrel.llm.words import Words, gram_hashes, small_batches
@@ -137,11 +137,11 @@ def _rarest_first(
 ) -> DataFrame:
     """The sets that may still link, with their ``shared`` shingles and the size of their prefix."""
     held = shingled.select(F.col("doc_id").alias("set_id"), F.explode("shingles").alias("shingle"))
-    frequencies = held.groupBy("shingle").count().where(F.col("count") > 1)
+    frequencies = aggregate_apart(held, ["shingle"], F.count("*").alias("count"))
     ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     needed = F.greatest(_least_shared(share), F.lit(overlap))
     return settle(
-        held.join(frequencies, "shingle")
+        held.join(frequencies.where(F.col("count") > 1), "shingle")
         .groupBy("set_id")
         .agg(ordered.alias("shared"))
         .join(classes, "set_id")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timbrel.llm.corpus import settle, utf8
+from timbrel.llm.corpus import aggregate_apart, settle, utf8
 from timbrel.llm.ragged import opens_run, owners, runs
 from timbrel.llm.words import Words, gram_hashes, mix, text_slices
 from timbrel.session import spread
@@ -98,8 +98,8 @@ def near_fingerprints(
     entries = classes.select("*", F.posexplode(masks).alias("table", "key"))
     entries = entries.withColumn("key", F.col("key").bitwiseAND(F.col("fingerprint")))
     bucket = ["table", "key"]
-    sizes = entries.groupBy(*bucket).count().where(F.col("count") > 1)
-    entries = settle(entries.join(sizes, bucket))
+    sizes = aggregate_apart(entries, bucket, F.count("*").alias("count"))
+    entries = settle(entries.join(sizes.where(F.col("count") > 1), bucket))
 
     page = F.pmod(F.xxhash64("class_id"), F.ceil(F.col("count") / page_size)).alias("page")
     listed = F.collect_list(F.struct(*classes.columns)).alias("listed")
