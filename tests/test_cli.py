@@ -27,8 +27,9 @@ def test_from_audio_to_served_suggestions(spark, tmp_path, capsys):
     main(["ingest", small, store])
     main(["train", store, model])
     capsys.readouterr()
-    main(["similar", store, model, "--position", "0", "-k", "1"])
-    assert "0.0|Song 8" in capsys.readouterr().out
+    for method in ([], ["--exact"]):
+        main(["similar", store, model, "--position", "0", "-k", "1", *method])
+        assert "0.0|Song 8" in capsys.readouterr().out
 
     main(["publish", store, site])
     [page] = [json.loads(file.read_text()) for file in Path(site).glob("catalog/v*/*.json")]
@@ -41,6 +42,10 @@ def test_from_audio_to_served_suggestions(spark, tmp_path, capsys):
     main(["serve", inbox, store, model, site])
     assert served_suggestions(spark, site).orderBy("rank").first().title == "Song 0"
 
+    VersionedTable(spark, store, "documents").replace(read_documents(spark, store).limit(7))
+    main(["withdraw", store, model])
+    assert VersionedTable(spark, model, "neighbours").read().count() == 7
+
 
 def test_from_an_export_to_personal_suggestions(spark, tmp_path):
     export, store, model, log, site = (

@@ -5,10 +5,9 @@ from pathlib import Path
 import pytest
 
 from tests.brute_force import AllPairs, as_lists
-from tests.builders import clustered, points
-from timbrel.operators import search
-from timbrel.operators.search import ranked
-from timbrel.plans.indexing import TrackIndex
+from tests.builders import at, clustered, points, table
+from timbrel.operators.search import excluding_self, ranked
+from timbrel.plans.indexing import TrackIndex, index_embeddings
 from timbrel.sources.versioned import VersionedTable
 
 VECTORS = clustered(400)
@@ -35,6 +34,7 @@ def test_index_is_reused_until_anything_changes(spark, target):
     assert ask(dict(reversed(VECTORS.items()))) == "loaded" and files_below(target) == saved
     swapped = VECTORS | {0: VECTORS[1], 1: VECTORS[0]}
     assert [ask(swapped), ask(swapped, seed=1), ask({}), ask({})] == ["built"] * 3 + ["loaded"]
+    assert ask({}, rebuild=True) == "built"
 
 
 def test_a_half_written_index_is_not_loaded(spark, target, monkeypatch):
@@ -52,9 +52,8 @@ def test_saved_trees_place_new_vectors(spark, target):
     assert AllPairs(first(350)).recall(found, unseen) >= 0.9
 
 
-@pytest.mark.parametrize("n_old, broadcast", [(0, 100), (3, 100), (300, 100), (300, 99)])
-def test_adding_updates_old_lists_and_can_be_repeated(spark, target, monkeypatch, n_old, broadcast):
-    monkeypatch.setattr(search, "MAX_BROADCAST_VECTORS", broadcast)
+@pytest.mark.parametrize("n_old", [0, 1, 3, 100, 300])
+def test_adding_updates_old_lists_and_can_be_repeated(spark, target, n_old):
     index = TrackIndex(spark, target)
     index.load_or_build(points(spark, first(n_old)))
     index.write_neighbours()
@@ -66,13 +65,60 @@ def test_adding_updates_old_lists_and_can_be_repeated(spark, target, monkeypatch
     assert index.load_or_build(points(spark, VECTORS)) == "loaded" and files_below(target) == saved
 
 
-def test_an_addition_that_was_stopped_is_finished_by_the_next(spark, target, monkeypatch):
+@pytest.mark.parametrize("step, left", [("append", 10), ("upsert", 0)])
+def test_a_stopped_addition_is_finished_by_the_next(spark, target, monkeypatch, step, left):
     index = TrackIndex(spark, target)
     index.load_or_build(points(spark, first(390)))
     index.write_neighbours()
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(VersionedTable, "append", stop)
+        patch.setattr(VersionedTable, step, stop)
         index.add(points(spark, VECTORS))
-    assert index.add(points(spark, VECTORS)) == 10
+    assert index.add(points(spark, VECTORS)) == left
     assert tuple(index.summary().first()) == (400, 20, 8000)
     assert AllPairs(VECTORS).recall(as_lists(ranked(index.neighbours.read()))) >= 0.95
+
+
+def test_lookups_give_the_stored_lists_and_the_index_knows_its_quality(spark, target):
+    tracks, index = points(spark, VECTORS | {400: [0.0] * 22}), TrackIndex(spark, target)
+    index.load_or_build(tracks)
+    stored = as_lists(ranked(index.write_neighbours()))
+    found = as_lists(ranked(index.search(excluding_self(tracks.where("id % 50 = 0")))))
+    assert found == {track: stored[track] for track in range(0, 401, 50)}
+    assert index.effort().recall >= 0.97 and 0 < index.effort().examined_share < 0.6
+
+
+def test_lists_from_before_a_rebuild_are_not_trusted(spark, target):
+    index, later = TrackIndex(spark, target), {i: VECTORS[i] for i in range(100, 400)}
+    index.load_or_build(points(spark, first(300)))
+    index.write_neighbours()
+    index.load_or_build(points(spark, later).where("id < 350"))
+    assert index.add(points(spark, later)) == 50
+    assert AllPairs(later).recall(as_lists(ranked(index.neighbours.read()))) >= 0.95
+
+
+@pytest.mark.parametrize("n_left", [360, 4, 0])
+def test_withdrawn_tracks_are_never_suggested_again(spark, target, n_left):
+    index, withdrawn = TrackIndex(spark, target), spark.range(n_left, 500)
+    index.load_or_build(points(spark, VECTORS))
+    before = as_lists(ranked(index.write_neighbours()))
+    assert index.withdraw(withdrawn) == 400 - n_left
+    after = as_lists(ranked(index.neighbours.read()))
+    assert AllPairs(first(n_left)).recall(after) >= 0.95 if n_left else not after
+    assert all(after[i] == before[i] for i in after if max(dict(before[i])) < n_left)
+    looked_up = ranked(index.search(points(spark, VECTORS).where("id >= 390"))).collect()
+    assert len(looked_up) == 10 * min(5, n_left) and all(r.track_id < n_left for r in looked_up)
+
+    saved = files_below(target)
+    assert index.withdraw(withdrawn) == 0 and files_below(target) == saved
+
+
+def test_new_unusable_embeddings_are_set_aside_beside_an_unchanged_index(spark, target):
+    rows = [{"track_id": i, "embedded_at": at(0), "embedding": [*VECTORS[i]]} for i in range(9)]
+    for n_unusable in (0, 8):
+        unusable = [{"track_id": 100 + i, "embedding": [1.0]} for i in range(n_unusable)]
+        embeddings = table(spark, "track_embeddings", rows + unusable)
+        index = index_embeddings(embeddings, target)
+        assert VersionedTable(spark, target, "unusable_embeddings").read().count() == n_unusable
+    saved = files_below(target)
+    index_embeddings(embeddings, target)
+    assert index.table.current().number == 1 and files_below(target) == saved

@@ -7,17 +7,10 @@ import pytest
 
 from tests.brute_force import AllPairs, as_lists, unit
 from tests.compare import assert_same_rows, by_key, rows_of
-from timbrel.operators import search
-from timbrel.queries import listening, listening_sql, similarity, streams, streams_sql
+from timbrel.queries import listening, listening_sql, similarity, store_sql, streams, streams_sql
 from timbrel.queries.shared_sql import TRACKS
 
 
-@pytest.fixture(autouse=True)
-def large_catalog(monkeypatch):
-    """Sends all but the requests through the buckets, as a real catalog's size would."""
-    monkeypatch.setattr(search, "MAX_BROADCAST_VECTORS", 160)
-
-
 @pytest.fixture(scope="module")
 def truth(sql):
     return AllPairs({row["track_id"]: row["v"] for row in sql(f"WITH {TRACKS} FROM tracks")})
@@ -123,6 +116,23 @@ def test_refresh_serves_old_and_new_tracks(spark, data_dir, sql, truth):
         assert truth.recall(lists, queries) >= 0.9
 
 
+def test_withdrawal_mends_only_the_lists_that_it_damages(spark, data_dir, sql, truth, exact):
+    current = {row["track_id"] for row in sql(store_sql.LATEST_DOCUMENTS)}
+    left = AllPairs({track: vector for track, vector in truth.items.items() if track in current})
+    report = by_key(similarity.withdraw_tracks(spark, data_dir), "query_id")
+    assert report.keys() == left.items.keys()
+    old_near, new_near = [], []
+    for track, row in report.items():
+        assert row["n_lost"] == len(set(row["old_ids"]) - current)
+        assert row["n_lost"] or row["new_ids"] == row["old_ids"]
+        old, new = (each.distances(truth.items[track], [track]) for each in (truth, left))
+        listed = [(new[left.place[other]], other) for other in row["new_ids"]]
+        assert listed == sorted(set(listed)) and len(listed) == 5
+        old_near += [old[truth.place[other]] <= exact[track][-1][1] for other in row["old_ids"]]
+        new_near += [distance <= np.sort(new)[4] for distance, _ in listed if row["n_lost"]]
+    assert np.mean(old_near) >= 0.9 and np.mean(new_near) >= 0.9
+
+
 def test_similar_artists(spark, data_dir, truth, tags):
     unnamed = (None, "", "Unknown Artist")
     artists = {track: row["artist"] for track, row in tags.items() if row["artist"] not in unnamed}

@@ -1,5 +1,7 @@
 """Every way of searching, against all pairs, with copies, zero vectors and crowded buckets."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,9 +9,9 @@ from pyspark.sql import functions as F
 from tests.brute_force import AllPairs, as_lists, unit
 from tests.builders import clustered, points
 from timbrel.functions import forest
-from timbrel.operators import matching, search
-from timbrel.operators.recommend import autoplay_queues, exact_lists_by_width
-from timbrel.operators.search import nearest_approx, nearest_exact, ranked
+from timbrel.operators import matching, recommend, search
+from timbrel.operators.exhaustive import exact_neighbour_lists
+from timbrel.operators.search import SearchSettings, nearest_approx, nearest_exact, ranked
 
 
 def awkward_catalog(count: int = 900) -> dict:
@@ -25,10 +27,13 @@ def strategy(request, monkeypatch, many_partitions):
     if request.param == "buckets":
         monkeypatch.setattr(search, "MAX_BROADCAST_VECTORS", 0)
         monkeypatch.setattr(search, "EXACT_BUCKET_SIZE", 16)
-        monkeypatch.setattr(forest, "MAX_CELLS", 4)
         monkeypatch.setattr(matching, "TILE_ROWS", 24)
 
 
+def catalog_of(spark, vectors: dict, **options) -> matching.Points:
+    return matching.Points.of(search.excluding_self(points(spark, vectors)), seed=1, **options)
+
+
 def exact_lists(vectors: dict, k: int = 5) -> dict:
     truth = AllPairs(vectors)
     return {name: found for name, v in vectors.items() if (found := truth.nearest(v, [name], k))}
@@ -39,17 +44,27 @@ def test_exact_search_breaks_ties_by_id(spark, strategy):
     assert as_lists(ranked(nearest_exact(points(spark, vectors)))) == exact_lists(vectors)
 
 
+@pytest.mark.parametrize("method", [nearest_exact, nearest_approx])
+def test_the_broadcast_limit_changes_no_row(spark, monkeypatch, method):
+    tracks, results = points(spark, awkward_catalog(600)), []
+    for limit in (600, 599):
+        monkeypatch.setattr(search, "MAX_BROADCAST_VECTORS", limit)
+        results.append(as_lists(ranked(method(tracks))))
+    assert results[0] == results[1]
+
+
 def test_many_queries_meet_few_items_exactly(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(search, "MAX_BROADCAST_VECTORS", 60)
     items, queries = awkward_catalog(60), awkward_catalog(200)
-    found = as_lists(ranked(search.nearest(points(spark, items), points(spark, queries))))
+    found = as_lists(ranked(nearest_exact(points(spark, items), points(spark, queries))))
     assert found == {name: AllPairs(items).nearest(vector) for name, vector in queries.items()}
 
 
 @pytest.mark.parametrize("width", [2, 22])
 def test_a_radius_reaches_every_bucket_it_must_and_skips_most(width):
     directions = unit(list(clustered(3000, width).values()))
-    [tree] = forest.fit_trees(directions[:500], 200_000, bucket_size=64, n_trees=1, seed=0)
+    centres = forest.starting_centres(directions[:500], 256, tree_id=0, seed=0)
+    tree = forest.grow_tree(0, centres, np.full(len(centres), 12), directions[:500], seed=0)
     distances = np.sqrt(np.maximum(2 - 2 * directions[:300] @ directions.T, 0))
     radii, buckets = np.sort(distances)[:, 5] + 1e-6, tree.place(directions)
     reached = set(zip(*tree.reach(directions[:300], radii)))
@@ -84,37 +99,76 @@ def test_an_overflowing_vector_does_not_disturb_the_others(spark):
     assert {name: found[name] for name in vectors} == exact_lists(vectors)
 
 
-def test_only_equal_widths_are_compared(spark):
-    narrow, wide = clustered(9, 3), {i + 10: v for i, v in clustered(9, 70).items()}
-    unusable = {30: [], 31: [1.0, None, 2.0], 32: [np.nan] * 3, 33: [1.0]}
-    found = as_lists(ranked(exact_lists_by_width(points(spark, narrow | wide | unusable))))
-    assert found == exact_lists(narrow) | exact_lists(wide)
+@pytest.mark.parametrize("block_rows", [4, 50, 16_384])
+def test_only_equal_widths_are_compared_in_blocks_of_any_size(spark, block_rows):
+    groups = [awkward_catalog(300), {i + 310: v for i, v in clustered(9, 3).items()}]
+    groups.append({i + 400: v for i, v in clustered(60, 70).items()})
+    unusable = {500: [], 501: [1.0, None, 2.0], 502: [np.nan] * 3, 503: [1.0]}
+    table = points(spark, groups[0] | groups[1] | groups[2] | unusable)
+    found = as_lists(ranked(exact_neighbour_lists(table, block_rows=block_rows)))
+    assert found == {name: near for group in groups for name, near in exact_lists(group).items()}
+
+
+def test_more_widths_take_no_more_jobs(spark):
+    context, jobs = spark.sparkContext, []
+    for widths in (1, 30):
+        vectors = {i: np.sin(np.arange(2 + i % widths) + i) for i in range(300)}
+        context.setJobGroup(group := f"{widths} widths", "")
+        assert len(exact_neighbour_lists(points(spark, vectors)).collect()) == 300
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0] + 3
 
 
 @pytest.mark.parametrize("kind", ["awkward", "unclustered"])
 def test_approximate_search_calibrates_itself_and_ignores_row_order(spark, monkeypatch, kind):
-    monkeypatch.setattr(search, "BUCKET_SIZE", 8)
-    monkeypatch.setattr(forest, "MAX_CELLS", 16)
     monkeypatch.setattr(matching, "TILE_ROWS", 100)
+    settings = SearchSettings(bucket_size=8, max_cells=16)
     unclustered = dict(enumerate(np.random.default_rng(0).normal(size=(1500, 22))))
     vectors = awkward_catalog(1500) if kind == "awkward" else unclustered
-    found = as_lists(ranked(nearest_approx(points(spark, vectors))))
+    found = as_lists(ranked(nearest_approx(points(spark, vectors), settings=settings)))
     assert AllPairs(vectors).recall(found) >= 0.93
     shuffled = points(spark, dict(reversed(vectors.items()))).repartition(5)
-    assert as_lists(ranked(nearest_approx(shuffled))) == found
+    assert as_lists(ranked(nearest_approx(shuffled, settings=settings))) == found
+
+
+def test_effort_is_bounded_and_a_missed_target_is_reported(spark, caplog):
+    catalog = catalog_of(spark, dict(enumerate(np.random.default_rng(0).normal(size=(3000, 22)))))
+    settings = SearchSettings(n_trees=2, bucket_size=20, max_probes=3)
+    effort = search.calibrate(search.fit_trees(catalog, settings), catalog, catalog, 5, settings)
+    assert (effort.n_trees, effort.probes) == (2, 3) and "misses the target" in caplog.text
+    assert 0.01 < effort.examined_share < 2 * 3 * 40 / 3000 < effort.recall < 0.9
+
+
+def test_cells_are_fitted_to_all_rows_however_small_the_sample(spark):
+    vectors = clustered(2100)
+    catalog = catalog_of(spark, vectors, sample_size=8)
+    [tree] = search.fit_trees(catalog, SearchSettings(n_trees=1, max_cells=1, bucket_size=64))
+    np.testing.assert_allclose(tree.centres, [unit(list(vectors.values())).mean(axis=0)], atol=1e-4)
+    assert tree.depths.tolist() == [5] and catalog.sample.num_rows < 30
 
 
 def test_buckets_stay_small_when_a_third_are_near_copies(spark):
     vectors, random = clustered(6000), np.random.default_rng(0)
     vectors |= {i: (vectors[0] * random.uniform(1, 9)).astype("f4") for i in range(0, 6000, 3)}
-    catalog = matching.Points.of(search.excluding_self(points(spark, vectors)), seed=1)
-    trees, _ = search.calibrate_trees(catalog, catalog, 5, n_trees=20, bucket_size=64, seed=1)
-    buckets = forest.place_in_all(trees, unit(list(vectors.values())))
+    settings = SearchSettings(bucket_size=64, seed=1)
+    catalog = catalog_of(spark, vectors)
+    trees = search.fit_trees(catalog, settings)
+    used = trees[: search.calibrate(trees, catalog, catalog, 5, settings).n_trees]
+    buckets = forest.place_in_all(used, unit(list(vectors.values())))
     assert np.unique(buckets, return_counts=True)[1].max() < 500
-    found = search.search_trees(trees, catalog, search.place_items(catalog, trees), 5)
+    found = nearest_approx(points(spark, vectors), settings=settings)
     assert AllPairs(vectors).recall(as_lists(ranked(found))) >= 0.95
 
 
+def test_queues_take_fewer_scans_than_steps(spark, monkeypatch):
+    scans = Mock(wraps=nearest_exact)
+    monkeypatch.setattr(recommend, "nearest_exact", scans)
+    tracks = points(spark, clustered(2000))
+    assert recommend.autoplay_queues(tracks, tracks.where("id < 50")).count() == 500
+    assert scans.call_count <= 4
+
+
 @pytest.mark.parametrize("count", [1, 4, 40])
 def test_queues_never_return_to_a_track(spark, count):
     vectors = awkward_catalog(40)
@@ -126,4 +180,4 @@ def test_queues_never_return_to_a_track(spark, count):
             expected.append((start, len(seen), *nearest[0]))
             seen.append(nearest[0][0])
     tracks = points(spark, vectors)
-    assert sorted(map(tuple, autoplay_queues(tracks, tracks).collect())) == expected
+    assert sorted(map(tuple, recommend.autoplay_queues(tracks, tracks).collect())) == expected

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timbrel.functions.ffmpeg import decode_with_ffmpeg, encode_with_ffmpeg
 from timbrel.functions.reencoding import BITRATE_KBPS
-from timbrel.operators.recommend import answer_requests, usable_tracks
+from timbrel.operators.recommend import answer_requests
 from timbrel.operators.search import NEIGHBOURS, SEED, ranked
+from timbrel.operators.store import outdated_tracks
 from timbrel.plans.compression import compress_corpus
+from timbrel.plans.indexing import TrackIndex
 from timbrel.plans.ingest import ingest_audio
 from timbrel.plans.recommender import train_and_recommend
 from timbrel.plans.store import merge_export, publish_catalog, publish_listing, read_documents
@@ -81,11 +83,21 @@ def _similar(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the tracks most like one, which is named by id or by catalog position."""
     request = {"request_id": 0, "track_id": options.track_id, "list_pos": options.position}
     requests = local_rows(spark, [request], SCHEMAS["similar_requests"])
-    tracks = usable_tracks(VersionedTable(spark, options.model, "embeddings").read())
-    answer = answer_requests(requests, tracks, read_documents(spark, options.store), options.k)
+    tracks = TrackIndex(spark, options.model).table.read().drop("buckets")
+    search = None if options.exact else TrackIndex(spark, options.model).search
+    documents = read_documents(spark, options.store)
+    answer = answer_requests(requests, tracks, documents, options.k, search)
     return answer.drop("request_id").orderBy("rank")
 
 
+def _withdraw(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take tracks whose document is gone or superseded out of the index and its lists."""
+    stored = read_documents(spark, options.store)
+    index = TrackIndex(spark, options.model)
+    index.withdraw(outdated_tracks(index.table.read(), stored))
+    return index.summary()
+
+
 def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the player's listing and artist pages as JSON."""
     documents = read_documents(spark, options.store)
@@ -108,7 +120,7 @@ def _serve(spark: SparkSession, options: Namespace) -> DataFrame:
 def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep histories, play counts, the delivery report and personal suggestions from plays."""
     plays = stream_files(spark, options.plays, "plays")
-    tracks = usable_tracks(VersionedTable(spark, options.model, "embeddings").read())
+    tracks = TrackIndex(spark, options.model).table.read().drop("buckets")
     wait_for(
         keep_personal_suggestions(plays, tracks, options.target, interval=options.interval)
         + count_plays(plays, options.target, options.interval)
@@ -169,8 +181,10 @@ def _parser() -> argparse.ArgumentParser:
     similar = command(_similar, "store", "model")
     similar.add_argument("--track-id", type=int)
     similar.add_argument("--position", type=int, default=0)
+    similar.add_argument("--exact", action="store_true", help="scan all tracks, not the index")
     similar.add_argument("-k", type=int, default=NEIGHBOURS, help="number of tracks to show")
 
+    command(_withdraw, "store", "model")
     command(_publish, "store", "target")
 
     serve = command(_serve, "messages", "store", "model", "target")

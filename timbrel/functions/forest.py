@@ -1,22 +1,23 @@
 """Partitions of the unit sphere that give similar vectors the same shuffle key.
 
-A tree has two levels. A few hundred cells, fitted to a sample, follow the clusters of the
-data. Each cell is then halved by orthogonal planes through its median, as often as its
-estimated population requires. Buckets thus keep their size however large the catalog
-grows, while the tree itself stays small enough to send to every task.
+A tree has two levels. A few hundred cells follow the clusters of the data. Each cell is then
+halved by orthogonal planes through its median, as often as its population requires. Buckets
+thus keep their size however large the catalog grows, while the tree itself stays small enough
+to send to every task.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-MAX_CELLS = 256
-MAX_SAMPLE = 32 * MAX_CELLS
 _CELL_SHIFT = 32
 _TREE_SHIFT = 48
 # Centres closer than this merge, or rounding noise would choose between them.
 _CENTRE_DECIMALS = 4
+# Coordinates are summed as integers, so that the order of the rows cannot change a centre.
+_FIXED_POINT = 1 << 24
+# Pads a matrix with a first column of zeros, which stands for crossing no plane.
+_OWN = ((0, 0), (1, 0))
 
 
 class Tree(NamedTuple):
@@ -35,16 +36,33 @@ class Tree(NamedTuple):
         sides = ((points - self.pivots[cells]) @ planes.T > 0) @ (1 << np.arange(len(planes)))
         return self._bucket(cells, sides & ((1 << self.depths[cells]) - 1))
 
-    def keeps_together(
-        self, points: np.ndarray, others: np.ndarray, has_twin: np.ndarray
+    def probe(self, points: np.ndarray, count: int) -> np.ndarray:
+        """Up to ``count`` buckets per point, with repeats: its own, then those nearest to it."""
+        if count == 1:
+            return self.place(points)[:, None]
+        squares = (self.centres**2).sum(axis=1) - 2 * points @ self.centres.T
+        planes = self.planes[: self.depths.max()]
+        bits, costs, buckets = 1 << np.arange(len(planes)), [], []
+        for cells in np.argsort(squares, axis=1)[:, :count].T:
+            margins = (points - self.pivots[cells]) @ planes.T
+            used = np.arange(len(planes)) < self.depths[cells, None]
+            sides = ((margins > 0) & used) @ bits
+            buckets.append(self._bucket(cells[:, None], sides[:, None] ^ np.pad(bits * used, _OWN)))
+            crossing = np.pad(np.where(used, margins**2, np.inf), _OWN)
+            costs.append(np.take_along_axis(squares, cells[:, None], 1) + crossing)
+        nearest = np.argsort(np.hstack(costs), axis=1, kind="stable")[:, :count]
+        return np.take_along_axis(np.hstack(buckets), nearest, 1)
+
+    def leads_to(
+        self, points: np.ndarray, others: np.ndarray, has_twin: np.ndarray, probes: int
     ) -> np.ndarray:
-        """Whether each pair shares a bucket.
+        """Whether each point probes the bucket of its other.
 
-        Where the other point has a twin, sharing its cell is enough. Near copies fill all the
-        buckets of a cell, and to insist on one of them would force them into a single bucket.
+        Where the other point has a twin, its cell is enough. Near copies fill all the buckets
+        of a cell, and any of them is as good an answer.
         """
-        differing = self.place(points) ^ self.place(others)
-        return np.where(has_twin, differing >> _CELL_SHIFT, differing) == 0
+        differing = self.probe(points, probes) ^ self.place(others)[:, None]
+        return (np.where(has_twin[:, None], differing >> _CELL_SHIFT, differing) == 0).any(axis=1)
 
     def reach(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every bucket that comes within its radius of a point, as ``(point index, bucket)``."""
@@ -72,28 +90,36 @@ class Tree(NamedTuple):
         return (self.tree_id << _TREE_SHIFT) | (cells << _CELL_SHIFT) | sides
 
 
-def fit_trees(
-    sample: np.ndarray, population: int, bucket_size: int, n_trees: int, seed: int
-) -> Iterator[Tree]:
-    """Trees with about ``bucket_size`` distinct vectors per bucket, from sampled unit vectors."""
-    sample = sample[:MAX_SAMPLE]
-    distinct = np.unique(sample, axis=0)
-    buckets_per_point = population / len(sample) / bucket_size
-    starts = _distinct_centres(distinct)
-    n_cells = int(np.clip(len(distinct) * buckets_per_point, 1, min(MAX_CELLS, len(starts))))
-    width = sample.shape[1]
-
-    for tree_id in range(n_trees):
-        random = np.random.default_rng([seed, tree_id])
-        cells = _nearest_centre(distinct, random.choice(starts, n_cells, replace=False))
-        means = [distinct[cells == cell].mean(axis=0) for cell in np.unique(cells)]
-        centres = _distinct_centres(np.array(means))
-        cells = _nearest_centre(distinct, centres)
-        used, sizes = np.unique(cells, return_counts=True)
-        pivots = np.array([_median(distinct[cells == cell]) for cell in used])
-        planes = np.linalg.qr(random.normal(size=(width, min(width, _CELL_SHIFT))))[0].T
-        depths = np.clip(np.log2(sizes * buckets_per_point), 0, len(planes)).astype(np.int64)
-        yield Tree(tree_id, centres[used], pivots, depths, planes)
+def starting_centres(sample: np.ndarray, n_cells: int, tree_id: int, seed: int) -> np.ndarray:
+    """Up to ``n_cells`` different points of a sample, drawn anew for each tree."""
+    starts, random = _distinct_centres(sample), np.random.default_rng([seed, tree_id])
+    return random.choice(starts, min(n_cells, len(starts)), replace=False)
+
+
+def cell_totals(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A row per centre that adds up over batches: its points' number, then their coordinates."""
+    cells, columns = _nearest_centre(points, centres), np.rint(points.T * _FIXED_POINT)
+    totals = [np.bincount(cells, weights, len(centres)) for weights in (None, *columns)]
+    return np.column_stack(totals).astype(np.int64)
+
+
+def mean_centres(totals: np.ndarray) -> np.ndarray:
+    """The mean of each cell that has points, from its :func:`cell_totals`."""
+    totals = totals[totals[:, 0] > 0]
+    return _distinct_centres(totals[:, 1:] / totals[:, :1] / _FIXED_POINT)
+
+
+def grow_tree(
+    tree_id: int, centres: np.ndarray, buckets: np.ndarray, sample: np.ndarray, seed: int
+) -> Tree:
+    """Halve each cell at the median of its sampled points, into at most so many ``buckets``."""
+    cells, pivots, width = _nearest_centre(sample, centres), centres.copy(), sample.shape[1]
+    for cell in np.unique(cells):
+        pivots[cell] = _median(sample[cells == cell])
+    axes = np.random.default_rng([seed, tree_id]).normal(size=(width, min(width, _CELL_SHIFT)))
+    planes = np.linalg.qr(axes)[0].T
+    depths = np.minimum(np.log2(np.maximum(buckets, 1)), len(planes)).astype(np.int64)
+    return Tree(tree_id, centres, pivots, depths, planes)
 
 
 def place_in_all(trees: list[Tree], points: np.ndarray) -> np.ndarray:

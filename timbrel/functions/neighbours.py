@@ -45,6 +45,25 @@ def closest(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     return hits.add_column(0, "query_id", queries["id"].take(query_rows))
 
 
+def best_of(hits: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best rows of each query among results of :func:`closest`, with integer queries."""
+    hits = hits.sort_by([(name, "ascending") for name in ("query_id", "distance", "id")])
+    queries = hits["query_id"].to_numpy()
+    return hits.filter(np.arange(len(queries)) - queries.searchsorted(queries) < k)
+
+
+def greedy_walk(points: np.ndarray, start: int, length: int) -> tuple[list[int], list[float]]:
+    """``start``, then up to ``length`` times the nearest unvisited row, and their distances."""
+    rows, distances = [start], [0.0]
+    for _ in range(min(length, len(points) - 1)):
+        here = points[np.full(len(points), rows[-1])]
+        apart = _distance(np.einsum("ij,ij->i", here, points))
+        apart[rows] = np.inf
+        rows.append(int(apart.argmin()))
+        distances.append(apart.min())
+    return rows, distances
+
+
 def _barred_pairs(queries: pa.Table, items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     if "excluded" not in queries.column_names:
         return np.empty(0, int), np.empty(0, int)

@@ -115,6 +115,26 @@ def compare_models(
     return side_by_side.select("model_id", "query_id", "old_ids", "new_ids", common)
 
 
+def mended_lists(
+    tracks: DataFrame, before: DataFrame, after: DataFrame, withdrawn: DataFrame
+) -> DataFrame:
+    """Per track: its ``old_ids`` and ``new_ids``, and how many old ones were ``withdrawn``."""
+    named = before.select("query_id", F.explode("neighbours.id").alias("id"))
+    lost = named.join(withdrawn, "id", "semi").groupBy("query_id").count()
+    return (
+        _listed_ids(tracks, before)
+        .toDF("query_id", "old_ids")
+        .join(after, "query_id", "left")
+        .join(lost, "query_id", "left")
+        .select(
+            "query_id",
+            "old_ids",
+            _ids("neighbours").alias("new_ids"),
+            F.zeroifnull("count").cast("int").alias("n_lost"),
+        )
+    )
+
+
 def index_recall(entries: Points, requests: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Per requested track: the index's answer beside the exact one, and the tracks examined.
 
@@ -187,8 +207,10 @@ def _candidates(queries: DataFrame, entries: DataFrame) -> DataFrame:
     Tracks that are placed alike in all trees, as copies are, make one row with their ``size``.
     """
     asked = queries.selectExpr("id AS query_id", "posexplode(buckets) AS (tree_id, bucket)")
-    alike = entries.groupBy("buckets").agg(F.min("id").alias("first"), F.count("*").alias("size"))
-    met = asked.join(alike.select("first", "size", F.explode("buckets").alias("bucket")), "bucket")
+    members = entries.select("id", "buckets", F.explode("buckets").alias("bucket"))
+    visited = members.join(pin(asked.select("bucket").distinct()), "bucket", "semi")
+    alike = visited.groupBy("buckets", "bucket")
+    met = asked.join(alike.agg(F.min("id").alias("first"), F.count("*").alias("size")), "bucket")
     return met.groupBy("query_id", "first", "size").agg(F.min("tree_id").alias("met_in"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from timbrel.functions.vectors import angular_distance, dot, norm
 from timbrel.operators.ordering import first_per_key
 from timbrel.operators.recommend import mean_directions
-from timbrel.operators.search import NEIGHBOURS, nearest
+from timbrel.operators.search import NEIGHBOURS, nearest_approx
 from timbrel.session import checkpoint
 from timbrel.sources.schemas import VECTOR_WIDTH
 
@@ -25,9 +25,16 @@ def complete_plays(plays: DataFrame) -> DataFrame:
 
 
 def recent_plays(plays: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
-    """Each listener's latest plays, with ``recency`` counting from 1."""
+    """Each listener's latest plays, with ``recency`` counting from 1.
+
+    Copies of a play share a dense rank, so each input split is cut to ``length`` plays per
+    listener before any shuffle. Its copies go next, and only then do the splits meet.
+    """
     newest_first = [F.desc("ts"), F.desc("event_id")]
-    once = complete_plays(plays).distinct()
+    in_split = Window.partitionBy("user_id", "split").orderBy(*newest_first)
+    numbered = complete_plays(plays).withColumn("split", F.spark_partition_id())
+    numbered = numbered.withColumn("place", F.dense_rank().over(in_split))
+    once = numbered.where(F.col("place") <= length).select(*PLAY_COLUMNS).distinct()
     return first_per_key(once, ["user_id"], newest_first, length, rank="recency")
 
 
@@ -48,7 +55,7 @@ def suggest_from_histories(
     heard = histories.select("user_id", F.col("plays.track_id").alias("excluded"))
     tastes = taste_vectors(heard.select("user_id", F.explode("excluded").alias("track_id")), tracks)
     queries = tastes.join(heard.withColumnRenamed("user_id", "id"), "id").drop("count")
-    lists = nearest(tracks, checkpoint(queries), k, max_excluded=length)
+    lists = nearest_approx(tracks, checkpoint(queries), k, max_excluded=length)
     return heard.select("user_id").join(lists.toDF("user_id", "neighbours"), "user_id", "left")
 
 

@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
 from timbrel.functions.arrow import flat_values, to_matrix
-from timbrel.functions.forest import MAX_SAMPLE
-from timbrel.functions.neighbours import closest
+from timbrel.functions.neighbours import best_of, closest
 from timbrel.operators.ordering import first_per_key
 from timbrel.session import arrow_schema, local_rows
 
 TILE_ROWS = 16_384
 # A zero vector is equally far from everything, so this bucket offers it the lowest ids.
 NO_DIRECTION_BUCKET = -1
+SAMPLE_SIZE = 8192
 _MIN_SAMPLE = 1024
-_MAX_LOAD_SAMPLE = 1 << 18
+_MAX_SAMPLE_VALUES = 1 << 23
 _MIN_SAMPLE_HITS = 3
 _QUERY_COLUMNS = ("id", "vector", "excluded", "buckets")
 
@@ -41,16 +41,27 @@ class Points:
     sample: pa.Table
 
     @classmethod
-    def of(cls, rows: DataFrame, seed: int, count: int | None = None) -> "Points":
-        """Sample ``rows`` by a hash of their ids, and count them unless ``count`` is known."""
+    def of(
+        cls, rows: DataFrame, seed: int, count: int | None = None, sample_size: int = SAMPLE_SIZE
+    ) -> "Points":
+        """Sample ``rows`` by a hash of their ids, and count them unless ``count`` is known.
+
+        A table so large that ``sample_size`` rows would miss crowded buckets gives more, but
+        however wide its vectors are, no more than about eight million values.
+        """
         count = rows.count() if count is None else count
-        for_fitting = min(max(count // 4, _MIN_SAMPLE), MAX_SAMPLE)
-        for_loads = min(4 * count // TILE_ROWS, _MAX_LOAD_SAMPLE)
-        share = max(for_fitting, for_loads) / max(count, 1)
+        wanted = max(min(max(count // 4, _MIN_SAMPLE), sample_size), 4 * count // TILE_ROWS)
+        affordable = _MAX_SAMPLE_VALUES / (F.size("vector") + 10)
+        share = F.least(F.lit(wanted), affordable) / max(count, 1)
         draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / 2.0**53
         sample = rows.withColumn("_draw", draw).where(F.col("_draw") < share).toArrow()
         return cls(rows, count, sample.sort_by("_draw").drop_columns("_draw"))
 
+    def all_buckets(self) -> np.ndarray | None:
+        """The buckets of these placed points if they are so few that the sample has them all."""
+        whole = self.sample.num_rows == self.count > 0
+        return np.unique(flat_values(self.sample["buckets"])) if whole else None
+
     def placed(self, place: Callable[..., pa.Array], *columns: str) -> "Points":
         """The same points with ``buckets``: the list that ``place`` makes of ``columns``."""
         rows = self.rows.withColumn("buckets", F.arrow_udf(place, "array<bigint>")(*columns))
@@ -77,8 +88,15 @@ def scan_items(
 ) -> DataFrame:
     """Exact neighbours of a bounded table of queries, which is broadcast to one scan of items."""
     schema = _hit_schema(id_type, items.schema, with_vectors)
-    scanned = items.select("id", "vector")
-    return best_hits(_scan(scanned, queries, lambda block, few: closest(few, block, k), schema), k)
+
+    def running_best(blocks: Iterator[pa.Table], few: pa.Table) -> Iterator[pa.Table]:
+        numbered, best = few.drop_columns("id").append_column("id", [np.arange(len(few))]), []
+        for block in blocks:
+            best = [best_of(pa.concat_tables([*best, closest(numbered, block, k)]), k)]
+        for hits in best:
+            yield hits.set_column(0, "query_id", few["id"].take(hits["query_id"]))
+
+    return best_hits(_scan(items.select("id", "vector"), queries, running_best, schema), k)
 
 
 def scan_queries(
@@ -86,7 +104,11 @@ def scan_queries(
 ) -> DataFrame:
     """Exact neighbours in a bounded table of items, which is broadcast to one scan of queries."""
     schema = _hit_schema(queries.schema["id"].dataType, item_schema, with_vectors)
-    return best_hits(_scan(queries, items, lambda block, few: closest(block, few, k), schema), k)
+
+    def answers(blocks: Iterator[pa.Table], few: pa.Table) -> Iterator[pa.Table]:
+        return (closest(block, few, k) for block in blocks)
+
+    return best_hits(_scan(queries, items, answers, schema), k)
 
 
 def match_buckets(
@@ -98,15 +120,9 @@ def match_buckets(
     item of its bucket in exactly one of them.
     """
     asked = queries.rows.select(*(c for c in queries.rows.columns if c in _QUERY_COLUMNS))
-    asked, offered = (
-        side.withColumn("bucket", F.explode("buckets")).drop("buckets")
-        for side in (asked, _contenders(items, k + max_excluded))
-    )
-    if queries.sample.num_rows == queries.count < items.count:
-        # So few queries are all in their sample, and no other bucket needs to be shuffled.
-        visited = pa.table({"bucket": np.unique(flat_values(queries.sample["buckets"]))})
-        wanted = F.broadcast(offered.sparkSession.createDataFrame(visited))
-        offered = offered.join(wanted, "bucket", "semi")
+    asked = _by_bucket(asked)
+    visited = queries.all_buckets() if queries.count < items.count else None
+    offered = _contenders(items, k + max_excluded, visited)
 
     key = ["bucket"]
     grid = _tile_grid(queries, items)
@@ -136,34 +152,45 @@ def best_hits(hits: DataFrame, k: int) -> DataFrame:
     return hits.selectExpr("*", place).where(f"place <= {k:d}").groupBy("query_id").agg(neighbours)
 
 
-def _scan(
-    rows: DataFrame, few: pa.Table, hits_of: Callable[..., pa.Table], schema: StructType
-) -> DataFrame:
+def _scan(rows: DataFrame, few: pa.Table, hits_of: Callable, schema: StructType) -> DataFrame:
     spark, layout = rows.sparkSession, arrow_schema(schema)
     if few.num_rows == 0:
         return spark.createDataFrame(layout.empty_table(), schema)
     shared = spark.sparkContext.broadcast(few)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits = hits_of(pa.table(batch), shared.value)
+        for hits in hits_of(map(pa.table, batches), shared.value):
             yield from hits.select(layout.names).cast(layout).to_batches()
 
     return rows.mapInArrow(search, schema)
 
 
-def _contenders(items: Points, needed: int) -> DataFrame:
-    """The items that can be among the first ``needed`` of any query, with their buckets.
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+
+def _contenders(items: Points, needed: int, visited: np.ndarray | None) -> DataFrame:
+    """A row per bucket of the items that can be among the first ``needed`` of any query.
 
     Of equal vectors these are only the lowest ids, so a large group of copies shrinks to a
-    handful before it is multiplied by the trees.
+    handful. If the ``visited`` buckets are known, no row of another one is shuffled.
     """
+
+    def without_copies(rows: DataFrame, *key: str) -> DataFrame:
+        if items.count <= TILE_ROWS:
+            return rows
+        return first_per_key(rows, [*key, F.xxhash64("vector"), "vector"], ["id"], needed)
+
     rows = items.rows.select("id", "vector", "buckets")
-    special = F.array(F.lit(NO_DIRECTION_BUCKET).cast("bigint"))
-    lowest = rows.drop("buckets").orderBy("id").limit(needed).withColumn("buckets", special)
-    if items.count > TILE_ROWS:
-        rows = first_per_key(rows, [F.xxhash64("vector"), "vector"], ["id"], needed)
-    return rows.unionByName(lowest)
+    if visited is None:
+        offered = _by_bucket(without_copies(rows))
+    else:
+        wanted = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"bucket": visited})))
+        offered = without_copies(_by_bucket(rows).join(wanted, "bucket", "semi"), "bucket")
+        if NO_DIRECTION_BUCKET not in visited:
+            return offered
+    lowest = rows.drop("buckets").orderBy("id").limit(needed)
+    return offered.unionByName(lowest.withColumn("bucket", F.lit(NO_DIRECTION_BUCKET)))
 
 
 def _hit_schema(id_type: DataType, items: StructType, with_vectors: bool) -> StructType:

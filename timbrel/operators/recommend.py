@@ -3,16 +3,24 @@
 ``tracks`` always means usable embeddings in the form that searches take: ``id`` and ``vector``.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timbrel.functions.neighbours import directions, greedy_walk
 from timbrel.functions.tags import DISPLAY_FIELDS, UNKNOWN_ARTIST, display_artist, tag_columns
-from timbrel.functions.vectors import all_finite, is_vector, norm
+from timbrel.functions.vectors import is_vector, norm
 from timbrel.operators.catalog import lookup_tracks, track_positions
-from timbrel.operators.search import NEIGHBOURS, excluding_self, nearest, nearest_exact, ranked
+from timbrel.operators.search import (
+    NEIGHBOURS,
+    excluding_self,
+    nearest_approx,
+    nearest_exact,
+    ranked,
+)
 from timbrel.session import checkpoint, pin
 from timbrel.sources.schemas import VECTOR_WIDTH
 
@@ -63,54 +71,67 @@ def recommend(
 
 
 def answer_requests(
-    requests: DataFrame, tracks: DataFrame, documents: DataFrame, k: int = NEIGHBOURS
+    requests: DataFrame,
+    tracks: DataFrame,
+    documents: DataFrame,
+    k: int = NEIGHBOURS,
+    search: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
-    """Suggestions for each request, which names a ``track_id`` or else a catalog position."""
-    by_id = requests.where(F.col("track_id").isNotNull())
-    by_position = requests.where(F.col("track_id").isNull()).drop("track_id")
-    resolved = by_position.join(track_positions(documents), "list_pos")
+    """Suggestions for each request, which names a ``track_id`` or else a catalog position.
+
+    They are exact, unless ``search`` is that of a saved index. The catalog is numbered only if
+    some request needs it.
+    """
     columns = ["request_id", F.col("track_id").alias("query_id")]
-    asked = pin(by_id.select(*columns).unionByName(resolved.select(*columns)))
-    answers = recommend(tracks, requested(tracks, asked, "query_id"), documents, k)
-    return asked.join(answers, "query_id").select(
+    asked = requests.where(F.col("track_id").isNotNull()).select(*columns)
+    by_position = requests.where("track_id IS NULL AND list_pos >= 0").drop("track_id")
+    if not by_position.isEmpty():
+        resolved = by_position.join(track_positions(documents), "list_pos")
+        asked = asked.unionByName(resolved.select(*columns))
+    asked = pin(asked)
+    queries = requested(tracks, asked, "query_id")
+    lists = search(queries, k) if search else nearest_exact(tracks, queries, k)
+    return asked.join(describe_few(ranked(lists), documents), "query_id").select(
         "request_id", "rank", "query_id", "track_id", "distance", *DISPLAY_FIELDS
     )
 
 
-def exact_lists_by_width(vectors: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """Exact neighbour lists for all finite vectors, each among those of its own width."""
-    usable = vectors.where(all_finite("vector"))
-    width = F.array_size("vector")
-    # A table holds one width per descriptor, so this list stays short.
-    widths = [row[0] for row in usable.select(width).distinct().collect()] or [VECTOR_WIDTH]
-    lists = (nearest_exact(usable.where(width == each), k=k, width=each) for each in widths)
-    return reduce(DataFrame.unionByName, lists)
-
-
 def autoplay_queues(tracks: DataFrame, starts: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
     """From each start, step ``length`` times to the nearest track that it has not visited.
 
-    All queues advance together, by one exact search per step. A queue travels as the id of
-    its own query, so no step has to join it back.
+    Each queue is walked within a small pool of tracks. A step is certain once the pool holds the
+    ``length`` nearest of the track that it leaves. One scan fetches the lists of all uncertain
+    steps of all queues, and the walks are repeated until none is left, which takes a few scans
+    instead of one per step.
     """
-    no_steps = F.array().cast("array<struct<track_id: bigint, distance: double>>")
-    queue = F.struct(F.col("id").alias("start_id"), no_steps.alias("steps"))
-    heads = starts.select(queue.alias("id"), "vector", F.array("id").alias("excluded"))
-
-    chosen = F.col("neighbours")[0]
-    step = F.struct(chosen["id"].alias("track_id"), chosen["distance"].alias("distance"))
-    steps = F.array_append("query_id.steps", step)
-    advance = [
-        F.struct("query_id.start_id", steps.alias("steps")).alias("id"),
-        chosen["vector"].alias("vector"),
-        F.array_append(steps["track_id"], F.col("query_id.start_id")).alias("excluded"),
-    ]
-    for visited in range(1, min(length + 1, tracks.count())):
-        found = nearest_exact(tracks, heads, k=1, max_excluded=visited, with_vectors=True)
-        heads = pin(found.select(*advance))
-    return heads.select("id.start_id", F.posexplode("id.steps")).select(
-        "start_id", (F.col("pos") + 1).alias("step"), "col.*"
-    )
+    pools = starts.selectExpr("id AS start_id", "id", "vector", "false AS listed")
+    walked = pools.withColumns({"step": F.lit(0), "distance": F.lit(0.0)}).schema.simpleString()
+
+    def walk(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by([("id", "ascending"), ("listed", "descending")])
+        ids, first = np.unique(pool["id"].to_numpy(), return_index=True)
+        pool, start = pool.take(first), ids.searchsorted(pool["start_id"][0].as_py())
+        rows, apart = greedy_walk(directions(pool["vector"]), start, length)
+        steps, distances = np.full(len(ids), -1, np.int32), np.zeros(len(ids))
+        steps[rows], distances[rows] = range(len(rows)), apart
+        return pool.append_column("step", [steps]).append_column("distance", [distances])
+
+    while True:
+        walks = checkpoint(pools.groupBy("start_id").applyInArrow(walk, walked))
+        uncertain = walks.where(F.col("step").between(0, length - 1) & ~F.col("listed"))
+        if uncertain.isEmpty():
+            steps = walks.where("step > 0").withColumnRenamed("id", "track_id")
+            return steps.select("start_id", "step", "track_id", "distance")
+        queries = excluding_self(uncertain.select("id", "vector").distinct())
+        # Longer lists than a step needs make the next guess better.
+        lists = nearest_exact(tracks, queries, 4 * length, with_vectors=True)
+        found = uncertain.join(lists.toDF("id", "neighbours"), "id")
+        pools = (
+            found.select("start_id", F.inline("neighbours"))
+            .selectExpr("start_id", "id", "vector", "false AS listed")
+            .union(walks.selectExpr("start_id", "id", "vector", "listed"))
+            .union(uncertain.selectExpr("start_id", "id", "vector", "true"))
+        )
 
 
 def mean_directions(points: DataFrame, group: str, width: int = VECTOR_WIDTH) -> DataFrame:
@@ -129,7 +150,7 @@ def similar_artists(tracks: DataFrame, documents: DataFrame, k: int = NEIGHBOURS
     named = documents.where(display_artist() != UNKNOWN_ARTIST)
     artists = checkpoint(_group_directions(tracks, named, display_artist()))
     sizes = artists.select(F.col("id").alias("artist"), F.col("count").alias("n_tracks"))
-    lists = nearest(artists, k=k).withColumnRenamed("query_id", "artist")
+    lists = nearest_approx(artists, k=k).withColumnRenamed("query_id", "artist")
     return ranked(lists.join(sizes, "artist"), "similar_artist").select(
         "artist", "rank", "n_tracks", "similar_artist", "distance"
     )
@@ -142,7 +163,7 @@ def suggest_albums(
     album = F.struct(display_artist().alias("artist"), F.col("metadata.album").alias("album"))
     albums = _group_directions(tracks, documents.where(F.col("metadata.album") != ""), album)
     queries = checkpoint(tastes.select("id", "vector"))
-    lists = nearest(checkpoint(albums), queries, k, max_excluded=0)
+    lists = nearest_approx(checkpoint(albums), queries, k, max_excluded=0)
     return ranked(lists, "release").select(
         F.col("query_id").alias("user_id"), "rank", "release.artist", "release.album", "distance"
     )

@@ -3,9 +3,15 @@
 Inputs and results are as in :mod:`timbrel.operators.matching`. Without ``queries``, every
 item asks for its nearest other items. ``max_excluded`` must be at least the length of the
 longest ``excluded`` list. Both sides are read more than once, so checkpoint a costly one.
+
+The caller chooses the method. The size of a table only ever changes the plan, never a row.
 """
 
+import logging
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from timbrel.functions import forest
 from timbrel.functions.arrow import to_lists, to_ragged_lists
-from timbrel.functions.forest import Tree, fit_trees, place_in_all
+from timbrel.functions.forest import Tree, cell_totals, place_in_all
 from timbrel.functions.neighbours import directions
 from timbrel.functions.vectors import DISTANCE_DECIMALS
 from timbrel.operators.matching import (
     NO_DIRECTION_BUCKET,
+    SAMPLE_SIZE,
     Points,
     match_buckets,
     scan_items,
@@ -27,48 +35,52 @@ from timbrel.operators.matching import (
 from timbrel.session import checkpoint, collect_within
 from timbrel.sources.schemas import VECTOR_WIDTH
 
+log = logging.getLogger(__name__)
+
 NEIGHBOURS = 5
 TREES = 20
 SEED = 42
-# Against this many vectors, one exact scan of the other side costs less than bucketing it.
+# Against this many vectors, an exact search scans the other side instead of bucketing it.
 MAX_BROADCAST_VECTORS = 8192
 MAX_BROADCAST_VALUES = 1 << 20
-BUCKET_SIZE = 512
-EXACT_BUCKET_SIZE = 2048
-TARGET_RECALL = 0.97
-_PROBES = 256
-_EXACT_BUCKETS = 32
+EXACT_BUCKET_SIZE = 4096
+_BUCKET_SIZES = (48, 512)
+_REACHED_AT_ONCE = 1 << 22
+_COST_SAMPLE = 1024
 _MAX_DISTANCE = 2.0
 
 
-def nearest(
-    items: DataFrame,
-    queries: DataFrame | None = None,
-    k: int = NEIGHBOURS,
-    max_excluded: int = 1,
-    seed: int = SEED,
-) -> DataFrame:
-    """The cheaper search: exact if either side can be broadcast, otherwise approximate."""
-    lists = nearest_by_broadcast(items, queries, k)
-    return nearest_approx(items, queries, k, max_excluded, seed) if lists is None else lists
+@dataclass(frozen=True)
+class SearchSettings:
+    """All that shapes an approximate search.
 
+    There are ``n_trees`` partitions of at most ``max_cells`` cells, cut into buckets of one to two
+    times ``bucket_size`` different vectors. That defaults to the root of their number, from 48 to
+    512. Centres and populations of the cells are taken over all items; a sample of at most
+    ``sample_size`` only gives their starting points and the places at which they are halved.
 
-def nearest_by_broadcast(
-    items: DataFrame,
-    queries: DataFrame | None,
-    k: int,
-    with_vectors: bool = False,
-    width: int = VECTOR_WIDTH,
-) -> DataFrame | None:
-    """The exact answer from one scan, or None if both sides are too large to broadcast."""
-    limit = min(MAX_BROADCAST_VECTORS, MAX_BROADCAST_VALUES // width)
-    asked = excluding_self(items) if queries is None else queries
-    if (few := collect_within(asked, limit)) is not None:
-        return scan_items(few, asked.schema["id"].dataType, items, k, with_vectors)
-    if queries is None:
-        return None
-    few = collect_within(items.select("id", "vector"), limit)
-    return None if few is None else scan_queries(queries, few, items.schema, k, with_vectors)
+    A search uses as few trees as give ``test_queries`` sampled queries ``target_recall`` against
+    their exact answer. If all are too few, it probes up to ``max_probes`` buckets in each. That
+    bounds the work per query on any data; a recall that is still too low is logged.
+    """
+
+    n_trees: int = TREES
+    max_cells: int = 256
+    bucket_size: int | None = None
+    sample_size: int = SAMPLE_SIZE
+    test_queries: int = 256
+    target_recall: float = 0.97
+    max_probes: int = 16
+    seed: int = SEED
+
+
+class Effort(NamedTuple):
+    """The trees and probes that a search takes, its recall, and the share of items it examines."""
+
+    n_trees: int = 0
+    probes: int = 1
+    recall: float = 1.0
+    examined_share: float = 0.0
 
 
 def nearest_exact(
@@ -81,29 +93,37 @@ def nearest_exact(
 ) -> DataFrame:
     """The true ``k`` nearest items of each query, with ties going to the lowest id.
 
-    If both sides are large, each query first searches its own bucket. The ``k``-th distance
-    there bounds the answer, so it then visits only the buckets that come that close. Give
-    the ``width`` of wide vectors, so that fewer of them count as a small side.
+    A side that proves small is broadcast to one scan of the other. If both are large, each query
+    first searches its own bucket. The ``k``-th distance there bounds the answer, so it then visits
+    only the buckets that come that close. Give the ``width`` of wide vectors, so that fewer of them
+    count as a small side.
     """
-    lists = nearest_by_broadcast(items, queries, k, with_vectors, width)
-    if lists is not None:
-        return lists
-    asked, offered = _sides(items, queries, SEED)
-    # A query that can rule out no bucket is copied to all, so large inputs get larger buckets.
-    bucket_size = np.clip(offered.count // _EXACT_BUCKETS, EXACT_BUCKET_SIZE, 4 * EXACT_BUCKET_SIZE)
-    [tree] = fit_trees(directions(offered.sample["vector"]), offered.count, bucket_size, 1, SEED)
+    limit = min(MAX_BROADCAST_VECTORS, MAX_BROADCAST_VALUES // width)
+    asking = excluding_self(items) if queries is None else queries
+    if (few := collect_within(asking, limit)) is not None:
+        return scan_items(few, asking.schema["id"].dataType, items, k, with_vectors)
+    if (few := collect_within(items.select("id", "vector"), limit)) is not None:
+        return scan_queries(asking, few, items.schema, k, with_vectors)
+
+    settings = SearchSettings(n_trees=1, bucket_size=EXACT_BUCKET_SIZE)
+    asked, offered = _sides(items, queries, settings)
+    [tree] = fit_trees(offered, settings)
     offered = place_items(offered, [tree])
     bounds = match_buckets(place_queries(asked, [tree]), offered, k, max_excluded).select(
         F.col("query_id").alias("id"), F.get("neighbours.distance", k - 1).alias("radius")
     )
     radius = F.coalesce("radius", F.lit(_MAX_DISTANCE)) + 10.0**-DISTANCE_DECIMALS
     bounded = checkpoint(asked.rows.join(bounds, "id", "left").withColumn("radius", radius))
+    step = max(1, _REACHED_AT_ONCE // int((1 << tree.depths).sum()))
 
     def within_radius(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-        points = directions(vectors)
-        directed = np.flatnonzero(points.any(axis=1))
-        rows, buckets = tree.reach(points[directed], radii.to_numpy()[directed])
-        return _bucket_lists(len(points), directed[rows], buckets)
+        lists = []
+        for part in (slice(start, start + step) for start in range(0, len(vectors), step)):
+            points = directions(vectors[part])
+            directed = np.flatnonzero(points.any(axis=1))
+            rows, buckets = tree.reach(points[directed], radii[part].to_numpy()[directed])
+            lists.append(_bucket_lists(len(points), directed[rows], buckets))
+        return pa.concat_arrays(lists)
 
     reaching = Points.of(bounded, SEED).placed(within_radius, "vector", "radius")
     return match_buckets(reaching, offered, k, max_excluded, with_vectors)
@@ -114,49 +134,71 @@ def nearest_approx(
     queries: DataFrame | None = None,
     k: int = NEIGHBOURS,
     max_excluded: int = 1,
-    seed: int = SEED,
+    settings: SearchSettings = SearchSettings(),
 ) -> DataFrame:
-    """``k`` near items for each query, through as few trees as reach ``TARGET_RECALL``."""
-    asked, offered = _sides(items, queries, seed)
+    """``k`` near items for each query, through the buckets of trees, whatever the tables' sizes."""
+    asked, offered = _sides(items, queries, settings)
     if asked.count == 0 or offered.count == 0:
-        return _no_lists(asked, offered, k)
-    trees, _ = calibrate_trees(asked, offered, k, TREES, BUCKET_SIZE, seed)
-    return search_trees(trees, asked, place_items(offered, trees), k, max_excluded)
-
-
-def search_trees(
-    trees: list[Tree], queries: Points, items: Points, k: int, max_excluded: int = 1
+        return _no_lists(asked, offered.rows, k)
+    trees = fit_trees(offered, settings)
+    effort = calibrate(trees, asked, offered, k, settings)
+    trees = trees[: effort.n_trees]
+    asked, offered = place_queries(asked, trees, effort.probes), place_items(offered, trees)
+    return search_buckets(asked, offered, k, max_excluded)
+
+
+def fit_trees(items: Points, settings: SearchSettings) -> list[Tree]:
+    """Trees for all different vectors: one pass moves the centres, and one counts the cells."""
+    vectors = checkpoint(items.rows.select("vector").distinct())
+    count, sample = vectors.count(), directions(items.distinct_sample()["vector"])
+    # Copies swell any bucket that they join, so a catalog with many is cut finer.
+    size = settings.bucket_size or np.clip(math.sqrt(count) * count / items.count, *_BUCKET_SIZES)
+    n_cells, seed = int(np.clip(count // size, 1, settings.max_cells)), settings.seed
+    starts = [forest.starting_centres(sample, n_cells, n, seed) for n in range(settings.n_trees)]
+    centres = [forest.mean_centres(totals) for totals in _sum_cells(vectors, starts)]
+    return [
+        forest.grow_tree(tree_id, centres[tree_id], totals[:, 0] / size, sample, seed)
+        for tree_id, totals in enumerate(_sum_cells(vectors, centres))
+    ]
+
+
+def calibrate(
+    trees: list[Tree], queries: Points, items: Points, k: int, settings: SearchSettings
+) -> Effort:
+    """The least effort that reaches the target recall, or else the greatest that is allowed."""
+    pairs = _true_pairs(queries, items, k, settings.test_queries)
+    if pairs is None:
+        return Effort(n_trees=1)
+    asking, offered = np.unique(pairs[0], axis=0), directions(items.sample["vector"][:_COST_SAMPLE])
+    probes = 1
+    while True:
+        found = met = False
+        for used, tree in enumerate(trees, 1):
+            found |= tree.leads_to(*pairs, probes)
+            met |= (tree.probe(asking, probes)[..., None] == tree.place(offered)).any(axis=1)
+            effort = Effort(used, probes, float(found.mean()), float(met.mean()))
+            if effort.recall >= settings.target_recall:
+                log.info("The search takes %s", effort)
+                return effort
+        if probes >= settings.max_probes:
+            log.warning("%s misses the target recall; allow more trees or probes", effort)
+            return effort
+        probes = min(2 * probes, settings.max_probes)
+
+
+def search_buckets(
+    queries: Points, items: Points, k: int, max_excluded: int = 1, catalog: DataFrame | None = None
 ) -> DataFrame:
-    """Search items that are placed in ``trees``; a list that comes up short is redone exactly."""
-    if queries.count == 0 or items.count == 0:
-        return _no_lists(queries, items, k)
-    found = match_buckets(place_queries(queries, trees), items, k, max_excluded)
-    full = checkpoint(found.where(F.size("neighbours") == k))
+    """Match placed points. A short list is redone exactly, in the whole ``catalog`` if given."""
+    full = _no_lists(queries, items.rows, k)
+    if queries.count and items.count:
+        found = match_buckets(queries, items, k, max_excluded)
+        full = checkpoint(found.where(F.size("neighbours") == k))
     if full.count() == queries.count:
         return full
     short = queries.rows.join(full.select(F.col("query_id").alias("id")), "id", "anti")
-    return full.unionByName(nearest_exact(items.rows, short.drop("buckets"), k, max_excluded))
-
-
-def calibrate_trees(
-    queries: Points, items: Points, k: int, n_trees: int, bucket_size: int, seed: int
-) -> tuple[list[Tree], Iterator[Tree]]:
-    """Fit trees, doubling ``bucket_size`` until they reach ``TARGET_RECALL`` on this data.
-
-    Recall is measured on a few sampled queries against their exact answer over all items.
-    The results are the trees that suffice, and the rest, which are fitted on demand.
-    """
-    sample = directions(items.sample["vector"])
-    pairs = _true_pairs(queries, items, k)
-    while True:
-        trees, found = [], False
-        remaining = fit_trees(sample, items.count, bucket_size, n_trees, seed)
-        for tree in remaining:
-            trees.append(tree)
-            found |= pairs is None or tree.keeps_together(*pairs)
-            if np.mean(found) >= TARGET_RECALL:
-                return trees, remaining
-        bucket_size *= 2
+    catalog = items.rows if catalog is None else catalog
+    return full.unionByName(nearest_exact(catalog, short.drop("buckets"), k, max_excluded))
 
 
 def place_items(items: Points, trees: list[Tree]) -> Points:
@@ -168,18 +210,23 @@ def place_items(items: Points, trees: list[Tree]) -> Points:
     return items.placed(place, "vector")
 
 
-def place_queries(queries: Points, trees: list[Tree]) -> Points:
-    """Give each query the buckets in which to look."""
+def place_queries(queries: Points, trees: list[Tree], probes: int = 1) -> Points:
+    """Give each query the buckets in which to look, up to ``probes`` in every tree."""
 
     def place(vectors: pa.Array) -> pa.Array:
         points = directions(vectors)
-        directed = np.flatnonzero(points.any(axis=1))
-        buckets = place_in_all(trees, points)[directed]
-        return _bucket_lists(len(points), directed.repeat(len(trees)), buckets.ravel())
+        buckets = np.sort(np.hstack([tree.probe(points, probes) for tree in trees]))
+        wanted = (np.diff(buckets, prepend=-1) > 0) & points.any(axis=1, keepdims=True)
+        return _bucket_lists(len(points), np.nonzero(wanted)[0], buckets[wanted])
 
     return queries.placed(place, "vector")
 
 
+def _no_lists(queries: Points, items: DataFrame, k: int) -> DataFrame:
+    """An empty result with the types of a search."""
+    return scan_items(queries.sample.slice(0, 0), queries.rows.schema["id"].dataType, items, k)
+
+
 def excluding_self(points: DataFrame) -> DataFrame:
     """Make queries of ``points`` that must not find the item with their own id."""
     return points.select("id", "vector", F.array("id").alias("excluded"))
@@ -192,12 +239,34 @@ def ranked(lists: DataFrame, item: str = "track_id") -> DataFrame:
     return entries.selectExpr(*others, "pos + 1 AS rank", f"col.id AS {item}", "col.distance")
 
 
-def _true_pairs(queries: Points, items: Points, k: int) -> tuple[np.ndarray, ...] | None:
+def _sum_cells(vectors: DataFrame, centres: list[np.ndarray]) -> list[np.ndarray]:
+    """Each tree's totals per cell over all ``vectors``; a task sends one set of sums."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape, np.int64)
+        for batch in batches:
+            points = directions(batch["vector"])
+            totals += np.vstack([cell_totals(points, each) for each in centres])
+        places = np.flatnonzero(totals)
+        yield pa.record_batch({"place": places, "total": totals.flat[places]})
+
+    ends = np.cumsum([len(each) for each in centres])
+    shape = (ends[-1], 1 + centres[0].shape[1])
+    summed = vectors.mapInArrow(add_up, "place long, total long").groupBy("place").sum("total")
+    places, values = (column.to_numpy() for column in summed.toArrow().columns)
+    totals = np.zeros(shape, np.int64)
+    totals.flat[places] = values
+    return np.split(totals, ends[:-1])
+
+
+def _true_pairs(
+    queries: Points, items: Points, k: int, count: int
+) -> tuple[np.ndarray, ...] | None:
     """Sampled queries, their exact neighbours, and which of those have an equally near twin."""
-    probes = queries.distinct_sample()
-    probes = probes.filter(directions(probes["vector"]).any(axis=1)).slice(0, _PROBES)
-    probes = probes.drop_columns("id").append_column("id", pa.array(np.arange(probes.num_rows)))
-    lists = scan_items(probes, LongType(), items.rows, k + 1, with_vectors=True)
+    tests = queries.distinct_sample()
+    tests = tests.filter(directions(tests["vector"]).any(axis=1)).slice(0, count)
+    tests = tests.drop_columns("id").append_column("id", pa.array(np.arange(tests.num_rows)))
+    lists = scan_items(tests, LongType(), items.rows, k + 1, with_vectors=True)
     entries = lists.select(
         "query_id", F.get("neighbours", k).alias("next"), F.inline(F.slice("neighbours", 1, k))
     )
@@ -205,20 +274,20 @@ def _true_pairs(queries: Points, items: Points, k: int) -> tuple[np.ndarray, ...
     pairs = entries.selectExpr("query_id", "vector", has_twin).toArrow()
     if pairs.num_rows == 0:
         return None
-    asked = directions(probes["vector"].take(pairs["query_id"]))
+    asked = directions(tests["vector"].take(pairs["query_id"]))
     return asked, directions(pairs["vector"]), pairs["has_twin"].to_numpy()
 
 
-def _sides(items: DataFrame, queries: DataFrame | None, seed: int) -> tuple[Points, Points]:
+def _sides(
+    items: DataFrame, queries: DataFrame | None, settings: SearchSettings
+) -> tuple[Points, Points]:
+    def sampled(rows: DataFrame) -> Points:
+        return Points.of(rows, settings.seed, sample_size=settings.sample_size)
+
     if queries is None:
-        both = Points.of(excluding_self(items), seed)
+        both = sampled(excluding_self(items))
         return both, both
-    return Points.of(queries, seed), Points.of(items.select("id", "vector"), seed)
-
-
-def _no_lists(queries: Points, items: Points, k: int) -> DataFrame:
-    id_type = queries.rows.schema["id"].dataType
-    return scan_items(queries.sample.slice(0, 0), id_type, items.rows, k)
+    return sampled(queries), sampled(items.select("id", "vector"))
 
 
 def _bucket_lists(n_rows: int, rows: np.ndarray, buckets: np.ndarray) -> pa.Array:

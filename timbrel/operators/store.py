@@ -27,6 +27,12 @@ def latest_per_file(documents: DataFrame) -> DataFrame:
     )
 
 
+def outdated_tracks(tracks: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``id`` of each of ``tracks`` that has no document, or not the latest one of its file."""
+    latest = latest_per_file(documents.select("file_name", "inserted_at", "track_id"))
+    return tracks.select("id").join(latest.select(F.col("track_id").alias("id")), "id", "anti")
+
+
 def merge_documents(stored: DataFrame, exported: DataFrame) -> DataFrame:
     """The store with one document per file, after each file's newest export has replaced it.
 

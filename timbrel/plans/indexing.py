@@ -1,12 +1,17 @@
 """The saved index for approximate search, and the neighbour table that is served from it.
 
-``index`` holds one row per track: its id, its vector and its bucket in every tree. Its
-manifest names the parameters, a fingerprint of the tracks and the table of the trees. The
-trees are written first, so a half-written index is never seen.
+``index`` holds one row per track: its id, its vector and its bucket in every tree. Its manifest
+names the settings, a fingerprint of the tracks, the table of the trees, and the effort of a
+search with its measured recall and cost. The trees are written first, so a half-written index is
+never seen.
+
+``postings`` holds the vectors sorted by bucket, for lookups, and ``neighbours`` every track's list.
+Both name the state of the index that they were made from. After a rebuild or a stop they do not
+match it, and are then made anew instead of being trusted.
 """
 
-import math
 import uuid
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,28 +20,23 @@ from timbrel.functions.arrow import to_matrix
 from timbrel.functions.forest import Tree
 from timbrel.functions.vectors import is_vector
 from timbrel.operators.evaluation import index_recall, overall_recall
-from timbrel.operators.matching import Points, match_buckets
+from timbrel.operators.matching import NO_DIRECTION_BUCKET, Points, match_buckets
 from timbrel.operators.recommend import usable_tracks
 from timbrel.operators.search import (
-    BUCKET_SIZE,
     NEIGHBOURS,
-    SEED,
-    TREES,
-    calibrate_trees,
+    Effort,
+    SearchSettings,
+    calibrate,
     excluding_self,
-    nearest_approx,
-    nearest_by_broadcast,
+    fit_trees,
     place_items,
     place_queries,
-    search_trees,
+    search_buckets,
 )
-from timbrel.session import checkpoint, local_rows
+from timbrel.session import checkpoint, fingerprint, local_rows, pin
 from timbrel.sources.schemas import VECTOR_WIDTH
 from timbrel.sources.versioned import VersionedTable
 
-# Trees no longer fit a catalog that has grown by more than this factor.
-MAX_GROWTH = 2
-_MIN_BUCKET_SIZE = 24
 _ENTRY = ("id", "vector", "buckets")
 _MATRICES = ("centres", "pivots", "planes")
 _TREES = "tree_id int, depths array<bigint>, " + ", ".join(
@@ -56,49 +56,56 @@ class TrackIndex:
         self.spark = spark
         self.target = target
         self.table = VersionedTable(spark, target, "index")
+        self.postings = VersionedTable(spark, target, "postings")
         self.neighbours = VersionedTable(spark, target, "neighbours")
 
-    def load_or_build(self, tracks: DataFrame, n_trees: int = TREES, seed: int = SEED) -> str:
-        """Make the saved index one of ``tracks``; say whether it was ``loaded`` or ``built``."""
-        identity = {"n_trees": n_trees, "seed": seed} | _fingerprint(tracks)
-        if identity.items() <= self.table.facts().items():
+    def load_or_build(self, tracks: DataFrame, rebuild: bool = False, **options) -> str:
+        """Make the saved index one of ``tracks``; say whether it was ``loaded`` or ``built``.
+
+        ``options`` are those of :class:`~timbrel.operators.search.SearchSettings`. Ask for a
+        ``rebuild`` when additions have outgrown the trees, which makes searches slower.
+        """
+        settings = SearchSettings(**options)
+        count, total = fingerprint(tracks, "id", "vector")
+        identity = {"settings": asdict(settings), "n_tracks": count, "fingerprint": total}
+        if not rebuild and identity.items() <= self.table.facts().items():
             return "loaded"
 
-        points = Points.of(excluding_self(tracks), seed, identity["n_tracks"])
-        trees, needed = [], []
+        points = Points.of(excluding_self(tracks), settings.seed, count, settings.sample_size)
+        trees, effort = [], Effort()
         entries = points.rows.withColumn("buckets", F.array().cast("array<bigint>"))
-        if points.count:
-            size = _first_bucket_size(points)
-            needed, spare = calibrate_trees(points, points, NEIGHBOURS, n_trees, size, seed)
-            trees = [*needed, *spare]
+        if count:
+            trees = fit_trees(points, settings)
+            effort = calibrate(trees, points, points, NEIGHBOURS, settings)
             entries = place_items(points, trees).rows
-        self.table.replace(
-            entries.select(*_ENTRY),
-            trees=self._save_trees(trees),
-            fitted_on=points.count,
-            trees_needed=len(needed),
-            **identity,
-        )
+        fit = {"trees": self._save_trees(trees), "fitted_on": count, "effort": effort._asdict()}
+        self.table.replace(entries.select(*_ENTRY), **identity, **fit)
+        self._renew_postings()
         return "built"
 
+    def effort(self) -> Effort:
+        """What a search takes, and the recall and cost that were measured when it was built."""
+        return Effort(**self.table.facts()["effort"])
+
     def entries(self) -> DataFrame:
         """One row per track and tree: ``id``, ``tree_id`` and ``bucket``."""
         return self.table.read().select("id", F.posexplode("buckets").alias("tree_id", "bucket"))
 
     def summary(self) -> DataFrame:
         """One row that counts the tracks, trees and entries which are saved now."""
-        per_track = F.size("buckets")
+        per_track, planned = F.size("buckets"), self.table.facts()["settings"]["n_trees"]
         return self.table.read().agg(
             F.count("*").alias("n_tracks"),
-            F.coalesce(F.max(per_track), F.lit(self.table.facts()["n_trees"])).alias("n_trees"),
+            F.coalesce(F.max(per_track), F.lit(planned)).alias("n_trees"),
             F.coalesce(F.sum(per_track), F.lit(0)).alias("n_entries"),
         )
 
-    def points(self) -> Points:
-        """The indexed tracks with their buckets; as queries, they exclude themselves."""
-        facts = self.table.facts()
+    def points(self, n_trees: int | None = None) -> Points:
+        """The tracks with their buckets in all or the first trees; none finds itself."""
         rows = self.table.read().withColumn("excluded", F.array("id"))
-        return Points.of(rows, facts["seed"], facts["n_tracks"])
+        if n_trees is not None:
+            rows = rows.withColumn("buckets", F.slice("buckets", 1, n_trees))
+        return self._sampled(rows, self.table.facts()["n_tracks"])
 
     def trees(self) -> list[Tree]:
         """The saved trees, which place any new vector."""
@@ -113,9 +120,24 @@ class TrackIndex:
         ]
 
     def search(self, queries: DataFrame, k: int = NEIGHBOURS, max_excluded: int = 1) -> DataFrame:
-        """Neighbour lists for ``queries``, through all the trees."""
-        asked = Points.of(queries, self.table.facts()["seed"])
-        return search_trees(self.trees(), asked, self.points(), k, max_excluded)
+        """Neighbour lists for ``queries``. A small batch reads only the buckets that it visits."""
+        effort = self.effort()
+        asked = self._sampled(pin(queries))
+        if effort.n_trees:
+            asked = place_queries(asked, self.trees()[: effort.n_trees], effort.probes)
+        visited = asked.all_buckets() if effort.n_trees else None
+        if visited is None or not self._is_current(self.postings):
+            return search_buckets(asked, self.points(effort.n_trees), k, max_excluded)
+        members = self._sampled(checkpoint(self.members_of(visited.tolist(), k + max_excluded)))
+        return search_buckets(asked, members, k, max_excluded, catalog=self.table.read())
+
+    def members_of(self, buckets: list[int], lowest: int = NEIGHBOURS + 1) -> DataFrame:
+        """The tracks in some buckets; for a zero vector, which has none, the ``lowest`` ids."""
+        rows = self.postings.read().where(f"bucket IN ({', '.join(map(str, buckets))})")
+        if NO_DIRECTION_BUCKET in buckets:
+            first = self.table.read().select("id", "vector").orderBy("id").limit(lowest)
+            rows = rows.unionByName(first, allowMissingColumns=True)
+        return rows.groupBy("id", "vector").agg(F.collect_list("bucket").alias("buckets"))
 
     def measure_recall(self, requests: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
         """Write ``recall`` per requested track, and its total and cost as ``overall_recall``."""
@@ -125,52 +147,92 @@ class TrackIndex:
         return per_query
 
     def write_neighbours(self, k: int = NEIGHBOURS) -> DataFrame:
-        """Write every indexed track's list, through as many trees as the target recall needs."""
-        trees, points = self.trees()[: self.table.facts()["trees_needed"]], self.points()
-        lists = search_trees(trees, points, place_items(points, trees), k)
-        return self.neighbours.replace(lists, k=k)
+        """Write every indexed track's list, with the effort that the target recall needs."""
+        effort = self.effort()
+        points = self.points(effort.n_trees)
+        asked = place_queries(points, self.trees()[: effort.n_trees], effort.probes)
+        return self.neighbours.replace(search_buckets(asked, points, k), k=k, index=self._state())
 
     def add(self, tracks: DataFrame) -> int:
         """Index the ``tracks`` that are new, update ``neighbours``, and return their number.
 
-        New tracks search all tracks. Old ones are compared with the new tracks only, and just
-        the lists that change are written. A small addition is broadcast, so that the catalog
-        is not shuffled for it. The index is committed last, so a call that was stopped can
-        simply be repeated.
+        However many they are, they go into the saved trees and search all tracks through them.
+        Old tracks search the new ones only, and just the lists that change are written.
+        """
+        lists, k = self._current_lists()
+        facts, effort, trees = self.table.facts(), self.effort(), self.trees()
+        new = checkpoint(excluding_self(tracks.join(self.table.read(), "id", "anti")))
+        count, total = fingerprint(new, "id", "vector")
+        if count and not trees:
+            self.load_or_build(new, **facts["settings"])
+            self.write_neighbours(k)
+        elif count:
+            old = place_queries(self.points(), trees[: effort.n_trees], effort.probes)
+            arrivals = place_items(self._sampled(new, count), trees)
+            self.table.append(arrivals.rows.select(*_ENTRY), **_changed(facts, count, total))
+            self.postings.append(self._postings_of(self.table.last_written()), index=self._state())
+            if old.count > k:
+                changes = _improved_lists(lists, match_buckets(old, arrivals, k, max_excluded=1), k)
+            else:
+                # Their lists are not full yet, and the buckets alone might not fill them.
+                changes = self._search_thoroughly(old, k)
+            changes = changes.unionByName(self._search_thoroughly(arrivals, k))
+            self.neighbours.upsert(changes, ["query_id"], k=k, index=self._state())
+        return count
+
+    def withdraw(self, ids: DataFrame) -> int:
+        """Take the tracks with these ``id`` values out, mend the lists, and return their number.
+
+        A list that named none of them stays as it is, and unknown ids are ignored.
         """
-        known, lists = self.table.read(), self.neighbours.read()
-        facts, k = self.table.facts(), self.neighbours.facts().get("k", NEIGHBOURS)
-        new = checkpoint(excluding_self(tracks.join(known, "id", "anti")))
-        added = _fingerprint(new)
-        grown = {name: facts[name] + value for name, value in added.items()}
-        if not added["n_tracks"]:
+        lists, k = self._current_lists()
+        facts, known = self.table.facts(), self.table.read()
+        gone = checkpoint(known.join(ids.select("id").distinct(), "id", "semi"))
+        count, total = fingerprint(gone, "id", "vector")
+        if not count:
             return 0
-        together = known.select("id", "vector").unionByName(new.select("id", "vector"))
-        if facts["n_tracks"] <= k or grown["n_tracks"] > MAX_GROWTH * facts["fitted_on"]:
-            self.neighbours.replace(nearest_approx(together, k=k, seed=facts["seed"]), k=k)
-            self.load_or_build(together, facts["n_trees"], facts["seed"])
-            return added["n_tracks"]
-
-        trees = self.trees()
-        arrivals = place_items(Points.of(new, facts["seed"], added["n_tracks"]), trees)
-        new_lists = nearest_by_broadcast(together, new, k)
-        offers = nearest_by_broadcast(new, known.select("id", "vector"), k)
-        if new_lists is None or offers is None:
-            new_lists, offers = self._search_both_ways(trees, arrivals, k)
-        changes = new_lists.unionByName(_improved_lists(lists, offers, k))
-        self.neighbours.upsert(changes, ["query_id"], k=k)
-        self.table.append(arrivals.rows.select(*_ENTRY), **(facts | grown))
-        return added["n_tracks"]
-
-    def _search_both_ways(
-        self, trees: list[Tree], arrivals: Points, k: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """The lists of ``arrivals`` among all tracks, and those of the old tracks among them."""
-        facts, old = self.table.facts(), self.points()
-        rows, count = old.rows.unionByName(arrivals.rows), old.count + arrivals.count
-        new_lists = search_trees(trees, arrivals, Points.of(rows, facts["seed"], count), k)
-        asking = place_queries(old, trees[: facts["trees_needed"]])
-        return new_lists, match_buckets(asking, arrivals, k, max_excluded=1)
+        kept = self.table.replace(known.join(gone, "id", "anti"), **_changed(facts, -count, -total))
+        self._renew_postings()
+
+        named = lists.select("query_id", F.explode("neighbours.id").alias("id"))
+        damaged = named.join(gone, "id", "semi").select(F.col("query_id").alias("id"))
+        obsolete = checkpoint(damaged.union(gone.select("id")).distinct())
+        queries = self._sampled(checkpoint(excluding_self(kept.join(obsolete, "id", "semi"))))
+        intact = lists.join(obsolete.toDF("query_id"), "query_id", "anti")
+        mended = intact.unionByName(self._search_thoroughly(queries, k))
+        self.neighbours.replace(mended, k=k, index=self._state())
+        return count
+
+    def _search_thoroughly(self, queries: Points, k: int) -> DataFrame:
+        """Search through all trees, as the effort was not measured for such queries."""
+        asked = place_queries(queries, self.trees(), self.effort().probes)
+        return search_buckets(asked, self.points(), k)
+
+    def _sampled(self, rows: DataFrame, count: int | None = None) -> Points:
+        return Points.of(rows, self.table.facts()["settings"]["seed"], count)
+
+    def _state(self) -> list:
+        facts = self.table.facts()
+        return [facts["trees"], facts["n_tracks"], facts["fingerprint"]]
+
+    def _is_current(self, derived: VersionedTable) -> bool:
+        return derived.facts().get("index") == self._state()
+
+    def _current_lists(self) -> tuple[DataFrame, int]:
+        """Bring both derived tables up to the index; give the lists and their length."""
+        self._renew_postings()
+        k = self.neighbours.facts().get("k", NEIGHBOURS)
+        current = self._is_current(self.neighbours)
+        return self.neighbours.read() if current else self.write_neighbours(k), k
+
+    def _renew_postings(self) -> None:
+        if not self._is_current(self.postings):
+            self.postings.replace(self._postings_of(self.table.read()), index=self._state())
+
+    def _postings_of(self, entries: DataFrame) -> DataFrame:
+        searched = F.slice("buckets", 1, self.effort().n_trees)
+        rows = entries.select(F.explode(searched).alias("bucket"), "id", "vector")
+        return rows.orderBy("bucket", "id")
 
     def _save_trees(self, trees: list[Tree]) -> str:
         name = f"trees/{uuid.uuid4().hex}"
@@ -183,36 +245,28 @@ class TrackIndex:
         return name
 
 
-def index_embeddings(
-    embeddings: DataFrame, target: str, n_trees: int = TREES, seed: int = SEED
-) -> TrackIndex:
+def index_embeddings(embeddings: DataFrame, target: str, **options) -> TrackIndex:
     """Load or build the index of ``embeddings``, and set ``unusable_embeddings`` aside."""
     index = TrackIndex(embeddings.sparkSession, target)
-    if index.load_or_build(usable_tracks(embeddings), n_trees, seed) == "built":
+    index.load_or_build(usable_tracks(embeddings), **options)
+    unusable = embeddings.where(~is_vector("embedding", VECTOR_WIDTH))
+    identity = list(fingerprint(unusable, F.to_json(F.struct("*"))))
+    table = VersionedTable(embeddings.sparkSession, target, "unusable_embeddings")
+    if table.facts().get("identity") != identity:
         full_width = F.array_size("embedding") == VECTOR_WIDTH
         reason = F.when(full_width, "not_finite").otherwise("wrong_width")
-        unusable = embeddings.where(~is_vector("embedding", VECTOR_WIDTH))
-        table = VersionedTable(embeddings.sparkSession, target, "unusable_embeddings")
-        table.replace(unusable.withColumn("reason", reason))
+        table.replace(unusable.withColumn("reason", reason), identity=identity)
     return index
 
 
-def _first_bucket_size(tracks: Points) -> int:
-    """Small catalogs start finer, as do those with copies, which swell any bucket they join."""
-    distinct_share = tracks.distinct_sample().num_rows / tracks.sample.num_rows
-    size = int(math.sqrt(tracks.count) * distinct_share**2)
-    return min(max(size, _MIN_BUCKET_SIZE), BUCKET_SIZE)
-
-
-def _fingerprint(tracks: DataFrame) -> dict[str, int]:
-    """The count and a sum of row hashes: both ignore order, and both add up over additions."""
-    row_hash = F.xxhash64("id", "vector").cast("decimal(20, 0)")
-    count, total = tracks.agg(F.count("*"), F.sum(row_hash)).first()
-    return {"n_tracks": count, "fingerprint": int(total or 0)}
+def _changed(facts: dict, count: int, total: int) -> dict:
+    """The facts of an index after adding tracks with this fingerprint, or taking them out."""
+    sums = {"n_tracks": facts["n_tracks"] + count, "fingerprint": facts["fingerprint"] + total}
+    return facts | sums
 
 
 def _improved_lists(lists: DataFrame, offers: DataFrame, k: int) -> DataFrame:
-    merged = F.slice(F.sort_array(F.array_union("neighbours", "offered")), 1, k)
-    joined = lists.join(offers.toDF("query_id", "offered"), "query_id")
-    changed = joined.where(merged != F.col("neighbours"))
-    return changed.select("query_id", merged.alias("neighbours"))
+    before = F.coalesce("neighbours", F.array())
+    merged = F.slice(F.sort_array(F.array_union(before, "offered")), 1, k)
+    joined = offers.toDF("query_id", "offered").join(lists, "query_id", "left")
+    return joined.where(merged != before).select("query_id", merged.alias("neighbours"))

@@ -7,7 +7,7 @@ from timbrel.operators.documents import build_vectors, summarise_segments
 from timbrel.operators.embedding import Model
 from timbrel.operators.model_input import assemble_vectors
 from timbrel.operators.recommend import as_points, describe
-from timbrel.operators.search import NEIGHBOURS, SEED, excluding_self, nearest, ranked
+from timbrel.operators.search import NEIGHBOURS, SEED, excluding_self, nearest_approx, ranked
 from timbrel.plans.indexing import TrackIndex
 from timbrel.plans.ingest import ingest_audio
 from timbrel.plans.store import quarantine_documents, read_documents
@@ -63,4 +63,4 @@ def recommend_for_new_tracks(
     fresh = build_vectors(summarise_segments(frames), ["track_id"], score_width)
     queries = checkpoint(excluding_self(as_points(model.embed(fresh))))
     stored = checkpoint(as_points(model.embed(assemble_vectors(documents))))
-    return describe(ranked(nearest(stored, queries, k)), documents)
+    return describe(ranked(nearest_approx(stored, queries, k)), documents)

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from timbrel.functions.tags import has_tags, tag_columns
 from timbrel.operators import documents, frames, variance
 from timbrel.plans import ingest
-from timbrel.session import fresh_folder
+from timbrel.session import checkpoint, fresh_folder
 from timbrel.sources.schemas import FEATURE_COLUMNS
 from timbrel.sources.tables import read_table
 
 
 def standardize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's coefficients as z-scores over the whole corpus."""
-    return variance.standardize_corpus(frames.usable_coefficients(_frames(spark, data_dir)))
+    usable = checkpoint(frames.usable_coefficients(_frames(spark, data_dir)))
+    return variance.standardize_corpus(usable)
 
 
 def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +37,10 @@ def choose_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduce_corpus_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's scores on the corpus's leading components, comparable across tracks."""
-    profile = _profile(spark, data_dir)
+    usable = checkpoint(frames.usable_coefficients(_frames(spark, data_dir)))
+    profile = variance.VarianceProfile.fit(variance.frame_moments(usable))
     scores = profile.project("mfcc", profile.width()).alias("scores")
-    return frames.usable_coefficients(_frames(spark, data_dir)).select(*frames.FRAME_KEY, scores)
+    return usable.select(*frames.FRAME_KEY, scores)
 
 
 def standardize_per_track(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timbrel.operators import evaluation, listening, recommend
-from timbrel.operators.search import nearest
+from timbrel.operators.search import nearest_approx
 from timbrel.sources.tables import read_table
 
 
@@ -32,13 +32,13 @@ def play_transition_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggestion_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per track, how often the next play was one of its five suggestions."""
     tracks, pairs = _tracks(spark, data_dir), listening.transitions(_plays(spark, data_dir))
-    return evaluation.follow_through(tracks, nearest(tracks), pairs)
+    return evaluation.follow_through(tracks, nearest_approx(tracks), pairs)
 
 
 def suggestion_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per track, how many lists suggest it, next to how often it is played."""
     tracks = _tracks(spark, data_dir)
-    return evaluation.reach(tracks, nearest(tracks), _plays(spark, data_dir))
+    return evaluation.reach(tracks, nearest_approx(tracks), _plays(spark, data_dir))
 
 
 def history_holdout_hits(spark: SparkSession, data_dir: str) -> DataFrame:

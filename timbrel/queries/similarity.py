@@ -6,16 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timbrel.operators import evaluation, recommend
-from timbrel.operators.search import (
-    TREES,
-    excluding_self,
-    nearest,
-    nearest_approx,
-    nearest_exact,
-    ranked,
-)
+from timbrel.operators.exhaustive import exact_neighbour_lists
+from timbrel.operators.search import TREES, excluding_self, nearest_approx, nearest_exact, ranked
+from timbrel.operators.store import outdated_tracks
 from timbrel.plans.indexing import TrackIndex, index_embeddings, save_neighbours
-from timbrel.session import fresh_folder
+from timbrel.session import checkpoint, fresh_folder
 from timbrel.sources.tables import read_table
 
 FIRST_INDEXED_AT = "2025-02-15T00:00:00Z"
@@ -50,7 +45,7 @@ def autoplay_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_neighbour_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact five neighbours of every vector of another descriptor, whatever its width."""
     vectors = recommend.as_points(read_table(spark, data_dir, "embeddings"), "vec_id")
-    lists = recommend.exact_lists_by_width(vectors)
+    lists = exact_neighbour_lists(vectors)
     return ranked(save_neighbours(lists, fresh_folder(spark, "neighbours")))
 
 
@@ -68,7 +63,7 @@ def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_genre_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre, how often a track's suggestions share it."""
     tracks = _tracks(spark, data_dir)
-    return evaluation.genre_agreement(tracks, nearest(tracks), _documents(spark, data_dir))
+    return evaluation.genre_agreement(tracks, nearest_approx(tracks), _documents(spark, data_dir))
 
 
 def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +92,7 @@ def load_or_build_index(
     target, reports = fresh_folder(spark, "index"), []
     for call_no, (given, n_trees) in enumerate(calls, 1):
         index = TrackIndex(spark, target)
-        action = index.load_or_build(given, n_trees)
+        action = index.load_or_build(given, n_trees=n_trees)
         call = F.lit(call_no).alias("call_no"), F.lit(action).alias("action")
         reports.append(index.summary().select(*call, "*"))
     return reduce(DataFrame.unionByName, reports)
@@ -117,6 +112,16 @@ def refresh_neighbours(
     return rows.select("query_id", "rank", "is_new", "track_id", "distance")
 
 
+def withdraw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each remaining track's list before and after superseded and deleted ones are withdrawn."""
+    tracks = _tracks(spark, data_dir)
+    index = _new_index(tracks)
+    before = index.write_neighbours()
+    withdrawn = checkpoint(outdated_tracks(tracks, _documents(spark, data_dir)))
+    index.withdraw(withdrawn)
+    return evaluation.mended_lists(index.table.read(), before, index.neighbours.read(), withdrawn)
+
+
 def index_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index's answer beside the exact one for each requested track, and what it examined."""
     index = _new_index(_tracks(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from timbrel.functions.tags import DISPLAY_FIELDS, tag_columns
 from timbrel.operators.embedding import newest_model
 from timbrel.operators.recommend import usable_tracks
-from timbrel.operators.search import nearest, ranked
+from timbrel.operators.search import nearest_approx, ranked
 from timbrel.plans.indexing import save_neighbours
 from timbrel.session import fresh_folder
 from timbrel.sources.tables import read_table, stream_table
@@ -103,4 +103,5 @@ def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return save_neighbours(nearest(_tracks(spark, data_dir)), fresh_folder(spark, "neighbours"))
+    lists = nearest_approx(_tracks(spark, data_dir))
+    return save_neighbours(lists, fresh_folder(spark, "neighbours"))

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,6 +79,13 @@ def pin(rows: DataFrame, limit: int = 10_000) -> DataFrame:
     return rows.sparkSession.createDataFrame(small, rows.schema)
 
 
+def fingerprint(rows: DataFrame, *columns: str | Column) -> tuple[int, int]:
+    """The count and a sum of row hashes: both ignore order, and both add up over additions."""
+    row_hash = F.xxhash64(*columns).cast("decimal(28, 0)")
+    count, total = rows.agg(F.count("*"), F.sum(row_hash)).first()
+    return count, int(total or 0)
+
+
 def arrow_schema(schema: str | StructType) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
