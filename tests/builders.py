@@ -58,6 +58,11 @@ def titled(title: str) -> bytes:
     return id3(id3_frame(b"TIT2", b"\x03" + title.encode(), 4), 4)
 
 
+def id3v1(title: bytes = b"", year: bytes = b"", comment: bytes = b"", genre: int = 255) -> bytes:
+    fields = title.ljust(90, b"\0") + year.ljust(4, b"\0") + comment.ljust(30, b"\0")
+    return b"TAG" + fields + bytes([genre])
+
+
 def tone(frequency: float, rate: int, n_samples: int) -> np.ndarray:
     return 0.5 * np.sin(2 * np.pi * frequency * np.arange(n_samples) / rate)
 

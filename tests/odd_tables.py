@@ -23,6 +23,8 @@ def write_all(folder: Path) -> None:
     files, plays = _audio_files(random), _plays(random)
     tables = {
         "audio_files": files,
+        "mp3_files": _mp3_files(),
+        "mp3_signals": _mp3_signals(),
         "mfcc_cache": _cache(files),
         "track_frames": _frames(),
         "track_tags": _reads(),
@@ -64,6 +66,21 @@ def _audio_files(random) -> list[dict]:
     return [row | {"modified_at": at(number % 50 * DAY)} for number, row in enumerate(rows)]
 
 
+def _mp3_files() -> list[dict]:
+    sound, trailer = b"\xff\xfb\x90\xc0", builders.id3v1(b"Trailer", b"1999")
+    contents = [titled("Blöck") + sound, sound + trailer, titled("Both") + trailer, sound, b""]
+    files = {f"000/{n}.mp3": contents[n % 5] for n in range(16)} | {"a.MP3": contents[0]}
+    rows = builders.audio_rows(files) + builders.audio_rows({"000/0.mp3": sound}, modified=DAY)
+    return [row | {"file_id": number} for number, row in enumerate(rows)]
+
+
+def _mp3_signals() -> list[dict]:
+    rows = [{"file_id": n, "sample_rate": 44100, "samples": [*noise(n)]} for n in range(1, 20)]
+    faults = [{"sample_rate": None}, {"sample_rate": 0}, {"file_id": BIG}]
+    faults += [{"samples": values} for values in (None, [], [0.5], [None] * 9, [np.inf])]
+    return [row | fault for row, fault in zip(rows, faults + [{}] * len(rows))]
+
+
 def _cache(files: list[dict]) -> list[dict]:
     whole = np.arange(60.0).reshape(20, 3).tolist()
     changes = [{}, {"mfcc": []}, {"mfcc": None}, {"mfcc": whole[:13]}, {"size_bytes": None}]

@@ -1,6 +1,7 @@
 """WAVE, ID3 and the frame features, on files that are made up and damaged on purpose."""
 
 import math
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -8,14 +9,19 @@ import pytest
 
 from tests import brute_force
 from tests.builders import chunk, id3, id3_frame, layout, noise, riff, syncsafe, tone, wav
-from timbrel.functions.id3 import read_frames, read_metadata, write_v1, write_v23
-from timbrel.functions.reencoding import resample
+from timbrel.functions.id3 import read_frames, read_metadata
+from timbrel.functions.reencoding import Reencoder, resample
+from timbrel.functions.retagging import carry_tags, write_trailer
 from timbrel.functions.signals import FrameAnalyser, Signal, decode
-from timbrel.functions.wav import UnreadableAudio
+from timbrel.functions.wav import UnreadableAudio, read_pcm
 
 DATA = chunk(b"data", bytes(8))
 
 
+def at_8000_hz(samples: np.ndarray, rate: int) -> np.ndarray:
+    return np.concatenate(list(resample(Signal(samples, rate, 1), 8000)))
+
+
 @pytest.mark.parametrize("bits", [8, 16, 24, 32])
 def test_channels_are_averaged_at_every_depth(bits):
     signal = decode(wav([[-1, -1], [0.5, -0.25], [0, 0.75]], 11025, bits))
@@ -79,7 +85,7 @@ def test_first_value_is_read_and_survives_rewriting(version, body, title):
     tag = id3(id3_frame(b"PRIV", bytes(200), version) + id3_frame(b"TIT2", body, version), version)
     expected = {"title": title, "artist": None, "album": None, "genre": None, "length": None}
     assert read_metadata(tag + b"sound") == read_metadata(wav([0], tag=tag)) == expected
-    rewritten = write_v23(read_frames(tag))
+    rewritten = carry_tags(tag).block
     assert rewritten[3] == 3 and read_metadata(rewritten) == expected
     assert (b"PRIV", bytes(200)) in read_frames(rewritten)
 
@@ -107,7 +113,7 @@ def test_damaged_tag_counts_as_none_but_an_empty_one_does_not():
 
 
 def test_v1_trailer_has_a_fixed_size():
-    trailer = write_v1([(b"TIT2", b"\x00" + b"t" * 50), (b"TALB", b"\x03" + "é🎵".encode())])
+    trailer = write_trailer([(b"TIT2", b"\x00" + b"t" * 50), (b"TALB", b"\x03" + "é🎵".encode())])
     assert len(trailer) == 128 and trailer[:65] == b"TAG" + b"t" * 30 + bytes(30) + b"\xe9?"
 
 
@@ -128,18 +134,28 @@ def test_silence_and_a_pure_tone():
     np.testing.assert_allclose(pure["centroid"][2:-3], 689.0625)
 
 
-@pytest.mark.parametrize("rate", [4000, 8000, 11025, 44100, 47_999])
+@pytest.mark.parametrize("rate", [4000, 8000, 11025, 44100, 47_999, 191_999])
 def test_resampling_keeps_pitch_and_level_and_removes_what_would_alias(rate):
     samples = tone(440, rate, rate + 3) + (tone(5000, rate, rate + 3) if rate > 10_000 else 0)
-    result = resample(Signal(samples, rate, 1), 8000)
+    result = at_8000_hz(samples, rate)
     assert len(result) == math.ceil(len(samples) * 8000 / rate)
     np.testing.assert_allclose(result[200:-200], tone(440, 8000, len(result))[200:-200], atol=2e-3)
 
 
 def test_resampling_a_long_signal_leaves_no_seams():
-    result = resample(Signal(tone(3100, 44100, 900_000), 44100, 1), 8000)
+    result = at_8000_hz(tone(3100, 44100, 900_000), 44100)
     np.testing.assert_allclose(result[200:-200], tone(3100, 8000, len(result))[200:-200], atol=4e-3)
 
 
 def test_resampling_an_absurd_rate_needs_little_memory():
-    assert len(resample(Signal(noise(1), 2**31 - 1, 1), 8000)) == 1
+    assert len(at_8000_hz(noise(1), 2**31 - 1)) == 1
+
+
+def test_ten_hours_at_one_hertz_take_little_more_memory_than_the_new_file():
+    tracemalloc.start()
+    encoded = Reencoder().reencode(wav(np.full(34_000, 0.5), rate=1, bits=8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    pcm = read_pcm(encoded.file_bytes)
+    assert encoded.samples_out == pcm.n_samples == 34_000 * 8000 > 2**28
+    assert pcm.data[200_000_000] == 192 and peak < 1.25 * len(encoded.file_bytes)

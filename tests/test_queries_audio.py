@@ -8,6 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows, by_key, rows_of
+from timbrel.functions.id3 import read_metadata
 from timbrel.functions.reencoding import Reencoder
 from timbrel.queries import audio, models, streams
 from timbrel.sources.schemas import TAG_FIELDS
@@ -96,6 +97,29 @@ def test_ingest_gives_each_long_file_its_own_document(spark, data_dir, documents
     assert_same_rows(result, expected, "file_name", tolerance=1e-5)
 
 
+def test_decoded_mp3s_get_documents_with_their_own_tags(spark, data_dir, sql):
+    rows = sql(
+        """FROM mp3_files LEFT JOIN mp3_signals USING (file_id) WHERE suffix(file_name, '.mp3')
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY file_name ORDER BY modified_at DESC, file_id DESC)"""
+    )
+    rows = [r for r in rows if r["sample_rate"] and r["samples"]]
+    rows = [r for r in rows if np.isfinite(np.array(r["samples"], float)).all()]
+    found = [brute_force.frame_features(np.array(r["samples"]), r["sample_rate"]) for r in rows]
+    k = brute_force.corpus_components(np.vstack([each["mfcc"] for each in found]))[2]
+    expected = [
+        brute_force.document(features, k)
+        | {"file_name": row["file_name"], "k": k, "n_frames": len(features["zcr"])}
+        | {"has_tags": tags is not None}
+        | (tags or dict.fromkeys(TAG_FIELDS))
+        for row, features in zip(rows, found)
+        for tags in [read_metadata(row["file_bytes"])]
+        if len(features["zcr"]) >= k
+    ]
+    result = audio.ingest_mp3_corpus(spark, data_dir)
+    assert_same_rows(result, expected, "file_name", tolerance=1e-5)
+
+
 def test_failures_are_the_files_without_a_document(spark, data_dir, files, signals, documents):
     failures = by_key(audio.split_failures(spark, data_dir), "file_name")
     assert failures.keys() == files.keys() - documents.keys()

@@ -1,8 +1,8 @@
-"""Just enough ID3 to read five text fields and to carry a tag over into a new file."""
+"""Just enough ID3v2 to take a tag apart into frames, read five fields, and put frames together."""
 
-import codecs
 import re
 import zlib
+from contextlib import suppress
 
 from timbrel.functions.wav import read_chunks
 
@@ -18,16 +18,22 @@ FIELD_FRAMES = {
 _ENCODINGS = ("latin-1", "utf-16", "utf-16-be", "utf-8")
 _HEADER = re.compile(rb"ID3[\x03\x04][^\xff].[\x00-\x7f]{4}", re.DOTALL)
 _FRAME_NAME = re.compile(rb"[A-Z0-9]{4}")
+# A hostile tag could otherwise inflate to a thousand times its size.
+_MAX_INFLATED_BYTES = 16 << 20
 
 Frames = list[tuple[bytes, bytes]]
 
 
-def read_frames(content: bytes) -> Frames | None:
-    """Name and body of each frame in a file's ID3v2.3 or v2.4 tag; None without a whole tag."""
-    chunks = read_chunks(content)
+def read_frames(content: bytes, lost: list[str] | None = None) -> Frames | None:
+    """Name and body of each frame in a file's ID3v2.3 or v2.4 tag; None without a whole tag.
+
+    The names of frames that cannot be read are added to ``lost``, and ``ID3v2`` for a whole tag.
+    """
+    chunks, lost = read_chunks(content), [] if lost is None else lost
     block = content if chunks is None else bytes(chunks.get(b"id3 ", (b"",))[0])
     size = _from_syncsafe(block[6:10])
     if not _HEADER.match(block) or len(block) < 10 + size:
+        lost += ["ID3v2"] * block.startswith(b"ID3")
         return None
     is_v4, unsynchronised, extended = block[3] == 4, block[5] & 0x80, block[5] & 0x40
     tag = block[10 : 10 + size]
@@ -36,17 +42,20 @@ def read_frames(content: bytes) -> Frames | None:
     read_size = _from_syncsafe if is_v4 else int.from_bytes
     position = read_size(tag[:4]) + (0 if is_v4 else 4) if extended else 0
 
-    frames = []
-    while _FRAME_NAME.match(tag, position):
+    frames, room = [], _MAX_INFLATED_BYTES + size
+    while name := _FRAME_NAME.match(tag, position):
         end = position + 10 + read_size(tag[position + 4 : position + 8])
         if end > len(tag):
+            lost.append(name[0].decode())
             break
         flags, body = tag[position + 9], tag[position + 10 : end]
         if is_v4 and (unsynchronised or flags & 0x02):
             body = _resynchronise(body)
-        body = _unwrap(body, flags, is_v4)
-        if body is not None:
-            frames.append((tag[position : position + 4], body))
+        if (body := _unwrap(body, flags, is_v4, room)) is None:
+            lost.append(name[0].decode())
+        else:
+            frames.append((name[0], body))
+            room -= len(body)
         position = end
     return frames
 
@@ -57,36 +66,23 @@ def read_metadata(content: bytes) -> dict[str, str | None] | None:
     return None if frames is None else _fields(frames)
 
 
-def write_v23(frames: Frames) -> bytes:
-    """An ID3v2.3 tag of ``frames``, with text in encodings of v2.4 recoded as UTF-16."""
-    tag = b""
-    for name, body in frames:
-        if name.startswith(b"T") and body[:1] in (b"\x02", b"\x03"):
-            values = (codecs.BOM_UTF16_LE + value.encode("utf-16-le") for value in _values(body))
-            body = b"\x01" + b"\x00\x00".join(values)
-        tag += name + len(body).to_bytes(4) + b"\x00\x00" + body
+def write_block(frames: Frames) -> bytes:
+    """An ID3v2.3 tag of ``frames``."""
+    tag = b"".join(name + len(body).to_bytes(4) + b"\x00\x00" + body for name, body in frames)
     size = bytes((len(tag) >> shift) & 0x7F for shift in (21, 14, 7, 0))
     return b"ID3\x03\x00\x00" + size + tag
 
 
-def write_v1(frames: Frames) -> bytes:
-    """The 128-byte ID3v1 trailer, whose format allows 30 Latin-1 bytes for each field."""
-    fields = _fields(frames)
-    texts = (fields[name] or "" for name in ("title", "artist", "album"))
-    slots = b"".join(text.encode("latin-1", "replace")[:30].ljust(30, b"\x00") for text in texts)
-    no_year_or_comment, no_genre = bytes(34), b"\xff"
-    return b"TAG" + slots + no_year_or_comment + no_genre
-
-
 def _fields(frames: Frames) -> dict[str, str | None]:
     first = dict(reversed(frames))
     return {
-        field: _values(first[name])[0] if name in first else None
+        field: text_values(first[name])[0] if name in first else None
         for field, name in FIELD_FRAMES.items()
     }
 
 
-def _values(body: bytes) -> list[str | None]:
+def text_values(body: bytes) -> list[str | None]:
+    """The strings after a frame's encoding byte; a single None if the encoding is unknown."""
     code = body[0] if body else 0
     if code >= len(_ENCODINGS):
         return [None]
@@ -94,8 +90,8 @@ def _values(body: bytes) -> list[str | None]:
     return [value.lstrip("\ufeff") for value in text.split("\0")]
 
 
-def _unwrap(body: bytes, flags: int, is_v4: bool) -> bytes | None:
-    """A frame's content without group byte, length and compression; None if it is locked."""
+def _unwrap(body: bytes, flags: int, is_v4: bool, room: int) -> bytes | None:
+    """A frame without group byte, length and compression; None if locked or beyond ``room``."""
     if is_v4:
         grouped, compressed, encrypted, sized = (flags & bit for bit in (0x40, 0x08, 0x04, 0x01))
     else:
@@ -103,10 +99,12 @@ def _unwrap(body: bytes, flags: int, is_v4: bool) -> bytes | None:
     if encrypted:
         return None
     body = body[bool(grouped) + 4 * bool(sized) :]
-    try:
-        return zlib.decompress(body) if compressed else body
-    except zlib.error:
-        return None
+    if not compressed:
+        return body
+    inflater = zlib.decompressobj()
+    with suppress(zlib.error):
+        body = inflater.decompress(body, max(room, 1))
+    return body if inflater.eof else None
 
 
 def _resynchronise(data: bytes) -> bytes:

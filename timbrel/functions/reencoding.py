@@ -1,24 +1,35 @@
 """Re-encoding one file at a lower bitrate, with its tags."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 
-from timbrel.functions.id3 import read_frames, write_v1, write_v23
+from timbrel.functions.retagging import carry_tags
 from timbrel.functions.signals import Signal, decode
 from timbrel.functions.wav import UnreadableAudio, read_chunks, write_8bit_mono
 
 BITRATE_KBPS = 64
 _RESAMPLING_BLOCK = 1 << 17
 _RINGING_SAMPLES = 256
-_MAX_RESAMPLED = 1 << 28
+_OVERSAMPLING = 16
+# Spark and Arrow hold no value of 2 GiB, which at 64 kbps is three days of sound.
+_LARGEST_VALUE = 2**31 - 2**20
 
 Encoder = Callable[[bytes, int], bytes]
 """Turns a file and a bitrate in kbps into a bare MP3 stream without tags."""
 
 
+class Reencoded(NamedTuple):
+    """A new file, its length if it is PCM, and the names of the tags that could not be kept."""
+
+    file_bytes: bytes
+    samples_out: int | None
+    lost_tags: list[str]
+
+
 @dataclass(frozen=True)
 class Reencoder:
     """Makes PCM WAVE into mono 8-bit PCM, and any other format into MP3 through ``encoder``."""
@@ -35,15 +46,17 @@ class Reencoder:
         """The sample rate at which mono 8-bit PCM has this bitrate."""
         return self.kbps * 1000 // 8
 
-    def reencode(self, content: bytes) -> tuple[bytes, int | None]:
-        """The new file, tagged in ID3v2.3 and an MP3 in ID3v1 too, and for PCM its length."""
-        frames = read_frames(content)
-        tag = b"" if frames is None else write_v23(frames)
+    def reencode(self, content: bytes, signal: Signal | None = None) -> Reencoded:
+        """The file tagged in ID3v2.3, and an MP3 in ID3v1 too. Pass its ``signal`` if decoded."""
+        tags = carry_tags(content)
         if self.encoder is not None and content and read_chunks(content) is None:
-            trailer = b"" if frames is None else write_v1(frames)
-            return tag + self._encode(content) + trailer, None
-        samples = resample(decode(content), self.pcm_sample_rate)
-        return write_8bit_mono(samples, self.pcm_sample_rate, tag), len(samples)
+            return Reencoded(tags.block + self._encode(content) + tags.trailer, None, tags.lost)
+        signal, rate = signal or decode(content), self.pcm_sample_rate
+        length = resampled_length(signal, rate)
+        if length + len(tags.block) > _LARGEST_VALUE:
+            raise UnreadableAudio("output_over_2_gib")
+        encoded = write_8bit_mono(resample(signal, rate), rate, tags.block)
+        return Reencoded(encoded, length, tags.lost)
 
     def _encode(self, content: bytes) -> bytes:
         try:
@@ -55,13 +68,17 @@ class Reencoder:
         return stream
 
 
-def resample(signal: Signal, sample_rate: int) -> np.ndarray:
-    """The signal at another rate, keeping all that lies below both Nyquist frequencies."""
-    length = -(-len(signal.samples) * sample_rate // signal.sample_rate)
-    if length > _MAX_RESAMPLED:
-        raise UnreadableAudio("too_long")
-    ratio = Fraction(sample_rate, signal.sample_rate).limit_denominator(_RESAMPLING_BLOCK)
-    up, down = max(ratio, Fraction(1, _RESAMPLING_BLOCK)).as_integer_ratio()
+def resampled_length(signal: Signal, sample_rate: int) -> int:
+    """How many samples cover the signal at another rate."""
+    return -(-len(signal.samples) * sample_rate // signal.sample_rate)
+
+
+def resample(signal: Signal, sample_rate: int) -> Iterator[np.ndarray]:
+    """The signal at another rate, in bounded blocks, with all below both Nyquist frequencies."""
+    missing = resampled_length(signal, sample_rate)
+    if Fraction(sample_rate, signal.sample_rate).denominator > _RESAMPLING_BLOCK:
+        signal = _averaged(signal, _OVERSAMPLING * sample_rate)
+    up, down = Fraction(sample_rate, signal.sample_rate).as_integer_ratio()
 
     # Lengths count whole periods of the two rates, which keeps the pitch exact. A margin on
     # both sides takes each block's ringing, and four leading bits make a fast FFT length.
@@ -70,9 +87,17 @@ def resample(signal: Signal, sample_rate: int) -> np.ndarray:
     size = min(periods, per_block) + 2 * margin
     size += -size % (1 << max(size.bit_length() - 4, 0))
     padded = np.pad(signal.samples, (margin * down, 0))
-    blocks = []
     for start in range(0, periods, size - 2 * margin):
         spectrum = np.fft.rfft(padded[start * down : (start + size) * down], size * down)
-        blocks.append(np.fft.irfft(spectrum, size * up)[margin * up : -margin * up])
-    result = np.concatenate(blocks)[:length] * (up / down)
-    return np.pad(result, (0, length - len(result)))
+        block = np.fft.irfft(spectrum, size * up)[margin * up : -margin * up][:missing]
+        missing -= len(block)
+        yield block * (up / down)
+
+
+def _averaged(signal: Signal, sample_rate: int) -> Signal:
+    """The signal's mean over each period of another rate, for rates with no short common period."""
+    step = signal.sample_rate / sample_rate
+    edges = np.arange(resampled_length(signal, sample_rate) + 1) * step - (step - 1) / 2
+    totals = np.concatenate([[0], np.cumsum(signal.samples)])
+    means = np.diff(np.interp(edges, np.arange(len(totals)), totals)) / step
+    return Signal(means, sample_rate, signal.channels)

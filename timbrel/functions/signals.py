@@ -40,6 +40,11 @@ def decode(content: bytes, decoder: Decoder | None = None) -> Signal:
         samples, sample_rate = np.asarray(samples, np.float64), int(sample_rate)
     except Exception as error:
         raise UnreadableAudio(f"decoder_failed: {error}") from error
+    return as_signal(samples, sample_rate)
+
+
+def as_signal(samples: np.ndarray, sample_rate: int) -> Signal:
+    """Check what an outside decoder gave, and mix it to mono."""
     if samples.size == 0:
         raise UnreadableAudio("no_samples")
     if sample_rate <= 0 or samples.ndim not in (1, 2) or not np.isfinite(samples).all():

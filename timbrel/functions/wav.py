@@ -1,6 +1,8 @@
 """Reading and writing integer PCM in RIFF WAVE files."""
 
+import io
 import struct
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -81,12 +83,22 @@ def read_pcm(content: bytes) -> Pcm:
     return pcm
 
 
-def write_8bit_mono(samples: np.ndarray, sample_rate: int, tag: bytes = b"") -> bytes:
-    """A WAVE file of ``samples`` in [-1, 1], with an ID3 ``tag`` if one is given."""
-    levels = np.clip(np.rint(samples * 128) + 128, 0, 255).astype(np.uint8)
+def write_8bit_mono(blocks: Iterable[np.ndarray], sample_rate: int, tag: bytes = b"") -> bytes:
+    """A WAVE file of samples in [-1, 1], with an ID3 ``tag`` if one is given.
+
+    Each block is quantised as it comes, so little more than the file itself is ever held.
+    """
     layout = struct.pack(_FORMAT, _INTEGER_PCM, 1, sample_rate, sample_rate, 1, 8)
-    body = _chunk(b"fmt ", layout) + _chunk(b"data", levels.tobytes())
-    return _chunk(b"RIFF", b"WAVE" + body + (_chunk(b"id3 ", tag) if tag else b""))
+    file = io.BytesIO()
+    start = file.write(_chunk(b"RIFF", b"WAVE" + _chunk(b"fmt ", layout) + _chunk(b"data", b"")))
+    for samples in blocks:
+        file.write(np.clip(np.rint(samples * 128) + 128, 0, 255).astype(np.uint8))
+    length = file.tell() - start
+    file.write(bytes(length % 2) + (_chunk(b"id3 ", tag) if tag else b""))
+    for position, size in ((4, file.tell() - 8), (start - 4, length)):
+        file.seek(position)
+        file.write(struct.pack("<I", size))
+    return file.getvalue()
 
 
 def _chunk(name: bytes, body: bytes) -> bytes:

@@ -5,7 +5,9 @@ the same Python stage, so samples are neither shuffled nor handed to the JVM. A
 fails gets a row with a ``reason`` and never stops the run.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +16,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timbrel.functions.arrow import to_ragged_lists
-from timbrel.functions.id3 import read_metadata
+from timbrel.functions.id3 import read_frames, read_metadata
 from timbrel.functions.moments import Moments
 from timbrel.functions.reencoding import BITRATE_KBPS, Reencoder
-from timbrel.functions.signals import FRAME_FEATURES, Decoder, FrameAnalyser, decode
+from timbrel.functions.retagging import carry_tags, frame_text
+from timbrel.functions.signals import (
+    FRAME_FEATURES,
+    Decoder,
+    FrameAnalyser,
+    Signal,
+    as_signal,
+    decode,
+)
 from timbrel.functions.wav import UnreadableAudio, read_pcm
 from timbrel.operators.frames import SEGMENT_FRAMES, unpack_segments
 from timbrel.session import arrow_schema, spread
 from timbrel.sources.corpus import CONTENT_COLUMNS, contents, top_folder
 from timbrel.sources.schemas import METADATA
 
-_INPUT_BYTES_PER_BATCH = 16 << 20
+_FILE_BYTES_PER_BATCH = 16 << 20
 _SEGMENT_COLUMNS = {
     "mfcc": "array<array<double>>",
     "centroid": "array<double>",
@@ -78,32 +88,84 @@ def analyse_files(
     columns: Sequence[str] = tuple(_SEGMENT_COLUMNS),
     decoder: Decoder | None = None,
     analyser: FrameAnalyser | None = None,
-    reencoder: Reencoder | None = None,
 ) -> DataFrame:
     """The frames of each file, packed into segments (see :mod:`timbrel.operators.frames`).
 
     ``columns`` picks what is computed: the per-frame ``mfcc``, ``centroid`` and ``zcr``, the
     ``moments`` of each segment's MFCCs, and the file's ``metadata``, which is on segment 0.
-    With a ``reencoder``, each file is analysed as it would be after compression.
     """
     analyser = analyser or FrameAnalyser()
-    features = {"mfcc" if column == "moments" else column for column in columns}
+
+    def segments(content: bytes) -> list[dict]:
+        rows = _segments(decode(content, decoder), analyser, columns)
+        if "metadata" in columns:
+            rows[0]["metadata"] = read_metadata(content)
+        return rows
+
+    return _map_files(spread(files), segments, _segment_schema(columns))
+
+
+def analyse_both_versions(
+    files: DataFrame, columns: Sequence[str], reencoder: Reencoder, decoder: Decoder | None = None
+) -> DataFrame:
+    """The segments of each file in ``version`` before and after compression, from one decoding."""
+    analyser = FrameAnalyser()
 
     def segments(content: bytes) -> Iterator[dict]:
-        content = reencoder.reencode(content)[0] if reencoder else content
-        series = analyser.analyse(decode(content, decoder), features)
-        n_frames = len(next(iter(series.values())))
-        series["frame_idx"] = np.arange(n_frames, dtype=np.int32)
-        for segment, start in enumerate(range(0, n_frames, SEGMENT_FRAMES)):
-            row = {name: values[start : start + SEGMENT_FRAMES] for name, values in series.items()}
-            if "moments" in columns:
-                row["moments"] = Moments.of(row["mfcc"]).pack()
-            if "metadata" in columns and segment == 0:
-                row["metadata"] = read_metadata(content)
-            yield row | {"segment": segment}
+        signals = {"before": decode(content, decoder)}
+        with suppress(UnreadableAudio):
+            smaller = reencoder.reencode(content, signals["before"]).file_bytes
+            signals["after"] = decode(smaller, decoder)
+        for version, signal in signals.items():
+            yield from (row | {"version": version} for row in _segments(signal, analyser, columns))
+
+    return _map_files(spread(files), segments, f"version string, {_segment_schema(columns)}")
+
 
+def analyse_decoded(files: DataFrame, signals: DataFrame) -> DataFrame:
+    """The segments that documents need, for files that an outside decoder has put in a table.
+
+    Both tables have ``file_id``, and ``signals`` has ``sample_rate`` and mono ``samples``. Each is
+    reduced where it is scanned, so that only tags and frames are joined. A file without a signal
+    gets the reason ``not_decoded``.
+    """
+    analyser, columns = FrameAnalyser(), ["moments", "centroid", "zcr"]
+
+    def read(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return zip(batch["samples"], batch["sample_rate"].to_pylist())
+
+    def segments(decoded: tuple[pa.ListScalar, int | None]) -> list[dict]:
+        listed, sample_rate = decoded
+        samples = listed.values.to_numpy(zero_copy_only=False) if listed.is_valid else []
+        signal = as_signal(np.asarray(samples, np.float64), sample_rate or 0)
+        return _segments(signal, analyser, columns)
+
+    inputs = ("samples", "sample_rate")
+    sound = spread(signals.select("file_id", *inputs))
+    frames = _map_files(sound, segments, _segment_schema(columns), inputs, read)
+    tags = inspect_files(files).drop("sample_rate", "n_samples", "reason")
+    absent = F.when(F.col("segment").isNull(), "not_decoded")
+    on_first = F.when(F.col("segment") == 0, F.col("metadata"))
+    joined = tags.join(frames, "file_id", "left")
+    return joined.withColumns({"reason": F.coalesce("reason", absent), "metadata": on_first})
+
+
+def _segments(signal: Signal, analyser: FrameAnalyser, columns: Sequence[str]) -> list[dict]:
+    series = analyser.analyse(signal, {"mfcc" if name == "moments" else name for name in columns})
+    n_frames = len(next(iter(series.values())))
+    series["frame_idx"] = np.arange(n_frames, dtype=np.int32)
+    rows = []
+    for segment, start in enumerate(range(0, n_frames, SEGMENT_FRAMES)):
+        row = {name: values[start : start + SEGMENT_FRAMES] for name, values in series.items()}
+        if "moments" in columns:
+            row["moments"] = Moments.of(row["mfcc"]).pack()
+        rows.append(row | {"segment": segment})
+    return rows
+
+
+def _segment_schema(columns: Sequence[str]) -> str:
     chosen = ", ".join(f"{column} {_SEGMENT_COLUMNS[column]}" for column in columns)
-    return _map_files(spread(files), segments, f"segment int, frame_idx array<int>, {chosen}")
+    return f"segment int, frame_idx array<int>, {chosen}"
 
 
 def frame_features(
@@ -129,13 +191,31 @@ def reencode_files(files: DataFrame, reencoder: Reencoder) -> DataFrame:
     """Each file re-encoded, as ``file_bytes``; its ``metadata`` is read back from the result."""
 
     def reencode(content: bytes) -> Iterator[dict]:
-        encoded, n_samples = reencoder.reencode(content)
-        yield {"file_bytes": encoded, "samples_out": n_samples, "metadata": read_metadata(encoded)}
+        encoded = reencoder.reencode(content)
+        yield encoded._asdict() | {"metadata": read_metadata(encoded.file_bytes)}
 
-    columns = f"file_bytes binary, samples_out bigint, metadata {METADATA}"
+    columns = f"file_bytes binary, samples_out bigint, lost_tags array<string>, metadata {METADATA}"
     return _map_files(spread(files), reencode, columns)
 
 
+def carried_tags(files: DataFrame) -> DataFrame:
+    """The tags that compression gives each file: ``block``, ``trailer`` and what is ``lost``.
+
+    ``frames`` lists the block as it reads back; ``seq`` numbers those of one name from 1.
+    """
+
+    def carry(content: bytes) -> Iterator[dict]:
+        tags, seen, frames = carry_tags(content), Counter(), []
+        for name, body in read_frames(tags.block) or []:
+            seen[name] += 1
+            frames.append((name.decode(), seen[name], *frame_text(name, body)))
+        yield tags._asdict() | {"frames": frames}
+
+    frame = "struct<frame_id: string, seq: int, description: string, value: string>"
+    columns = f"block binary, trailer binary, lost array<string>, frames array<{frame}>"
+    return _map_files(files, carry, columns)
+
+
 def folder_report(files: DataFrame, kbps: int = BITRATE_KBPS) -> DataFrame:
     """Per top folder: files, bytes, tagged and readable files, playing time, size at ``kbps``."""
     new_rate = Reencoder(kbps).pcm_sample_rate
@@ -162,10 +242,17 @@ def names_and_content(files: DataFrame, *columns: str) -> DataFrame:
 
 
 def _map_files(
-    files: DataFrame, rows_of: Callable[[bytes], Iterable[dict]], columns: str
+    files: DataFrame,
+    rows_of: Callable[..., Iterable[dict]],
+    columns: str,
+    inputs: Sequence[str] = CONTENT_COLUMNS,
+    read: Callable[[pa.RecordBatch], Iterable] = contents,
 ) -> DataFrame:
-    """Replace each file's content by the rows that ``rows_of`` makes of it, and a ``reason``."""
-    carried = files.drop(*CONTENT_COLUMNS).schema
+    """Replace each file's content by the rows that ``rows_of`` makes of it, and a ``reason``.
+
+    The content is what ``read`` takes from the columns ``inputs``: by default, the file's bytes.
+    """
+    carried = files.drop(*inputs).schema
     added = StructType.fromDDL(f"{columns}, reason string")
     carried_names, added_fields = carried.names, arrow_schema(added)
 
@@ -185,12 +272,12 @@ def _map_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, rows, n_bytes = [], [], 0
-            for position, content in enumerate(contents(batch)):
+            for position, content in enumerate(read(batch)):
                 made = guarded(content)
                 rows += made
                 owners += [position] * len(made)
-                n_bytes += len(content or b"")
-                if n_bytes >= _INPUT_BYTES_PER_BATCH or position == batch.num_rows - 1:
+                n_bytes += len(content or b"") + sum(len(r.get("file_bytes", b"")) for r in made)
+                if n_bytes >= _FILE_BYTES_PER_BATCH or position == batch.num_rows - 1:
                     yield assemble(batch, owners, rows)
                     owners, rows, n_bytes = [], [], 0
 

@@ -7,10 +7,15 @@ from timbrel.functions.reencoding import BITRATE_KBPS, Encoder, Reencoder
 from timbrel.functions.signals import Decoder
 from timbrel.functions.tags import tag_columns
 from timbrel.functions.vectors import angular_distance, dot, norm
-from timbrel.operators.audio import analyse_files, names_and_content, reencode_files
+from timbrel.operators.audio import (
+    analyse_both_versions,
+    carried_tags,
+    names_and_content,
+    reencode_files,
+)
 from timbrel.operators.documents import build_vectors
+from timbrel.operators.exhaustive import exact_neighbour_lists
 from timbrel.operators.model_input import Scaling
-from timbrel.operators.search import nearest
 from timbrel.plans.ingest import choose_width
 from timbrel.session import checkpoint
 from timbrel.sources.corpus import FILE_IDENTITY, audio_files, open_corpus, write_folder
@@ -30,6 +35,8 @@ def compress_corpus(
 
     The originals are only read. The new files go into the table ``audio`` under their old
     names (see :func:`compressed_files`), and into the new folder ``tree`` too if one is given.
+    The manifest names each file's ``lost_tags``, if any. Every file that can be decoded is
+    re-encoded, unless the result would exceed the 2 GiB that Spark can hold in one value.
     """
     files = audio_files(open_corpus(spark, source)).withColumnRenamed("size_bytes", "bytes_in")
     size = F.length("file_bytes").cast("bigint")
@@ -45,10 +52,20 @@ def compress_corpus(
         "samples_out",
         *tag_columns(),
         F.col("reason").alias("error"),
+        "lost_tags",
     )
     return VersionedTable(spark, target, "manifest").replace(manifest)
 
 
+def carry_over_tags(files: DataFrame, target: str) -> DataFrame:
+    """Write the ``tags`` that compression would give each MP3, and the report ``lost_tags``."""
+    spark = files.sparkSession
+    tags = VersionedTable(spark, target, "tags").replace(carried_tags(audio_files(files, ["mp3"])))
+    lost = tags.withColumn("lost", F.explode("lost")).drop("block", "trailer", "frames")
+    VersionedTable(spark, target, "lost_tags").replace(lost)
+    return tags
+
+
 def compressed_files(spark: SparkSession, target: str) -> DataFrame:
     """The files that :func:`compress_corpus` wrote, as a corpus for any other job."""
     written = VersionedTable(spark, target, "audio").read()
@@ -66,17 +83,12 @@ def feature_drift(
     ``mfcc_shift`` is the distance between its mean coefficients before and after, and
     ``centroid_shift`` the change of its mean centroid in Hz. Both versions are then reduced and
     scaled with the ``k`` and the deviations of the originals: ``drift`` is the angular distance
-    between the two model inputs, and ``n_common`` counts the neighbours that the file keeps.
+    between the two model inputs, and ``n_common`` counts the exact neighbours that the file keeps.
     These are null for a file that is left with too few frames for a document.
     """
-
-    def analysed(reencoder: Reencoder | None) -> DataFrame:
-        columns = ["moments", "centroid", "zcr"]
-        found = analyse_files(names_and_content(files), columns, decoder, reencoder=reencoder)
-        decoded = found.where(F.col("reason").isNull()).drop("frame_idx")
-        return decoded.withColumn("version", F.lit("after" if reencoder else "before"))
-
-    segments = checkpoint(analysed(None).unionByName(analysed(Reencoder(kbps, encoder))))
+    columns, reencoder = ["moments", "centroid", "zcr"], Reencoder(kbps, encoder)
+    found = analyse_both_versions(names_and_content(files), columns, reencoder, decoder)
+    segments = checkpoint(found.where(F.col("reason").isNull()).drop("frame_idx"))
     is_original, key = F.col("version") == "before", ["file_name", "version"]
     vectors = build_vectors(segments, key, choose_width(segments.where(is_original)))
     both = checkpoint(_frame_means(segments, key).join(vectors, key, "left"))
@@ -102,7 +114,8 @@ def _with_neighbours(both: DataFrame, version: str) -> DataFrame:
     """One version's files, with all that is known of each in a record named after the version."""
     files = both.where(F.col("version") == version)
     points = files.select(F.col("file_name").alias("id"), "vector").dropna()
-    lists = nearest(points).select("query_id", "neighbours.id").toDF("file_name", "neighbours")
+    lists = exact_neighbour_lists(points).select("query_id", "neighbours.id")
+    lists = lists.toDF("file_name", "neighbours")
     empty_if_alone = F.when(F.col("vector").isNotNull(), F.coalesce("neighbours", F.array()))
     known = files.join(lists, "file_name", "left").withColumn("neighbours", empty_if_alone)
     return known.select("file_name", F.struct("*").alias(version))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timbrel.functions.signals import Decoder
-from timbrel.operators.audio import analyse_files, names_and_content
+from timbrel.operators.audio import analyse_decoded, analyse_files, names_and_content
 from timbrel.operators.documents import (
     attach_metadata,
     build_documents,
@@ -27,6 +27,7 @@ from timbrel.operators.documents import (
 )
 from timbrel.operators.frames import is_usable_frame
 from timbrel.operators.joins import filter_by_keys
+from timbrel.operators.ordering import first_per_key
 from timbrel.operators.variance import NoVarianceError, VarianceProfile, merged_moments
 from timbrel.session import checkpoint
 from timbrel.sources.corpus import FILE_IDENTITY, audio_files, open_corpus
@@ -53,6 +54,20 @@ def ingest_audio(
     return write_documents(save_frames(files, target, decoder), target, k)
 
 
+def ingest_decoded(
+    files: DataFrame, signals: DataFrame, target: str, k: int | None = None
+) -> DataFrame:
+    """Ingest files whose sound an outside decoder has put into ``signals``, by ``file_id``.
+
+    Of several files under one name, the one that was modified last counts.
+    """
+    newest_first = [F.desc("modified_at"), F.desc("file_id")]
+    listing = files.select("file_id", "file_name", "modified_at")
+    current = first_per_key(listing, ["file_name"], newest_first).select("file_id")
+    segments = analyse_decoded(files, signals).join(current, "file_id", "semi")
+    return write_documents(checkpoint(segments.withColumn("decoded_in", F.lit(1))), target, k)
+
+
 def save_frames(files: DataFrame, target: str, decoder: Decoder | None = None) -> DataFrame:
     """Decode the files that have no saved frames; return the segments and failures of all."""
     table = VersionedTable(files.sparkSession, target, "frames")

@@ -59,7 +59,15 @@ def zero_crossing_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def compress_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of re-encoding the corpus at 64 kbps, with tags read back from the new files."""
     files = read_table(spark, data_dir, "audio_files")
-    return compression.compress_corpus(spark, files, fresh_folder(spark, "compressed"))
+    manifest = compression.compress_corpus(spark, files, fresh_folder(spark, "compressed"))
+    return manifest.drop("lost_tags")
+
+
+def carry_over_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frame of the ID3v2.3 block into which each MP3's block and trailer are merged."""
+    files = read_table(spark, data_dir, "mp3_files")
+    tags = compression.carry_over_tags(files, fresh_folder(spark, "tags"))
+    return tags.select("file_id", F.inline("frames"))
 
 
 def compression_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +87,14 @@ def ingest_audio_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("file_name", "k", *FEATURE_COLUMNS, has_tags(), *tag_columns())
 
 
+def ingest_mp3_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of the MP3s, from their own tags and the samples that a decoder has given."""
+    files = audio_files(read_table(spark, data_dir, "mp3_files"), ["mp3"])
+    signals = read_table(spark, data_dir, "mp3_signals")
+    stored = ingest.ingest_decoded(files, signals, fresh_folder(spark, "store"))
+    return stored.select("file_name", "k", "n_frames", *FEATURE_COLUMNS, has_tags(), *tag_columns())
+
+
 def resume_ingest(
     spark: SparkSession, data_dir: str, stopped_at: str = "2025-02-01T00:00:00Z"
 ) -> DataFrame:

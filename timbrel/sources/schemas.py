@@ -12,6 +12,8 @@ FILE_LISTING = "file_name string, modified_at timestamp, size_bytes bigint"
 
 SCHEMAS = {
     "audio_files": f"{FILE_LISTING}, file_bytes binary",
+    "mp3_files": f"file_id bigint, {FILE_LISTING}, file_bytes binary",
+    "mp3_signals": "file_id bigint, sample_rate int, samples array<float>",
     "mfcc_cache": f"{FILE_LISTING}, mfcc array<array<float>>",
     "track_frames": (
         "track_id bigint, frame_idx int, mfcc array<double>, centroid double, zcr double"
