@@ -57,6 +57,7 @@ def test_training_averages_the_published_batches(vectors, target, monkeypatch):
         shards = [model.inputs(MATRIX[shard.track_id]) for _, shard in epoch.groupby("shard")]
         states = [train_epoch(state, inputs, Setting()) for inputs in shards]
         state = np.average(states, axis=0, weights=[len(inputs) for inputs in shards])
+    assert len(shards) == VersionedTable(vectors.sparkSession, target, "models").facts()["n_shards"]
     assert len(shards) == 5
     np.testing.assert_allclose(model.weights, weights_of(state), atol=1e-4)
 
@@ -91,6 +92,18 @@ def test_a_stop_changes_nothing_and_repeats_no_epoch(spark, vectors, target):
     assert by_key(VersionedTable(spark, target, "models").read(), "model_id").keys() == {7, 8}
 
 
+@pytest.mark.parametrize("changed", ["vectors", "weights"])
+def test_other_input_on_a_used_target_is_trained_from_the_start(spark, vectors, target, changed):
+    def saved(seed: int):
+        return Model(7, np.ones(22), random_weights(22, seed)).as_row(spark)
+
+    continue_training(vectors, saved(1), target, epochs=2)
+    other = points(spark, clustered(600, seed=5)).withColumnRenamed("id", "track_id")
+    given = (other, saved(1)) if changed == "vectors" else (vectors, saved(2))
+    used, fresh = (continue_training(*given, place, epochs=2) for place in (target, f"{target}-2"))
+    assert rows_of(used) == rows_of(fresh)
+
+
 def test_equal_vectors_get_equal_embeddings(spark, many_partitions):
     copies = points(spark, dict.fromkeys(range(101), MATRIX[0]))
     model = Model(1, np.arange(22.0), random_weights(22, 1))

@@ -1,7 +1,7 @@
 """Data-parallel training of the embedding network.
 
 Mini-batches of ten rows are far too small to be Spark jobs. The vectors are instead dealt
-into shards of bounded size, once. In each epoch every shard runs Adam from the same state,
+into shards of about ``shard_rows``, once. In each epoch every shard runs Adam from the same state,
 and the states are then averaged (iterative parameter mixing; McDonald, Hall and Mann 2010).
 All settings of a grid share each pass, and only averaged states leave the cluster.
 
@@ -27,9 +27,6 @@ from timbrel.session import checkpoint
 EPOCHS = 10
 SEED = 42
 SHARD_ROWS = 8192
-# Beyond this many shards they grow, up to a limit, so that their states stay a small shuffle.
-_ENOUGH_SHARDS = 4096
-_MAX_SHARD_GROWTH = 16
 MIX_FAN_IN = 8
 _STATES = "setting int, shard int, n_rows bigint, loss double, state array<double>"
 
@@ -133,8 +130,7 @@ class Shards:
 
 
 def _shard_count(n_vectors: int, shard_rows: int) -> int:
-    size = np.clip(n_vectors / _ENOUGH_SHARDS, shard_rows, _MAX_SHARD_GROWTH * shard_rows)
-    return max(math.ceil(n_vectors / size), 1)
+    return max(math.ceil(n_vectors / shard_rows), 1)
 
 
 def _deal(vectors: DataFrame, key: str, n_shards: int, epochs: int, seed: int) -> DataFrame:

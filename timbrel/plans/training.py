@@ -1,5 +1,6 @@
 """Jobs that train, tune and continue the embedding network, and save it in ``models``."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from itertools import product
@@ -13,7 +14,7 @@ from timbrel.functions.network import Setting, fresh_state, random_weights, weig
 from timbrel.operators.embedding import Model, newest_model
 from timbrel.operators.model_input import Scaling
 from timbrel.operators.training import EPOCHS, SEED, SHARD_ROWS, Shards
-from timbrel.session import checkpoint, local_rows
+from timbrel.session import checkpoint, fingerprint, local_rows
 from timbrel.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -87,7 +88,7 @@ def train(
 
     models = VersionedTable(spark, target, "models")
     model = Model(models.facts().get("newest", 0) + 1, input_scale, weights_of(states[chosen - 1]))
-    models.append(model.as_row(spark), newest=model.model_id)
+    models.append(model.as_row(spark), newest=model.model_id, n_shards=shards.n_shards)
     return Trained(model, VersionedTable(spark, target, "losses").replace(report))
 
 
@@ -104,15 +105,21 @@ def continue_training(
     """Train the newest saved model further, and return its loss before and after each epoch.
 
     Weights and optimiser state go to ``training_state`` after every epoch, and a call for the
-    same model, setting and seed goes on from there. ``stop_after`` ends a call early, with no
-    result. In the end ``models`` holds the saved models and the new one.
+    same vectors, starting weights, setting, shards and seed goes on from there. ``stop_after``
+    ends a call early, with no result. In the end ``models`` holds the saved models and the new one.
     """
     spark, base, vectors = vectors.sparkSession, newest_model(saved), checkpoint(vectors)
-    n_tracks = vectors.count()
+    n_tracks, data = fingerprint(vectors, "track_id", "vector")
     shards = Shards.of(vectors, n_tracks, base.input_scale, epochs, seed, shard_rows=shard_rows)
 
     progress = VersionedTable(spark, target, "training_state")
-    job = {"model_id": base.model_id, "n_tracks": n_tracks, "seed": seed} | setting._asdict()
+    job = setting._asdict() | {
+        "model_id": base.model_id,
+        "weights": hashlib.sha256(base.input_scale.tobytes() + base.weights.tobytes()).hexdigest(),
+        "vectors": [n_tracks, data],
+        "n_shards": shards.n_shards,
+        "seed": seed,
+    }
     states, losses = fresh_state(base.weights)[None], []
     if progress.facts().get("job") == job:
         states, losses = np.array([progress.read().first().state]), progress.facts()["losses"]
@@ -130,7 +137,8 @@ def continue_training(
     losses += shards.losses(states).tolist()
     model = Model(base.model_id + 1, base.input_scale, weights_of(states[0]))
     models = saved.unionByName(model.as_row(spark))
-    VersionedTable(spark, target, "models").replace(models, newest=model.model_id)
+    table = VersionedTable(spark, target, "models")
+    table.replace(models, newest=model.model_id, n_shards=shards.n_shards)
     rows = [
         {"epoch": epoch, "n_tracks": n_tracks, "start_loss": losses[0], "loss": loss}
         for epoch, loss in enumerate(losses)
