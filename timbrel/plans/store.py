@@ -72,15 +72,18 @@ def quarantine_documents(documents: DataFrame, target: str) -> DataFrame:
 
 
 def publish_listing(documents: DataFrame, target: str) -> DataFrame:
-    """Write the flat ``listing`` as JSON, one object per track."""
+    """Write the flat ``listing`` as JSON, one object per track; see :func:`publish_catalog`."""
     table = VersionedTable(documents.sparkSession, target, "listing", "json")
-    return table.replace(list_catalog(documents))
+    return table.publish(list_catalog(documents))
 
 
 def publish_catalog(
     documents: DataFrame, target: str, media_prefix: str = MEDIA_PREFIX
 ) -> DataFrame:
-    """Write the player's ``catalog`` as JSON, one object per page of an artist's tracks."""
+    """Write the player's ``catalog`` as JSON, one object per page of an artist's tracks.
+
+    The player finds the files of the latest run in ``catalog/current.json``.
+    """
     table = VersionedTable(documents.sparkSession, target, "catalog", "json")
     pages = artist_pages(player_entries(documents, media_prefix))
-    return table.replace(pages.sortWithinPartitions("artist", "page"))
+    return table.publish(pages.sortWithinPartitions("artist", "page"))

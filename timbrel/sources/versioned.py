@@ -1,4 +1,4 @@
-"""Output tables that change atomically and never lose an earlier state.
+"""Output tables that change atomically, so that a stop leaves the earlier state readable.
 
 Spark's ``overwrite`` deletes the old files before the new ones exist, and its ``append``
 repeats rows when a micro-batch is replayed. So each write goes to a new folder, and counts
@@ -7,7 +7,8 @@ only once a small numbered manifest names it::
     <table>/v000003-5f1c.../part-*.parquet
     <table>/_versions/000003.json
 
-Nothing is ever deleted. A table takes one writer at a time.
+A table takes one writer at a time. That writer deletes folders only if it wrote them itself, once
+they have been replaced more than ``retain`` times, so an endless stream needs bounded room.
 """
 
 import dataclasses
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 from timbrel.operators.ordering import first_per_key
 
 MAX_FOLDERS = 64
+RETAINED_STATES = "spark.timbrel.retainedStates"
 _VERSION = "_version"
 # Text formats would otherwise cut timestamps to milliseconds.
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -45,12 +47,23 @@ class VersionedTable:
     """The table ``name`` below the folder ``target``.
 
     Each write takes ``facts``: a few JSON values that are committed along with the rows.
+    ``retain`` replaced states stay for slow readers; ``spark.timbrel.retainedStates`` sets the
+    default, which is otherwise 2.
     """
 
-    def __init__(self, spark: SparkSession, target: str, name: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        name: str,
+        file_format: str = "parquet",
+        retain: int | None = None,
+    ):
         self.spark = spark
         self.path = f"{target}/{name}"
         self.file_format = file_format
+        self.retain = int(spark.conf.get(RETAINED_STATES, "2")) if retain is None else retain
+        self._own_states: list[list[str]] = [[]]
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(
             spark.sparkContext._jsc.hadoopConfiguration()
@@ -85,8 +98,19 @@ class VersionedTable:
     def replace(self, rows: DataFrame, **facts) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         self._commit(rows, Version(self._newest_number()), facts)
+        self._own_states.append([self._own_states[-1].pop()])
+        while len(self._own_states) > self.retain + 1:
+            for folder in self._own_states.pop(0):
+                self._files.delete(self._hadoop_path(f"{self.path}/{folder}"), True)
         return self.read()
 
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Replace the table, and list its files in ``current.json`` for readers without Spark."""
+        written = self.replace(rows)
+        files = sorted("/".join(path.split("/")[-2:]) for path in written.inputFiles())
+        self._write_json(self._hadoop_path(f"{self.path}/current.json"), {"files": files}, True)
+        return written
+
     def append(self, rows: DataFrame, **facts) -> None:
         """Add ``rows`` to the table."""
         base = self.current() or Version()
@@ -164,11 +188,15 @@ class VersionedTable:
         )
 
         pending = self._hadoop_path(f"{self.path}/_versions/{folder}.pending")
-        stream = self._files.create(pending, False)
-        try:
-            stream.write(json.dumps(dataclasses.asdict(version)).encode())
-        finally:
-            stream.close()
+        self._write_json(pending, dataclasses.asdict(version))
         manifest = self._manifest(number)
         if self._files.exists(manifest) or not self._files.rename(pending, manifest):
             raise RuntimeError(f"Another writer has committed version {number} of {self.path}.")
+        self._own_states[-1].append(folder)
+
+    def _write_json(self, path, value: dict, overwrite: bool = False) -> None:
+        stream = self._files.create(path, overwrite)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
