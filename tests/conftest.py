@@ -46,6 +46,8 @@ def data_dir(request) -> str:
     name = request.config.getoption("--tables") or getattr(request.module, "TABLES", "built")
     if name == "built":
         return request.getfixturevalue("built_tables")
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
