@@ -5,16 +5,17 @@ to its costs between the automaton's states. The cheapest path over those fixes
 the parts, and each part then finds its own share of the optimal repair.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timbrel.llm.corpus import settle
-from timbrel.llm.roles import ASSISTANT, ROLES, START, UNKNOWN, RepairCosts, RoleAutomaton
+from timbrel.llm.roles import ASSISTANT, ROLES, START, UNKNOWN, RepairCosts, RoleAutomaton, combined
 from timbrel.operators.joins import filter_by_keys
 from timbrel.operators.ordering import number_rows
 from timbrel.session import arrow_schema
@@ -81,12 +82,14 @@ def format_conversations(
 
     ordered = F.sort_array(F.collect_set(F.struct(*_TURN))).alias("turns")
     parts = filter_by_keys(rows, long, keep=False).groupBy("conv_id").agg(ordered)
-    parts = parts.withColumns({"part": F.lit(0), "first": F.lit(START), "last": F.lit(None).cast("int")})
+    parts = _from_start_to_end(parts.withColumn("part", F.lit(0)))
     if not long.isEmpty():
         numbered = number_rows(filter_by_keys(rows, long).distinct(), "place", _TURN, ["conv_id"])
         part = F.floor(F.col("place") / part_turns).cast("int").alias("part")
         cut = settle(numbered.groupBy("conv_id", part).agg(ordered))
-        parts = parts.unionByName(cut.join(_states_between(cut, automaton), ["conv_id", "part"]))
+        summary = _combined("turns.role", lambda role: automaton.turns[role]).alias("costs")
+        states = _states_around(cut.select("conv_id", "part", summary), automaton, part_turns + 1)
+        parts = parts.unionByName(cut.join(states, ["conv_id", "part"]))
     repair = partial(_repair_parts, automaton, template, arrow_schema(_RESULT))
     return parts.mapInArrow(repair, _RESULT)
 
@@ -97,22 +100,44 @@ def _role_number(role: Column) -> Column:
     return F.coalesce(F.try_element_at(numbers, F.lower(F.trim(role))), F.lit(UNKNOWN))
 
 
-def _states_between(parts: DataFrame, automaton: RoleAutomaton) -> DataFrame:
-    """The ``first`` and ``last`` state of each part on its conversation's cheapest path."""
+def _from_start_to_end(wholes: DataFrame) -> DataFrame:
+    return wholes.withColumns({"first": F.lit(START), "last": F.lit(None).cast("int")})
+
+
+def _combined(steps: str, transitions_of: Callable) -> Column:
+    """The transitions across each list of ``steps``."""
 
     @F.arrow_udf("array<array<double>>")
-    def transitions(roles: pa.Array) -> pa.Array:
-        return pa.array([automaton.across(given.as_py()) for given in roles])
+    def across(lists: pa.Array) -> pa.Array:
+        return pa.array([combined(list(map(transitions_of, each.as_py()))) for each in lists])
+
+    return across(steps)
 
-    def connect(summary: pa.Table) -> pa.Table:
-        summary = summary.sort_by("part")
-        between = automaton.cheapest_path(costs.as_py() for costs in summary["costs"])[:-1]
-        states = [pa.array(each, pa.int32()) for each in ([START, *between], [*between, None])]
-        return pa.table([*summary.columns[:2], *states], ["conv_id", "part", "first", "last"])
 
-    summaries = parts.select("conv_id", "part", transitions("turns.role").alias("costs"))
-    schema = "conv_id long, part int, first int, last int"
-    return summaries.groupBy("conv_id").applyInArrow(connect, schema)
+def _states_around(parts: DataFrame, automaton: RoleAutomaton, fan_in: int) -> DataFrame:
+    """The ``first`` and ``last`` state of each part on its conversation's cheapest path.
+
+    Parts are combined ``fan_in`` at a time until one is left, so that no task holds all of them.
+    """
+
+    @F.arrow_udf("array<struct<first: int, last: int>>")
+    def divide(costs: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        bounds = []
+        for steps, first, last in zip(costs, firsts.to_pylist(), lasts.to_pylist()):
+            between = automaton.cheapest_path(steps.as_py(), first, last)[:-1]
+            bounds.append(list(pairwise([first, *between, last])))
+        return pa.array(bounds, pa.list_(pa.struct({"first": pa.int32(), "last": pa.int32()})))
+
+    parent = F.floor(F.col("part") / fan_in).cast("int").alias("part")
+    steps = F.sort_array(F.collect_list(F.struct("part", "costs")))["costs"].alias("steps")
+    parents = settle(parts.groupBy("conv_id", parent).agg(steps))
+    if parents.where(F.col("part") > 0).isEmpty():
+        parents = _from_start_to_end(parents)
+    else:
+        summaries = parents.select("conv_id", "part", _combined("steps", list).alias("costs"))
+        parents = parents.join(_states_around(summaries, automaton, fan_in), ["conv_id", "part"])
+    divided = parents.select("conv_id", "part", F.posexplode(divide("steps", "first", "last")))
+    return divided.select("conv_id", (F.col("part") * fan_in + F.col("pos")).alias("part"), "col.*")
 
 
 class _Transcript:
@@ -183,4 +208,5 @@ def _repair_parts(
     for batch in batches:
         for start in range(0, len(batch), 256):
             parts = batch[start : start + 256].to_pylist()
-            yield pa.RecordBatch.from_pylist([_repair(automaton, template, p) for p in parts], schema)
+            repaired = [_repair(automaton, template, part) for part in parts]
+            yield pa.RecordBatch.from_pylist(repaired, schema)

@@ -17,7 +17,7 @@ Transitions = list[list[float]]
 
 @dataclass(frozen=True)
 class RepairCosts:
-    """What it costs to merge a turn into the message before it, insert a message or change a role."""
+    """The costs of merging a turn into the message before, inserting one and changing a role."""
 
     merge: float = 2
     insert: float = 4
@@ -33,7 +33,11 @@ class Move(NamedTuple):
 
 
 class RoleAutomaton:
-    """An optional system message, then user and assistant in turn, ending with the assistant."""
+    """An optional system message, then user and assistant in turn, ending with the assistant.
+
+    ``moves[state][role]`` is the cheapest way to go on with a role, ``endings[state]`` the cheapest
+    way to stop, and ``turns[given]`` the transitions of one turn that came with the role ``given``.
+    """
 
     def __init__(self, costs: RepairCosts):
         self.moves = [[Move(math.inf)] * len(STATES) for _ in STATES]
@@ -45,14 +49,10 @@ class RoleAutomaton:
                 self.moves[state][state] = min(self.moves[state][state], Move(costs.merge, True))
             missing = () if state == ASSISTANT else (*_bridges(state)[ASSISTANT], ASSISTANT)
             self.endings.append(Move(costs.insert * len(missing), False, missing))
-        self.turns: list[Transitions] = [
-            [[row[role].cost + costs.relabel * (role != given) for role in STATES] for row in self.moves]
-            for given in range(UNKNOWN + 1)
-        ]
+        self.turns = [self._turn(given, costs.relabel) for given in range(UNKNOWN + 1)]
 
-    def across(self, given: list[int]) -> Transitions:
-        """The transitions of several turns taken together, whose ``given`` roles these are."""
-        return [_forward((self.turns[role] for role in given), state)[0] for state in STATES]
+    def _turn(self, given: int, relabel: float) -> Transitions:
+        return [[row[new].cost + relabel * (new != given) for new in STATES] for row in self.moves]
 
     def cheapest_path(
         self, steps: Iterable[Transitions], first: int = START, last: int | None = None
@@ -68,6 +68,11 @@ class RoleAutomaton:
         return path[::-1]
 
 
+def combined(steps: list[Transitions]) -> Transitions:
+    """The transitions of several steps taken together."""
+    return [_forward(steps, state)[0] for state in STATES]
+
+
 def _bridges(state: int) -> dict[int, tuple[int, ...]]:
     """For each role that can ever follow ``state``, the fewest roles that must come between."""
     bridges, paths = {}, [(state,)]
