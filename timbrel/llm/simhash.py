@@ -80,7 +80,7 @@ def table_masks(radius: int, blocks: int) -> list[int]:
 
 
 def near_fingerprints(
-    prints: DataFrame, radius: int = 3, blocks: int = 5, page_size: int = 256
+    prints: DataFrame, radius: int = 3, blocks: int | None = None, page_size: int = 256
 ) -> DataFrame:
     """Find all fingerprints within ``radius`` bits of each one in ``prints``.
 
@@ -89,10 +89,11 @@ def near_fingerprints(
     any one of its own. Join on ``fingerprint`` for the members. Rows with a null id or fingerprint
     are left out, a repeated row counts as a copy, and an empty table gives an empty result.
 
-    More ``blocks`` mean more tables with longer keys; at radius 3, take 6 beyond a billion
-    fingerprints. A bucket is read in pages of about ``page_size``. Neither changes the result.
+    There are ``radius + 2`` ``blocks`` by default. More mean more tables with longer keys, which
+    pays beyond a billion fingerprints. A bucket is read in pages of about ``page_size``. Neither
+    changes the result.
     """
-    masks = F.lit(table_masks(radius, blocks)).cast("array<bigint>")
+    masks = F.lit(table_masks(radius, blocks or radius + 2)).cast("array<bigint>")
     members = prints.select("doc_id", "fingerprint").dropna().groupBy("fingerprint")
     classes = settle(members.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")))
     entries = classes.select("*", F.posexplode(masks).alias("table", "key"))
