@@ -30,7 +30,8 @@ def kept_words(corpus: Corpus, length: int) -> dict[int, list[bytes]]:
     for doc_id, text in encoded(corpus):
         words = text.split()
         windows = [b" ".join(words[at : at + length]) for at in range(len(words) - length + 1)]
-        gone = {at + i for at, window in enumerate(windows) if window in seen for i in range(length)}
+        repeated = [at for at, window in enumerate(windows) if window in seen]
+        gone = {at + step for at in repeated for step in range(length)}
         seen.update(windows)
         kept[doc_id] = [word for at, word in enumerate(words) if at not in gone]
     return kept

@@ -16,7 +16,8 @@ from timbrel.llm.suffix_dedup import remove_repeated_bytes
 @pytest.mark.parametrize("min_bytes, group_segments", [(100, 2048), (100, 3), (17, 40)])
 def test_repeated_bytes_are_removed_exactly(spark, corpus, min_bytes, group_segments, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "301"})
-    result = remove_repeated_bytes(documents(spark, with_odd_ids(corpus)), min_bytes, group_segments)
+    docs = documents(spark, with_odd_ids(corpus))
+    result = remove_repeated_bytes(docs, min_bytes, group_segments)
     assert_same_rows(result, brute_force.without_repeated_bytes(corpus, min_bytes), "doc_id")
 
 
@@ -35,7 +36,7 @@ def test_repeated_passages_are_removed_exactly(spark, corpus, min_words, lane_se
     for doc_id, kept in brute_force.kept_words(corpus, min_words).items():
         row = result[doc_id]
         assert row["text"].encode().split() == kept
-        assert (row["n_words"], row["n_removed"]) == (len(words[doc_id]), row["n_words"] - len(kept))
+        assert row["n_words"] == len(words[doc_id]) == row["n_removed"] + len(kept)
         assert row["repeats"] or row["text"] == (corpus[doc_id] or "")
         for repeat in row["repeats"]:
             passage = words[doc_id][repeat["start"] : repeat["end"]]

@@ -11,7 +11,7 @@ _STAIRCASES = 20
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each item's bin, from 0, and its offset there. The longest goes first, to the tightest bin."""
+    """Each item's bin, from 0, and offset there. The longest goes first, to the tightest bin."""
     bins, offsets = np.zeros_like(lengths), np.zeros_like(lengths)
     rooms, bins_with_room, opened = [], defaultdict(list), 0
     for item in np.argsort(-lengths, kind="stable").tolist():

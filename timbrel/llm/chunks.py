@@ -50,7 +50,7 @@ def _cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
 
 
 def distinct_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different chunks of some texts, the place of each chunk in those, and each text's count."""
+    """The different chunks of some texts, each chunk's place in those, and each text's count."""
     parts = [_cut(texts[part].to_pylist()) for part in text_slices(texts)]
     encoded = pa.chunked_array([chunks for chunks, _ in parts]).dictionary_encode().chunks
     places = np.concatenate([np.empty(0, np.int32), *(part.indices for part in encoded)])

@@ -26,7 +26,7 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     rows = rows.where(F.col("doc_id").isNotNull())
     if rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return rows
-    return first_per_key(rows, ["doc_id"], [F.desc("text")])
+    return settle(first_per_key(rows, ["doc_id"], [F.desc("text")]))
 
 
 def settle(rows: DataFrame) -> DataFrame:

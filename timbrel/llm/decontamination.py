@@ -63,7 +63,8 @@ def find_contamination(
         F.max("longest").alias("longest_match"),
     )
     hit = F.size("hit_words").cast("bigint")
-    return merged.withColumn("contaminated", (hit > 0) & (100 * hit >= min_percent * merged.n_words))
+    enough = 100 * hit >= min_percent * F.col("n_words")
+    return merged.withColumn("contaminated", (hit > 0) & enough)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
@@ -81,8 +82,9 @@ def longest_matches(
     first of them as ``doc_id`` and ``doc_start``. Places count words from 0. Odd rows are treated
     as by :func:`find_contamination`.
     """
+    items = benchmark.select("item_id", "text").distinct()
     locate = partial(_matches, min_words=min_words)
-    found = _search_shards(docs, benchmark.select("item_id", "text").distinct(), locate, _MATCHES, block_bytes)
+    found = _search_shards(docs, items, locate, _MATCHES, block_bytes)
     merged = found.groupBy("item_id", "item_start", "length").agg(
         F.sum("count").alias("occurrences"), F.min(F.struct("doc_id", "doc_start")).alias("first")
     )

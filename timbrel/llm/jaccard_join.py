@@ -28,6 +28,7 @@ from timbrel.operators.joins import filter_by_keys
 from timbrel.session import spread
 
 _SETS = "doc_id long, digest binary, n_shingles long, shingles array<long>"
+_LINKS = "set_id long, tree long, n long"
 
 
 def jaccard_components(
@@ -48,23 +49,23 @@ def jaccard_components(
         raise ValueError("The threshold must be in (0, 1], and a shingle must have words.")
     share = Fraction(threshold).limit_denominator(10**6)
     overlap = 2 if 2 * share > 1 else 1
-    texts = texts_by_id(docs)
+    texts = spread(texts_by_id(docs))
     members, classes = _equal_sets(texts, shingle_words, share)
 
     linkable = classes.where("linkable").select("set_id", "copies", "n_shingles")
     chosen = filter_by_keys(texts, linkable.select(F.col("set_id").alias("doc_id")))
-    shingled = settle(spread(chosen).mapInArrow(partial(_shingle, length=shingle_words), _SETS))
+    shingled = settle(chosen.mapInArrow(partial(_shingle, length=shingle_words), _SETS))
     sets = _in_blocks(_rarest_first(shingled, linkable, share, overlap), block_shingles)
 
     def join(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, share, overlap)
 
     tiles = _tiles(sets, overlap, block_shingles).repartition("host", "lane")
-    links = settle(tiles.groupBy("host", "lane").applyInArrow(join, "set_id long, tree long, n long"))
+    links = settle(tiles.groupBy("host", "lane").applyInArrow(join, _LINKS))
     roots = connected_components(links.select("set_id", "tree")).toDF("set_id", "root")
     counts = links.groupBy("set_id").agg(F.sum("n").alias("n"))
-    classes = classes.drop("n_shingles").join(roots, "set_id", "left").join(counts, "set_id", "left")
-    return members.join(settle(classes), "digest", "left").select(
+    classes = classes.join(roots, "set_id", "left").join(counts, "set_id", "left")
+    return members.join(settle(classes.drop("n_shingles")), "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "set_id", "doc_id").alias("component_id"),
@@ -112,7 +113,7 @@ def _equal_sets(texts: DataFrame, length: int, share: Fraction) -> tuple[DataFra
     counted over the whole corpus, are proof enough for most sets. A set without proof goes on.
     """
     shingle = partial(_shingle, length=length, hash_range=min(1.0, 1.1 - float(share)))
-    profiles = settle(spread(texts).mapInArrow(shingle, _SETS))
+    profiles = settle(texts.mapInArrow(shingle, _SETS))
     profiles = profiles.withColumn("owner", F.xxhash64("digest"))
     own_shingles = (
         profiles.select("owner", F.explode("shingles").alias("shingle"))

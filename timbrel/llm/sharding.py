@@ -22,7 +22,7 @@ _ROW_BITS = 33
 def shuffle_into_shards(
     rows: DataFrame, shards: int, seed: int = 0, lane_rows: int = 256, max_cells: int = 1 << 22
 ) -> DataFrame:
-    """Add ``shard`` and ``slot`` (gapless from 0 in each shard), which put the rows in random order.
+    """Put the rows in random order by adding ``shard`` and ``slot``, gapless from 0 in each.
 
     Shard sizes are at most one apart, the larger first. No column is looked at, so nulls and
     repeated rows are dealt like any others; columns named ``shard`` or ``slot`` are replaced, and
@@ -62,7 +62,7 @@ def shuffle_into_shards(
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write a new Parquet folder with a subfolder per shard, each file in the order of its slots."""
+    """Write a new Parquet folder with a subfolder per shard, each file in the order of slots."""
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -93,7 +93,7 @@ def hypergeometric(
     """How many good items are among ``draws`` taken from each urn, however large.
 
     Drawing is taking the head of a random order. A large urn is halved exactly by tossing a coin
-    for each item to decide if it is in the front part, and going on in the part where the head ends.
+    that puts each item in the front or the back part, and going on where the head ends.
     """
     taken = np.zeros_like(draws)
     while max(good.max(), bad.max()) > _LARGEST_URN:

@@ -29,6 +29,7 @@ _BIAS = -5.0
 _MIN_EVIDENCE, _MENTIONS_PER_DOCUMENT = 10.0, 4
 _STEPS, _LEARNING_RATE, _LASSO, _RIDGE = 400, 0.1, 0.1, 0.03
 
+_COUNTS = "feature long, mentions long, toxic long, witnesses long"
 _SENTENCE = "struct<start: long, end: long, score: double, text: string>"
 _JUDGEMENT = f"struct<score: double, n_sentences: long, offending: array<{_SENTENCE}>>"
 
@@ -101,7 +102,8 @@ class ToxicityModel:
         bar = np.where(scores >= THRESHOLD, np.minimum(worst, THRESHOLD), THRESHOLD)
         bad = np.flatnonzero((chances >= bar[owner]) & (chances > 0))
         starts, ends = sentences.starts[bad], sentences.ends[bad]
-        quotes = [texts[t][a:b].decode(errors="replace") for t, a, b in zip(owner[bad], starts, ends)]
+        spans = zip(owner[bad], starts, ends)
+        quotes = [texts[text][start:end].decode(errors="replace") for text, start, end in spans]
         located = pa.StructArray.from_arrays(
             [starts, ends, chances[bad], pa.array(quotes, pa.string())],
             ["start", "end", "score", "text"],
@@ -185,7 +187,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
     """The sorted features that several toxic documents mention, more often than chance explains."""
     counts = settle(
-        sample.mapInArrow(_count_features, "feature long, mentions long, toxic long, witnesses long")
+        sample.mapInArrow(_count_features, _COUNTS)
         .groupBy("feature")
         .agg(*(F.sum(name).alias(name) for name in ("mentions", "toxic", "witnesses")))
         .where(F.col("mentions") > 1)
