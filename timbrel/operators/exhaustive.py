@@ -77,14 +77,14 @@ def _search_blocks(packed: DataFrame, k: int) -> DataFrame:
     hits = f"hits array<struct<query_id: {id_type}, distance: double, id: {id_type}>>"
     bounded = f"members {members.simpleString()}, bounds array<double>"
 
-    def survey(row: pa.StructScalar) -> dict[str, pa.Array]:
+    def summarise(row: pa.StructScalar) -> dict[str, pa.Array]:
         table = pa.Table.from_struct_array(row["members"].values)
         found = closest(table, table, k)
         distances = found["distance"].to_numpy().reshape(len(table), -1)
         bounds = distances.max(axis=1) if len(table) >= k else np.full(len(table), np.inf)
         centres, radii = _balls(directions(table["vector"]))
-        summary = {"centres": to_lists(centres), "radii": radii, "hits": _as_structs(found)}
-        return summary | {"members": row["members"].values, "bounds": bounds}
+        learned = {"centres": to_lists(centres), "radii": radii, "hits": _as_structs(found)}
+        return learned | {"members": row["members"].values, "bounds": bounds}
 
     def choose_guests(row: pa.StructScalar) -> dict[str, pa.Array]:
         members, bounds = row["members"].values, row["bounds"].values.to_numpy()
@@ -98,8 +98,8 @@ def _search_blocks(packed: DataFrame, k: int) -> DataFrame:
         bounds = np.repeat(row["bounds"].values.to_numpy(), min(k, len(hosts)))
         return {"hits": _as_structs(found.filter(pc.less_equal(found["distance"], bounds)))}
 
-    surveyed = f"{bounded}, centres array<array<double>>, radii array<double>, {hits}"
-    blocks = checkpoint(_map_blocks(packed, survey, ["width", "block"], surveyed))
+    summary = f"{bounded}, centres array<array<double>>, radii array<double>, {hits}"
+    blocks = checkpoint(_map_blocks(packed, summarise, ["width", "block"], summary))
     lasts = blocks.groupBy("width").agg(F.max("block").alias("last"))
     invitations = (
         blocks.select("width", F.col("block").alias("host"), "centres", "radii")
