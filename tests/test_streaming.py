@@ -25,7 +25,7 @@ from tests.builders import (
 from tests.compare import by_key
 from timbrel.functions.network import random_weights
 from timbrel.operators.embedding import Model
-from timbrel.operators.search import nearest, ranked
+from timbrel.operators.search import nearest_exact, ranked
 from timbrel.sources.corpus import stream_folder
 from timbrel.sources.messages import from_topic_records, parse_messages
 from timbrel.sources.tables import stream_files
@@ -116,7 +116,7 @@ def test_the_lowest_valid_message_wins_whenever_it_comes(deliver, target, stored
 
 
 def test_a_corrected_play_loses_its_answer(spark, deliver, target):
-    lists = nearest(points(spark, VECTORS))
+    lists = nearest_exact(points(spark, VECTORS))
     tags = table(spark, "feature_docs", [document(i, metadata={"title": str(i)}) for i in VECTORS])
     deliver("play_messages", MESSAGES, lambda s: suggestions.serve_messages(s, lists, tags, target))
     served, truth = suggestions.served_suggestions(spark, target), brute_force.AllPairs(VECTORS)
@@ -175,7 +175,7 @@ def test_delivery_report_counts_rows_and_plays(deliver, target, stored):
 
 
 def test_each_play_is_answered_once(spark, deliver, target, stored):
-    lists = nearest(points(spark, VECTORS))
+    lists = nearest_exact(points(spark, VECTORS))
     deliver("plays", PLAYS, lambda stream: suggestions.suggest_on_play(stream, lists, target))
     answered = by_key(stored("play_suggestions"), "event_id", "rank")
     assert answered.keys() == {(e, rank) for e in (1, 2, 3, 4, 5, 6, 70) for rank in range(1, 6)}
