@@ -15,6 +15,7 @@ from tests.llm.brute_force import assert_gapless_sequences
 from tests.llm.builders import ODD_TEXTS, documents, with_odd_ids
 from timbrel.llm.bins import best_fit_decreasing, lower_bound
 from timbrel.llm.chunks import as_strings, distinct_chunks, respects_chunks
+from timbrel.llm.encoding import Encoder
 from timbrel.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from timbrel.llm.token_counts import TokenCounter, count_tokens
 from timbrel.session import local_rows
@@ -49,6 +50,15 @@ def test_chunks_have_the_ids_of_the_whole_text(tokenizer_path, texts):
         assert in_chunks == [i for text in texts for i in ids_of(path, text)]
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_words_of_any_letters_get_the_ids_of_the_library(tokenizer_path, name):
+    letters = [chr(code) for code in range(0x2000) if chr(code).isalpha()]
+    texts = [f"{letter} a{letter}b." for letter in letters]
+    [(_, ids, sizes)] = Encoder(tokenizer_path(name)).encode(pa.array(texts, pa.binary()))
+    found = [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert found == [ids_of(tokenizer_path(name), text) for text in texts]
+
+
 def test_every_row_is_counted(spark, corpus, tokenizer_path):
     path = tokenizer_path(BYTE_BPE)
     unbroken = "".join(random.Random(0).choices("abcdefgh", k=200_000))
@@ -119,7 +129,8 @@ def test_partitions_with_a_gap_gain_from_the_exchange(spark):
     rows = [{"doc_id": i, "piece": 0, "length": n, "offset": -1} for i, n in enumerate(lengths)]
     pieces = local_rows(spark, rows, "doc_id long, piece int, length long, offset int")
     alone, exchanged = (pack_pieces(pieces, 100, 100, max_exchanges) for max_exchanges in (0, 2))
-    before, after = (assert_gapless_sequences(rows_of(p.placements), 100) for p in (alone, exchanged))
+    before = assert_gapless_sequences(rows_of(alone.placements), 100)
+    after = assert_gapless_sequences(rows_of(exchanged.placements), 100)
     assert exchanged.placements.count() == len(rows) and after < before
     assert sum(row.sequences for row in alone.certificates.collect()) == before
     assert all(row.lower_bound <= row.sequences for row in exchanged.certificates.collect())

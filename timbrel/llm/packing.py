@@ -15,13 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from timbrel.llm.bins import best_fit_decreasing, lower_bound
-from timbrel.llm.chunks import as_strings, distinct_chunks, load_tokenizer, respects_chunks
 from timbrel.llm.corpus import settle, texts_by_id
-from timbrel.llm.ragged import bounded_slices, distinct, offsets_of, owners, ranges, sums
-from timbrel.llm.words import text_slices
+from timbrel.llm.encoding import Encoder
+from timbrel.llm.ragged import distinct, offsets_of, owners, ranges
 from timbrel.session import spread
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -29,7 +27,6 @@ _PLACED = (
     "doc_id long, piece int, length long, partition long, sequence_id long, offset long, "
     "fill long, sequences long, lower_bound long"
 )
-_CHUNKS_AT_ONCE = 1 << 17
 
 
 class Packing(NamedTuple):
@@ -51,12 +48,11 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     ``end_id`` alone, and an empty table has no pieces. Null and repeated ids and other columns are
     treated as by :func:`~timbrel.llm.corpus.texts_by_id`.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
-    by_chunks = respects_chunks(tokenizer)
+    encoder = Encoder(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, ids, sizes in _encode(tokenizer, batch["text"], by_chunks):
+            for part, ids, sizes in encoder.encode(batch["text"]):
                 ids, sizes = np.insert(ids, offsets_of(sizes)[1:], end_id), sizes + 1
                 counts = -(-sizes // capacity)
                 text, piece = owners(counts), ranges(0, counts)
@@ -74,24 +70,6 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     return spread(texts_by_id(docs)).mapInArrow(cut, _PIECES)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array, by_chunks: bool) -> Iterator[tuple]:
-    """For consecutive slices of ``texts``: the slice, its ids, and how many each text has."""
-    if by_chunks:
-        chunks, places, counts = distinct_chunks(texts)
-    else:
-        chunks, places, counts = texts, np.arange(len(texts)), np.ones(len(texts), np.int64)
-    ids, sizes = [np.empty(0, "<u4")], [counts[:0]]
-    for part in text_slices(chunks, 1 << 16):
-        encoded = tokenizer.encode_batch_fast(as_strings(chunks[part]), add_special_tokens=False)
-        ids.append(np.array([token for each in encoded for token in each.ids], "<u4"))
-        sizes.append([len(each) for each in encoded])
-    ids, sizes = np.concatenate(ids), np.concatenate(sizes)
-    starts, offsets = offsets_of(sizes), offsets_of(counts)
-    for part in bounded_slices(counts, _CHUNKS_AT_ONCE):
-        used = places[offsets[part.start] : offsets[part.stop]]
-        yield part, ids[ranges(starts[used], sizes[used])], sums(sizes[used], counts[part])
-
-
 def pack_pieces(
     pieces: DataFrame, capacity: int, partition_pieces: int = 32_768, max_exchanges: int = 4
 ) -> Packing:
@@ -153,7 +131,7 @@ def _pack_partition(rows: pa.Table, capacity: int) -> pa.Table:
 
 
 def assemble_sequences(placements: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` joined, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: all its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return placements.groupBy("sequence_id").agg(ordered).select(
         "sequence_id",
