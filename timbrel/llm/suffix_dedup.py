@@ -15,17 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timbrel.llm.anchors import repeated_anchors
+from timbrel.llm.anchors import repeated_anchors, winnow
 from timbrel.llm.corpus import settle, texts_by_id
 from timbrel.llm.ragged import bounded_slices, merge_spans, offsets_of, opens_run, ranges, runs
 from timbrel.llm.run_index import RunLengthIndex
-from timbrel.llm.words import mix, small_batches
+from timbrel.llm.words import batch_of, mix, small_batches
 from timbrel.session import arrow_schema
 
-_SHARD_BYTES = 1 << 20
+_SHARD_BYTES = 2 << 20
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 
-_SEGMENTS = "group long, doc_id long, start int, split boolean, text binary"
+_SEGMENTS = "group long, doc_id long, start long, end long, split boolean, text binary"
 _FINDINGS = "doc_id long, start long, end long, undecided binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -50,7 +50,7 @@ def remove_repeated_bytes(
     copies = _later_copies(texts.where(F.length("text") >= min_bytes))
     findings = (
         texts.join(_segment_plan(texts, copies, min_bytes, group_segments), "doc_id")
-        .mapInArrow(_cut_segments, _SEGMENTS)
+        .mapInArrow(partial(_cut_segments, schema=arrow_schema(_SEGMENTS)), _SEGMENTS)
         .repartition("group")
         .sortWithinPartitions("group", "doc_id", "start")
         .mapInArrow(partial(_match_segments, min_bytes=min_bytes), _FINDINGS)
@@ -89,20 +89,29 @@ def _segment_plan(
     sizes = anchors.groupBy("seed").count().where(F.col("count") > 1)
     lanes = F.ceil(F.col("count") / group_segments)
     group = F.xxhash64("seed", F.pmod(F.xxhash64("doc_id", "start"), lanes))
-    segment = F.struct(group.alias("group"), "start", "end", (lanes > 1).alias("split"))
+    segment = F.struct("start", "end", group.alias("group"), (lanes > 1).alias("split"))
     plan = anchors.join(sizes, "seed").groupBy("doc_id")
     return settle(plan.agg(F.collect_list(segment).alias("segments")))
 
 
-def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_segments(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The planned segments. Those that their own document repeats become spans without ``text``.
+
+    Periodic text has an anchor in every period, and would otherwise be shuffled many times over.
+    """
     for batch in small_batches(batches):
-        texts = batch["text"].to_pylist()
-        owner = pc.list_parent_indices(batch["segments"])
-        group, start, end, split = batch["segments"].flatten().flatten()
-        places = zip(*(column.to_numpy().tolist() for column in (owner, start, end)))
-        cut = pa.array([texts[text][first:last] for text, first, last in places], pa.binary())
-        columns = [group, batch["doc_id"].take(owner), start, split, cut]
-        yield pa.record_batch(columns, ["group", "doc_id", "start", "split", "text"])
+        rows = []
+        for doc_id, text, segments in zip(batch["doc_id"], batch["text"], batch["segments"]):
+            doc_id, text, seen, folded = doc_id.as_py(), text.as_py(), set(), []
+            fields = (field.to_numpy(False).tolist() for field in segments.values.flatten())
+            for start, end, group, split in sorted(zip(*fields)):
+                if (content := text[start:end]) in seen:
+                    folded.append((start, end))
+                else:
+                    seen.add(content)
+                    rows.append((group, doc_id, start, end, split, content))
+            rows += [(doc_id, doc_id, *span, False, b"") for span in merge_spans(folded)]
+        yield batch_of(rows, schema)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +136,9 @@ def _match_segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterat
         data, groups = np.frombuffer(joined, np.uint8), shard["group"].to_numpy()
         repeated = mark_repeats(data, lengths, groups, min_bytes)
 
+        folded = shard.filter(lengths == 0).select(["doc_id", "start", "end"])
+        yield folded.append_column("undecided", pa.nulls(len(folded), pa.binary()))
+
         marked = np.flatnonzero(repeated)
         first, count = runs(marked - np.arange(len(marked)), starts.searchsorted(marked, "right"))
         nothing = pa.nulls(len(first), pa.binary())
@@ -164,7 +176,7 @@ def mark_repeats(
     to an index and drops out, so copies cost linear time.
     """
     repeated = np.zeros(len(data), bool)
-    starts = offsets_of(lengths)[:-1]
+    starts, lengths, groups = _worth_indexing(data, lengths, groups, min_bytes)
     blocks = ranges(0, runs(groups)[1])
     while (later := blocks % 2 == 1).any():
         pair = np.cumsum(opens_run(groups, blocks // 2)) - 1
@@ -179,10 +191,26 @@ def mark_repeats(
         first, size = runs(groups)
         blocks = pair - np.repeat(pair[first], size)
         novel = matched[starts] < lengths
-        starts, lengths, groups, blocks = (each[novel] for each in (starts, lengths, groups, blocks))
+        starts, lengths, groups, blocks = (a[novel] for a in (starts, lengths, groups, blocks))
     return repeated
 
 
+def _worth_indexing(
+    data: np.ndarray, lengths: np.ndarray, groups: np.ndarray, min_bytes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, length and group of what is left of the segments after winnowing with longer grams.
+
+    Many segments share only a short line. Anchors that tell so would be too many to shuffle.
+    """
+    finer = winnow(_BYTE_HASHES[data], lengths, min_bytes, min_bytes - min_bytes // 8)
+    seeds = finer["seed"] ^ groups[finer["text"]]
+    _, which, counts = np.unique(seeds, return_inverse=True, return_counts=True)
+    segment, start, end = (finer[name][counts[which] > 1] for name in ("text", "start", "end"))
+    first, size = runs(segment)
+    segment, start, end = segment[first], start[first], end[first + size - 1]
+    return offsets_of(lengths)[segment] + start, end - start, groups[segment]
+
+
 def _cut_spans(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         spans = [merge_spans(found or []) for found in batch["spans"].to_pylist()]
