@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timbrel.llm.anchors import repeated_anchors, winnow
-from timbrel.llm.corpus import settle, texts_by_id
+from timbrel.llm.corpus import aggregate_apart, settle, texts_by_id
 from timbrel.llm.ragged import bounded_slices, merge_spans, offsets_of, opens_run, ranges, runs
 from timbrel.llm.run_index import RunLengthIndex
 from timbrel.llm.words import batch_of, mix, small_batches
@@ -86,7 +86,7 @@ def _segment_plan(
     gram = max(1, min_bytes // 3)
     anchors = repeated_anchors(texts, _byte_symbols, min_bytes, gram, ["start", "end"])
     anchors = anchors.join(copies.select("doc_id"), "doc_id", "anti")
-    sizes = anchors.groupBy("seed").count().where(F.col("count") > 1)
+    sizes = aggregate_apart(anchors, ["seed"], F.count("*").alias("count")).where("count > 1")
     lanes = F.ceil(F.col("count") / group_segments)
     group = F.xxhash64("seed", F.pmod(F.xxhash64("doc_id", "start"), lanes))
     segment = F.struct("start", "end", group.alias("group"), (lanes > 1).alias("split"))
