@@ -7,6 +7,7 @@ import pytest
 from tests.brute_force import AllPairs, as_lists
 from tests.builders import at, clustered, points, table
 from timbrel.operators.search import excluding_self, ranked
+from timbrel.plans import indexing
 from timbrel.plans.indexing import TrackIndex, index_embeddings
 from timbrel.sources.versioned import VersionedTable
 
@@ -78,7 +79,9 @@ def test_a_stopped_addition_is_finished_by_the_next(spark, target, monkeypatch,
     assert AllPairs(VECTORS).recall(as_lists(ranked(index.neighbours.read()))) >= 0.95
 
 
-def test_lookups_give_the_stored_lists_and_the_index_knows_its_quality(spark, target):
+@pytest.mark.parametrize("small_batch", [8, 9])
+def test_lookups_of_any_size_give_the_stored_lists(spark, target, monkeypatch, small_batch):
+    monkeypatch.setattr(indexing, "MAX_LOOKUP_QUERIES", small_batch)
     tracks, index = points(spark, VECTORS | {400: [0.0] * 22}), TrackIndex(spark, target)
     index.load_or_build(tracks)
     stored = as_lists(ranked(index.write_neighbours()))

@@ -1,4 +1,4 @@
-"""The joins under every nearest-neighbour search: two broadcast scans and a bucket join.
+"""The joins under every nearest-neighbour search: broadcast scans and a bucket join.
 
 None emits pairs. Queries and items meet in blocks of bounded size, each block is one
 matrix product, and only its ``k`` best rows per query leave the task.
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructField, StructType
@@ -29,6 +30,7 @@ SAMPLE_SIZE = 8192
 _MIN_SAMPLE = 1024
 _MAX_SAMPLE_VALUES = 1 << 23
 _MIN_SAMPLE_HITS = 3
+_PUSHED_RANGES = 64
 _QUERY_COLUMNS = ("id", "vector", "excluded", "buckets")
 
 
@@ -111,6 +113,30 @@ def scan_queries(
     return best_hits(_scan(queries, items, answers, schema), k)
 
 
+def scan_buckets(queries: Points, postings: DataFrame, k: int) -> DataFrame:
+    """As :func:`match_buckets`, for queries that are all in their sample; no vector is shuffled.
+
+    ``postings`` has a row per item and ``bucket``. If it is stored in that order, the filter on
+    the visited buckets spares the scan all others.
+    """
+
+    def answers(blocks: Iterator[pa.Table], few: pa.Table) -> Iterator[pa.Table]:
+        visitors, visited = pc.list_parent_indices(few["buckets"]), flat_values(few["buckets"])
+        for block in blocks:
+            buckets = block["bucket"].to_numpy()
+            for bucket in np.unique(buckets):
+                asking = few.take(visitors.filter(visited == bucket))
+                yield closest(asking, block.filter(buckets == bucket), k)
+
+    # Parquet skips pages for each of several ranges, but only for the extremes of a list.
+    wanted = queries.all_buckets()
+    runs = np.array_split(wanted, min(len(wanted), _PUSHED_RANGES))
+    members = postings.where(" OR ".join(f"bucket BETWEEN {run[0]} AND {run[-1]}" for run in runs))
+    members = members.where(f"bucket IN ({', '.join(map(str, wanted))})")
+    schema = _hit_schema(queries.rows.schema["id"].dataType, postings.schema, with_vectors=False)
+    return best_hits(_scan(members, queries.sample, answers, schema), k)
+
+
 def match_buckets(
     queries: Points, items: Points, k: int, max_excluded: int, with_vectors: bool = False
 ) -> DataFrame:

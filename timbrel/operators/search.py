@@ -186,19 +186,23 @@ def calibrate(
         probes = min(2 * probes, settings.max_probes)
 
 
-def search_buckets(
-    queries: Points, items: Points, k: int, max_excluded: int = 1, catalog: DataFrame | None = None
+def search_buckets(queries: Points, items: Points, k: int, max_excluded: int = 1) -> DataFrame:
+    """A full list for each of the placed ``queries`` among the placed ``items``."""
+    if queries.count == 0 or items.count == 0:
+        return _no_lists(queries, items.rows, k)
+    found = match_buckets(queries, items, k, max_excluded)
+    return redo_short_lists(found, queries, items.rows, k, max_excluded)
+
+
+def redo_short_lists(
+    found: DataFrame, queries: Points, items: DataFrame, k: int, max_excluded: int
 ) -> DataFrame:
-    """Match placed points. A short list is redone exactly, in the whole ``catalog`` if given."""
-    full = _no_lists(queries, items.rows, k)
-    if queries.count and items.count:
-        found = match_buckets(queries, items, k, max_excluded)
-        full = checkpoint(found.where(F.size("neighbours") == k))
+    """``found``, with an exact search for each query whose buckets held fewer than ``k`` items."""
+    full = checkpoint(found.where(F.size("neighbours") == k))
     if full.count() == queries.count:
         return full
     short = queries.rows.join(full.select(F.col("query_id").alias("id")), "id", "anti")
-    catalog = items.rows if catalog is None else catalog
-    return full.unionByName(nearest_exact(catalog, short.drop("buckets"), k, max_excluded))
+    return full.unionByName(nearest_exact(items, short.drop("buckets"), k, max_excluded))
 
 
 def place_items(items: Points, trees: list[Tree]) -> Points:

@@ -20,7 +20,7 @@ from timbrel.functions.arrow import to_matrix
 from timbrel.functions.forest import Tree
 from timbrel.functions.vectors import is_vector
 from timbrel.operators.evaluation import index_recall, overall_recall
-from timbrel.operators.matching import NO_DIRECTION_BUCKET, Points, match_buckets
+from timbrel.operators.matching import Points, match_buckets, scan_buckets
 from timbrel.operators.recommend import usable_tracks
 from timbrel.operators.search import (
     NEIGHBOURS,
@@ -29,14 +29,19 @@ from timbrel.operators.search import (
     calibrate,
     excluding_self,
     fit_trees,
+    nearest_exact,
     place_items,
     place_queries,
+    redo_short_lists,
     search_buckets,
 )
-from timbrel.session import checkpoint, fingerprint, local_rows, pin
+from timbrel.session import checkpoint, collect_within, fingerprint, local_rows
 from timbrel.sources.schemas import VECTOR_WIDTH
 from timbrel.sources.versioned import VersionedTable
 
+MAX_LOOKUP_QUERIES = 1024
+# A scan skips whole pages, so they should be about as small as a bucket.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "512"}
 _ENTRY = ("id", "vector", "buckets")
 _MATRICES = ("centres", "pivots", "planes")
 _TREES = "tree_id int, depths array<bigint>, " + ", ".join(
@@ -56,7 +61,7 @@ class TrackIndex:
         self.spark = spark
         self.target = target
         self.table = VersionedTable(spark, target, "index")
-        self.postings = VersionedTable(spark, target, "postings")
+        self.postings = VersionedTable(spark, target, "postings", write_options=_SMALL_PAGES)
         self.neighbours = VersionedTable(spark, target, "neighbours")
 
     def load_or_build(self, tracks: DataFrame, rebuild: bool = False, **options) -> str:
@@ -121,23 +126,15 @@ class TrackIndex:
 
     def search(self, queries: DataFrame, k: int = NEIGHBOURS, max_excluded: int = 1) -> DataFrame:
         """Neighbour lists for ``queries``. A small batch reads only the buckets that it visits."""
-        effort = self.effort()
-        asked = self._sampled(pin(queries))
-        if effort.n_trees:
-            asked = place_queries(asked, self.trees()[: effort.n_trees], effort.probes)
-        visited = asked.all_buckets() if effort.n_trees else None
-        if visited is None or not self._is_current(self.postings):
+        effort, few = self.effort(), collect_within(queries, MAX_LOOKUP_QUERIES)
+        if not effort.n_trees:
+            return nearest_exact(self.table.read(), queries, k, max_excluded)
+        asked = self._sampled(queries) if few is None else Points(queries, len(few), few)
+        asked = place_queries(asked, self.trees()[: effort.n_trees], effort.probes)
+        if not few or not self._is_current(self.postings):
             return search_buckets(asked, self.points(effort.n_trees), k, max_excluded)
-        members = self._sampled(checkpoint(self.members_of(visited.tolist(), k + max_excluded)))
-        return search_buckets(asked, members, k, max_excluded, catalog=self.table.read())
-
-    def members_of(self, buckets: list[int], lowest: int = NEIGHBOURS + 1) -> DataFrame:
-        """The tracks in some buckets; for a zero vector, which has none, the ``lowest`` ids."""
-        rows = self.postings.read().where(f"bucket IN ({', '.join(map(str, buckets))})")
-        if NO_DIRECTION_BUCKET in buckets:
-            first = self.table.read().select("id", "vector").orderBy("id").limit(lowest)
-            rows = rows.unionByName(first, allowMissingColumns=True)
-        return rows.groupBy("id", "vector").agg(F.collect_list("bucket").alias("buckets"))
+        found = scan_buckets(asked, self.postings.read(), k)
+        return redo_short_lists(found, asked, self.table.read(), k, max_excluded)
 
     def measure_recall(self, requests: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
         """Write ``recall`` per requested track, and its total and cost as ``overall_recall``."""

@@ -58,10 +58,12 @@ class VersionedTable:
         name: str,
         file_format: str = "parquet",
         retain: int | None = None,
+        write_options: dict[str, str] | None = None,
     ):
         self.spark = spark
         self.path = f"{target}/{name}"
         self.file_format = file_format
+        self.write_options = {"timestampFormat": _MICROSECONDS} | (write_options or {})
         self.retain = int(spark.conf.get(RETAINED_STATES, "2")) if retain is None else retain
         self._own_states: list[list[str]] = [[]]
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -177,7 +179,7 @@ class VersionedTable:
         """Write ``rows``, then the version after ``base``, which has its folders and theirs."""
         number = base.number + 1
         folder = f"v{number:06d}-{uuid.uuid4().hex}"
-        rows.write.save(f"{self.path}/{folder}", self.file_format, timestampFormat=_MICROSECONDS)
+        rows.write.save(f"{self.path}/{folder}", self.file_format, **self.write_options)
         version = dataclasses.replace(
             base,
             number=number,
