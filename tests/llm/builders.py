@@ -13,7 +13,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "nul\0inside and \x1c separators \x85 that \xa0 are not ASCII white space",
-    "Ünïcödé İΣ 中文字符 😀😀 é " * 12,
+    "Ünïcödé İΣ 中文字符 😀😀 e\u0301 " * 12,
     "a " * 400,
     "a" * 3000,
     "ab" * 200,

@@ -1,10 +1,13 @@
 """The helpers that keep a hot key from landing in one task."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.builders import documents
+from timbrel.llm.anchors import repeated_anchors
 from timbrel.llm.corpus import aggregate_apart, texts_by_id, with_lanes
 from timbrel.llm.suffix_dedup import remove_repeated_bytes
+from timbrel.llm.words import Words
 
 
 def final_plan(result, capsys) -> str:
@@ -30,6 +33,18 @@ def test_a_key_with_a_third_of_the_rows_is_joined_and_grouped_in_parts(spark, co
     assert 500 <= lanes.agg(F.max("size")).first()[0] < 600
 
 
+def test_scattering_frequent_seeds_loses_no_repeat(spark, configure):
+    def symbols(texts: list[bytes]):
+        words = Words(texts)
+        return words.hashes(), words.counts
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    numbers = np.random.default_rng(0).zipf(1.3, 2000).tolist()
+    texts = texts_by_id(documents(spark, list(enumerate(map(str, numbers)))))
+    found = sorted(row.doc_id for row in repeated_anchors(texts, symbols, 1, 1, ["at"]).collect())
+    assert found == [doc_id for doc_id, number in enumerate(numbers) if numbers.count(number) > 1]
+
+
 def test_unique_ids_cost_no_shuffle_and_two_joins_share_one(spark, configure, capsys, target):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     documents(spark, {i: f"{i} and a passage that repeats" for i in range(9)}).write.parquet(target)

@@ -24,7 +24,7 @@ BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 library, counter = cache(Tokenizer.from_file), cache(TokenCounter)
 patient = settings(deadline=None, derandomize=True, database=None, max_examples=400)
-tricky = [*" \n\t\r.,'=a1é中Σ\xa0\x85́ 　\x1c", "  ", "'s", "the", "<|endoftext|>"]
+tricky = [*" \n\t\r.,'=a1é中Σ\xa0\x85\u0301\u2003\u3000\x1c", "  ", "'s", "the", "<|endoftext|>"]
 fragments = st.lists(st.sampled_from(tricky) | st.text(max_size=3), max_size=30)
 some_texts = st.lists(fragments.map("".join), min_size=1, max_size=4)
 

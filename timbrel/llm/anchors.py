@@ -58,17 +58,20 @@ def repeated_anchors(
     """``seed``, ``doc_id`` and the named places of every anchor whose seed occurs more than once.
 
     This takes one shuffle. A seed that repeats within a batch needs no further proof, so only its
-    first row there is sent to meet the others, and the rest are scattered. A seed that is in
-    every document thus weighs on its task with one row per batch.
+    first row is sent to meet the others. The rest, and those of the next batch, are scattered. A
+    seed that is in every document thus sends one row per input partition to its task.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = np.empty(0, np.int64)
         for batch in small_batches(batches):
             anchors = winnow(*symbols(batch["text"].to_pylist()), window, gram)
             order = np.argsort(anchors["seed"])
             first, size = runs(anchors["seed"][order])
+            seeds = anchors["seed"][order[first]]
+            new, frequent = ~np.isin(seeds, frequent, assume_unique=True), seeds[size > 1]
             kind = np.full(len(order), _FURTHER, np.int8)
-            kind[order[first]] = np.where(size > 1, _FIRST, _ALONE)
+            kind[order[first[new]]] = np.where(size[new] > 1, _FIRST, _ALONE)
             doc_id = batch["doc_id"].take(anchors["text"])
             columns = {"seed": anchors["seed"], "doc_id": doc_id, "kind": kind}
             yield pa.record_batch(columns | {p: anchors[p].astype(np.int32) for p in places})

@@ -44,7 +44,7 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity score and verdict, with the sentences that offend."""
+    """Every document's toxicity score and prediction, with the sentences that offend."""
     docs = read_table(spark, data_dir, "documents")
     return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
         "doc_id",

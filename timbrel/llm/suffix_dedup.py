@@ -4,6 +4,7 @@ No index could hold a whole corpus, and streaming every text past every shard wo
 So the corpus is sharded by content: the windows around each winnowed anchor form a segment, and
 equal windows can only lie in segments with the same seed. Segments whose seed is unique stay
 behind. What is shuffled is therefore highly repetitive, which is what these indexes are good at.
+Copies of whole documents, and of a segment within its own document, are folded beforehand.
 """
 
 from collections.abc import Iterator
