@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timbrel.llm.anchors import repeated_anchors
-from timbrel.llm.corpus import settle, texts_by_id, with_lanes
+from timbrel.llm.corpus import aggregate_apart, settle, texts_by_id, with_lanes
 from timbrel.llm.ragged import merge_spans
-from timbrel.llm.words import Words, small_batches
+from timbrel.llm.words import Words, batch_of, small_batches
 from timbrel.session import arrow_schema
 
 _REPEAT = "struct<start: int, end: int, source_id: long, source_start: int>"
@@ -87,20 +87,20 @@ def _seed_and_extend(
 def _requests(seeds: DataFrame, lane_seeds: int) -> DataFrame:
     """For each source as ``doc_id``, bounded lists of the documents and seeds that lead to it.
 
-    A seed is ``[shift, at]``: it starts at word ``at``, and in the source at ``at + shift``.
+    Seeds that stay within one document are dropped. Another is ``[shift, at]``: it starts at word
+    ``at``, and in the source at ``at + shift``.
     """
     place = F.struct("doc_id", "at")
-    earliest = seeds.groupBy("seed").agg(F.min(place).alias("source"), F.count("*").alias("count"))
-    paired = seeds.join(earliest.where(F.col("count") > 1), "seed").where(place != F.col("source"))
+    holders = F.min(place).alias("source"), F.max("doc_id").alias("latest")
+    earliest = aggregate_apart(seeds, ["seed"], *holders).where("source.doc_id < latest")
+    paired = seeds.join(earliest, "seed").where(place != F.col("source"))
     seed = F.array(F.col("source.at") - F.col("at"), "at")
     pairs = paired.groupBy(F.col("source.doc_id").alias("source_id"), "doc_id")
     pairs = settle(pairs.agg(F.sort_array(F.collect_list(seed)).alias("seeds")))
-    return (
-        with_lanes(pairs, ["source_id"], "doc_id", F.size("seeds"), lane_seeds)
-        .groupBy("source_id", "lane")
-        .agg(F.collect_list(F.struct("doc_id", "seeds")).alias("requests"))
-        .select(F.col("source_id").alias("doc_id"), "requests")
-    )
+    dealt = with_lanes(pairs, ["source_id"], "doc_id", F.size("seeds"), lane_seeds)
+    requests = F.collect_list(F.struct("doc_id", "seeds")).alias("requests")
+    lanes = aggregate_apart(dealt, ["source_id", "lane"], requests)
+    return lanes.select(F.col("source_id").alias("doc_id"), "requests")
 
 
 def _diagonal_runs(seeds: list[list[int]], gap: int) -> Iterator[tuple[int, list[int]]]:
@@ -129,9 +129,9 @@ def _quote_sources(
                     quoted = words[first : run[-1] + shift + reach] if source_id < doc_id else []
                     rows.append((doc_id, source_id, shift, first - shift, run, b" ".join(quoted)))
             if len(rows) >= 1024:
-                yield _to_batch(rows, schema)
+                yield batch_of(rows, schema)
                 rows = []
-    yield _to_batch(rows, schema)
+    yield batch_of(rows, schema)
 
 
 def _extend(words: list[bytes], excerpt: dict) -> Iterator[tuple[int, int]]:
@@ -174,7 +174,7 @@ def _extend_seeds(
                 if 0 <= at <= len(words) - min_words
             ]
             rows.append((doc_id.as_py(), matches, unmatched))
-        yield _to_batch(rows, schema)
+        yield batch_of(rows, schema)
 
 
 def _maximal_repeats(matches: list[dict]) -> list[tuple[int, int, int, int]]:
@@ -203,10 +203,6 @@ def _cut_repeats(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
                 cuts = [starts[at] if at < count else len(text) for span in spans for at in span]
                 edges = [0, *cuts, len(text)]
                 text = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            removed = sum(end - start for start, end in spans)
-            rows.append((document["doc_id"], count, removed, repeats, text.decode(errors="replace")))
-        yield _to_batch(rows, schema)
-
-
-def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+            removed, kept = sum(end - start for start, end in spans), text.decode(errors="replace")
+            rows.append((document["doc_id"], count, removed, repeats, kept))
+        yield batch_of(rows, schema)
