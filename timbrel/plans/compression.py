@@ -14,8 +14,8 @@ from timbrel.operators.audio import (
     reencode_files,
 )
 from timbrel.operators.documents import build_vectors
-from timbrel.operators.exhaustive import exact_neighbour_lists
 from timbrel.operators.model_input import Scaling
+from timbrel.operators.search import nearest_exact
 from timbrel.plans.ingest import choose_width
 from timbrel.session import checkpoint
 from timbrel.sources.corpus import FILE_IDENTITY, audio_files, open_corpus, write_folder
@@ -114,7 +114,7 @@ def _with_neighbours(both: DataFrame, version: str) -> DataFrame:
     """One version's files, with all that is known of each in a record named after the version."""
     files = both.where(F.col("version") == version)
     points = files.select(F.col("file_name").alias("id"), "vector").dropna()
-    lists = exact_neighbour_lists(points).select("query_id", "neighbours.id")
+    lists = nearest_exact(points).select("query_id", "neighbours.id")
     lists = lists.toDF("file_name", "neighbours")
     empty_if_alone = F.when(F.col("vector").isNotNull(), F.coalesce("neighbours", F.array()))
     known = files.join(lists, "file_name", "left").withColumn("neighbours", empty_if_alone)
