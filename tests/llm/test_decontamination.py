@@ -33,6 +33,14 @@ def test_hits_are_exact_for_any_block_size(spark, corpus, items, block_bytes):
     assert_same_rows(result, brute_force.contamination(corpus, items), "doc_id")
 
 
+def test_no_plan_holds_all_blocks_of_the_benchmark(spark, capsys):
+    texts, items = {1: "red green", 2: "green blue", 3: "grey"}, [(1, "red"), (2, "blue")]
+    result = find_contamination(documents(spark, texts), benchmark(spark, items), block_bytes=1)
+    result.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert_same_rows(result, brute_force.contamination(texts, items), "doc_id")
+
+
 def test_longest_matches_and_their_first_places(spark):
     rng = random.Random(3)
     corpus = {doc_id: " ".join(prose(rng, 60, 3)) for doc_id in rng.sample(range(99), 20)}

@@ -2,13 +2,13 @@
 
 Each task sorts the word suffixes of a few megabytes of whole documents at a time, and searches
 them for every suffix of every item. Texts are never shuffled. The benchmark reaches the tasks in
-blocks of bounded size, and each block takes one pass over the corpus.
+blocks of bounded size. Each takes one pass over the corpus, which ends before the next is read.
 
 Words are runs of ASCII letters and digits and of all other characters beyond ASCII, with A to Z in
 lower case. They are compared by 64-bit hashes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -52,7 +52,9 @@ def find_contamination(
     without documents the result is empty. Null and repeated document ids and other columns are
     treated as by :func:`~timbrel.llm.corpus.texts_by_id`.
     """
-    found = _search_shards(docs, benchmark, partial(_hits, window=window), _HITS, block_bytes)
+    passes = _search_shards(docs, benchmark, partial(_hits, window=window), _HITS, block_bytes)
+    # The first pass lists every document, so the others need only add their hits.
+    found = _one_by_one(rows.where("longest > 0") if n else rows for n, rows in enumerate(passes))
 
     def all_of(name: str):
         return F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_list(name)))))
@@ -84,7 +86,7 @@ def longest_matches(
     """
     items = benchmark.select("item_id", "text").distinct()
     locate = partial(_matches, min_words=min_words)
-    found = _search_shards(docs, items, locate, _MATCHES, block_bytes)
+    found = _one_by_one(_search_shards(docs, items, locate, _MATCHES, block_bytes))
     merged = found.groupBy("item_id", "item_start", "length").agg(
         F.sum("count").alias("occurrences"), F.min(F.struct("doc_id", "doc_start")).alias("first")
     )
@@ -119,8 +121,8 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Suffi
 
 def _search_shards(
     docs: DataFrame, benchmark: DataFrame, report: Callable, schema: str, block_bytes: int
-) -> DataFrame:
-    """What ``report(shard, suffix array, items)`` gives for every shard and benchmark block."""
+) -> Iterator[DataFrame]:
+    """For each benchmark block, what ``report(shard, suffix array, items)`` gives on all shards."""
 
     def search(items: _Suffixes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, SHARD_BYTES):
@@ -129,8 +131,13 @@ def _search_shards(
             yield report(shard, sort_suffixes(shard.symbols), items)
 
     texts = spread(texts_by_id(docs))
-    blocks = _benchmark_blocks(benchmark, block_bytes)
-    return reduce(DataFrame.union, (texts.mapInArrow(partial(search, b), schema) for b in blocks))
+    for block in _benchmark_blocks(benchmark, block_bytes):
+        yield texts.mapInArrow(partial(search, block), schema)
+
+
+def _one_by_one(passes: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all passes. A union of unfinished ones would carry every block to every task."""
+    return reduce(DataFrame.union, map(settle, passes))
 
 
 def _narrow(shard: _Suffixes, order: np.ndarray, items: _Suffixes) -> Iterator[tuple]:
