@@ -61,6 +61,21 @@ def repeated_anchors(
     first row is sent to meet the others. The rest, and those of the next batch, are scattered. A
     seed that is in every document thus sends one row per input partition to its task.
     """
+    scatter = F.when(F.col("kind") == _FURTHER, F.hash("doc_id", *places))
+    met = F.count("*").over(Window.partitionBy("seed", scatter))
+    anchors = marked_anchors(texts, symbols, window, gram, places).withColumn("met", met)
+    repeated = anchors.where((F.col("kind") != _ALONE) | (F.col("met") > 1))
+    return settle(repeated.select("seed", "doc_id", *places))
+
+
+def marked_anchors(
+    texts: DataFrame, symbols: Symbols, window: int, gram: int, places: list[str]
+) -> DataFrame:
+    """Every anchor with its ``kind``: alone in its batch, the first of several, or a further one.
+
+    The kind decides where a row is sent. A task that runs again must send it the same way, as
+    others may have read the lost output already, so it takes its texts in the order of their ids.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.empty(0, np.int64)
@@ -77,8 +92,4 @@ def repeated_anchors(
             yield pa.record_batch(columns | {p: anchors[p].astype(np.int32) for p in places})
 
     schema = ", ".join(["seed long, doc_id long, kind byte", *(f"{p} int" for p in places)])
-    scatter = F.when(F.col("kind") == _FURTHER, F.hash("doc_id", *places))
-    met = F.count("*").over(Window.partitionBy("seed", scatter))
-    anchors = spread(texts).mapInArrow(find, schema).withColumn("met", met)
-    repeated = anchors.where((F.col("kind") != _ALONE) | (F.col("met") > 1))
-    return settle(repeated.select("seed", "doc_id", *places))
+    return spread(texts).sortWithinPartitions("doc_id").mapInArrow(find, schema)
