@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from timbrel.session import is_local
+from timbrel.session import default_settings, is_local
 from timbrel.sources.versioned import VersionedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -48,7 +48,7 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_once).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
+    with default_settings(stream.sparkSession, _state_defaults(stream.sparkSession)):
         return writer.start(checkpointLocation=f"{table.path}/_checkpoint")
 
 
@@ -127,17 +127,9 @@ def drop_repeats(stream: DataFrame, *key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset options just while a stream starts, which is when it copies them."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Options that need to hold just while a stream starts, which is when it copies them."""
     defaults = dict(STATE_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return defaults
