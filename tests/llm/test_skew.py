@@ -1,11 +1,12 @@
 """The helpers that keep a hot key from landing in one task."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.builders import documents
 from timbrel.llm.anchors import repeated_anchors
-from timbrel.llm.corpus import aggregate_apart, texts_by_id, with_lanes
+from timbrel.llm.corpus import aggregate_apart, settle, texts_by_id, with_lanes
 from timbrel.llm.suffix_dedup import remove_repeated_bytes
 from timbrel.llm.words import Words
 
@@ -45,6 +46,16 @@ def test_scattering_frequent_seeds_loses_no_repeat(spark, configure):
     assert found == [doc_id for doc_id, number in enumerate(numbers) if numbers.count(number) > 1]
 
 
+def test_long_texts_reach_python_in_batches_of_bounded_bytes(spark):
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(0, 40, 1, 1).select(F.lpad(F.col("id").cast("string"), 1 << 20, "x"))
+    sizes = [row.size for row in settle(texts.mapInArrow(measure, "size long")).collect()]
+    assert sum(sizes) >= 40 << 20 and max(sizes) < 10 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_unique_ids_cost_no_shuffle_and_two_joins_share_one(spark, configure, capsys, target):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     documents(spark, {i: f"{i} and a passage that repeats" for i in range(9)}).write.parquet(target)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.compare import rows_of
 from tests.llm.brute_force import assert_gapless_sequences
-from tests.llm.builders import ODD_TEXTS, documents, with_odd_ids
+from tests.llm.builders import ODD_TEXTS, documents, prose, with_odd_ids
 from timbrel.llm.bins import best_fit_decreasing, lower_bound
 from timbrel.llm.chunks import as_strings, distinct_chunks, respects_chunks
 from timbrel.llm.encoding import Encoder
@@ -33,6 +33,15 @@ def ids_of(path: str, text: str | None) -> list[int]:
     return library(path).encode(text or "", add_special_tokens=False).ids
 
 
+def encoded(path: str, batches: list[list[str]], **options: int) -> list[list[int]]:
+    rows = [pa.record_batch({"text": pa.array(texts, pa.binary())}) for texts in batches]
+    return [
+        part.tolist()
+        for _, ids, sizes in Encoder(path).encode(rows, **options)
+        for part in np.split(ids, np.cumsum(sizes)[:-1])
+    ]
+
+
 @patient
 @given(some_texts)
 def test_array_merging_counts_as_the_library_does(tokenizer_path, texts):
@@ -54,9 +63,18 @@ def test_chunks_have_the_ids_of_the_whole_text(tokenizer_path, texts):
 def test_words_of_any_letters_get_the_ids_of_the_library(tokenizer_path, name):
     letters = [chr(code) for code in range(0x2000) if chr(code).isalpha()]
     texts = [f"{letter} a{letter}b." for letter in letters]
-    [(_, ids, sizes)] = Encoder(tokenizer_path(name)).encode(pa.array(texts, pa.binary()))
-    found = [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
-    assert found == [ids_of(tokenizer_path(name), text) for text in texts]
+    path = tokenizer_path(name)
+    assert encoded(path, [texts]) == [ids_of(path, text) for text in texts]
+
+
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+@pytest.mark.parametrize("glossary_bytes", [0, 5000, 1 << 20])
+def test_words_remembered_from_earlier_batches_keep_their_ids(tokenizer_path, name, glossary_bytes):
+    rng, path = random.Random(0), tokenizer_path(name)
+    batches = [[" ".join(prose(rng, 40, 400)) for _ in range(3)] for _ in range(8)]
+    batches = [[""], *batches, ODD_TEXTS[1:], [], [""], batches[0], ODD_TEXTS[1:]]
+    expected = [ids_of(path, text) for texts in batches for text in texts]
+    assert encoded(path, batches, glossary_bytes=glossary_bytes) == expected
 
 
 def test_every_row_is_counted(spark, corpus, tokenizer_path):

@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timbrel.operators.ordering import first_per_key
-from timbrel.session import checkpoint
+from timbrel.session import checkpoint, default_settings
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of text is held twice outside the heap and twice in Python, for every running task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def utf8(text: str | Column) -> Column:
@@ -35,14 +39,9 @@ def settle(rows: DataFrame) -> DataFrame:
     Otherwise they stay on the executors' disks until some garbage collection, and a job of
     several steps needs room for all of them at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        # Spark reads the setting when a DataFrame is made, hence the new one.
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
+        # Spark decides on the release when a DataFrame is made, hence the new one.
         return checkpoint(rows.select("*"))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def aggregate_apart(rows: DataFrame, key: list[str], *totals: Column) -> DataFrame:

@@ -1,18 +1,37 @@
 """The token ids of many texts from the ``tokenizers`` library, with few calls into it."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from timbrel.llm.chunks import as_strings, distinct_chunks, load_tokenizer, respects_chunks
 from timbrel.llm.ragged import bounded_slices, offsets_of, ranges, sums
-from timbrel.llm.words import text_slices
+from timbrel.llm.words import small_batches, text_slices
 
 _BYTES_PER_CALL = 1 << 15
 _CHUNKS_AT_ONCE = 1 << 17
+_BATCH_BYTES = 12 << 20
+
+
+class _Glossary(NamedTuple):
+    """Chunks of text and their ids, of which each chunk has as many as ``sizes`` says."""
+
+    chunks: pa.Array
+    ids: np.ndarray
+    sizes: np.ndarray
+
+    def find(self, chunks: pa.Array) -> np.ndarray:
+        """The entry of each of ``chunks``, or -1 if there is none or the chunk came before."""
+        # The hash table is built of the value set, which is the smaller side this way round.
+        places = pc.index_in(self.chunks, chunks).fill_null(-1).to_numpy()
+        entries = np.full(len(chunks), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        return entries
 
 
 class Encoder:
@@ -26,22 +45,48 @@ class Encoder:
         self._ends_word = np.zeros(max(ids.values()) + 1, bool)
         self._ends_word[[i for token, i in ids.items() if token.endswith(suffix or "")]] = True
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For consecutive slices of UTF-8 texts: the slice, its ids, and how many each text has."""
+    def encode(
+        self, batches: Iterable[pa.RecordBatch], glossary_bytes: int = 24 << 20
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """A task's rows, a few at a time, with the ids of their ``text`` and how many each has.
+
+        The chunks of the first batches are remembered, up to ``glossary_bytes``. The frequent words
+        are among them, and so are tokenized once per task. The limit changes no result.
+        """
         # A task has one core, and the library would start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer = None
+        remembered = _Glossary(pa.array([], pa.binary()), np.empty(0, "<u4"), np.empty(0, np.int64))
+        for batch in small_batches(batches, _BATCH_BYTES):
+            tokenizer = tokenizer or Tokenizer.from_str(self._definition)
+            chunks, places, counts = self._chunks_of(batch["text"])
+            known, entries = self._extended(remembered, tokenizer, chunks)
+            if sum(column.nbytes for column in known) <= glossary_bytes:
+                remembered = known
+            starts, sizes = offsets_of(known.sizes)[entries], known.sizes[entries]
+            offsets = offsets_of(counts)
+            for part in bounded_slices(counts, _CHUNKS_AT_ONCE):
+                used = places[offsets[part.start] : offsets[part.stop]]
+                ids = known.ids[ranges(starts[used], sizes[used])]
+                yield batch[part], ids, sums(sizes[used], counts[part])
+
+    def _chunks_of(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """As :func:`distinct_chunks`; a tokenizer that looks across words gets whole texts."""
         if self._by_chunks:
-            chunks, places, counts = distinct_chunks(texts)
-        else:
-            chunks, places, counts = texts, np.arange(len(texts)), np.ones(len(texts), np.int64)
-        parts = [slice(0), *text_slices(chunks, _BYTES_PER_CALL)]
-        encoded = [self._encode_chunks(tokenizer, as_strings(chunks[part])) for part in parts]
-        ids, sizes = map(np.concatenate, zip(*encoded))
-        starts, offsets = offsets_of(sizes), offsets_of(counts)
-        for part in bounded_slices(counts, _CHUNKS_AT_ONCE):
-            used = places[offsets[part.start] : offsets[part.stop]]
-            yield part, ids[ranges(starts[used], sizes[used])], sums(sizes[used], counts[part])
+            return distinct_chunks(texts)
+        return texts.cast(pa.binary()), np.arange(len(texts)), np.ones(len(texts), np.int64)
+
+    def _extended(
+        self, glossary: _Glossary, tokenizer: Tokenizer, chunks: pa.Array
+    ) -> tuple[_Glossary, np.ndarray]:
+        """A glossary that also has all of ``chunks``, and their entries in it."""
+        entries = glossary.find(chunks)
+        new = chunks.filter(entries < 0)
+        entries[entries < 0] = len(glossary.chunks) + np.arange(len(new))
+        parts = text_slices(new, _BYTES_PER_CALL)
+        encoded = [self._encode_chunks(tokenizer, as_strings(new[part])) for part in parts]
+        ids, sizes = map(np.concatenate, zip((glossary.ids, glossary.sizes), *encoded))
+        return _Glossary(pa.concat_arrays([glossary.chunks, new]), ids, sizes), entries
 
     def _encode_chunks(self, tokenizer: Tokenizer, chunks: list[str]) -> tuple[np.ndarray, ...]:
         """All ids in order, and how many each chunk has.

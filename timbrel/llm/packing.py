@@ -51,21 +51,20 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     encoder = Encoder(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, ids, sizes in encoder.encode(batch["text"]):
-                ids, sizes = np.insert(ids, offsets_of(sizes)[1:], end_id), sizes + 1
-                counts = -(-sizes // capacity)
-                text, piece = owners(counts), ranges(0, counts)
-                lengths = np.minimum(sizes[text] - piece * capacity, capacity)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][part].take(text),
-                        "piece": piece.astype(np.int32),
-                        "start": piece * capacity,
-                        "length": lengths,
-                        "ids": [each.tobytes() for each in np.split(ids, np.cumsum(lengths)[:-1])],
-                    }
-                )
+        for batch, ids, sizes in encoder.encode(batches):
+            ids, sizes = np.insert(ids, offsets_of(sizes)[1:], end_id), sizes + 1
+            counts = -(-sizes // capacity)
+            text, piece = owners(counts), ranges(0, counts)
+            lengths = np.minimum(sizes[text] - piece * capacity, capacity)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(text),
+                    "piece": piece.astype(np.int32),
+                    "start": piece * capacity,
+                    "length": lengths,
+                    "ids": [each.tobytes() for each in np.split(ids, np.cumsum(lengths)[:-1])],
+                }
+            )
 
     return spread(texts_by_id(docs)).mapInArrow(cut, _PIECES)
 
