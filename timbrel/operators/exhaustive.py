exact_neighbour_table: compare each two blocks once, behind a screen

Symptom: Five times the vectors took ten times the CPU and seven times the shuffle.
Evidence: Every block visited every other, so each pair was measured twice and fully ranked in double precision; at 51,282 vectors the two search stages took 24 of 39 task seconds.
Fix: One visit now answers both blocks, and a single-precision screen with a safe error margin hands the exact ranking only the items that can win. The rows are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 464 -> 269 s, shuffle 0.62 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.05 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 9191 -> 2809 s, shuffle 12.62 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.30 GB, longest task 190 -> 91 s, peak JVM execution memory of a task 403 -> 470 MB; with hot keys, at 1 GB of input CPU 239 -> 210 s, shuffle 0.22 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -1,23 +1,27 @@
 """The exact neighbour list of every vector of a table, for all widths in one plan.
 
 Vectors are sorted so that similar ones lie together, and packed into blocks of bounded size. A
-block first searches itself, which bounds every answer, and is summarised by a few balls. Another
-block then sends it one packed row with just the queries whose bound reaches a ball, or nothing.
+block first searches itself, which bounds every answer. It is summarised by a few balls, and by a
+margin that nearly all of its bounds stay within.
+
+Distance is symmetric, so of any two blocks one hosts a mutual visit that answers both. The other
+sends it one packed row with just the vectors that come within their own bound, or the host's
+margin, of a ball. Only the host's few queries with a bound beyond its margin travel the other way.
 
 On vectors without clusters few are ruled out and the arithmetic is quadratic, as for any exact
-search. A query then travels once per block.
+search. A vector then travels to every second block.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timbrel.functions.arrow import to_lists, to_matrix, to_ragged_lists
-from timbrel.functions.neighbours import closest, directions
+from timbrel.functions.neighbours import directions
+from timbrel.functions.screening import closest_among, closest_both_ways
 from timbrel.functions.vectors import DISTANCE_DECIMALS, all_finite
 from timbrel.operators.matching import best_hits
 from timbrel.operators.ordering import first_per_key, number_rows
@@ -27,6 +31,8 @@ from timbrel.session import arrow_schema, checkpoint
 BLOCK_ROWS = 16_384
 _BLOCK_VALUES = 1 << 21
 _BALLS = 64
+# A margin that covered every bound would let one outlier invite whole blocks.
+_MARGIN_SHARE = 0.95
 _SLACK = 2 * 10.0**-DISTANCE_DECIMALS
 
 
@@ -79,7 +85,7 @@ def _search_blocks(packed: DataFrame, k: int) -> DataFrame:
 
     def summarise(row: pa.StructScalar) -> dict[str, pa.Array]:
         table = pa.Table.from_struct_array(row["members"].values)
-        found = closest(table, table, k)
+        found = closest_among(table, k)
         distances = found["distance"].to_numpy().reshape(len(table), -1)
         bounds = distances.max(axis=1) if len(table) >= k else np.full(len(table), np.inf)
         centres, radii = _balls(directions(table["vector"]))
@@ -89,29 +95,42 @@ def _search_blocks(packed: DataFrame, k: int) -> DataFrame:
     def choose_guests(row: pa.StructScalar) -> dict[str, pa.Array]:
         members, bounds = row["members"].values, row["bounds"].values.to_numpy()
         gaps = _apart(directions(members.field("vector")), to_matrix(row["centres"].values))
-        reaching = (gaps - row["radii"].values.to_numpy()).min(axis=1) <= bounds + _SLACK
+        gaps = (gaps - row["radii"].values.to_numpy()).min(axis=1) - _SLACK
+        if row["mutual"].as_py():
+            reaching = gaps <= np.maximum(bounds, row["host_margin"].as_py())
+        else:
+            reaching = (gaps <= bounds) & (bounds > row["margin"].as_py())
         return {"members": members.filter(reaching), "bounds": bounds[reaching]}
 
     def receive(row: pa.StructScalar) -> dict[str, pa.Array]:
         guests, hosts = (pa.Table.from_struct_array(row[n].values) for n in ("members", "hosts"))
-        found = closest(guests, hosts, k)
-        bounds = np.repeat(row["bounds"].values.to_numpy(), min(k, len(hosts)))
-        return {"hits": _as_structs(found.filter(pc.less_equal(found["distance"], bounds)))}
+        bounds, host_bounds = (row[n].values.to_numpy() for n in ("bounds", "host_bounds"))
+        asking = row["mutual"].as_py() & (host_bounds <= row["host_margin"].as_py())
+        found = closest_both_ways(guests, bounds, hosts, np.where(asking, host_bounds, np.nan), k)
+        return {"hits": _as_structs(found)}
 
     summary = f"{bounded}, centres array<array<double>>, radii array<double>, {hits}"
-    blocks = checkpoint(_map_blocks(packed, summarise, ["width", "block"], summary))
+    summaries = _map_blocks(packed, summarise, ["width", "block"], summary)
+    margin = F.get(F.sort_array("bounds"), (F.size("bounds") * _MARGIN_SHARE).cast("int"))
+    blocks = checkpoint(summaries.withColumn("margin", margin))
+    hosts = blocks.withColumnsRenamed(
+        {"block": "host", "members": "hosts", "bounds": "host_bounds", "margin": "host_margin"}
+    )
     lasts = blocks.groupBy("width").agg(F.max("block").alias("last"))
+    # The direction alternates, so that every block hosts half of its mutual visits.
+    mutual = (F.col("block") > F.col("host")) == ((F.col("block") + F.col("host")) % 2 == 1)
     invitations = (
-        blocks.select("width", F.col("block").alias("host"), "centres", "radii")
+        hosts.select("width", "host", "centres", "radii", "host_margin")
         .join(lasts, "width")
         .repartition("width", "host")
         .withColumn("block", F.explode(F.sequence(F.lit(0), "last")))
         .where(F.col("block") != F.col("host"))
-        .join(blocks.select("width", "block", "members", "bounds"), ["width", "block"])
+        .join(blocks.select("width", "block", "members", "bounds", "margin"), ["width", "block"])
+        .withColumn("mutual", mutual)
     )
-    guests = _map_blocks(invitations, choose_guests, ["width", "host"], bounded)
-    hosts = blocks.select("width", F.col("block").alias("host"), F.col("members").alias("hosts"))
-    visits = guests.where(F.size("members") > 0).join(hosts, ["width", "host"])
+    terms = ["width", "host", "host_margin", "mutual"]
+    guests = _map_blocks(invitations, choose_guests, terms, bounded).where(F.size("members") > 0)
+    visits = guests.join(hosts.select("width", "host", "hosts", "host_bounds"), ["width", "host"])
     found = _map_blocks(visits, receive, ["width"], hits)
     return found.select(F.inline("hits")).union(blocks.select(F.inline("hits")))
 
