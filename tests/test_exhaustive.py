@@ -1,5 +1,6 @@
 """Exact lists for whole tables of made-up vectors: their rows, and the work that they take."""
 
+import re
 from unittest.mock import Mock
 
 import numpy as np
@@ -13,10 +14,10 @@ from tests.test_search import awkward_catalog, exact_lists
 from timbrel.functions import screening
 from timbrel.functions.arrow import to_lists
 from timbrel.functions.neighbours import closest
-from timbrel.operators import exhaustive
+from timbrel.operators import exhaustive, ordering
 from timbrel.operators.exhaustive import exact_neighbour_lists
 from timbrel.operators.search import ranked
-from timbrel.session import local_rows
+from timbrel.session import checkpoint, local_rows
 
 
 def unclustered(count: int) -> dict:
@@ -79,10 +80,26 @@ def test_a_vector_travels_to_about_half_of_the_blocks_at_most(spark, monkeypatch
     vectors = catalog(600)
     found = as_lists(ranked(exact_neighbour_lists(points(spark, vectors), block_rows=100)))
     assert found == exact_lists(vectors)
-    [journeys] = steps["receive"].agg(F.sum(F.size("members"))).first()
+    [journeys] = steps["receive"].agg(F.sum(F.size("guests"))).first()
     assert journeys < 0.6 * 600 * 5
 
 
+def test_single_vectors_are_shuffled_only_to_be_thinned_sorted_and_packed(
+    spark, configure, monkeypatch, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    steps = Mock(wraps=checkpoint)
+    for module in (exhaustive, ordering):
+        monkeypatch.setattr(module, "checkpoint", steps)
+    vectors = clustered(60)
+    vectors |= {i: vectors[0] for i in range(5)}
+    lists = exact_neighbour_lists(points(spark, vectors))
+    for step in [lists, *(call.args[0] for call in steps.call_args_list)]:
+        step.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*vector#", capsys.readouterr().out)) == 3
+    assert as_lists(ranked(lists)) == exact_lists(vectors)
+
+
 def test_null_and_repeated_ids(spark):
     east, north, west, south = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.1], [0.0, -1.0]
     rows = [(1, east), (1, east), (None, south), (2, south), (3, west), (3, [5.0]), (4, [5.0])]

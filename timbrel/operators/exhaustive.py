exact_neighbour_table: stop reshuffling every vector

Symptom: 21 MB of vectors still caused 162 MB of shuffle, of which only 21 MB were visits between blocks.
Evidence: The plan moved all vectors nine times; three of those only handed lists back to equal vectors, in a join that took 7 of 17 JVM CPU seconds.
Fix: Lists go back by id, and only vectors with more than k copies are joined by value. Blocks are numbered without a window, and both block joins share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 464 -> 269 s, shuffle 0.62 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.05 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 9191 -> 2809 s, shuffle 12.62 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.30 GB, longest task 190 -> 91 s, peak JVM execution memory of a task 403 -> 470 MB; with hot keys, at 1 GB of input CPU 239 -> 210 s, shuffle 0.22 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timbrel.functions.arrow import to_lists, to_matrix, to_ragged_lists
@@ -34,6 +34,7 @@ _BALLS = 64
 # A margin that covered every bound would let one outlier invite whole blocks.
 _MARGIN_SHARE = 0.95
 _SLACK = 2 * 10.0**-DISTANCE_DECIMALS
+_EQUAL = ["digest", "vector"]
 
 
 def exact_neighbour_lists(
@@ -45,17 +46,33 @@ def exact_neighbour_lists(
     vectors are searched for once, and only their ``k + 1`` lowest ids can be found.
     """
     usable = vectors.select("id", "vector").where(all_finite("vector"))
-    equal = [F.xxhash64("vector"), "vector"]
-    contenders = first_per_key(usable, equal, ["id"], k + 1, rank="copy")
+    usable = usable.withColumn("digest", F.xxhash64("vector"))
+    contenders = first_per_key(usable, _EQUAL, ["id"], k + 1, rank="copy")
+    copies = Window.partitionBy(*_EQUAL).orderBy("id")
+    copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    grouped = {"first": F.first("id").over(copies), "copies": F.count("*").over(copies)}
     located = {"width": F.size("vector"), "locality": F.arrow_udf(_locality, "long")("vector")}
-    contenders = checkpoint(contenders.withColumns(located))
+    contenders = checkpoint(contenders.withColumns(grouped).withColumns(located))
     hits = _search_blocks(_pack(contenders, block_rows), k + 1)
 
-    lists = best_hits(hits, k + 1).toDF("id", "neighbours")
-    by_vector = contenders.where("copy = 1").join(lists, "id").select("vector", "neighbours")
+    lists = _share_lists(best_hits(hits, k + 1).toDF("first", "neighbours"), contenders, usable, k)
     others = F.slice(F.filter("neighbours", lambda entry: entry["id"] != F.col("id")), 1, k)
-    answered = usable.join(by_vector, "vector").select("id", others).toDF("query_id", "neighbours")
-    return answered.where(F.size("neighbours") > 0)
+    return lists.select("id", others).toDF("query_id", "neighbours").where(F.size("neighbours") > 0)
+
+
+def _share_lists(lists: DataFrame, contenders: DataFrame, usable: DataFrame, k: int) -> DataFrame:
+    """Each usable row's ``id``, with the ``neighbours`` of the ``first`` copy of its vector.
+
+    Contenders get theirs by id. Only a vector with more than ``k`` copies can have left some
+    behind, so only such a vector is shuffled again to find them.
+    """
+    frequent = F.when(F.col("copy") > k, F.struct(*_EQUAL)).alias("frequent")
+    listed = checkpoint(contenders.select("id", "first", "copies", frequent).join(lists, "first"))
+    by_id = listed.where(F.col("copies") <= k).select("id", "neighbours")
+    by_vector = listed.where(F.col("frequent").isNotNull()).select("frequent.*", "neighbours")
+    if by_vector.isEmpty():
+        return by_id
+    return by_id.union(usable.join(by_vector, _EQUAL).select("id", "neighbours"))
 
 
 def _locality(vectors: pa.Array) -> pa.Array:
@@ -71,8 +88,12 @@ def _locality(vectors: pa.Array) -> pa.Array:
 def _pack(contenders: DataFrame, block_rows: int) -> DataFrame:
     """One row per ``width`` and ``block``, numbered from 0, with its ``members``."""
     size = F.least(F.lit(block_rows), F.ceil(_BLOCK_VALUES / F.col("width")))
-    numbered = number_rows(contenders, "place", ["locality", "id"], ["width"])
-    blocks = numbered.groupBy("width", F.floor(F.col("place") / size).alias("block"))
+    # Numbering within each width would shuffle the vectors once more, and widths are few.
+    order = ["width", "locality", "id"]
+    numbered = number_rows(contenders.select(*order, "vector"), "place", order)
+    starts = numbered.groupBy("width").agg(F.min("place").alias("start"))
+    block = F.floor((F.col("place") - F.col("start")) / size).alias("block")
+    blocks = numbered.join(F.broadcast(starts), "width").groupBy("width", block)
     return blocks.agg(F.collect_list(F.struct("id", "vector")).alias("members"))
 
 
@@ -103,34 +124,33 @@ def _search_blocks(packed: DataFrame, k: int) -> DataFrame:
         return {"members": members.filter(reaching), "bounds": bounds[reaching]}
 
     def receive(row: pa.StructScalar) -> dict[str, pa.Array]:
-        guests, hosts = (pa.Table.from_struct_array(row[n].values) for n in ("members", "hosts"))
-        bounds, host_bounds = (row[n].values.to_numpy() for n in ("bounds", "host_bounds"))
-        asking = row["mutual"].as_py() & (host_bounds <= row["host_margin"].as_py())
-        found = closest_both_ways(guests, bounds, hosts, np.where(asking, host_bounds, np.nan), k)
+        guests, hosts = (pa.Table.from_struct_array(row[n].values) for n in ("guests", "members"))
+        guest_bounds, bounds = (row[n].values.to_numpy() for n in ("guest_bounds", "bounds"))
+        asking = row["mutual"].as_py() & (bounds <= row["margin"].as_py())
+        found = closest_both_ways(guests, guest_bounds, hosts, np.where(asking, bounds, np.nan), k)
         return {"hits": _as_structs(found)}
 
     summary = f"{bounded}, centres array<array<double>>, radii array<double>, {hits}"
     summaries = _map_blocks(packed, summarise, ["width", "block"], summary)
     margin = F.get(F.sort_array("bounds"), (F.size("bounds") * _MARGIN_SHARE).cast("int"))
     blocks = checkpoint(summaries.withColumn("margin", margin))
-    hosts = blocks.withColumnsRenamed(
-        {"block": "host", "members": "hosts", "bounds": "host_bounds", "margin": "host_margin"}
-    )
+    # Both joins take these very columns, so they share one shuffle.
+    contents = blocks.select("width", "block", "members", "bounds", "margin")
     lasts = blocks.groupBy("width").agg(F.max("block").alias("last"))
     # The direction alternates, so that every block hosts half of its mutual visits.
     mutual = (F.col("block") > F.col("host")) == ((F.col("block") + F.col("host")) % 2 == 1)
     invitations = (
-        hosts.select("width", "host", "centres", "radii", "host_margin")
+        blocks.selectExpr("width", "block AS host", "centres", "radii", "margin AS host_margin")
         .join(lasts, "width")
         .repartition("width", "host")
         .withColumn("block", F.explode(F.sequence(F.lit(0), "last")))
         .where(F.col("block") != F.col("host"))
-        .join(blocks.select("width", "block", "members", "bounds", "margin"), ["width", "block"])
+        .join(contents, ["width", "block"])
         .withColumn("mutual", mutual)
     )
-    terms = ["width", "host", "host_margin", "mutual"]
-    guests = _map_blocks(invitations, choose_guests, terms, bounded).where(F.size("members") > 0)
-    visits = guests.join(hosts.select("width", "host", "hosts", "host_bounds"), ["width", "host"])
+    guests = _map_blocks(invitations, choose_guests, ["width", "host", "mutual"], bounded)
+    guests = guests.toDF("width", "block", "mutual", "guests", "guest_bounds")
+    visits = guests.where(F.size("guests") > 0).join(contents, ["width", "block"])
     found = _map_blocks(visits, receive, ["width"], hits)
     return found.select(F.inline("hits")).union(blocks.select(F.inline("hits")))
 
