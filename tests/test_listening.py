@@ -1,12 +1,13 @@
 """Transitions and tastes from a made-up play log with a shared account and endless repeats."""
 
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import play, points, table
+from tests.builders import clustered, play, points, table
 from timbrel.operators import joins, listening
 
 
@@ -27,6 +28,47 @@ def test_transitions_cross_range_borders(spark, many_partitions, n_plays):
     assert found == expected
 
 
+def test_hits_are_few_and_include_every_frequent_track(spark):
+    heard = [*range(100, 400), *[7] * 60, *[8] * 60, *[None] * 90]
+    plays = table(spark, "plays", [play(i, 1, track, i) for i, track in enumerate(heard)])
+    hits = listening.hit_tracks(plays.repartition(5), share=0.1)
+    assert {7, 8} <= set(hits) and None not in hits and len(hits) <= 10
+    assert listening.hit_tracks(table(spark, "plays", [])) == []
+
+
+def test_both_directions_share_a_task_and_a_hit_gathers_no_vectors(
+    spark, many_partitions, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pairs = spark.range(40).toDF("from_id").crossJoin(spark.range(40).toDF("to_id"))
+
+    def tasks(**options) -> dict:
+        measured = listening.with_distances(pairs, points(spark, clustered(40)), **options)
+        rows = measured.select("from_id", "to_id", F.spark_partition_id(), "distance").collect()
+        return {(a, b): task for a, b, task, _ in rows}
+
+    by_id = tasks()
+    assert all(by_id[a, b] == by_id[b, a] for a, b in by_id)
+    with_hit = tasks(hits=[39])
+    assert all(with_hit[a, 39] == with_hit[39, a] == with_hit[a, a] for a in range(40))
+
+
+@pytest.mark.parametrize("options", [{}, {"hits": [2]}, {"hits": [1, 4, 9]}])
+def test_distances_of_null_unknown_and_repeated_tracks(spark, options):
+    tracks = points(spark, {1: [2.0, 0], 2: [-1.0, 0], 3: [0.0, 0], 4: [1.0, 0], None: [1.0, 0]})
+    tracks = tracks.union(points(spark, {4: [-3.0, 0]}))
+    signs, apart = {1: [1], 2: [-1], 3: [0], 4: [1, -1]}, {1: 0.0, 0: 1.414214, -1: 2.0}
+    ids = list(product([1, 2, 3, 4, 9, None], repeat=2))
+    expected = Counter(
+        (a, b, None if None in (x, y) else apart[x * y])
+        for a, b in ids
+        for x, y in product(signs.get(a, [None]), signs.get(b, [None]))
+    )
+    pairs = spark.createDataFrame(ids, "from_id bigint, to_id bigint")
+    found = listening.with_distances(pairs, tracks, width=2, **options)
+    assert Counter(map(tuple, found.collect())) == expected
+
+
 def test_taste_counts_the_latest_plays_before_looking_for_embeddings(spark):
     tracks = points(spark, {1: [3.0] + [0] * 21, 2: [0.0] * 22, 3: [0, 9.0] + [0] * 20})
     plays = [play(event, 1, track, event) for event, track in enumerate([3, 1, 1, 2, 99])]

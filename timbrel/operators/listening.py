@@ -1,6 +1,6 @@
 """What the play log says about listeners: their latest plays, their taste, what follows what."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from timbrel.session import checkpoint
 from timbrel.sources.schemas import VECTOR_WIDTH
 
 HISTORY_LENGTH = 20
+HIT_SHARE = 0.001
 PLAY_COLUMNS = ("user_id", "event_id", "ts", "track_id")
 _PAIRS_AND_ENDS = "from_id bigint, to_id bigint, end bigint, user_id bigint, event_id bigint"
 
@@ -92,18 +93,32 @@ def transitions(plays: DataFrame) -> DataFrame:
     return pairs.groupBy("from_id", "to_id").agg(F.count("*").alias("n_transitions"))
 
 
-def with_distances(pairs: DataFrame, tracks: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+def hit_tracks(plays: DataFrame, share: float = HIT_SHARE) -> list[int]:
+    """At most ``1 / share`` tracks, among them all that have more than that share of the plays."""
+    return plays.select("track_id").dropna().freqItems(["track_id"], share).first()[0]
+
+
+def with_distances(
+    pairs: DataFrame, tracks: DataFrame, width: int = VECTOR_WIDTH, hits: Sequence[int] = ()
+) -> DataFrame:
     """Add the ``distance`` from ``from_id`` to ``to_id``; null unless both are embedded.
 
-    Pairs are already counted, and adaptive execution splits what skew a hit track leaves.
+    A pair picks up one of its vectors and carries it through a shuffle to the other. Distance is
+    symmetric, so it carries that of a track in ``hits``, or else of the lower id. More pairs then
+    carry the same vector, whose repeats the shuffle compresses, and a hit's task does not gather
+    the whole catalog. Adaptive execution splits what skew is left. No row depends on ``hits``.
     """
+    start, end = F.col("from_id"), F.col("to_id")
+    from_hit, to_hit = (track.isin(list(hits)) for track in (start, end))
+    backwards = F.when(from_hit == to_hit, end < start).otherwise(to_hit)
     measured = tracks.withColumn("length", norm("vector", width))
     joined = pairs
-    for side in ("from", "to"):
+    for side, track, other in (("carried", start, end), ("met", end, start)):
         named = measured.toDF(f"{side}_id", f"{side}_vector", f"{side}_length")
-        joined = joined.join(named, f"{side}_id", "left")
-    lengths = F.col("from_length") * F.col("to_length")
-    distance = angular_distance(F.try_divide(dot("from_vector", "to_vector", width), lengths))
+        key = F.when(backwards, other).otherwise(track)
+        joined = joined.join(named, key == F.col(f"{side}_id"), "left")
+    lengths = F.col("carried_length") * F.col("met_length")
+    distance = angular_distance(F.try_divide(dot("carried_vector", "met_vector", width), lengths))
     return joined.select(*pairs.columns, F.when(lengths.isNotNull(), distance).alias("distance"))
 
 

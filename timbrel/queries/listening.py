@@ -25,8 +25,9 @@ def suggested_albums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_transition_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two tracks that were played one after the other: how often, and how far apart."""
-    pairs = listening.transitions(_plays(spark, data_dir))
-    return listening.with_distances(pairs, _tracks(spark, data_dir))
+    plays = _plays(spark, data_dir)
+    pairs, hits = listening.transitions(plays), listening.hit_tracks(plays)
+    return listening.with_distances(pairs, _tracks(spark, data_dir), hits=hits)
 
 
 def suggestion_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
