@@ -10,7 +10,7 @@ from timbrel.functions.moments import Moments
 from timbrel.operators import frames, variance
 from timbrel.operators.documents import latest_tags
 from timbrel.operators.variance import NoVarianceError, VarianceProfile
-from timbrel.plans.ingest import rebuild_documents
+from timbrel.plans.ingest import rebuild_documents, reduce_tracks
 from timbrel.sources.versioned import VersionedTable
 
 SILENCE = {"mfcc": [-1131.37] + [0.0] * 19, "centroid": 0.0, "zcr": 0.0}
@@ -87,6 +87,27 @@ def test_documents_and_rejections(spark, delivered, target):
     assert VersionedTable(spark, target, "rejected_frames").read().count() == 2 * len(FAULTS)
 
 
+def test_tracks_of_one_or_more_segments_among_null_keys_and_repeats(spark, many_partitions, target):
+    edge = frames.SEGMENT_FRAMES
+    starts = {1: 0, 2: edge, 3: edge - 15, 4: 0}
+    good = {track: frame_rows(track, range(start, start + 30)) for track, start in starts.items()}
+    rows = [row for track in good.values() for row in track] + frame_rows(5, [-1, 0])
+    k = brute_force.corpus_components(np.array([row["mfcc"] for row in rows]))[2]
+    rows += [good[4][0] | {"frame_idx": edge, "zcr": None}]
+    rows += [good[1][0] | {"frame_idx": None}, good[1][0] | {"track_id": None}]
+    rows += frame_rows(6, [None])
+    reduced = reduce_tracks(table(spark, "track_frames", rows * 2), target)
+
+    values = {t: {n: np.array([row[n] for row in good[t]]) for n in SILENCE} for t in good}
+    expected = [
+        {"track_id": track, "k": k, "n_frames": 30, "mfcc": brute_force.document(found, k)["mfcc"]}
+        for track, found in values.items()
+    ]
+    assert_same_rows(reduced, expected, "track_id", tolerance=1e-7)
+    short = by_key(VersionedTable(spark, target, "rejected_tracks").read(), "track_id", "n_frames")
+    assert short.keys() == {(5, 2), (6, 0), (None, 0)}
+
+
 def test_no_frames_give_empty_results_but_no_fit(spark):
     nothing = table(spark, "track_frames", [])
     assert variance.standardize_corpus(frames.usable_coefficients(nothing)).isEmpty()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from timbrel.functions.arrow import flat_values, split_matrices, to_lists, to_ragged_lists
 from timbrel.functions.moments import Moments
-from timbrel.operators.frames import pack_segments, segment_moments
+from timbrel.operators.frames import mark_whole_tracks, pack_segments, segment_moments
 from timbrel.operators.model_input import assemble_vectors
 from timbrel.operators.ordering import first_per_key
 from timbrel.sources.schemas import MFCC_WIDTH, TAG_FIELDS
@@ -19,11 +19,18 @@ _SERIES = {"centroid": "spectral_centroid", "zcr": "zero_crossing_rate"}
 _MAX_ID_CLASHES = 1000
 
 
-def summarise_segments(frames: DataFrame, with_series: bool = True) -> DataFrame:
-    """The segments of ``frames``, with their ``moments`` in place of the coefficients."""
-    series = list(_SERIES) if with_series else []
-    segments = pack_segments(frames, ["mfcc", *series])
-    return segments.select("track_id", "segment", segment_moments("mfcc").alias("moments"), *series)
+def summarise_segments(
+    frames: DataFrame, with_series: bool = True, listing: DataFrame | None = None
+) -> DataFrame:
+    """The segments of ``frames``, with their ``moments`` in place of the coefficients.
+
+    Given the frames' ``listing`` of segments, those that are ``whole`` tracks are marked.
+    """
+    kept = list(_SERIES) if with_series else []
+    segments = pack_segments(frames, ["mfcc", *kept])
+    if listing is not None:
+        segments, kept = mark_whole_tracks(segments, listing), [*kept, "whole"]
+    return segments.select("track_id", "segment", segment_moments("mfcc").alias("moments"), *kept)
 
 
 def frame_counts(segments: DataFrame, *key: str) -> DataFrame:
@@ -36,7 +43,8 @@ def build_documents(segments: DataFrame, key: Sequence[str], k: int) -> DataFram
 
     ``mfcc`` holds the scores of the track's own principal components, ``k`` per coefficient.
     Series and ``metadata`` are included if the segments have them; each series is scaled from
-    0 to 1 and, as in every stored document, wrapped in an outer list.
+    0 to 1 and, as in every stored document, wrapped in an outer list. Segments that are marked
+    as ``whole`` tracks become documents without a shuffle.
     """
     if not 1 <= k <= MFCC_WIDTH:
         raise ValueError(f"k must lie between 1 and {MFCC_WIDTH}, not {k}.")
@@ -48,11 +56,7 @@ def build_documents(segments: DataFrame, key: Sequence[str], k: int) -> DataFram
 
     series = [name for name in _SERIES if name in segments.columns]
     tagged = ["metadata"] if "metadata" in segments.columns else []
-    tracks = segments.groupBy(*key).agg(
-        _n_frames(),
-        F.sort_array(F.collect_list(F.struct("segment", "moments", *series))).alias("parts"),
-        *(F.first(name, ignorenulls=True).alias(name) for name in tagged),
-    )
+    tracks = _gather_tracks(segments, key, F.struct("segment", "moments", *series), tagged)
     scale = F.arrow_udf(_scale_each, "array<double>")
     return tracks.where(F.col("n_frames") >= k).select(
         *key,
@@ -103,6 +107,22 @@ def attach_metadata(tracks: DataFrame, reads: DataFrame) -> DataFrame:
     return tracks.join(latest_tags(reads), "track_id", "left")
 
 
+def _gather_tracks(
+    segments: DataFrame, key: Sequence[str], part: Column, tagged: Sequence[str]
+) -> DataFrame:
+    """One row per track: ``n_frames``, its segments as ``parts`` in order, and ``tagged``."""
+    totals = [
+        _n_frames(),
+        F.sort_array(F.collect_list(part)).alias("parts"),
+        *(F.first(name, ignorenulls=True).alias(name) for name in tagged),
+    ]
+    if "whole" not in segments.columns:
+        return segments.groupBy(*key).agg(*totals)
+    gathered = segments.where(~F.col("whole")).groupBy(*key).agg(*totals)
+    n_frames = F.get("moments", 0).cast("int")
+    return gathered.union(segments.where("whole").select(*key, n_frames, F.array(part), *tagged))
+
+
 def _n_frames() -> Column:
     return F.sum(F.get("moments", 0)).cast("int").alias("n_frames")
 

@@ -38,16 +38,32 @@ def usable_coefficients(frames: DataFrame) -> DataFrame:
 
 def pack_segments(frames: DataFrame, features: Sequence[str] = FRAME_FEATURES) -> DataFrame:
     """The usable frames as segments in frame order; repeats fall away before the shuffle."""
-    segment = F.coalesce(F.shiftright("frame_idx", _SEGMENT_BITS), F.lit(0))
     packed = F.sort_array(F.collect_set(F.struct("frame_idx", *features)))
     return (
         frames.where(is_usable_frame())
-        .groupBy("track_id", segment.alias("segment"))
+        .groupBy("track_id", _segment_number().alias("segment"))
         .agg(packed.alias("frames"))
         .select("track_id", "segment", *(f"frames.{name}" for name in ("frame_idx", *features)))
     )
 
 
+def list_segments(frames: DataFrame) -> DataFrame:
+    """Each track with the numbers of the ``segments`` that its frames, usable or not, fall in."""
+    return frames.groupBy("track_id").agg(F.collect_set(_segment_number()).alias("segments"))
+
+
+def mark_whole_tracks(segments: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add ``whole``: whether a segment is its track's only one in :func:`list_segments`.
+
+    Straight after :func:`pack_segments`, whose key the join shares, no segment is moved or sorted.
+    """
+    parts = listing.where(F.size("segments") > 1).select(
+        "track_id", F.explode("segments").alias("segment"), F.lit(False).alias("whole")
+    )
+    marked = segments.join(parts.hint("shuffle_hash"), ["track_id", "segment"], "left")
+    return marked.fillna({"whole": True})
+
+
 def unpack_segments(segments: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One row per frame: its segment's columns ``keep``, its ``frame_idx`` and its ``features``."""
     return segments.select(*keep, F.inline(F.arrays_zip("frame_idx", *features)))
@@ -118,6 +134,10 @@ def stack_frames(matrices: DataFrame, keep: Sequence[str] = ("file_name",)) -> D
     )
 
 
+def _segment_number() -> Column:
+    return F.coalesce(F.shiftright("frame_idx", _SEGMENT_BITS), F.lit(0))
+
+
 def _with_track_aggregates(segments: DataFrame, summaries: DataFrame, total: Column) -> DataFrame:
     """Give each segment the aggregate ``total`` over the summaries of its whole track."""
     tracks = summaries.groupBy("track_id").agg(total, F.collect_list("segment").alias("segment"))

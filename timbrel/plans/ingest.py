@@ -25,7 +25,7 @@ from timbrel.operators.documents import (
     summarise_segments,
     track_ids,
 )
-from timbrel.operators.frames import is_usable_frame
+from timbrel.operators.frames import is_usable_frame, list_segments
 from timbrel.operators.joins import filter_by_keys
 from timbrel.operators.ordering import first_per_key
 from timbrel.operators.variance import NoVarianceError, VarianceProfile, merged_moments
@@ -125,9 +125,10 @@ def split_failures(files: DataFrame, target: str, decoder: Decoder | None = None
 
 def reduce_tracks(frames: DataFrame, target: str, with_series: bool = False) -> DataFrame:
     """Reduce each track of a table of frames, and record those too short as ``rejected_tracks``."""
-    segments = checkpoint(summarise_segments(frames, with_series))
+    listing = checkpoint(list_segments(frames))
+    segments = checkpoint(summarise_segments(frames, with_series, listing))
     k = choose_width(segments)
-    without_frames = frames.select("track_id").distinct().join(segments, "track_id", "anti")
+    without_frames = listing.select("track_id").join(segments, "track_id", "anti")
     short = frame_counts(segments, "track_id").where(F.col("n_frames") < k)
     rejected = short.unionByName(without_frames.withColumn("n_frames", F.lit(0)))
     table = VersionedTable(frames.sparkSession, target, "rejected_tracks")
